@@ -1,52 +1,47 @@
-"""Splitting CSV lines and typing their fields.
+"""SQL expressions that split CSV lines and type their fields.
 
 Exports differ in the order and number of their columns, so no single schema can be handed to
 Spark's CSV reader. Spark's casts are also too forgiving for money and ids (they read "NaN", "1f"
 or a bare year), so each field must match its written form before it is cast.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from ordermill.functions.money import finite
-
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf"({_QUOTED}|[^,]*+),"
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DATE = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The comma-separated fields of a line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all({line} || ',', r'{_FIELD}', 1)"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """What a field says: without its quotes, doubled quotes made single, null if empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inner)
-        .otherwise(field)
-    )
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                    WHEN startswith({field}, '"') AND {field} LIKE '"%"'
+                    THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+                    ELSE {field} END"""
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> str:
     """A 64-bit integer with optional sign; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)"
 
 
-def to_amount(text: Column) -> Column:
+def to_amount(text: str) -> str:
     """A finite decimal number with optional point and exponent; null for anything else."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = f"try_cast({text} AS double)"
+    cannot_overflow = f"octet_length({text}) < 300 AND {text} NOT LIKE ALL ('%e%', '%E%')"
+    finite = f"{cannot_overflow} OR abs({number}) < double('Infinity')"
+    return f"if({text} RLIKE r'{_DECIMAL}' AND ({finite}), {number}, NULL)"
 
 
-def to_date(text: Column) -> Column:
+def to_date(text: str) -> str:
     """A real yyyy-MM-dd date, any time of day after it dropped; null for anything else."""
-    return F.when(text.rlike(_DATE), F.substring(F.ltrim(text), 1, 10).try_cast("date"))
+    return f"if({text} RLIKE r'{_DATE}', try_cast(left(ltrim({text}), 10) AS date), NULL)"
 
 
 # From the narrowest type to the widest, which is the order in which inference tries them.

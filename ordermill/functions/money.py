@@ -1,4 +1,4 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic. Amounts are given as column names or other SQL expressions.
 
 Amounts are stored as doubles but added up as decimals. A sum of doubles depends on the order of
 its terms, so ties, ranks and band edges would otherwise change with the partitioning.
@@ -10,27 +10,35 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 
 
-def finite(amount: Column | str) -> Column:
+def finite(amount: str) -> Column:
     """The amount, or null if it is NaN or infinite."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(F.abs(amount) < float("inf"), amount)
+    return F.expr(f"if({_is_finite(amount)}, {amount}, NULL)")
 
 
-def exact(amount: Column | str) -> Column:
+def exact(amount: str) -> Column:
     """The amount as a decimal, rounded half-up to cents; null if it is not finite."""
-    return finite(amount).cast(MONEY)
+    return F.expr(_exact(amount))
 
 
-def total(amount: Column | str) -> Column:
+def total(amount: str) -> Column:
     """Aggregate: the exact sum of the finite amounts as a double; null if there are none."""
-    return F.sum(exact(amount)).cast("double")
+    return F.expr(f"double(sum({_exact(amount)}))")
 
 
-def total_or_zero(amount: Column | str) -> Column:
+def total_or_zero(amount: str) -> Column:
     """Aggregate: like `total`, but 0 if there is nothing to add up."""
-    return F.coalesce(total(amount), F.lit(0.0))
+    return F.expr(f"double(coalesce(sum({_exact(amount)}), 0))")
 
 
-def change(new: Column | str, old: Column | str) -> Column:
+def change(new: str, old: str) -> Column:
     """New minus old as a decimal, a missing side counting as 0."""
-    return F.zeroifnull(exact(new)) - F.zeroifnull(exact(old))
+    return F.expr(f"coalesce({_exact(new)}, 0) - coalesce({_exact(old)}, 0)")
+
+
+def _is_finite(amount: str) -> str:
+    """Spark sorts NaN above infinity, so one comparison rules out both."""
+    return f"abs({amount}) < double('Infinity')"
+
+
+def _exact(amount: str) -> str:
+    return f"if({_is_finite(amount)}, CAST({amount} AS {MONEY}), NULL)"

@@ -1,20 +1,25 @@
-"""Sort keys as plain values, and searching in constant sorted arrays."""
+"""Sort orders as SQL values that ascend, and searching in constant sorted arrays."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lowest_first(name: str) -> list[Column]:
+def lowest_first(name: str) -> list[str]:
     """Values that ascend as the column does, with null last."""
-    return [F.isnull(name), F.col(name)]
+    return [f"{name} IS NULL", name]
 
 
-def greatest_first(name: str) -> list[Column]:
+def greatest_first(name: str) -> list[str]:
     """Values that ascend as the numeric column descends, with null last."""
-    return [F.isnull(name), -F.col(name)]
+    return [f"{name} IS NULL", f"-{name}"]
+
+
+def sort_key(order: Sequence[str]) -> Column:
+    """One value that compares as the whole order does."""
+    return F.expr(f"struct({', '.join(order)})")
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
@@ -22,15 +27,17 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
-def count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array of known length are less than the value.
+def with_count_below(rows: DataFrame, name: str, ascending: Sequence, value: Column) -> DataFrame:
+    """Add how many of some sorted constants are less than a value, and `<name>_hit` if one equals.
 
-    This is a binary search, so arrays with many thousands of elements are fine.
+    This is a binary search, so many thousands of constants are fine. Its steps are successive
+    projections, which Spark compiles; a higher-order function would be interpreted row by row.
     """
-    strides = F.lit([1 << bit for bit in reversed(range(max(length.bit_length(), 1)))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    searched = rows.withColumns({"_sought": value, name: F.lit(0)})
+    element_type = searched.schema["_sought"].dataType.simpleString()
+    searched = searched.withColumn("_sorted", constant_array(ascending, element_type))
+    for bit in reversed(range(len(ascending).bit_length())):
+        further = f"if(get(_sorted, {name} + {2**bit - 1}) < _sought, {2**bit}, 0)"
+        searched = searched.withColumn(name, F.expr(f"{name} + {further}"))
+    hit = F.expr(f"get(_sorted, {name}) <=> _sought")
+    return searched.withColumn(f"{name}_hit", hit).drop("_sought", "_sorted")

@@ -92,13 +92,16 @@ def draw_landmarks(
 
 
 def _squared_distances(
-    points: np.ndarray, targets: np.ndarray, plus: np.ndarray | float = 0.0
+    points: np.ndarray, targets: np.ndarray, origin: np.ndarray, plus: np.ndarray | float = 0.0
 ) -> Iterator[np.ndarray]:
-    """The squared distances of points to many targets, as matrix products over pieces of points."""
-    origin = targets.mean(axis=0)
+    """The squared distances of points to many targets, as matrix products over pieces of points.
+
+    Measured from an origin amid the targets, single precision is enough, and much faster.
+    """
     points, targets = points.T - origin, targets - origin
     left = np.column_stack([points, np.square(points).sum(axis=1), np.ones(len(points))])
     right = np.vstack([-2 * targets.T, np.ones(len(targets)), np.square(targets).sum(1) + plus])
+    left, right = left.astype(np.float32, order="C"), right.astype(np.float32, order="C")
     step = max(_PIECE // len(targets), 1)
     return (left[start : start + step] @ right for start in range(0, max(len(left), 1), step))
 
@@ -109,8 +112,9 @@ def cell_moments(
     """The `moments` of cells: each point goes to the nearest landmark of its own cluster."""
     cells = []
     for part, anchors in zip(_clusters(clusterings, block), landmarks, strict=True):
-        pieces = [piece.argmin(axis=1) for piece in _squared_distances(part[:-1], anchors)]
-        cells.append(moments(part[:-1], anchors, np.concatenate(pieces)))
+        pieces = _squared_distances(part[:-1], anchors, np.median(anchors, axis=0))
+        cell_of = np.concatenate([piece.argmin(axis=1) for piece in pieces])
+        cells.append(moments(part[:-1], anchors, cell_of))
     return np.vstack(cells)
 
 
@@ -127,7 +131,7 @@ def silhouette_sums(
         mean_distance = np.full((len(centres), len(each)), np.inf)
         for no in np.flatnonzero(sizes):
             counts, means, allowance = clusters[no]
-            pieces = _squared_distances(points, means, allowance)
+            pieces = _squared_distances(points, means, counts @ means / sizes[no], allowance)
             totals = [np.sqrt(np.abs(piece, out=piece), out=piece) @ counts for piece in pieces]
             mean_distance[no] = np.concatenate(totals) / sizes[no]
 

@@ -18,7 +18,10 @@ MAX_ITERATIONS = 300
 # Lloyd's algorithm stops once the squared moves of the centres add up to no more than this.
 TOLERANCE = 1e-4
 
+# The starts settle on a summary of about this many cells, and are compared after this many
+# further iterations over all points.
 SEEDING_CELLS = 2048
+TRIAL_ITERATIONS = 2
 
 
 class Fit(NamedTuple):
@@ -33,7 +36,9 @@ class Fit(NamedTuple):
         return float(self.clusters.costs.sum())
 
 
-def lloyd(points: Points, starts: Sequence[np.ndarray]) -> list[Fit]:
+def lloyd(
+    points: Points, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
+) -> list[Fit]:
     """Run Lloyd's algorithm over all points from each start. A centre without points stays."""
     moving = dict(enumerate(starts))
     settled: set[int] = set()
@@ -41,7 +46,7 @@ def lloyd(points: Points, starts: Sequence[np.ndarray]) -> list[Fit]:
     iterations = 0
     while moving:
         for no, clusters in zip(list(moving), points.clusters(list(moving.values())), strict=True):
-            if no in settled or iterations == MAX_ITERATIONS:
+            if no in settled or iterations == max_iterations:
                 fits[no] = Fit(moving.pop(no), clusters, iterations)
                 continue
             if np.square(clusters.means - moving[no]).sum() <= TOLERANCE:
@@ -69,9 +74,10 @@ def best_fits(points: Points, ks: Sequence[int], seed: int = SEED) -> dict[int,
             start = np.array(sorted(_settle(cells, _spread_centres(cells, k, random)).tolist()))
             starts[start.tobytes()] = start
 
-    fits = lloyd(points, list(starts.values()))
-    fits.sort(key=lambda fit: (not fit.clusters.counts.all(), fit.inertia))
-    return {k: next(fit for fit in fits if len(fit.centres) == k) for k in ks}
+    trials = lloyd(points, list(starts.values()), TRIAL_ITERATIONS)
+    trials.sort(key=lambda fit: (not fit.clusters.counts.all(), fit.inertia))
+    winners = [next(fit.centres for fit in trials if len(fit.centres) == k) for k in ks]
+    return dict(zip(ks, lloyd(points, winners), strict=True))
 
 
 def _spread_centres(cells: Groups, k: int, random: np.random.Generator) -> np.ndarray:

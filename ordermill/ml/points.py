@@ -55,12 +55,15 @@ class Points:
         draw = f"shiftrightunsigned(xxhash64({seed}, {', '.join(CUSTOMER_KEY)}), 11) / pow(2, 53)"
         drawn = rows.selectExpr(*scaling.sql(), draw).toDF(*FEATURES, "draw")
         self._scaled = drawn.drop("draw")
+        self._partitions = drawn.rdd.getNumPartitions()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if self._partitions < cores / 2:
+            drawn, self._partitions = drawn.repartition(cores, "draw"), cores
         self._blocks = drawn.mapInArrow(kernels.pack, _BLOCKS)
         self.dimensions = len(scaling.means)
 
     def __enter__(self) -> "Points":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._partitions = self._scaled.rdd.getNumPartitions()
         return self
 
     def __exit__(self, *_: object) -> None:

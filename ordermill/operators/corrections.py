@@ -9,7 +9,7 @@ first with another amount than that one, or the like for dates. So the slice is
 each of these few openers, and the outcomes of the slices are chained afterwards.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.merge import ORDER_VALUES, corrects
@@ -26,7 +26,7 @@ def replay_corrections(arrivals: Sized, current: DataFrame | None = None) -> Dat
     Arrivals without an id are left out.
     """
     rows = (
-        with_slices(arrivals, [F.col("row_id")], REPLAY_SLICE_ROWS)
+        with_slices(arrivals, ["row_id"], REPLAY_SLICE_ROWS)
         .where("id IS NOT NULL")
         .selectExpr("id", *ORDER_VALUES, "row_id", "0L AS updates", SLICE)
     )
@@ -34,48 +34,46 @@ def replay_corrections(arrivals: Sized, current: DataFrame | None = None) -> Dat
         rows = rows.unionByName(current.withColumn(SLICE, F.lit(-1)))
 
     version = F.struct("row_id", *ORDER_VALUES, "updates")
-    slices = rows.groupBy("id", SLICE).agg(F.sort_array(F.collect_list(version)).alias("rows"))
-    replayed = slices.select("id", SLICE, _outcomes(F.col("rows")).alias("outcomes"))
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "outcomes")))["outcomes"]
-    chains = replayed.groupBy("id").agg(in_order.alias("slices"))
-
-    final = F.aggregate(_after(F.col("slices"), F.lit(1)), F.col("slices")[0][0]["last"], _chain)
-    return chains.select("id", final.alias("final")).select(
-        "id", *(f"final.{name}" for name in (*ORDER_VALUES, "row_id", "updates"))
+    return (
+        rows.groupBy("id", SLICE)
+        .agg(F.sort_array(F.collect_list(version)).alias("sent"))
+        .selectExpr("id", SLICE, f"{_outcomes('sent')} AS outcomes")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct(SLICE, "outcomes"))).alias("slices"))
+        .selectExpr("id", f"{_chain('slices.outcomes')} AS final")
+        .select("id", *(f"final.{name}" for name in (*ORDER_VALUES, "row_id", "updates")))
     )
 
 
-def _outcomes(rows: Column) -> Column:
+def _outcomes(sent: str) -> str:
     """For each opener of a slice, in order: that row, and the version left at the slice's end."""
-    places = [F.lit(1)]
-    for field in ("amount", "order_date"):
-        places += _first_two_values(rows[field])
-    openers = F.array_sort(F.array_distinct(F.filter(F.array(*places), lambda place: place > 0)))
-
-    def apply(current: Column, row: Column) -> Column:
-        replacement = row.withField("updates", current["updates"] + 1)
-        return F.when(corrects(row, current), replacement).otherwise(current)
-
-    def replay(place: Column) -> Column:
-        opener = F.element_at(rows, place)
-        last = F.aggregate(_after(rows, place), opener, apply)
-        return F.struct(opener.alias("opener"), last.alias("last"))
-
-    return F.transform(openers.cast("array<int>"), replay)
-
-
-def _first_two_values(values: Column) -> list[Column]:
-    """Where the first non-null value stands, and the first other one; 0 or null if nowhere."""
-    first = F.get(F.array_compact(values), 0)
-    differs = F.zip_with(values, F.array_repeat(first, F.size(values)), lambda a, b: a != b)
-    return [F.array_position(differs, False), F.array_position(differs, True)]
-
-
-def _chain(current: Column, outcomes: Column) -> Column:
-    """The version after a slice: that left by its first opener to correct the current one."""
-    last = F.get(F.filter(outcomes, lambda way: corrects(way["opener"], current)), 0)["last"]
-    return F.coalesce(last.withField("updates", current["updates"] + 1 + last["updates"]), current)
-
-
-def _after(items: Column, place: Column) -> Column:
-    return F.slice(items, place + 1, F.size(items))
+    places = " || ".join(_first_two_values(f"{sent}.{name}") for name in ("amount", "order_date"))
+    several = f"sort_array(array_distinct(filter(array(1) || {places}, place -> place > 0)))"
+    last = f"""aggregate(
+        slice({sent}, place + 1, size({sent})), {sent}[place - 1],
+        (kept, row) -> if({corrects("row", "kept")}, {_counted("row", "kept.updates + 1")}, kept))"""
+    return f"""transform(
+        if(size({sent}) = 1, array(1), {several}),
+        place -> struct({sent}[place - 1] AS opener, {last} AS last))"""
+
+
+def _first_two_values(values: str) -> str:
+    """Where the first non-null value stands, and the first other one; 0 if nowhere."""
+    differs = f"""zip_with(
+        {values}, array_repeat(get(array_compact({values}), 0), size({values})), (a, b) -> a <> b)"""
+    return f"array(int(array_position({differs}, false)), int(array_position({differs}, true)))"
+
+
+def _chain(slices: str) -> str:
+    """The version after all slices. Each is entered at its first opener that is a correction."""
+    entered = f"filter(outcomes, way -> {corrects('way.opener', 'kept')})"
+    left_as = _counted("way.last", "kept.updates + 1 + way.last.updates")
+    return f"""aggregate(
+        slice({slices}, 2, size({slices})), {slices}[0][0].last,
+        (kept, outcomes) -> coalesce(get(transform({entered}, way -> {left_as}), 0), kept))"""
+
+
+def _counted(version: str, updates: str) -> str:
+    """A version with another count of updates."""
+    fields = ", ".join(f"{version}.{name} AS {name}" for name in ("row_id", *ORDER_VALUES))
+    return f"struct({fields}, {updates} AS updates)"

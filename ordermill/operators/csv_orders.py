@@ -1,6 +1,6 @@
 """Lines of CSV exports, as (file_name, line_no, line_text), read by each file's own header."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.csv_text import READERS, field_text, split_fields
@@ -14,17 +14,18 @@ _COLUMN_READERS = {name: READERS[kind] for name, kind in _COLUMN_TYPES.items() i
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    names = F.transform(split_fields(F.col("line_text")), field_text)
-    return lines.where("line_no = 1").select("file_name", names.alias("names"))
+    names = f"transform({split_fields('line_text')}, field -> {field_text('field')})"
+    return lines.where("line_no = 1").selectExpr("file_name", f"{names} AS names")
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no <> 1 AND line_text <> ''")
 
 
-def _names_where(conditions: dict[str, Column]) -> Column:
-    """The names whose condition holds, joined by commas."""
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+def _names_where(conditions: dict[str, str]) -> str:
+    """SQL for the names whose condition holds, joined by commas."""
+    names = (f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+    return f"concat_ws(',', {', '.join(names)})"
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -33,26 +34,23 @@ def type_lines(lines: DataFrame) -> DataFrame:
     `bad_columns` names the fields that are neither empty nor of the required form. It is the
     empty string for a readable line. Missing columns and fields are null; surplus ones are ignored.
     """
-    names = F.transform("names", lambda name: F.lower(name))
-    places = F.struct(*(F.array_position(names, name).alias(name) for name in ORDER_COLUMNS))
-    layouts = _headers(lines).select("file_name", places.alias("places")).distinct()
-
-    fields = lookup_join(_data_lines(lines), layouts, ["file_name"]).withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
-    picked = fields.selectExpr(
-        *PLACE, "line_text", *(f"get(fields, int(places.{n}) - 1) AS {n}" for n in ORDER_COLUMNS)
-    )
-    texts = picked.withColumns({name: field_text(F.col(name)) for name in ORDER_COLUMNS})
-    typed = texts.withColumns(
-        {f"typed_{name}": read(F.col(name)) for name, read in _COLUMN_READERS.items()}
+    lowered = "transform(names, name -> lower(name))"
+    places = (f"int(array_position({lowered}, '{n}')) - 1 AS place_of_{n}" for n in ORDER_COLUMNS)
+    layouts = _headers(lines).selectExpr("file_name", *places).distinct()
+
+    line = (*PLACE, "line_text")
+    typed = (
+        lookup_join(_data_lines(lines), layouts, ["file_name"])
+        .selectExpr("*", f"{split_fields('line_text')} AS fields")
+        .selectExpr(*line, *(f"get(fields, place_of_{name}) AS {name}" for name in ORDER_COLUMNS))
+        .selectExpr(*line, *(f"{field_text(name)} AS {name}_text" for name in ORDER_COLUMNS))
+        .selectExpr("*", *(f"{read(f'{n}_text')} AS {n}" for n, read in _COLUMN_READERS.items()))
     )
-    faults = {n: F.expr(f"{n} IS NOT NULL AND typed_{n} IS NULL") for n in _COLUMN_READERS}
+    faults = _names_where({n: f"{n}_text IS NOT NULL AND {n} IS NULL" for n in _COLUMN_READERS})
+    values = ", ".join([*_COLUMN_READERS, "city_text AS city", f"{faults} AS bad_columns"])
     # A filter on a plain column would be pushed down and parse each line again for every field.
     # Filters on the output of a generator stay above it.
-    verdict = F.explode(F.array(_names_where(faults))).alias("bad_columns")
-    values = (F.col(f"typed_{name}").alias(name) for name in _COLUMN_READERS)
-    return typed.select(*PLACE, "line_text", *values, "city", verdict)
+    return typed.selectExpr(*line, f"inline(array(struct({values})))")
 
 
 def readable_orders(typed: DataFrame) -> DataFrame:
@@ -66,14 +64,16 @@ def screen_lines(typed: DataFrame, strict: bool = False) -> DataFrame:
     Unreadable lines are always kept out. If `strict`, so are orders that would fail the quality
     gate: incomplete ones, and those without a positive amount. Only these lines keep their text.
     """
-    faults = {"unreadable": F.col("bad_columns")}
+    faults = {"unreadable": "bad_columns"}
     if strict:
-        faults["incomplete"] = _names_where({name: F.isnull(name) for name in ORDER_COLUMNS})
-        faults["non_positive_amount"] = _names_where({"amount": F.col("amount") <= 0})
-    reason = F.coalesce(*(F.when(columns != "", why) for why, columns in faults.items()))
-    at_fault = F.coalesce(*(F.when(columns != "", columns) for columns in faults.values()))
-    text = F.when(reason.isNotNull(), F.col("line_text"))
-    return typed.withColumns({"reason": reason, "bad_columns": at_fault, "line_text": text})
+        faults["incomplete"] = _names_where({name: f"{name} IS NULL" for name in ORDER_COLUMNS})
+        faults["non_positive_amount"] = _names_where({"amount": "amount <= 0"})
+    cases = (
+        f"WHEN {columns} <> '' THEN struct(line_text, {columns} AS bad_columns, '{why}' AS reason)"
+        for why, columns in faults.items()
+    )
+    judged = typed.selectExpr(*PLACE, *ORDER_COLUMNS, f"CASE {' '.join(cases)} END AS fault")
+    return judged.select(*PLACE, *ORDER_COLUMNS, "fault.*")
 
 
 def accepted_orders(screened: DataFrame) -> DataFrame:
@@ -91,24 +91,28 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Beside it stands the type that bronze expects under that name, so that drift shows.
     """
-    fields = _data_lines(lines).select(
-        "file_name", F.posexplode(split_fields(F.col("line_text"))).alias("place", "field")
-    )
-    texts = fields.select("file_name", "place", field_text(F.col("field")).alias("text"))
-    fits = texts.groupBy("file_name", "place").agg(
-        F.count("text").alias("filled"),
-        *(F.count(read(F.col("text"))).alias(kind) for kind, read in READERS.items()),
+    fits = (
+        _data_lines(lines)
+        .selectExpr("file_name", f"posexplode({split_fields('line_text')}) AS (place, field)")
+        .selectExpr("file_name", "place", f"{field_text('field')} AS text")
+        .groupBy("file_name", "place")
+        .agg(
+            F.count("text").alias("filled"),
+            *(F.expr(f"count({read('text')}) AS as_{kind}") for kind, read in READERS.items()),
+        )
     )
-    columns = _headers(lines).select("file_name", F.posexplode("names").alias("place", "name"))
-
-    filled = F.col("filled")
-    inferred = (F.when((filled > 0) & (F.col(kind) == filled), kind) for kind in READERS)
-    expected = (F.when(F.lower("name") == name, kind) for name, kind in _COLUMN_TYPES.items())
-    return columns.distinct().join(fits, ["file_name", "place"], "left").select(
-        "file_name",
-        (F.col("place") + 1).alias("column_no"),
-        F.col("name").alias("column_name"),
-        F.zeroifnull(filled).alias("filled_values"),
-        F.coalesce(*inferred, F.lit("string")).alias("inferred_type"),
-        F.coalesce(*expected).alias("expected_type"),
+    columns = _headers(lines).selectExpr("file_name", "posexplode(names) AS (place, name)")
+    fitting = " ".join(f"WHEN as_{kind} THEN '{kind}'" for kind in READERS)
+    expected = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind in _COLUMN_TYPES.items())
+    return (
+        columns.distinct()
+        .join(fits, ["file_name", "place"], "left")
+        .selectExpr(
+            "file_name",
+            "place + 1 AS column_no",
+            "name AS column_name",
+            "coalesce(filled, 0) AS filled_values",
+            f"CASE nullif(filled, 0) {fitting} ELSE 'string' END AS inferred_type",
+            f"CASE lower(name) {expected} END AS expected_type",
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.functions.bands import value_band
-from ordermill.functions.sorting import constant_array, count_below, greatest_first
+from ordermill.functions.sorting import constant_array, greatest_first, with_count_below
 from ordermill.operators.ordering import with_ranks
 from ordermill.sources.schemas import CUSTOMER_KEY
 
@@ -23,7 +23,7 @@ _COMBINERS = {
 }
 
 
-def customer_totals(orders: DataFrame, *extra_keys: Column) -> DataFrame:
+def customer_totals(orders: DataFrame, *extra_keys: str) -> DataFrame:
     """Totals per customer and city, in a form that later orders can be added to exactly."""
     return orders.groupBy(*CUSTOMER_KEY, *extra_keys).agg(
         F.count("*").alias("total_orders"),
@@ -87,8 +87,9 @@ def gold_history(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
     """
     dates = sorted(set(dates))
     calendar = constant_array(dates, "date")
-    period = count_below(calendar, len(dates), F.col("order_date")).alias("period")
-    subtotals = customer_totals(silver.where(F.col("order_date") <= dates[-1]), period)
+    counted = silver.where(F.col("order_date") <= dates[-1])
+    in_periods = with_count_below(counted, "period", dates, F.col("order_date"))
+    subtotals = customer_totals(in_periods, "period")
 
     so_far = Window.partitionBy(*CUSTOMER_KEY).orderBy("period")
     states = subtotals.select(

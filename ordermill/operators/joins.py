@@ -1,8 +1,6 @@
 """Joins that broadcast only what is known to be small, and spread hot keys otherwise."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +40,7 @@ def join_on(
     if not null_safe:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

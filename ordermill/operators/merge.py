@@ -5,7 +5,7 @@ Results carry `ACTION`, which says whether a row was inserted, updated or kept.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_per_key
@@ -22,62 +22,59 @@ REPLACED = "_replaced"
 ORDER_VALUES = tuple(name for name in ORDER_COLUMNS if name != "id")
 
 
-def corrects(new: Column, old: Column) -> Column:
-    """Whether one version of an order replaces another: its amount or its date is different.
+def corrects(new: str, old: str) -> str:
+    """SQL for whether one version of an order replaces another: its amount or date is different.
 
     A null on either side is no difference, and neither is another city or customer.
     """
-    differs = (new["amount"] != old["amount"]) | (new["order_date"] != old["order_date"])
-    return F.coalesce(differs, F.lit(False))
+    return f"({new}.amount <> {old}.amount OR {new}.order_date <> {old}.order_date) IS TRUE"
 
 
-class OrderMerge:
-    """The conditional upsert of one source of orders, on id.
+def upsert_orders(stored: DataFrame, source: Sized, arrival: Sequence[str]) -> DataFrame:
+    """The conditional upsert of a source of orders, on id.
 
     Source rows whose id is null or not stored are all inserted. For a stored id, only the source
     row that arrived last counts, and it replaces each stored row that it corrects. Nothing is
     deleted. Every lookup is a part of the source, so a small source never shuffles stored rows.
     """
+    newest = newest_per_id(source, arrival)
+    sent = part_of(newest, newest.frame.select("id"))
+    matched = lookup_join(stored.select("id"), sent, ["id"], "left_semi")
+    return update_orders(stored, newest).unionByName(new_orders(source, matched))
 
-    def __init__(self, source: Sized, arrival: Sequence[str]):
-        self.source = source
-        identified = source.frame.where(F.col("id").isNotNull())
-        newest = first_per_key(identified, ["id"], [F.desc(name) for name in arrival])
-        incoming = F.struct(*ORDER_VALUES, arrival[-1]).alias("incoming")
-        self._newest = part_of(source, newest.select("id", incoming))
-
-    def pair(self, stored: DataFrame, how: str = "inner") -> DataFrame:
-        """Stored rows with the `incoming` row of their id, and whether they are `corrected`."""
-        paired = lookup_join(stored, self._newest, ["id"], how)
-        verdict = corrects(F.col("incoming"), F.struct("amount", "order_date"))
-        return paired.withColumn("corrected", verdict)
-
-    def update(self, stored: DataFrame) -> DataFrame:
-        """The stored rows after the merge."""
-        corrected = F.col("corrected")
-        values = (
-            F.when(corrected, F.col(f"incoming.{name}")).otherwise(F.col(name)).alias(name)
-            for name in ORDER_VALUES
-        )
-        return self.pair(stored, "left").select(
-            "id",
-            *values,
-            F.when(corrected, UPDATED).otherwise(KEPT).alias(ACTION),
-            F.when(corrected, F.struct("customer_id", "amount")).alias(REPLACED),
-        )
-
-    def apply(self, stored: DataFrame, matched: DataFrame | None = None) -> DataFrame:
-        """The stored rows after the merge, and the inserted rows.
-
-        If `stored` is only a part of the table, `matched` must hold the source's stored ids.
-        """
-        orders = self.source.frame.select(*ORDER_COLUMNS)
-        if matched is None:
-            sent = part_of(self.source, orders.select("id").distinct())
-            matched = lookup_join(stored.select("id"), sent, ["id"], "left_semi")
-        known = part_of(self.source, matched.select("id").distinct())
-        new = lookup_join(orders, known, ["id"], "left_anti").withColumn(ACTION, F.lit(INSERTED))
-        return self.update(stored).unionByName(new, allowMissingColumns=True)
+
+def newest_per_id(source: Sized, arrival: Sequence[str]) -> Sized:
+    """Each id with its `incoming` row: the last by the `arrival` columns."""
+    identified = source.frame.where("id IS NOT NULL")
+    newest = first_per_key(identified, ["id"], [F.desc(name) for name in arrival])
+    incoming = F.struct(*ORDER_VALUES, arrival[-1]).alias("incoming")
+    return part_of(source, newest.select("id", incoming))
+
+
+def pair_orders(stored: DataFrame, newest: Sized, how: str = "inner") -> DataFrame:
+    """Stored rows with the `incoming` row of their id, and whether they are `corrected` by it."""
+    corrected = corrects("incoming", "struct(amount, order_date)")
+    return lookup_join(stored, newest, ["id"], how).withColumn("corrected", F.expr(corrected))
+
+
+def update_orders(stored: DataFrame, newest: Sized) -> DataFrame:
+    """The stored rows, each replaced by the incoming row of its id if that corrects it."""
+    return pair_orders(stored, newest, "left").selectExpr(
+        "id",
+        *(f"if(corrected, incoming.{name}, {name}) AS {name}" for name in ORDER_VALUES),
+        f"if(corrected, '{UPDATED}', '{KEPT}') AS {ACTION}",
+        f"if(corrected, struct(customer_id, amount), NULL) AS {REPLACED}",
+    )
+
+
+def new_orders(source: Sized, matched: DataFrame | None = None) -> DataFrame:
+    """The source rows to insert, given the stored rows, if any, that have an id of the source."""
+    orders = source.frame.select(*ORDER_COLUMNS)
+    if matched is not None:
+        known = part_of(source, matched.select("id").distinct())
+        orders = lookup_join(orders, known, ["id"], "left_anti")
+    nothing = "CAST(NULL AS struct<customer_id: bigint, amount: double>)"
+    return orders.selectExpr("*", f"'{INSERTED}' AS {ACTION}", f"{nothing} AS {REPLACED}")
 
 
 def upsert(

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.sorting import constant_array, count_below
+from ordermill.functions.sorting import constant_array, sort_key, with_count_below
 from ordermill.operators.joins import lookup_join, part_of, shuffle_partitions
 from ordermill.sources.scratch import Sized, stage_sized
 
@@ -22,36 +22,27 @@ _SAMPLES_PER_SLICE = 20
 _TIE_LANE = "_tie_lane"
 
 
-def with_slices(rows: Sized, order: Sequence[Column], slice_rows: int = SLICE_ROWS) -> DataFrame:
+def with_slices(rows: Sized, order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add `SLICE`, a number that ascends with the order and is equal for rows that tie.
 
     The cuts between slices come from a sample and are then constants, so a task that runs again
     puts its rows into the same slices. Rows that equal a cut get an odd slice to themselves.
     Any value frequent enough to overfill a slice is sure to become a cut.
     """
-    key = F.struct(*(value.alias(f"by_{place}") for place, value in enumerate(order)))
-    keyed = rows.frame.withColumn("_key", key)
-    slices = max(2 * shuffle_partitions(keyed.sparkSession), rows.rows // slice_rows)
+    slices = max(2 * shuffle_partitions(rows.frame.sparkSession), rows.rows // slice_rows)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.rows, 1))
     stride = max(1, min(_SAMPLES_PER_SLICE, rows.rows // slices))
+    sample = rows.frame.select(sort_key(order).alias("key")).sample(fraction, seed=0)
+    evenly_spaced = f"filter(sort_array(collect_list(key)), (key, place) -> place % {stride} = 0)"
+    [(cuts,)] = sample.selectExpr(f"to_json(array_distinct({evenly_spaced}))").collect()
 
-    in_order = F.sort_array(F.collect_list("_key"))
-    evenly_spaced = F.array_distinct(F.filter(in_order, lambda _, place: place % stride == 0))
-    sample = keyed.select("_key").sample(fraction, seed=0)
-    values = json.loads(sample.agg(F.to_json(evenly_spaced)).first()[0])
-
-    cuts = constant_array(values, keyed.schema["_key"].dataType.simpleString())
-    below = F.col(SLICE)
-    return (
-        keyed.withColumn(SLICE, count_below(cuts, len(values), F.col("_key")))
-        .withColumn(SLICE, 2 * below + F.get(cuts, below).eqNullSafe(F.col("_key")).cast("int"))
-        .drop("_key")
-    )
+    placed = with_count_below(rows.frame, SLICE, json.loads(cuts), sort_key(order))
+    return placed.withColumn(SLICE, F.expr(f"2 * {SLICE} + int({SLICE}_hit)")).drop(f"{SLICE}_hit")
 
 
 def with_ranks(
     rows: DataFrame,
-    order: Sequence[Column],
+    order: Sequence[str],
     ranks: Mapping[str, Sequence[str]],
     rank_type: str = "int",
 ) -> DataFrame:
@@ -71,21 +62,22 @@ def with_ranks(
             ranked = ranked.withColumn(name, _rows_in_earlier_slices(sliced))
 
     # All rows of an odd slice tie, so they need not meet and can go to any number of tasks.
-    lane = F.when(F.col(SLICE) % 2 == 1, F.hash(*rows.columns)).otherwise(0)
+    lane = F.expr(f"if({SLICE} % 2 = 1, hash({', '.join(rows.columns)}), 0)")
     ranked = ranked.withColumn(_TIE_LANE, lane).repartition(SLICE, _TIE_LANE)
 
-    def rank(name: str) -> Column:
-        within = Window.partitionBy(SLICE, _TIE_LANE, *ranks[name]).orderBy(*order)
-        return (F.col(name) + F.rank().over(within)).cast(rank_type).alias(name)
+    def rank(name: str) -> str:
+        within = ", ".join([SLICE, _TIE_LANE, *ranks[name]])
+        in_slice = f"rank() OVER (PARTITION BY {within} ORDER BY {', '.join(order)})"
+        return f"CAST({name} + {in_slice} AS {rank_type}) AS {name}"
 
-    return ranked.select(*rows.columns, *map(rank, ranks))
+    return ranked.selectExpr(*rows.columns, *map(rank, ranks))
 
 
 def with_running_total(
     rows: Sized, group: Sequence[str], order: str, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of `value` over a group's rows up to this one, by a column without ties."""
-    sliced = with_slices(rows, [F.col(order)])
+    sliced = with_slices(rows, [order])
     so_far = (
         Window.partitionBy(*group, SLICE)
         .orderBy(order)

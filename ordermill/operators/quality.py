@@ -67,13 +67,13 @@ def schema_faults(schema: StructType) -> dict[str, str]:
 
 
 def check_report(gold: DataFrame) -> DataFrame:
-    """Every check with its violations, from a single pass over gold.
+    """Every check with its violations among the `checked_rows`, from a single pass over gold.
 
     The values of a missing or mistyped column cannot be judged, so their checks have null figures.
     """
     faults = schema_faults(gold.schema)
     counts = gold.selectExpr(
-        "count(*) AS total",
+        "count(*) AS checked_rows",
         *(
             f"bigint(NULL) AS check_{no}"
             if check.column in faults
@@ -82,24 +82,16 @@ def check_report(gold: DataFrame) -> DataFrame:
         ),
     )
 
-    def entry(kind: str, subject: str, violations: str) -> Column:
-        return F.struct(
-            F.lit(kind).alias("check_kind"),
-            F.lit(subject).alias("subject"),
-            F.expr(f"bigint({violations})").alias("violations"),
-        )
-
-    entries = F.array(
-        entry("row_count", "gold_orders", "total = 0"),
-        *(entry("schema", name, str(name in faults)) for name in CHECKED_COLUMNS),
-        *(entry(check.kind, check.subject, f"check_{no}") for no, check in enumerate(ROW_CHECKS)),
-    )
-    return counts.select("total", F.inline(entries)).selectExpr(
-        "check_kind",
-        "subject",
-        "violations",
-        "if(check_kind IN ('nulls', 'ranges'), try_divide(violations, total), NULL) AS rate",
-        "violations = 0 AS passed",
+    checks = [
+        ("row_count", "gold_orders", "checked_rows = 0"),
+        *(("schema", name, name in faults) for name in CHECKED_COLUMNS),
+        *((check.kind, check.subject, f"check_{no}") for no, check in enumerate(ROW_CHECKS)),
+    ]
+    entries = ", ".join(f"'{kind}', '{subject}', bigint({count})" for kind, subject, count in checks)
+    stacked = f"stack({len(checks)}, {entries}) AS (check_kind, subject, violations)"
+    rate = "if(check_kind IN ('nulls', 'ranges'), try_divide(violations, checked_rows), NULL)"
+    return counts.selectExpr("checked_rows", stacked).selectExpr(
+        "*", f"{rate} AS rate", "violations = 0 AS passed"
     )
 
 

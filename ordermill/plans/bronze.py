@@ -2,17 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal, localcontext
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.joins import lookup_join
-from ordermill.operators.merge import ACTION, INSERTED, KEPT, REPLACED, UPDATED, OrderMerge
+from ordermill.operators import catch_up
+from ordermill.operators.catch_up import SINCE, UNTIL
+from ordermill.operators.joins import lookup_join, part_of
+from ordermill.operators.merge import (
+    ACTION,
+    INSERTED,
+    KEPT,
+    REPLACED,
+    UPDATED,
+    new_orders,
+    newest_per_id,
+    pair_orders,
+    update_orders,
+)
 from ordermill.sources.frames import small_frame
 from ordermill.sources.schemas import ORDER_COLUMNS
 from ordermill.sources.scratch import Sized, measure_by, scratch_scope, stage
-from ordermill.sources.tables import FILE_TAG, Table, Version
+from ordermill.sources.tables import FILE_TAG, Draft, Table, Version
+
+# The most deliveries that are worked out in one pass. Their states fill about n²/2 folders.
+CATCH_UP_DELIVERIES = 12
 
 _DELIVERY = "delivery-"
 
@@ -25,38 +41,37 @@ def merge_orders(bronze: Table, source: Sized, arrival: Sequence[str], commit_id
     """
     if done := bronze.find(commit_id):
         return done
+    base = bronze.latest()
     with scratch_scope(bronze.spark):
-        base = bronze.latest()
-        merge = OrderMerge(source, arrival)
         if base is None:
-            return _commit(bronze, merge.apply(_no_orders(source.frame)), source, commit_id, base)
-        stored = bronze.read_tagged(base).select("id", "amount", "order_date", FILE_TAG)
-        matched = stage(merge.pair(stored).select("id", FILE_TAG, "corrected"))
-        touched, untouched = bronze.split_files(base, matched.where("corrected"))
-        return _commit(bronze, merge.apply(touched, matched), source, commit_id, base, untouched)
+            merged, untouched = new_orders(source), []
+        else:
+            stored = bronze.read_tagged(base).select("id", "amount", "order_date", FILE_TAG)
+            paired = pair_orders(stored, newest_per_id(source, arrival))
+            correction = "if(corrected, incoming, NULL) AS incoming"
+            matched = stage(paired.selectExpr("id", FILE_TAG, "corrected", correction))
+            corrected = matched.where("corrected")
+            _, touched, untouched = bronze.split_files(base, corrected)
+            corrections = part_of(source, corrected.select("id", "incoming").distinct())
+            merged = update_orders(touched, corrections).unionByName(new_orders(source, matched))
+        draft = bronze.write(merged, {"effect": _effect(f"{ACTION} <> '{KEPT}'")})
+    return _publish(bronze, draft, draft.counts["effect"], source, commit_id, base, untouched)
 
 
 def merge_deliveries(bronze: Table, incoming: DataFrame) -> list[Version]:
-    """Merge stored deliveries one at a time in ascending order, and return the version of each.
+    """Merge stored deliveries in ascending order, and return the table version of each.
 
-    Deliveries that are committed already are passed over, so a stopped catch-up can just be run
-    again. When several are waiting, the orders that none of them mentions are set aside first.
-    Each merge then works on the few others, and the large rest is written only once.
+    Deliveries that are committed already are passed over, so after a stop the same call goes on
+    with the first one that is not.
     """
-    deliveries = {f"{_DELIVERY}{no}": d for no, d in measure_by(incoming, "delivery_no").items()}
-    waiting = _uncommitted(bronze, deliveries)
-    if len(waiting) == 1:
-        [(commit_id, source)] = waiting.items()
-        merge_orders(bronze, source, ["row_id"], commit_id)
-    elif waiting:
-        with scratch_scope(bronze.spark):
-            version = bronze.latest()
-            mentioned, rest = _set_aside(bronze, version, incoming)
-            for commit_id, source in waiting.items():
-                merged = OrderMerge(source, ["row_id"]).apply(mentioned)
-                version = _commit(bronze, merged, source, commit_id, version, rest)
-                mentioned = bronze.read_paths(version.written, version)
-    return [bronze.find(commit_id) for commit_id in deliveries]
+    deliveries = measure_by(incoming, "delivery_no")
+    while waiting := _uncommitted(bronze, deliveries)[:CATCH_UP_DELIVERIES]:
+        if len(waiting) > 1 and bronze.latest():
+            with scratch_scope(bronze.spark):
+                _catch_up(bronze, incoming, {no: deliveries[no] for no in waiting})
+        else:
+            merge_orders(bronze, deliveries[waiting[0]], ["row_id"], f"{_DELIVERY}{waiting[0]}")
+    return [bronze.find(f"{_DELIVERY}{no}") for no in deliveries]
 
 
 def changed_orders(bronze: Table, version: Version) -> DataFrame:
@@ -90,59 +105,88 @@ def delivery_log(bronze: Table) -> DataFrame:
     return small_frame(bronze.spark, log, f"delivery_no int, {counts}, table_amount double")
 
 
-def _no_orders(like: DataFrame) -> DataFrame:
-    return like.select(*ORDER_COLUMNS).where(F.lit(False))
-
-
-def _uncommitted(bronze: Table, deliveries: Mapping[str, Sized]) -> dict[str, Sized]:
+def _uncommitted(bronze: Table, deliveries: Mapping[int, Sized]) -> list[int]:
     """The deliveries still to be merged. One that comes again must be the same, not its rest."""
-    waiting = {}
-    for commit_id, source in deliveries.items():
-        version = bronze.find(commit_id)
+    waiting = []
+    for no, source in deliveries.items():
+        version = bronze.find(f"{_DELIVERY}{no}")
         if version is None:
-            waiting[commit_id] = source
+            waiting.append(no)
         elif version.counts["source_rows"] != source.rows:
             raise ValueError(
-                f"{commit_id} was merged with {version.counts['source_rows']} rows and has come"
+                f"Delivery {no} was merged with {version.counts['source_rows']} rows and has come"
                 f" again with {source.rows}; deliveries must arrive whole"
             )
     return waiting
 
 
-def _set_aside(
-    bronze: Table, version: Version | None, incoming: DataFrame
-) -> tuple[DataFrame, list[str]]:
-    """The stored orders whose id is in `incoming`, and the paths that now hold all others."""
-    if version is None:
-        return _no_orders(incoming), []
-    ids = incoming.select("id").distinct().withColumn("_mentioned", F.lit(1))
-    marked = lookup_join(bronze.read(version), ids, ["id"])
-    draft = bronze.write(marked, split_by=F.zeroifnull("_mentioned"))
-    return bronze.read_paths(draft.part(1), version), draft.part(0)
+def _catch_up(bronze: Table, incoming: DataFrame, waiting: Mapping[int, Sized]) -> None:
+    """Commit the versions that one merge per delivery would, for the price of about one merge.
+
+    Every state of an order is written once, to a folder for its span of deliveries. A version
+    consists of the folders whose span includes it.
+    """
+    steps = dict(enumerate(waiting, start=1))
+    step_of_row = F.array_position(F.lit(list(waiting)), F.col("delivery_no")).cast("int")
+    numbered = incoming.select(*ORDER_COLUMNS, "row_id", step_of_row.alias(SINCE))
+    _, rows, sizes = zip(*waiting.values(), strict=True)
+    sources = Sized(numbered.where(f"{SINCE} > 0"), sum(rows), sum(sizes))
+
+    version = bronze.latest()
+    lives, unaffected = _affected_orders(bronze, version, sources)
+    states = catch_up.states_of(lives, len(steps)).where(f"{UNTIL} > 1")
+    draft = bronze.write(
+        states.hint("rebalance", SINCE, UNTIL),
+        {f"effect_{step}": _effect(f"{SINCE} = {step}") for step in steps},
+        split_by=F.concat_ws("_", SINCE, UNTIL),
+    )
+    spans = {path: range(*map(int, part.split("_"))) for part, path in draft.parts().items()}
+    for step, no in steps.items():
+        own = draft._replace(paths=[path for path, span in spans.items() if span.start == step])
+        carried = unaffected + [path for path, span in spans.items() if step in span[1:]]
+        effect = draft.counts[f"effect_{step}"]
+        version = _publish(bronze, own, effect, waiting[no], f"{_DELIVERY}{no}", version, carried)
+
+
+def _affected_orders(bronze: Table, base: Version, sources: Sized) -> tuple[DataFrame, list[str]]:
+    """The lives of the orders that have to be written anew, and the paths of all other orders."""
+    lives = stage(catch_up.order_lives(bronze.read_tagged(base), sources))
+    matched = lives.where(f"{SINCE} = 0")
+    files = bronze.split_files(base, matched.where("size(states) > 1"))
+    known = part_of(sources, matched.select("id").distinct())
+    bystanders = bronze.write(lookup_join(files.touched, known, ["id"], "left_anti"))
+
+    inserted = lookup_join(lives.where(f"{SINCE} > 0"), known, ["id"], "left_anti")
+    rewritten = matched.where(F.col(FILE_TAG).isin(files.tags))
+    return rewritten.unionByName(inserted), files.untouched + bystanders.paths
+
+
+def _effect(changed: str) -> Column:
+    """Aggregate: what the rows that one merge changed do to the table."""
+    return F.struct(
+        F.expr(f"count_if({changed} AND {ACTION} = '{INSERTED}') AS inserted_rows"),
+        F.expr(f"count_if({changed} AND {ACTION} = '{UPDATED}') AS updated_rows"),
+        F.sum(F.when(F.expr(changed), money.change("amount", f"{REPLACED}.amount"))).alias("gain"),
+    )
 
 
-def _commit(
+def _publish(
     bronze: Table,
-    merged: DataFrame,
+    draft: Draft,
+    effect: Row,
     source: Sized,
     commit_id: str,
     base: Version | None,
-    carried: Sequence[str] = (),
+    carried: Sequence[str],
 ) -> Version:
-    action = F.col(ACTION)
-    gain = F.sum(F.when(action != KEPT, money.change("amount", f"{REPLACED}.amount")))
-    measures = {
-        "inserted_rows": F.count_if(action == INSERTED),
-        "updated_rows": F.count_if(action == UPDATED),
-        "amount_change": F.coalesce(gain, F.lit(0)).cast("string"),
-    }
-    draft = bronze.write(merged, measures)
     rows, amount = table_totals(bronze, base)
     with localcontext(prec=38):
-        amount += Decimal(draft.counts["amount_change"])
-    draft.counts.update(
-        source_rows=source.rows,
-        table_rows=rows + draft.counts["inserted_rows"],
-        table_amount=str(amount),
-    )
-    return bronze.publish(draft, commit_id, base, carried)
+        amount += effect.gain or 0
+    counts = {
+        "source_rows": source.rows,
+        "inserted_rows": effect.inserted_rows,
+        "updated_rows": effect.updated_rows,
+        "table_rows": rows + effect.inserted_rows,
+        "table_amount": str(amount),
+    }
+    return bronze.publish(draft._replace(counts=counts), commit_id, base, carried)

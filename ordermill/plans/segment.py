@@ -48,7 +48,7 @@ def publish_segments(
     multiply. Rows without a customer or a feature are left out, and counted in the run metrics.
     """
     model = model or current_model(warehouse.models.read())
-    source = warehouse.gold.latest()
+    source = warehouse.gold.current()
     gold = warehouse.gold.read(source)
     version = store_customers(warehouse.segments, model.label(feature_rows(gold)), run_id)
     warehouse.metrics.record(
@@ -57,7 +57,7 @@ def publish_segments(
         model_version=model.version,
         gold_version=source.number,
         segment_row_count=version.counts["written_rows"],
-        unsegmented_rows=gold.count() - version.counts["written_rows"],
+        unsegmented_rows=warehouse.gold.count(source) - version.counts["written_rows"],
         total_amount=version.counts["total_amount"],
     )
     return version

@@ -61,16 +61,17 @@ def judge(gold: DataFrame) -> Verdict:
             case _:
                 return f"{check.subject} — {check.violations} violations"
 
-    failures = [check for check in check_report(gold).collect() if check.violations]
+    checks = check_report(gold).collect()
+    failures = [check for check in checks if check.violations]
     for stage in STAGES:
         if reasons := [reason(check) for check in failures if check.check_kind == stage]:
-            return Verdict(gold.count(), stage, "; ".join(reasons))
-    return Verdict(gold.count())
+            return Verdict(checks[0].checked_rows, stage, "; ".join(reasons))
+    return Verdict(checks[0].checked_rows)
 
 
 def validate(warehouse: Warehouse, run_id: str) -> Verdict:
     """Check the stored gold table. A failure is recorded, and then raised as `QualityGateError`."""
-    version = warehouse.gold.latest()
+    version = warehouse.gold.current()
     gold = warehouse.gold.read(version)
     verdict = judge(gold)
     figures = {
@@ -88,7 +89,7 @@ def validate(warehouse: Warehouse, run_id: str) -> Verdict:
 
 def report_quality(warehouse: Warehouse, run_id: str) -> DataFrame:
     """Take every check on stored gold, without failing, and add the results to the run metrics."""
-    report = check_report(warehouse.gold.read())
+    report = check_report(warehouse.gold.read()).drop("checked_rows")
     checks = report.collect()
     results = {f"{kind}: {subject}": violations for kind, subject, violations, *_ in checks}
     warehouse.metrics.record(run_id, "quality_report", **results)

@@ -10,7 +10,7 @@ from ordermill.ml.model import SegmentModel
 from ordermill.ml.registry import current_model
 from ordermill.operators.dedup import to_silver
 from ordermill.operators.gold import customer_metrics, with_spend_ranks
-from ordermill.operators.merge import OrderMerge
+from ordermill.operators.merge import upsert_orders
 from ordermill.plans.transform import store_customers
 from ordermill.sources import schemas
 from ordermill.sources.landing import land_lines
@@ -59,7 +59,7 @@ class Inputs:
 
     def merged_bronze(self) -> DataFrame:
         """What bronze will hold once the incoming orders are merged."""
-        merged = OrderMerge(self.merge_source(), ["row_id"]).apply(self.bronze())
+        merged = upsert_orders(self.bronze(), self.merge_source(), ["row_id"])
         return merged.select(*schemas.ORDER_COLUMNS)
 
     def silver(self) -> DataFrame:

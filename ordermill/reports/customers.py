@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.functions.bands import value_band
-from ordermill.functions.sorting import greatest_first, lowest_first
+from ordermill.functions.sorting import greatest_first, lowest_first, sort_key
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.ordering import with_ranks
 from ordermill.sources.schemas import CUSTOMER_KEY
@@ -13,7 +13,7 @@ from ordermill.sources.schemas import CUSTOMER_KEY
 
 def rollup(gold: DataFrame) -> DataFrame:
     """One profile per customer across cities. The main city is where they spend most."""
-    best_row = F.min(F.struct(*greatest_first("total_spent"), *lowest_first("city")))
+    best_row = F.min(sort_key([*greatest_first("total_spent"), *lowest_first("city")]))
     customers = (
         gold.where("customer_id IS NOT NULL")
         .groupBy("customer_id")

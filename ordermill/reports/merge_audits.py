@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup_join, part_of
-from ordermill.operators.merge import ORDER_VALUES, OrderMerge, corrects
+from ordermill.operators.merge import ORDER_VALUES, corrects, newest_per_id, pair_orders
 from ordermill.sources.scratch import Sized, stage, stage_sized
 
 
@@ -24,12 +24,8 @@ def merge_conflicts(bronze: DataFrame, incoming: Sized) -> DataFrame:
     )
     sent = stage_sized(counts.join(_extreme_rows(versions), "id", "left"))
 
-    stored_row = F.struct("amount", "order_date")
-    correcting = F.aggregate(
-        F.filter("extremes", lambda row: corrects(row, stored_row)),
-        F.lit(0).cast("bigint"),
-        lambda rows, row: rows + row["copies"],
-    )
+    weight = f"if({corrects('sent', 'struct(amount, order_date)')}, sent.copies, 0)"
+    correcting = F.expr(f"aggregate(extremes, 0L, (so_far, sent) -> so_far + {weight})")
     stored = (
         lookup_join(bronze.select("id", "amount", "order_date"), sent, ["id"], "inner")
         .groupBy("id")
@@ -73,8 +69,7 @@ def ignored_changes(bronze: DataFrame, incoming: Sized) -> DataFrame:
     """The stored rows that their newest source row changes in ways that the merge passes over."""
     changed = (F.expr(f"if({name} <=> incoming.{name}, NULL, '{name}')") for name in ORDER_VALUES)
     return (
-        OrderMerge(incoming, ["row_id"])
-        .pair(bronze)
+        pair_orders(bronze, newest_per_id(incoming, ["row_id"]))
         .where("NOT corrected")
         .select(
             "id",

@@ -51,16 +51,16 @@ def layers_by_city(bronze: DataFrame, gold: DataFrame) -> DataFrame:
 
     Gold counts every silver row once, so silver's figures are read off gold.
     """
-    served = is_served()
     raw = bronze.groupBy("city").agg(
         F.count("*").alias("bronze_rows"), money.total("amount").alias("bronze_amount")
     )
-    refined = gold.groupBy("city").agg(
+    marked = gold.withColumn("served", is_served())
+    refined = marked.groupBy("city").agg(
         F.sum("total_orders").alias("silver_rows"),
         money.total("total_spent").alias("silver_amount"),
         F.count("*").alias("gold_rows"),
-        F.sum(F.when(served, F.col("total_orders"))).alias("served_orders"),
-        money.total(F.when(served, F.col("total_spent"))).alias("served_amount"),
+        F.expr("sum(if(served, total_orders, 0))").alias("served_orders"),
+        money.total("if(served, total_spent, 0)").alias("served_amount"),
     )
     sides = side_by_side(["city"], raw=raw, refined=refined)
     return sides.select("city", "raw.*", "refined.*").fillna(0)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sorting import constant_array, count_below
+from ordermill.functions.sorting import constant_array, with_count_below
 from ordermill.sources.schemas import CUSTOMER_KEY
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -54,9 +54,9 @@ def approximate_ranks(gold: DataFrame) -> DataFrame:
     count, quantiles = rows.agg(
         F.count("*"), F.percentile_approx(greatest_first, shares, QUANTILE_ACCURACY)
     ).first()
-    steps = count_below(constant_array(quantiles or [], "double"), RANK_STEPS, greatest_first)
-    rank = F.least(F.round(steps * (count / RANK_STEPS)).cast("bigint") + 1, F.lit(count))
-    return rows.withColumn("approx_rank", rank)
+    rank = f"least(bigint(steps / {RANK_STEPS} * {count}) + 1, {count}) AS approx_rank"
+    placed = with_count_below(rows, "steps", quantiles or [], greatest_first)
+    return placed.selectExpr(*rows.columns, rank)
 
 
 def active_customers(
@@ -71,10 +71,10 @@ def active_customers(
     windows = sorted(windows)
     days = constant_array(windows, "int")
     recent = F.col("order_date").between(F.date_sub(F.lit(as_of), windows[-1]), as_of)
-    shortest = count_below(days, len(windows), F.datediff(F.lit(as_of), "order_date"))
+    buyers = orders.where(recent & F.isnotnull("customer_id"))
     return (
-        orders.where(recent & F.isnotnull("customer_id"))
-        .groupBy("city", shortest.alias("shortest"))
+        with_count_below(buyers, "shortest", windows, F.datediff(F.lit(as_of), "order_date"))
+        .groupBy("city", "shortest")
         .agg(F.theta_sketch_agg("customer_id", THETA_BITS).alias("buyers"))
         .withColumn("window_days", F.explode(F.slice(days, F.col("shortest") + 1, len(windows))))
         .groupingSets([["window_days"], ["window_days", "city"]], "window_days", "city")

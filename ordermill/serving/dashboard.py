@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.bands import recency_class
-from ordermill.functions.sorting import greatest_first, lowest_first
+from ordermill.functions.sorting import greatest_first, lowest_first, sort_key
 from ordermill.operators.gold import is_served
 from ordermill.operators.ordering import with_ranks
 from ordermill.operators.quality import distribution
 from ordermill.serving.lookups import revenue_by_city, segment_counts
-from ordermill.serving.ranking import ranking_order
+from ordermill.serving.ranking import RANKING_ORDER
+from ordermill.sources.schemas import CUSTOMER_KEY
 
 LEADERBOARD_SIZE = 10
 
 
 def leaderboard(gold: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """The biggest spenders among the served rows, numbered from 1."""
-    figures = F.struct("customer_id", "city", "total_orders", "total_spent", "last_order_date")
-    best = gold.where(is_served()).orderBy(*ranking_order()).limit(size)
-    in_order = F.sort_array(F.collect_list(F.struct(*ranking_order(), figures.alias("figures"))))
+    best = gold.where(is_served()).orderBy(*map(F.expr, RANKING_ORDER)).limit(size)
+    entry = sort_key([*RANKING_ORDER, "total_orders", "total_spent", "last_order_date"])
     return (
-        best.agg(in_order.alias("leaders"))
-        .select(F.posexplode("leaders.figures"))
+        best.agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
+        .selectExpr("posexplode(leaders)")
         .selectExpr("pos + 1 AS position", "col.*")
+        .select("position", *CUSTOMER_KEY, "total_orders", "total_spent", "last_order_date")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.operators.gold import is_served
-from ordermill.serving.ranking import PAGE_SIZE, RANKING_COLUMNS, ranking_order, spend_ranking
+from ordermill.serving.ranking import PAGE_SIZE, RANKING_COLUMNS, RANKING_ORDER, spend_ranking
 
 DEFAULT_LIMIT = 10
 MAX_LIMIT = PAGE_SIZE
@@ -25,7 +25,8 @@ def top_customers(
         raise ValueError(f"offset must not be negative, but is {offset}")
     selected = customers.where(F.col("city") == city) if city else customers
     if offset <= DEEP_OFFSET:
-        page = selected.where(is_served()).orderBy(*ranking_order()).offset(offset).limit(limit)
+        in_order = selected.where(is_served()).orderBy(*map(F.expr, RANKING_ORDER))
+        page = in_order.offset(offset).limit(limit)
     else:
         in_page = F.col("position").between(offset + 1, offset + limit)
         page = spend_ranking(selected).where(in_page).orderBy("position").limit(limit)

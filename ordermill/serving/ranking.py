@@ -1,7 +1,6 @@
 """The spend ranking in a total order, so that its pages never overlap or skip."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ordermill.functions.sorting import lowest_first
 from ordermill.operators.gold import is_served
@@ -10,10 +9,8 @@ from ordermill.operators.ordering import with_ranks
 PAGE_SIZE = 100
 RANKING_COLUMNS = ("customer_id", "city", "total_spent")
 
-
-def ranking_order() -> list[Column]:
-    """Served rows by descending spend, then customer, then city with null last."""
-    return [-F.col("total_spent"), F.col("customer_id"), *lowest_first("city")]
+# Served rows always have a spend and a customer, but may lack a city.
+RANKING_ORDER = ("-total_spent", "customer_id", *lowest_first("city"))
 
 
 def page_of(position: str) -> str:
@@ -25,7 +22,7 @@ def spend_ranking(customers: DataFrame) -> DataFrame:
     """Every served row with its position and page, overall and within its city."""
     served = customers.where(is_served()).select(*RANKING_COLUMNS)
     positions = {"position": [], "city_position": ["city"]}
-    return with_ranks(served, ranking_order(), positions, "bigint").selectExpr(
+    return with_ranks(served, RANKING_ORDER, positions, "bigint").selectExpr(
         "position",
         f"{page_of('position')} AS page_no",
         "city_position",

@@ -35,9 +35,17 @@ class Draft(NamedTuple):
     schema: StructType
     counts: dict[str, Any]
 
-    def part(self, value: object) -> list[str]:
-        """The folder of one part of a split write; none if that part had no rows."""
-        return [path for path in self.paths if _part_of(path) == str(value)]
+    def parts(self) -> dict[str, str]:
+        """The folder of each value that a split write came across."""
+        return {_part_of(path): path for path in self.paths}
+
+
+class FileSplit(NamedTuple):
+    """The tags and rows of the files that a merge must rewrite, and the paths of all others."""
+
+    tags: list[int]
+    touched: DataFrame
+    untouched: list[str]
 
 
 @dataclass(frozen=True)
@@ -74,6 +82,12 @@ class Table:
         names = self._versions.names()
         return self._load(names[-1]) if names else None
 
+    def current(self) -> Version:
+        """The current version of a table that must exist."""
+        if version := self.latest():
+            return version
+        raise FileNotFoundError(f"No table has been committed at {self.location}")
+
     def version(self, number: int) -> Version:
         """A version by its number, counted from 1."""
         names = self._versions.names()
@@ -89,11 +103,15 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"No table has been committed at {self.location}")
+        version = version or self.current()
         return self.read_paths(version.paths, version)
 
+    def count(self, version: Version) -> int:
+        """The number of rows of a version, without a scan if its commit wrote them all."""
+        if version.carried or "written_rows" not in version.counts:
+            return self.read(version).count()
+        return version.counts["written_rows"]
+
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows or, before the first commit, no rows in the given columns."""
         version = self.latest()
@@ -112,20 +130,19 @@ class Table:
         """The rows of a version, each with the `FILE_TAG` of its file."""
         return self.read(version).withColumn(FILE_TAG, F.crc32("_metadata.file_name"))
 
-    def split_files(self, version: Version, tagged: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows of the files that hold any tagged row, and the paths of all other files.
+    def split_files(self, version: Version, tagged: DataFrame) -> FileSplit:
+        """Separate the files that hold any of the tagged rows from the others.
 
-        A merge rewrites the former and carries the latter over. Files that happen to share a tag
-        are rewritten together, which costs time but changes no result.
+        Files that happen to share a tag go together, which costs time but changes no result.
         """
         tags = {row[0] for row in tagged.select(FILE_TAG).distinct().collect()}
         if not tags:
-            return self.read_paths([], version), version.paths
+            return FileSplit([], self.read_paths([], version), version.paths)
         touched, untouched = [], []
         for uri in sorted(self.read(version).inputFiles()):
             tag = crc32(uri.rpartition("/")[2].encode())
             (touched if tag in tags else untouched).append(unquote(uri))
-        return self.read_paths(touched, version), untouched
+        return FileSplit(sorted(tags), self.read_paths(touched, version), untouched)
 
     def adopt(self, path: str, schema: StructType, commit_id: str = "adopted") -> Version:
         """Start the table from existing unpartitioned Parquet data, which is not copied."""

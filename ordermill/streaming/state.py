@@ -44,7 +44,7 @@ def update_keys(
     wanted = part_of(changes, changes.frame.select(*keys).distinct())
     stored = table.read_tagged(base)
     affected = stage(lookup_join(stored, wanted, keys, "left_semi", null_safe=True))
-    touched, untouched = table.split_files(base, affected)
+    _, touched, untouched = table.split_files(base, affected)
     bystanders = lookup_join(touched, wanted, keys, "left_anti", null_safe=True)
     rows = bystanders.unionByName(new_rows(affected.drop(FILE_TAG)))
     return table.publish(table.write(rows), commit_id, base, untouched)
