@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ordermill.ml.registry import current_model
 from ordermill.plans import bronze, declarative, orders_job, publish
@@ -17,6 +17,7 @@ from ordermill.plans.transform import backfill_gold, month_ends_before, transfor
 from ordermill.plans.validate import QualityGateError, report_quality, store_violations, validate
 from ordermill.serving import lookups
 from ordermill.serving.questions import answer_questions
+from ordermill.session import get_session
 from ordermill.sources import schemas
 from ordermill.sources.frames import small_frame
 from ordermill.sources.scratch import measure
@@ -67,7 +68,7 @@ class CommandFailed(Exception):
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command with the Spark session that the environment provides."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"ordermill {args.command}").getOrCreate()
+    spark = get_session(f"ordermill {args.command}")
     try:
         args.run(Warehouse(spark, args.warehouse), args)
     except (CommandFailed, FileNotFoundError, QualityGateError) as failure:

@@ -1,13 +1,17 @@
 """Exact money arithmetic. Amounts are given as column names or other SQL expressions.
 
-Amounts are stored as doubles but added up as decimals. A sum of doubles depends on the order of
-its terms, so ties, ranks and band edges would otherwise change with the partitioning.
+Amounts are stored as doubles but added up as whole cents. A sum of doubles depends on the order
+of its terms, so ties, ranks and band edges would otherwise change with the partitioning.
+
+Cents are 64-bit integers, which Spark adds up several times faster than wide decimals. They reach
+to about 9e16 in money; beyond that, Spark's ANSI mode fails the job rather than wrap around.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,2)"
+# Below this, every amount with two decimals has a double of its own.
+_PLAIN_BELOW = 1e13
 
 
 def finite(amount: str) -> Column:
@@ -15,24 +19,29 @@ def finite(amount: str) -> Column:
     return F.expr(f"if({_is_finite(amount)}, {amount}, NULL)")
 
 
-def exact(amount: str) -> Column:
-    """The amount as a decimal, rounded half-up to cents; null if it is not finite."""
-    return F.expr(_exact(amount))
+def cents(amount: str) -> Column:
+    """The amount in cents, rounded half-up as it is written; null if it is not finite."""
+    return F.expr(_cents(amount))
+
+
+def from_cents(whole_cents: str) -> Column:
+    """A number of cents as an amount."""
+    return F.expr(f"({whole_cents}) / 100")
 
 
 def total(amount: str) -> Column:
-    """Aggregate: the exact sum of the finite amounts as a double; null if there are none."""
-    return F.expr(f"double(sum({_exact(amount)}))")
+    """Aggregate: the exact sum of the finite amounts; null if there are none."""
+    return from_cents(f"sum({_cents(amount)})")
 
 
 def total_or_zero(amount: str) -> Column:
     """Aggregate: like `total`, but 0 if there is nothing to add up."""
-    return F.expr(f"double(coalesce(sum({_exact(amount)}), 0))")
+    return from_cents(f"coalesce(sum({_cents(amount)}), 0)")
 
 
-def change(new: str, old: str) -> Column:
-    """New minus old as a decimal, a missing side counting as 0."""
-    return F.expr(f"coalesce({_exact(new)}, 0) - coalesce({_exact(old)}, 0)")
+def cents_gained(new: str, old: str) -> Column:
+    """New minus old in cents, a missing side counting as 0."""
+    return F.expr(f"coalesce({_cents(new)}, 0) - coalesce({_cents(old)}, 0)")
 
 
 def _is_finite(amount: str) -> str:
@@ -40,5 +49,9 @@ def _is_finite(amount: str) -> str:
     return f"abs({amount}) < double('Infinity')"
 
 
-def _exact(amount: str) -> str:
-    return f"if({_is_finite(amount)}, CAST({amount} AS {MONEY}), NULL)"
+def _cents(amount: str) -> str:
+    """The cast to decimal goes through text, so it is kept for amounts with further decimals."""
+    nearest = f"rint({amount} * 100)"
+    return f"""CASE
+        WHEN abs({amount}) < {_PLAIN_BELOW}D AND {nearest} / 100 = {amount} THEN bigint({nearest})
+        WHEN {_is_finite(amount)} THEN bigint(CAST({amount} AS decimal(20,2)) * 100) END"""

@@ -13,13 +13,13 @@ def lowest_first(name: str) -> list[str]:
 
 
 def greatest_first(name: str) -> list[str]:
-    """Values that ascend as the numeric column descends, with null last."""
-    return [f"{name} IS NULL", f"-{name}"]
+    """A value that ascends as a column of finite numbers descends, with null last."""
+    return [f"coalesce(-{name}, double('Infinity'))"]
 
 
 def sort_key(order: Sequence[str]) -> Column:
     """One value that compares as the whole order does."""
-    return F.expr(f"struct({', '.join(order)})")
+    return F.expr(order[0] if len(order) == 1 else f"struct({', '.join(order)})")
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:

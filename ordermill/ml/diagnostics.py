@@ -83,7 +83,7 @@ def compare_models(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame
     )
     scores = {f"z_{no}": sql for no, sql in enumerate(Scaling.standardising(rows).sql())}
     moves = (
-        rows.select(*FEATURES, *clusters, money.exact("total_spent").alias("spent"))
+        rows.select(*FEATURES, *clusters, money.cents("total_spent").alias("spent"))
         .selectExpr("*", f"stack({len(models)}, {stacked}) AS (age, model_version, now, before)")
         .groupBy("age", "model_version", "now", "before")
         .agg(
@@ -96,7 +96,7 @@ def compare_models(rows: DataFrame, models: Sequence[SegmentModel]) -> DataFrame
 
     def cluster_mean(total: Column, cluster: str) -> Column:
         within = Window.partitionBy("age", cluster)
-        return F.sum(total).over(within).cast("double") / F.sum("size").over(within)
+        return F.sum(total).over(within) / F.sum("size").over(within)
 
     def place_by_spend(cluster: str) -> Column:
         by_spend = Window.partitionBy("age").orderBy(F.desc(f"mean_{cluster}"), cluster)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.merge import ORDER_VALUES, corrects
-from ordermill.operators.ordering import SLICE, with_slices
+from ordermill.operators.ordering import SLICE, slice_count, with_slices
 from ordermill.sources.scratch import Sized
 
 REPLAY_SLICE_ROWS = 50_000
@@ -26,7 +26,7 @@ def replay_corrections(arrivals: Sized, current: DataFrame | None = None) -> Dat
     Arrivals without an id are left out.
     """
     rows = (
-        with_slices(arrivals, ["row_id"], REPLAY_SLICE_ROWS)
+        with_slices(arrivals, ["row_id"], slice_count(arrivals, REPLAY_SLICE_ROWS))
         .where("id IS NOT NULL")
         .selectExpr("id", *ORDER_VALUES, "row_id", "0L AS updates", SLICE)
     )
@@ -59,8 +59,8 @@ def _outcomes(sent: str) -> str:
 
 def _first_two_values(values: str) -> str:
     """Where the first non-null value stands, and the first other one; 0 if nowhere."""
-    differs = f"""zip_with(
-        {values}, array_repeat(get(array_compact({values}), 0), size({values})), (a, b) -> a <> b)"""
+    first = f"array_repeat(get(array_compact({values}), 0), size({values}))"
+    differs = f"zip_with({values}, {first}, (a, b) -> a <> b)"
     return f"array(int(array_position({differs}, false)), int(array_position({differs}, true)))"
 
 

@@ -19,6 +19,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_per_purchase(orders: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each purchase, however many of them one customer has made.
+
+    Spark sorts fastest when the first key tells rows apart, so a digest is put in front.
+    """
+    keyed = orders.withColumn("_digest", F.xxhash64(*PURCHASE_KEY))
+    return first_per_key(keyed, ["_digest", *PURCHASE_KEY], order).drop("_digest")
+
+
 def lowest_id_first() -> list[Column]:
     """Which copy of a purchase stays, whatever the order in which the copies are read."""
     return [F.asc_nulls_last("id"), F.asc_nulls_last("city")]
@@ -43,6 +52,6 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     shared_account = hot_keys(bronze, ["customer_id"])
     ordinary = bronze.where(~shared_account).repartition("customer_id")
     purchases = first_per_key(ordinary, PURCHASE_KEY, lowest_id_first()).unionByName(
-        first_per_key(bronze.where(shared_account), PURCHASE_KEY, lowest_id_first())
+        first_per_purchase(bronze.where(shared_account), lowest_id_first())
     )
     return with_calendar(purchases)

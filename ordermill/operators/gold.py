@@ -10,15 +10,13 @@ from ordermill.functions import money
 from ordermill.functions.bands import value_band
 from ordermill.functions.sorting import constant_array, greatest_first, with_count_below
 from ordermill.operators.ordering import with_ranks
-from ordermill.sources.schemas import CUSTOMER_KEY
-
-RANK_COLUMNS = ("city_rank", "overall_rank")
+from ordermill.sources.schemas import CUSTOMER_KEY, GOLD
 
 # How the totals of two sets of orders combine into the totals of both.
 _COMBINERS = {
     "total_orders": F.sum,
     "priced_orders": F.sum,
-    "exact_spent": F.sum,
+    "spent_cents": F.sum,
     "last_order_date": F.max,
 }
 
@@ -28,7 +26,7 @@ def customer_totals(orders: DataFrame, *extra_keys: str) -> DataFrame:
     return orders.groupBy(*CUSTOMER_KEY, *extra_keys).agg(
         F.count("*").alias("total_orders"),
         F.count(money.finite("amount")).alias("priced_orders"),
-        F.sum(money.exact("amount")).alias("exact_spent"),
+        F.sum(money.cents("amount")).alias("spent_cents"),
         F.max("order_date").alias("last_order_date"),
     )
 
@@ -41,7 +39,7 @@ def combine_totals(totals: DataFrame) -> DataFrame:
 
 def spend_metrics(totals: DataFrame, *extra_keys: str) -> DataFrame:
     """The published form of totals. The average is over the orders that have an amount."""
-    spent = F.col("exact_spent").cast("double")
+    spent = money.from_cents("spent_cents")
     return totals.select(
         *extra_keys,
         *CUSTOMER_KEY,
@@ -67,15 +65,19 @@ def customer_metrics(silver: DataFrame, as_of: date) -> DataFrame:
     return with_recency_and_band(spend_metrics(customer_totals(silver)), as_of)
 
 
-def with_spend_ranks(metrics: DataFrame, *within: str) -> DataFrame:
-    """Add the rank by spend in the city and overall. Ties share a rank; unknown spend is last."""
+def rank_customers(metrics: DataFrame, as_of: date | Column, *within: str) -> DataFrame:
+    """Gold from `spend_metrics`. Ties share a rank, and an unknown spend comes last.
+
+    Recency and band are added afterwards, which keeps them out of the shuffle.
+    """
     ranks = {"city_rank": [*within, "city"], "overall_rank": within}
-    return with_ranks(metrics, greatest_first("total_spent"), ranks)
+    ranked = with_ranks(metrics, greatest_first("total_spent"), ranks)
+    return with_recency_and_band(ranked, as_of).select(*within, *GOLD.names)
 
 
 def to_gold(silver: DataFrame, as_of: date) -> DataFrame:
     """The gold table of the given purchases."""
-    return with_spend_ranks(customer_metrics(silver, as_of))
+    return rank_customers(spend_metrics(customer_totals(silver)), as_of)
 
 
 def gold_history(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -91,16 +93,16 @@ def gold_history(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
     in_periods = with_count_below(counted, "period", dates, F.col("order_date"))
     subtotals = customer_totals(in_periods, "period")
 
-    so_far = Window.partitionBy(*CUSTOMER_KEY).orderBy("period")
+    in_order = Window.partitionBy(*CUSTOMER_KEY).orderBy("period")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = subtotals.select(
         *CUSTOMER_KEY,
         "period",
-        (F.lead("period", default=len(dates)).over(so_far) - F.col("period")).alias("lasts"),
+        (F.lead("period", default=len(dates)).over(in_order) - F.col("period")).alias("lasts"),
         *(combine(name).over(so_far).alias(name) for name, combine in _COMBINERS.items()),
     )
     dated = states.withColumn("as_of", F.explode(F.slice(calendar, F.col("period") + 1, "lasts")))
-    metrics = with_recency_and_band(spend_metrics(dated, "as_of"), F.col("as_of"))
-    return with_spend_ranks(metrics, "as_of")
+    return rank_customers(spend_metrics(dated, "as_of"), F.col("as_of"), "as_of")
 
 
 def is_served() -> Column:

@@ -17,25 +17,38 @@ from ordermill.operators.joins import lookup_join, part_of, shuffle_partitions
 from ordermill.sources.scratch import Sized, stage_sized
 
 SLICE = "_slice"
-SLICE_ROWS = 2_000_000
-_SAMPLES_PER_SLICE = 20
-_TIE_LANE = "_tie_lane"
 
+# A slice holds about this many rows at most. Smaller tables are still spread over the session's
+# shuffle partitions, as long as that leaves each slice the minimum.
+MAX_SLICE_ROWS = 2_000_000
+MIN_SLICE_ROWS = 10_000
 
-def with_slices(rows: Sized, order: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
+_SAMPLES_PER_SLICE = 100
+_TASK = "_task"
+
+
+def slice_count(rows: Sized, max_rows: int = MAX_SLICE_ROWS) -> int:
+    """The number of slices that suits these rows."""
+    spread = min(shuffle_partitions(rows.frame.sparkSession), rows.rows // MIN_SLICE_ROWS)
+    return max(2, spread, rows.rows // max_rows + 1)
+
+
+def with_slices(rows: Sized, order: Sequence[str], slices: int) -> DataFrame:
     """Add `SLICE`, a number that ascends with the order and is equal for rows that tie.
 
     The cuts between slices come from a sample and are then constants, so a task that runs again
-    puts its rows into the same slices. Rows that equal a cut get an odd slice to themselves.
-    Any value frequent enough to overfill a slice is sure to become a cut.
+    puts its rows into the same slices. Rows between two cuts get an even number below 2 * `slices`.
+    Rows that equal a cut get an odd one, and any value that would overfill a slice becomes a cut.
     """
-    slices = max(2 * shuffle_partitions(rows.frame.sparkSession), rows.rows // slice_rows)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.rows, 1))
-    stride = max(1, min(_SAMPLES_PER_SLICE, rows.rows // slices))
     sample = rows.frame.select(sort_key(order).alias("key")).sample(fraction, seed=0)
-    evenly_spaced = f"filter(sort_array(collect_list(key)), (key, place) -> place % {stride} = 0)"
-    [(cuts,)] = sample.selectExpr(f"to_json(array_distinct({evenly_spaced}))").collect()
-
+    evenly_spaced = f"transform(sequence(1L, {slices - 1}L), n -> n * size(keys) DIV {slices})"
+    picked = f"transform({evenly_spaced}, place -> get(keys, int(place)))"
+    cuts = (
+        sample.selectExpr("sort_array(collect_list(key)) AS keys")
+        .selectExpr(f"to_json(array_distinct(array_compact({picked})))")
+        .first()[0]
+    )
     placed = with_count_below(rows.frame, SLICE, json.loads(cuts), sort_key(order))
     return placed.withColumn(SLICE, F.expr(f"2 * {SLICE} + int({SLICE}_hit)")).drop(f"{SLICE}_hit")
 
@@ -49,10 +62,11 @@ def with_ranks(
     """Add ranks by ascending `order`: 1 plus the number of rows that come strictly before.
 
     `ranks` maps each new column to the columns within which it ranks. An order without ties
-    gives positions. All ranks share one shuffle of the rows.
+    gives positions. All ranks share one shuffle of the rows, with one task for each slice.
     """
     staged = stage_sized(rows)
-    sliced = with_slices(staged, order)
+    slices = slice_count(staged)
+    sliced = with_slices(staged, order, slices)
     ranked = sliced
     for name, group in ranks.items():
         if group:
@@ -61,12 +75,13 @@ def with_ranks(
         else:
             ranked = ranked.withColumn(name, _rows_in_earlier_slices(sliced))
 
-    # All rows of an odd slice tie, so they need not meet and can go to any number of tasks.
-    lane = F.expr(f"if({SLICE} % 2 = 1, hash({', '.join(rows.columns)}), 0)")
-    ranked = ranked.withColumn(_TIE_LANE, lane).repartition(SLICE, _TIE_LANE)
+    # All rows of an odd slice tie, so they need not meet and are dealt out over all tasks.
+    any_task = f"pmod(hash({', '.join(rows.columns)}), {slices})"
+    task = F.expr(f"if({SLICE} % 2 = 1, {any_task}, int({SLICE} DIV 2))")
+    ranked = ranked.withColumn(_TASK, task).repartitionById(slices, _TASK)
 
     def rank(name: str) -> str:
-        within = ", ".join([SLICE, _TIE_LANE, *ranks[name]])
+        within = ", ".join([*ranks[name], SLICE, _TASK])
         in_slice = f"rank() OVER (PARTITION BY {within} ORDER BY {', '.join(order)})"
         return f"CAST({name} + {in_slice} AS {rank_type}) AS {name}"
 
@@ -77,7 +92,7 @@ def with_running_total(
     rows: Sized, group: Sequence[str], order: str, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of `value` over a group's rows up to this one, by a column without ties."""
-    sliced = with_slices(rows, [order])
+    sliced = with_slices(rows, [order], slice_count(rows))
     so_far = (
         Window.partitionBy(*group, SLICE)
         .orderBy(order)

@@ -1,8 +1,6 @@
 """Merging orders into the stored bronze table, and looking back on what the merges did."""
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal, localcontext
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -79,14 +77,14 @@ def changed_orders(bronze: Table, version: Version) -> DataFrame:
     return bronze.read_written(version).where(F.col(ACTION) != KEPT)
 
 
-def table_totals(bronze: Table, version: Version | None) -> tuple[int, Decimal]:
-    """A version's row count and exact amount. Merges keep them, so they are scanned for once."""
+def table_totals(bronze: Table, version: Version | None) -> tuple[int, int]:
+    """A version's rows and cents. Merges keep both up to date, so they are scanned for once."""
     if version is None:
-        return 0, Decimal(0)
+        return 0, 0
     if "table_rows" in version.counts:
-        return version.counts["table_rows"], Decimal(version.counts["table_amount"])
-    rows, amount = bronze.read(version).agg(F.count("*"), F.sum(money.exact("amount"))).first()
-    return rows, amount or Decimal(0)
+        return version.counts["table_rows"], version.counts["table_cents"]
+    rows, cents = bronze.read(version).agg(F.count("*"), F.sum(money.cents("amount"))).first()
+    return rows, cents or 0
 
 
 def delivery_log(bronze: Table) -> DataFrame:
@@ -96,7 +94,7 @@ def delivery_log(bronze: Table) -> DataFrame:
         (
             int(version.commit_id.removeprefix(_DELIVERY)),
             *(version.counts[name] for name in counted),
-            float(version.counts["table_amount"]),
+            version.counts["table_cents"] / 100,
         )
         for version in bronze.history()
         if version.commit_id.startswith(_DELIVERY)
@@ -163,10 +161,11 @@ def _affected_orders(bronze: Table, base: Version, sources: Sized) -> tuple[Data
 
 def _effect(changed: str) -> Column:
     """Aggregate: what the rows that one merge changed do to the table."""
+    gained = money.cents_gained("amount", f"{REPLACED}.amount")
     return F.struct(
         F.expr(f"count_if({changed} AND {ACTION} = '{INSERTED}') AS inserted_rows"),
         F.expr(f"count_if({changed} AND {ACTION} = '{UPDATED}') AS updated_rows"),
-        F.sum(F.when(F.expr(changed), money.change("amount", f"{REPLACED}.amount"))).alias("gain"),
+        F.sum(F.when(F.expr(changed), gained)).alias("gained_cents"),
     )
 
 
@@ -179,14 +178,12 @@ def _publish(
     base: Version | None,
     carried: Sequence[str],
 ) -> Version:
-    rows, amount = table_totals(bronze, base)
-    with localcontext(prec=38):
-        amount += effect.gain or 0
+    rows, cents = table_totals(bronze, base)
     counts = {
         "source_rows": source.rows,
         "inserted_rows": effect.inserted_rows,
         "updated_rows": effect.updated_rows,
         "table_rows": rows + effect.inserted_rows,
-        "table_amount": str(amount),
+        "table_cents": cents + (effect.gained_cents or 0),
     }
     return bronze.publish(draft._replace(counts=counts), commit_id, base, carried)

@@ -27,7 +27,7 @@ def ingest(warehouse: Warehouse, landing: str, run_id: str, strict: bool = False
         run_id,
         TASK,
         bronze_row_count=version.counts["table_rows"],
-        total_amount=float(version.counts["table_amount"]),
+        total_amount=version.counts["table_cents"] / 100,
         inserted_rows=version.counts["inserted_rows"],
         updated_rows=version.counts["updated_rows"],
         quarantined_lines=warehouse.quarantine.find(run_id).counts["written_rows"],

@@ -10,12 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import to_silver
-from ordermill.operators.gold import (
-    customer_totals,
-    spend_metrics,
-    with_recency_and_band,
-    with_spend_ranks,
-)
+from ordermill.operators.gold import customer_totals, rank_customers, spend_metrics
 from ordermill.operators.joins import lookup_join, side_by_side
 from ordermill.operators.merge import REPLACED
 from ordermill.plans.bronze import changed_orders
@@ -72,4 +67,4 @@ def _refreshed(warehouse: Warehouse, merge: Version, as_of: date) -> DataFrame:
     orders = stage(select(warehouse.bronze.read(merge), "left_semi"))
     recomputed = spend_metrics(customer_totals(to_silver(orders)))
     others = select(warehouse.gold.read().select(*recomputed.columns), "left_anti")
-    return with_spend_ranks(with_recency_and_band(recomputed.unionByName(others), as_of))
+    return rank_customers(recomputed.unionByName(others), as_of)

@@ -9,7 +9,7 @@ from ordermill.ml.features import feature_rows
 from ordermill.ml.model import SegmentModel
 from ordermill.ml.registry import current_model
 from ordermill.operators.dedup import to_silver
-from ordermill.operators.gold import customer_metrics, with_spend_ranks
+from ordermill.operators.gold import customer_metrics, to_gold
 from ordermill.operators.merge import upsert_orders
 from ordermill.plans.transform import store_customers
 from ordermill.sources import schemas
@@ -94,7 +94,7 @@ class Inputs:
     def warehouse_with_gold(self) -> Warehouse:
         """Bronze, and the gold that a first run makes of it."""
         warehouse = self.warehouse_with_bronze()
-        store_customers(warehouse.gold, with_spend_ranks(self.customers()), FIRST_RUN)
+        store_customers(warehouse.gold, to_gold(self.silver(), AS_OF), FIRST_RUN)
         return warehouse
 
     def with_models(self, warehouse: Warehouse) -> Warehouse:

@@ -33,8 +33,8 @@ def band_moves(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
     """How many customers went from each band to each band, and how their spend changed."""
     columns = (*CUSTOMER_KEY, "customer_segment", "total_spent")
     sides = side_by_side(CUSTOMER_KEY, old=old_gold.select(*columns), new=new_gold.select(*columns))
-    change = F.sum(money.change("new.total_spent", "old.total_spent"))
+    change = F.sum(money.cents_gained("new.total_spent", "old.total_spent")) / 100
     return sides.groupBy(
         F.coalesce("old.customer_segment", F.lit("Absent")).alias("old_segment"),
         F.coalesce("new.customer_segment", F.lit("Absent")).alias("new_segment"),
-    ).agg(F.count("*").alias("customer_count"), change.cast("double").alias("spend_change"))
+    ).agg(F.count("*").alias("customer_count"), change.alias("spend_change"))

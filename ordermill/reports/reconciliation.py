@@ -18,8 +18,6 @@ def duplicate_purchases(bronze: DataFrame) -> DataFrame:
     """
     repeated = bronze.groupBy(*PURCHASE_KEY).count().where("count > 1").drop("count")
     copies = lookup_join(bronze, repeated, PURCHASE_KEY, "left_semi", null_safe=True)
-    surplus = F.col("copies") - 1
-    exactly = (money.exact("amount") * surplus).cast("double")
     return (
         copies.groupBy(*PURCHASE_KEY)
         .agg(
@@ -28,7 +26,7 @@ def duplicate_purchases(bronze: DataFrame) -> DataFrame:
             F.count_distinct("city").alias("distinct_cities"),
             F.min("id").alias("kept_id"),
         )
-        .withColumn("removed_amount", F.coalesce(exactly, F.col("amount") * surplus))
+        .withColumn("removed_amount", F.expr("amount * (copies - 1)"))
     )
 
 

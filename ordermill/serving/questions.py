@@ -6,13 +6,13 @@ question with a word that isn't known is declined, since answering the rest of i
 week" as "revenue") would give a wrong number with a straight face.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.functions.bands import recency_class
 from ordermill.operators.dedup import first_per_key
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, part_of
 from ordermill.sources.scratch import Sized, stage, stage_sized
 
 # The words that are understood, under the idea that they express.
@@ -92,28 +92,27 @@ def _says(idea: str) -> str:
 
 
 def _group_figures(gold: DataFrame, segments: DataFrame) -> DataFrame:
-    """Every measure and the top customer, for each group of customers, overall and per city."""
-    columns = ("customer_id", "city", "total_orders", "total_spent")
-    groups = F.array(
-        F.lit(_EVERYONE),
-        F.expr("customer_segment || ' customers'"),
-        F.concat(recency_class(F.col("days_since_last_order")), F.lit(" customers")),
-    )
-    members = gold.select(*columns, F.explode(groups).alias("customer_group")).union(
-        segments.selectExpr(*columns, "'the ' || customer_cluster || ' cluster'")
+    """Every measure and the top customer, for each group of customers, overall and per city.
+
+    A customer belongs to several groups, so rows are first reduced to the cells that groups share.
+    """
+    recency = recency_class(F.col("days_since_last_order")).alias("recency")
+    of_gold = f"array('{_EVERYONE}', customer_segment || ' customers', recency || ' customers')"
+    cells = _cells(gold, "customer_segment", recency).withColumn("groups", F.expr(of_gold))
+    clusters = _cells(segments, "customer_cluster").withColumn(
+        "groups", F.expr("array('the ' || customer_cluster || ' cluster')")
     )
     sets = [["customer_group"], ["customer_group", "city"]]
     return (
-        members.groupingSets(sets, "customer_group", "city")
+        cells.unionByName(clusters, allowMissingColumns=True)
+        .withColumn("customer_group", F.explode("groups"))
+        .groupingSets(sets, "customer_group", "city")
         .agg(
             F.expr("grouping(city) = 1 AS overall"),
-            money.total_or_zero("total_spent").alias("revenue"),
-            F.expr("double(sum(total_orders)) AS orders"),
-            F.expr("double(count(*)) AS customers"),
-            F.expr(
-                "min(struct(-total_spent AS key, customer_id))"
-                " FILTER (WHERE total_spent IS NOT NULL AND customer_id IS NOT NULL) AS top"
-            ),
+            money.from_cents("coalesce(sum(cents), 0)").alias("revenue"),
+            F.expr("double(sum(orders)) AS orders"),
+            F.expr("double(sum(customers)) AS customers"),
+            F.min("top").alias("top"),
         )
         .selectExpr(
             "*", "revenue / orders AS average_order_value", "revenue / customers AS average_spend"
@@ -121,6 +120,18 @@ def _group_figures(gold: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def _cells(customers: DataFrame, *classes: Column | str) -> DataFrame:
+    return customers.groupBy("city", *classes).agg(
+        F.sum(money.cents("total_spent")).alias("cents"),
+        F.sum("total_orders").alias("orders"),
+        F.count("*").alias("customers"),
+        F.expr(
+            "min(struct(-total_spent AS key, customer_id))"
+            " FILTER (WHERE total_spent IS NOT NULL AND customer_id IS NOT NULL) AS top"
+        ),
+    )
+
+
 def _link_cities(questions: DataFrame, figures: DataFrame) -> DataFrame:
     """Each question with the longest city name that it contains, and its remaining words.
 
@@ -131,16 +142,18 @@ def _link_cities(questions: DataFrame, figures: DataFrame) -> DataFrame:
     )
     usual = first_per_key(cities.where("size(name) > 0"), ["name"], [F.desc("customers"), "city"])
     names = stage_sized(usual.selectExpr("array_join(name, ' ') AS phrase", "city", "name"))
-    lengths = [length for (length,) in names.frame.select(F.size("name")).distinct().collect()]
+    first_words = names.frame.groupBy(F.expr("name[0] AS word")).agg(
+        F.collect_set(F.size("name")).alias("lengths")
+    )
 
     worded = questions.selectExpr("question_id", "question", f"{_words('question')} AS words")
+    each_word = worded.selectExpr("question_id", "words", "posexplode(words) AS (start, word)")
     phrases = (
-        worded.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where("length <= size(words)")
-        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS start")
-        .selectExpr(
-            "question_id", "start", "length", "array_join(slice(words, start, length), ' ') phrase"
-        )
+        lookup_join(each_word, part_of(names, first_words), ["word"], "inner")
+        .withColumn("length", F.explode("lengths"))
+        .where("start + length <= size(words)")
+        .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
+        .select("question_id", "start", "length", "phrase")
     )
     mentions = lookup_join(phrases, names, ["phrase"], "inner")
     longest = first_per_key(mentions, ["question_id"], [F.desc("length"), "start"])
@@ -148,7 +161,7 @@ def _link_cities(questions: DataFrame, figures: DataFrame) -> DataFrame:
         "question_id",
         "question",
         "city",
-        "filter(words, (word, no) -> (no + 1 - start BETWEEN 0 AND length - 1) IS NOT TRUE) words",
+        "filter(words, (word, no) -> (no - start BETWEEN 0 AND length - 1) IS NOT TRUE) AS words",
     )
 
 

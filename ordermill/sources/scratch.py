@@ -14,9 +14,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ordermill.sources.files import Folder
+from ordermill.sources.files import Folder, parquet_writer
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -69,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(frame: DataFrame) -> DataFrame:
     """Write the rows to scratch and read them back."""
     path = scratch_path(frame.sparkSession, "stage")
-    frame.write.parquet(path)
+    parquet_writer(frame).save(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -110,7 +110,5 @@ def _bytes(value: str, data_type: DataType) -> str:
         case ArrayType():
             item = _bytes("item", data_type.elementType)
             return f"coalesce(aggregate({value}, 24L, (sum, item) -> sum + {item}), 8L)"
-        case DecimalType():
-            return "24L"
         case _:
             return "8L"

@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.sources.files import Folder, literal_path
+from ordermill.sources.files import Folder, literal_path, parquet_writer
 
 # A short number that stands for the file a row was read from; see `Table.split_files`.
 FILE_TAG = "_file_tag"
 _PART = "part"
 
+# A version's file is named <number in this many digits>-<commit id>.json.
+_DIGITS = 10
+
 Measures = Mapping[str, Column]
 
 
@@ -79,8 +82,8 @@ class Table:
 
     def latest(self) -> Version | None:
         """The current version; None if the table does not exist yet."""
-        names = self._versions.names()
-        return self._load(names[-1]) if names else None
+        name = self._versions.last_name()
+        return self._load(name) if name else None
 
     def current(self) -> Version:
         """The current version of a table that must exist."""
@@ -90,15 +93,13 @@ class Table:
 
     def version(self, number: int) -> Version:
         """A version by its number, counted from 1."""
-        names = self._versions.names()
-        if not 1 <= number <= len(names):
-            raise LookupError(f"{self.location} has no version {number}")
-        return self._load(names[number - 1])
+        if names := self._versions.names(f"{number:0{_DIGITS}d}-*"):
+            return self._load(names[0])
+        raise LookupError(f"{self.location} has no version {number}")
 
     def find(self, commit_id: str) -> Version | None:
         """The version that was committed under this id, if any."""
-        wanted = _version_suffix(commit_id)
-        names = [name for name in self._versions.names() if name.partition("-")[2] == wanted]
+        names = self._versions.names(f"{'?' * _DIGITS}-{_version_suffix(commit_id)}")
         return self._load(names[0]) if names else None
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -181,9 +182,9 @@ class Table:
         measures = {"written_rows": F.count("*"), **(measures or {})}
         observed = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         if split_by is None:
-            observed.write.parquet(folder)
+            parquet_writer(observed).save(folder)
             return Draft([folder], rows.schema, observation.get)
-        observed.withColumn(_PART, split_by).write.partitionBy(_PART).parquet(folder)
+        parquet_writer(observed.withColumn(_PART, split_by)).partitionBy(_PART).save(folder)
         parts = [f"{folder}/{name}" for name in Folder(self.spark, folder).names()]
         return Draft(parts, rows.schema, observation.get)
 
@@ -202,7 +203,7 @@ class Table:
             written=draft.paths,
             counts=draft.counts,
         )
-        name = f"{version.number:010d}-{_version_suffix(commit_id)}"
+        name = f"{version.number:0{_DIGITS}d}-{_version_suffix(commit_id)}"
         self._versions.publish_text(name, json.dumps(asdict(version)))
         return version
 

@@ -16,7 +16,7 @@ LEDGER = "landed_files"
 
 _LEDGER_SCHEMA = (
     "file_name string, accepted_lines bigint, rejected_lines bigint,"
-    f" accepted_amount {money.MONEY}, last_order_date date"
+    " accepted_cents bigint, last_order_date date"
 )
 
 
@@ -46,7 +46,7 @@ def file_ledger(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.sum("accepted_lines").alias("accepted_lines"),
             F.sum("rejected_lines").alias("rejected_lines"),
-            F.coalesce(F.sum("accepted_amount"), F.lit(0)).cast("double").alias("accepted_amount"),
+            money.from_cents("coalesce(sum(accepted_cents), 0)").alias("accepted_amount"),
             F.max("last_order_date").alias("last_order_date"),
         )
     )
@@ -63,7 +63,7 @@ def _ledger_entries(lines: DataFrame, screened: DataFrame) -> DataFrame:
         .agg(
             F.count_if(accepted).alias("accepted_lines"),
             F.count_if(~accepted).alias("rejected_lines"),
-            F.sum(F.when(accepted, money.exact("amount"))).alias("accepted_amount"),
+            F.sum(F.when(accepted, money.cents("amount"))).alias("accepted_cents"),
             F.max(F.when(accepted, F.col("order_date"))).alias("last_order_date"),
         )
     )

@@ -99,15 +99,15 @@ def band_crossings(purchases: Sized, buyers_before: DataFrame) -> DataFrame:
 
     `buyers_before` has the earlier totals of the customers who made them, and of no others.
     """
-    amount = money.exact("amount")
-    running = with_running_total(purchases, CUSTOMER_KEY, "row_id", amount, "gained")
-    opening = part_of(purchases, buyers_before.select(*CUSTOMER_KEY, "exact_spent"))
-    after = F.zeroifnull("exact_spent") + F.col("gained")
+    step = money.cents("amount")
+    running = with_running_total(purchases, CUSTOMER_KEY, "row_id", step, "gained_cents")
+    opening = part_of(purchases, buyers_before.select(*CUSTOMER_KEY, "spent_cents"))
+    after = F.expr("coalesce(spent_cents, 0) + gained_cents")
     moves = lookup_join(running, opening, CUSTOMER_KEY).select(
         "row_id",
         *CUSTOMER_KEY,
-        value_band(after - amount).alias("old_segment"),
-        value_band(after).alias("new_segment"),
-        after.cast("double").alias("total_spent"),
+        value_band((after - step) / 100).alias("old_segment"),
+        value_band(after / 100).alias("new_segment"),
+        (after / 100).alias("total_spent"),
     )
     return moves.where("old_segment <> new_segment")

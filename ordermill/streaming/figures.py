@@ -20,7 +20,7 @@ DAILY_REVENUE = "city_daily_revenue"
 LATE_AFTER_DAYS = 3
 
 _DAY = ("order_date", "city")
-_DAY_FIGURES = ("total_orders", "revenue", "late_orders", "late_revenue")
+_DAY_FIGURES = ("total_orders", "revenue_cents", "late_orders", "late_cents")
 
 
 def stream_customer_metrics(
@@ -98,17 +98,22 @@ def stream_daily_revenue(
         accumulate(table, _days(counted.read_written(added)), _DAY, commit_id, _add_up_days)
 
     run_on_sized_batches(orders, warehouse, DAILY_REVENUE, apply, every)
-    days = table.read_or_empty(_days(orders).schema.toDDL())
-    return days.withColumns({n: F.col(n).cast("double") for n in ("revenue", "late_revenue")})
+    return table.read_or_empty(_days(orders).schema.toDDL()).select(
+        *_DAY,
+        "total_orders",
+        money.from_cents("revenue_cents").alias("revenue"),
+        "late_orders",
+        money.from_cents("late_cents").alias("late_revenue"),
+    )
 
 
 def _days(purchases: DataFrame) -> DataFrame:
-    figures = purchases.withColumn("revenue", money.exact("amount")).selectExpr(
+    figures = purchases.withColumn("revenue_cents", money.cents("amount")).selectExpr(
         *_DAY,
         "1 AS total_orders",
-        "revenue",
+        "revenue_cents",
         "if(late, 1, 0) AS late_orders",
-        "if(late, revenue, 0) AS late_revenue",
+        "if(late, revenue_cents, 0) AS late_cents",
     )
     return _add_up_days(figures)
 

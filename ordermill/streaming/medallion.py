@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import lowest_id_first, with_calendar
-from ordermill.operators.gold import spend_metrics, with_recency_and_band, with_spend_ranks
+from ordermill.operators.gold import rank_customers, spend_metrics
 from ordermill.plans.bronze import changed_orders, merge_deliveries, table_totals
 from ordermill.plans.transform import store_customers, update_silver
 from ordermill.sources.schemas import ORDER_COLUMNS
-from ordermill.sources.scratch import Sized, measure, scratch_scope
+from ordermill.sources.scratch import measure, scratch_scope
 from ordermill.sources.tables import Version
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import run_on_sized_batches
+from ordermill.streaming.runner import run_stream
 from ordermill.streaming.state import follow_totals, new_purchases
 
 JOB = "medallion"
@@ -32,11 +32,12 @@ def stream_layers(
     if warehouse.bronze.latest() and not warehouse.silver.latest():
         update_silver(warehouse, f"{JOB}-start")
 
-    def apply(batch: Sized, _: str) -> None:
-        _extend_silver(warehouse, merge_deliveries(warehouse.bronze, batch.frame))
-        _refresh_gold(warehouse, as_of)
+    def apply(batch: DataFrame, _: str) -> None:
+        if merges := merge_deliveries(warehouse.bronze, batch):
+            _extend_silver(warehouse, merges)
+            _refresh_gold(warehouse, as_of)
 
-    run_on_sized_batches(incoming, warehouse, JOB, apply, every)
+    run_stream(incoming, warehouse, JOB, apply, every)
     if warehouse.silver.latest() and not warehouse.gold.latest():
         with scratch_scope(warehouse.spark):
             _refresh_gold(warehouse, as_of)
@@ -65,7 +66,7 @@ def _refresh_gold(warehouse: Warehouse, as_of: date) -> None:
     if gold is None:
         table = warehouse.table("customer_totals")
         totals = table.read(follow_totals(table, warehouse.silver, silver))
-        ranked = with_spend_ranks(with_recency_and_band(spend_metrics(totals), as_of))
+        ranked = rank_customers(spend_metrics(totals), as_of)
         gold = store_customers(warehouse.gold, ranked, commit_id)
     bronze_rows, _ = table_totals(warehouse.bronze, warehouse.bronze.latest())
     warehouse.metrics.record(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.files import literal_path
 from ordermill.sources.schemas import INCOMING_ORDERS
-from ordermill.sources.scratch import Sized, scratch_scope, stage_sized
+from ordermill.sources.scratch import Sized, measure, scratch_scope
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -68,11 +68,14 @@ def run_on_sized_batches(
     apply: Callable[[Sized, str], None],
     every: str | None = None,
 ) -> None:
-    """Like `run_stream`, for jobs that read a batch several times. Empty batches are left out."""
+    """Like `run_stream`, for jobs that plan their joins by a batch's size. Empty ones are left out.
+
+    The stream must hold no state, so that a batch can be read from its source several times.
+    """
 
     def apply_sized(batch: DataFrame, commit_id: str) -> None:
-        staged = stage_sized(batch)
-        if staged.rows:
-            apply(staged, commit_id)
+        sized = measure(batch)
+        if sized.rows:
+            apply(sized, commit_id)
 
     run_stream(stream, warehouse, name, apply_sized, every)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from ordermill.operators.dedup import first_per_key
+from ordermill.operators.dedup import first_per_purchase
 from ordermill.operators.gold import combine_totals, customer_totals
 from ordermill.operators.joins import lookup_join, part_of, unseen_rows
 from ordermill.sources.schemas import CUSTOMER_KEY, PURCHASE_KEY
@@ -21,7 +21,7 @@ def new_purchases(
     batch: Sized, known: Table, order: Sequence[Column | str] = ("row_id",)
 ) -> DataFrame:
     """The first row of each purchase in a batch that a table lacks; null matches null."""
-    first = first_per_key(batch.frame, PURCHASE_KEY, order)
+    first = first_per_purchase(batch.frame, order)
     return unseen_rows(first, known.read(), PURCHASE_KEY, batch) if known.latest() else first
 
 
