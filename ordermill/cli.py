@@ -15,6 +15,9 @@ from ordermill.plans.refresh import refresh_gold
 from ordermill.plans.segment import publish_segments, segment
 from ordermill.plans.transform import backfill_gold, month_ends_before, transform
 from ordermill.plans.validate import QualityGateError, report_quality, store_violations, validate
+from ordermill.plans.versions import version_diff
+from ordermill.reports.catalogue import ANALYSES
+from ordermill.reports.merge_audits import ignored_changes, merge_conflicts
 from ordermill.serving import lookups
 from ordermill.serving.questions import answer_questions
 from ordermill.session import get_session
@@ -51,6 +54,10 @@ _OPTIONS = {
     "--limit": {"type": int, "default": lookups.DEFAULT_LIMIT, "help": "the page size, 1 to 100"},
     "--offset": {"type": int, "default": 0, "help": "the rows to skip"},
     "--all-cities": {"action": "store_true", "help": "one row for each of the customer's cities"},
+    "--into": {"help": "store the result as this table instead of printing it"},
+    "--since": {"type": int, "required": True, "help": "the number of the earlier version"},
+    "analysis": {"choices": list(ANALYSES)},
+    "statement": {"help": "a query over the tables by their names"},
     "customer_id": {"type": int},
     "job": {"choices": ["layers", "scores", *_ORDER_STREAMS]},
     "question": {"nargs": "+"},
@@ -104,6 +111,13 @@ def _print(rows: DataFrame) -> None:
         print(line)
 
 
+def _deliver(rows: DataFrame, warehouse: Warehouse, args: Namespace) -> None:
+    if args.into:
+        print(json.dumps(warehouse.table(args.into).overwrite(rows, args.run_id).counts))
+    else:
+        _print(rows)
+
+
 @_command("run", "--landing", "--as-of", "--run-id", "--strict", "--null-safe")
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run the scheduled job: ingest, transform, validate, segment, and then its report."""
@@ -165,6 +179,16 @@ def _declarative(warehouse: Warehouse, args: Namespace) -> None:
     print(json.dumps(warehouse.metrics.values(args.run_id, declarative.VALIDATED)))
 
 
+@_command("audit-merge", "--incoming", "--run-id")
+def _audit_merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Before a merge, store its repeated ids in merge_conflicts, its losses in ignored_changes."""
+    source = measure(_read_incoming(warehouse, args))
+    audits = {"merge_conflicts": merge_conflicts, "ignored_changes": ignored_changes}
+    for name, audit in audits.items():
+        found = warehouse.table(name).overwrite(audit(warehouse.bronze.read(), source), args.run_id)
+        print(json.dumps({"table": name} | found.counts))
+
+
 @_command("merge-deliveries", "--incoming")
 def _merge_deliveries(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the waiting deliveries into bronze, one table version each."""
@@ -259,6 +283,26 @@ def _ask(warehouse: Warehouse, args: Namespace) -> None:
     _print(answers.orderBy("question_id").select("question", "answer"))
 
 
+@_command("analyse", "analysis", "--as-of", "--into", "--run-id")
+def _analyse(warehouse: Warehouse, args: Namespace) -> None:
+    """Run one of the reports on cities, customers, layers or models over the stored tables."""
+    _deliver(ANALYSES[args.analysis](warehouse, args.as_of), warehouse, args)
+
+
+@_command("sql", "statement", "--into", "--run-id")
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a Spark SQL query over the current version of the tables."""
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(args.statement), warehouse, args)
+
+
+@_command("diff", "table", "--since", "--into", "--run-id")
+def _diff(warehouse: Warehouse, args: Namespace) -> None:
+    """List the rows of a table that have come or gone since an earlier version."""
+    table = warehouse.table(args.table)
+    _deliver(version_diff(table, table.version(args.since), table.current()), warehouse, args)
+
+
 @_command("adopt", "table", "path")
 def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     """Start a table from existing Parquet data, without copying it."""

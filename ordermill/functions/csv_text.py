@@ -5,6 +5,8 @@ Spark's CSV reader. Spark's casts are also too forgiving for money and ids (they
 or a bare year), so each field must match its written form before it is cast.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
@@ -26,6 +28,11 @@ def field_text(field: str) -> str:
                     ELSE {field} END"""
 
 
+def column_name(text: str) -> str:
+    """A header field with A to Z in lower case. `lower` takes seconds to load Unicode's tables."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def to_integer(text: str) -> str:
     """A 64-bit integer with optional sign; null for anything else."""
     return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)"

@@ -9,6 +9,8 @@ first with another amount than that one, or the like for dates. So the slice is
 each of these few openers, and the outcomes of the slices are chained afterwards.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ def replay_corrections(arrivals: Sized, current: DataFrame | None = None) -> Dat
     `row_id` is that of the row which the values came from, and `updates` counts replacements.
     Arrivals without an id are left out.
     """
+    # Slices grow with the root of a huge batch, so that the chain is no longer than a slice.
+    slice_rows = max(REPLAY_SLICE_ROWS, isqrt(arrivals.rows))
     rows = (
-        with_slices(arrivals, ["row_id"], slice_count(arrivals, REPLAY_SLICE_ROWS))
+        with_slices(arrivals, ["row_id"], slice_count(arrivals, slice_rows))
         .where("id IS NOT NULL")
         .selectExpr("id", *ORDER_VALUES, "row_id", "0L AS updates", SLICE)
     )
@@ -49,9 +53,10 @@ def _outcomes(sent: str) -> str:
     """For each opener of a slice, in order: that row, and the version left at the slice's end."""
     places = " || ".join(_first_two_values(f"{sent}.{name}") for name in ("amount", "order_date"))
     several = f"sort_array(array_distinct(filter(array(1) || {places}, place -> place > 0)))"
+    replacement = _counted("row", "kept.updates + 1")
     last = f"""aggregate(
         slice({sent}, place + 1, size({sent})), {sent}[place - 1],
-        (kept, row) -> if({corrects("row", "kept")}, {_counted("row", "kept.updates + 1")}, kept))"""
+        (kept, row) -> if({corrects("row", "kept")}, {replacement}, kept))"""
     return f"""transform(
         if(size({sent}) = 1, array(1), {several}),
         place -> struct({sent}[place - 1] AS opener, {last} AS last))"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.csv_text import READERS, field_text, split_fields
+from ordermill.functions.csv_text import READERS, column_name, field_text, split_fields
 from ordermill.operators.joins import lookup_join
 from ordermill.sources.schemas import ORDER_COLUMNS, ORDERS
 
@@ -34,7 +34,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     `bad_columns` names the fields that are neither empty nor of the required form. It is the
     empty string for a readable line. Missing columns and fields are null; surplus ones are ignored.
     """
-    lowered = "transform(names, name -> lower(name))"
+    lowered = f"transform(names, name -> {column_name('name')})"
     places = (f"int(array_position({lowered}, '{n}')) - 1 AS place_of_{n}" for n in ORDER_COLUMNS)
     layouts = _headers(lines).selectExpr("file_name", *places).distinct()
 
@@ -113,6 +113,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             "name AS column_name",
             "coalesce(filled, 0) AS filled_values",
             f"CASE nullif(filled, 0) {fitting} ELSE 'string' END AS inferred_type",
-            f"CASE lower(name) {expected} END AS expected_type",
+            f"CASE {column_name('name')} {expected} END AS expected_type",
         )
     )

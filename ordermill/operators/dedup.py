@@ -28,6 +28,23 @@ def first_per_purchase(orders: DataFrame, order: Sequence[Column | str]) -> Data
     return first_per_key(keyed, ["_digest", *PURCHASE_KEY], order).drop("_digest")
 
 
+def first_per_new_purchase(
+    orders: DataFrame, stored: DataFrame, order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each purchase that is not among the stored ones; null matches null.
+
+    A stored purchase simply comes first among its copies, so one shuffle does both jobs.
+    """
+    known = stored.select(*PURCHASE_KEY, F.lit(False).alias("_new"))
+    both = orders.withColumn("_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    return first_per_purchase(both, ["_new", *order]).where("_new").drop("_new")
+
+
+def null_in_purchase_key() -> Column:
+    """Whether an order lacks its customer, date or amount, so that `=` matches it to nothing."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in PURCHASE_KEY))
+
+
 def lowest_id_first() -> list[Column]:
     """Which copy of a purchase stays, whatever the order in which the copies are read."""
     return [F.asc_nulls_last("id"), F.asc_nulls_last("city")]

@@ -71,7 +71,8 @@ def rank_customers(metrics: DataFrame, as_of: date | Column, *within: str) -> Da
     Recency and band are added afterwards, which keeps them out of the shuffle.
     """
     ranks = {"city_rank": [*within, "city"], "overall_rank": within}
-    ranked = with_ranks(metrics, greatest_first("total_spent"), ranks)
+    rank_type = GOLD["overall_rank"].dataType.simpleString()
+    ranked = with_ranks(metrics, greatest_first("total_spent"), ranks, rank_type)
     return with_recency_and_band(ranked, as_of).select(*within, *GOLD.names)
 
 

@@ -15,6 +15,7 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 50
 HOT_KEY_COUNT = 2000
 
+_DIGEST_BYTES = 8
 _LANE = "_lane"
 
 
@@ -52,6 +53,21 @@ def part_of(whole: Sized, part: DataFrame) -> Sized:
     return whole._replace(frame=part) if whole.size <= BROADCAST_BYTES else stage_sized(part)
 
 
+def narrowed(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, at_most: int) -> DataFrame:
+    """The rows whose key occurs among `at_most` wanted rows, null being a key, and maybe others.
+
+    This spares a large table the shuffle of the exact step that must follow. Only a digest of each
+    wanted key is broadcast; if even those are too many, all rows are returned. Either way, rows
+    with equal keys stay or go together.
+    """
+    if at_most * _DIGEST_BYTES > BROADCAST_BYTES:
+        return rows
+    _require_equal_types(rows, wanted, keys)
+    digest = F.xxhash64(*keys)
+    digests = F.broadcast(wanted.select(digest.alias("_wanted")))
+    return rows.join(digests, digest == F.col("_wanted"), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Sized,
@@ -62,15 +78,18 @@ def lookup_join(
     """Join rows, of which any share may have the same key, to a lookup with one row per key.
 
     A lookup of unknown size is staged and measured first. A small one is broadcast, and the rows
-    stay where they are. Otherwise both sides are shuffled, with the rows of each hot key dealt
-    out over many lanes.
+    stay where they are. Otherwise the rows that may be needed are shuffled, with those of each
+    hot key dealt out over many lanes.
     """
     if not isinstance(lookup, Sized):
         lookup = stage_sized(lookup)
     if lookup.size <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup.frame), keys, how, null_safe)
 
+    _require_equal_types(rows, lookup.frame, keys)
     hot = hot_keys(rows, keys)
+    if how in ("inner", "left_semi"):
+        rows = narrowed(rows, keys, lookup.frame, lookup.rows)
     lanes = shuffle_partitions(rows.sparkSession)
     # The input partition separates even exact copies, and is the same when a task runs again.
     own_lane = F.when(hot, F.spark_partition_id() % lanes).otherwise(0)
@@ -80,21 +99,6 @@ def lookup_join(
     return joined.drop(_LANE)
 
 
-def unseen_rows(
-    candidates: DataFrame, stored: DataFrame, keys: Sequence[str], batch: Sized
-) -> DataFrame:
-    """The candidates, taken from a batch, whose key is not stored; null matches null.
-
-    Each side holds a key once. If the batch is small, the stored rows are only scanned for its
-    keys, which saves shuffling a large table for the sake of a few new rows.
-    """
-    known = stored.select(*keys)
-    if batch.size <= BROADCAST_BYTES:
-        wanted = F.broadcast(batch.frame.select(*keys).distinct())
-        known = F.broadcast(join_on(known, wanted, keys, "left_semi", null_safe=True))
-    return join_on(candidates, known, keys, "left_anti", null_safe=True)
-
-
 def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Match two tables with one row per key, null being a value like any other.
 
@@ -105,3 +109,9 @@ def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
         for name, side in sides.items()
     )
     return left.join(right, "_key", "full").select("_key.*", *sides)
+
+
+def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values have equal digests only if their types are equal too."""
+    if unequal := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
+        raise TypeError(f"The sides of the join differ in the type of {', '.join(unequal)}")

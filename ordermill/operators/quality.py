@@ -87,7 +87,7 @@ def check_report(gold: DataFrame) -> DataFrame:
         *(("schema", name, name in faults) for name in CHECKED_COLUMNS),
         *((check.kind, check.subject, f"check_{no}") for no, check in enumerate(ROW_CHECKS)),
     ]
-    entries = ", ".join(f"'{kind}', '{subject}', bigint({count})" for kind, subject, count in checks)
+    entries = ", ".join(f"'{kind}', '{subject}', bigint({sql})" for kind, subject, sql in checks)
     stacked = f"stack({len(checks)}, {entries}) AS (check_kind, subject, violations)"
     rate = "if(check_kind IN ('nulls', 'ranges'), try_divide(violations, checked_rows), NULL)"
     return counts.selectExpr("checked_rows", stacked).selectExpr(

@@ -1,6 +1,7 @@
 """Merging orders into the stored bronze table, and looking back on what the merges did."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -72,9 +73,21 @@ def merge_deliveries(bronze: Table, incoming: DataFrame) -> list[Version]:
     return [bronze.find(f"{_DELIVERY}{no}") for no in deliveries]
 
 
-def changed_orders(bronze: Table, version: Version) -> DataFrame:
-    """The rows that a merge inserted or updated, with its notes on them."""
-    return bronze.read_written(version).where(F.col(ACTION) != KEPT)
+def changed_orders(bronze: Table, *merges: Version) -> DataFrame:
+    """The orders that some merges inserted or updated, with `merge_no` and what they replaced."""
+    changes = (
+        bronze.read_written(merge)
+        .where(F.col(ACTION) != KEPT)
+        .select(*ORDER_COLUMNS, REPLACED, F.lit(merge.number).alias("merge_no"))
+        for merge in merges
+    )
+    return reduce(DataFrame.unionByName, changes)
+
+
+def changed_count(version: Version) -> int | None:
+    """How many orders a merge inserted or updated; None for a version that no merge made."""
+    counts = version.counts
+    return counts["inserted_rows"] + counts["updated_rows"] if "inserted_rows" in counts else None
 
 
 def table_totals(bronze: Table, version: Version | None) -> tuple[int, int]:

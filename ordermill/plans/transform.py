@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.dedup import to_silver
+from ordermill.operators import dedup
 from ordermill.operators.gold import gold_history, to_gold
-from ordermill.operators.joins import join_on
+from ordermill.operators.joins import narrowed
 from ordermill.operators.merge import upsert
+from ordermill.plans.bronze import changed_count, changed_orders
 from ordermill.sources.schemas import CUSTOMER_KEY, PURCHASE_KEY
 from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.tables import Table, Version
@@ -33,11 +35,12 @@ def update_silver(warehouse: Warehouse, run_id: str, null_safe: bool = False) ->
     silver = warehouse.silver
     if done := silver.find(run_id):
         return done
-    purchases = to_silver(warehouse.bronze.read())
+    source = warehouse.bronze.current()
     if silver.latest():
-        unmatched = join_on(purchases, silver.read(), PURCHASE_KEY, "left_anti", null_safe)
-        purchases = unmatched.select(*purchases.columns)
-    return silver.append(purchases, run_id)
+        purchases = _missing_purchases(warehouse, source, null_safe)
+    else:
+        purchases = dedup.to_silver(warehouse.bronze.read(source))
+    return silver.append(purchases, run_id, {"bronze_version": F.lit(source.number)})
 
 
 def update_gold(warehouse: Warehouse, as_of: date, run_id: str, null_safe: bool = False) -> Version:
@@ -79,3 +82,25 @@ def month_ends_before(day: date, months: int) -> list[date]:
         day = day.replace(day=1) - timedelta(days=1)
         ends.append(day)
     return ends[::-1]
+
+
+def _missing_purchases(warehouse: Warehouse, source: Version, null_safe: bool) -> DataFrame:
+    """What an insert-only merge of all of deduplicated bronze would add to silver.
+
+    Silver has every purchase of the bronze version that it last took in. Only the purchases that
+    merges have touched since can be missing, so the others are scanned but never shuffled.
+    """
+    bronze, silver = warehouse.bronze, warehouse.silver
+    never_matched = F.lit(False) if null_safe else dedup.null_in_purchase_key()
+    orders, stored = bronze.read(source).where(~never_matched), silver.read().where(~never_matched)
+
+    merges = bronze.history(after=silver.current().counts.get("bronze_version", 0))
+    counts = [changed_count(merge) for merge in merges]
+    if None not in counts:
+        changed = changed_orders(bronze, *merges) if merges else orders.limit(0)
+        orders = narrowed(orders, PURCHASE_KEY, changed, sum(counts))
+        stored = narrowed(stored, PURCHASE_KEY, changed, sum(counts))
+
+    orders = orders.unionByName(bronze.read(source).where(never_matched))
+    missing = dedup.first_per_new_purchase(orders, stored, dedup.lowest_id_first())
+    return dedup.with_calendar(missing)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.dedup import to_silver
+from ordermill.operators.dedup import null_in_purchase_key, to_silver
 from ordermill.operators.gold import customer_totals, is_served, spend_metrics
 from ordermill.operators.joins import lookup_join, side_by_side
 from ordermill.operators.quality import complete_orders
@@ -39,8 +39,7 @@ def stale_purchases(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     purchase = F.struct(*PURCHASE_KEY).alias("purchase")
     current = bronze.select(purchase).distinct().withColumn("current", F.lit(True))
     matched = silver.select("*", purchase).join(current, "purchase", "left")
-    null_in_key = F.expr(" OR ".join(f"{name} IS NULL" for name in PURCHASE_KEY))
-    reason = F.when(F.isnull("current"), "superseded").when(null_in_key, "doubled")
+    reason = F.when(F.isnull("current"), "superseded").when(null_in_purchase_key(), "doubled")
     return matched.select(*ORDER_COLUMNS, reason.alias("reason")).where("reason IS NOT NULL")
 
 

@@ -15,9 +15,13 @@ def literal_path(path: str) -> str:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that builds no dictionaries for ids and amounts: a third faster, and no larger."""
+    """A writer that builds no dictionaries for ids and amounts: a third faster, and no larger.
+
+    It leaves no success marker, since only finished folders are ever handed to a reader.
+    """
     varied = (name for name, kind in rows.dtypes if kind in ("bigint", "double"))
     options = {f"parquet.enable.dictionary#{name}": "false" for name in varied}
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "false"
     return rows.write.format("parquet").options(**options)
 
 

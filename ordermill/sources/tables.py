@@ -76,9 +76,9 @@ class Table:
         self._versions = Folder(spark, f"{location}/versions")
         self.location = self._versions.location.removesuffix("/versions")
 
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self._load(name) for name in self._versions.names()]
+    def history(self, after: int = 0) -> list[Version]:
+        """All versions, or those after the one with the given number, oldest first."""
+        return [self._load(name) for name in self._versions.names()[after:]]
 
     def latest(self) -> Version | None:
         """The current version; None if the table does not exist yet."""

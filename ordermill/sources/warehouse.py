@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from ordermill.sources.files import Folder
 from ordermill.sources.metrics import RunMetrics
 from ordermill.sources.tables import Table
 
@@ -15,8 +16,16 @@ class Warehouse:
         self.metrics = RunMetrics(spark, f"{self.location}/run_metrics")
 
     def table(self, name: str) -> Table:
+        """The table of that name, whether or not it exists yet."""
         return Table(self.spark, f"{self.location}/{name}")
 
+    def create_views(self) -> None:
+        """Make the current version of every table a temporary view, for queries in plain SQL."""
+        for name in Folder(self.spark, self.location).names():
+            table = self.table(name)
+            if version := table.latest():
+                table.read(version).createOrReplaceTempView(f"`{name}`")
+
     @property
     def bronze(self) -> Table:
         """Orders as they were delivered."""

@@ -11,14 +11,14 @@ from ordermill.ml.features import FEATURES, feature_rows
 from ordermill.ml.model import SegmentModel
 from ordermill.operators.dedup import to_silver
 from ordermill.operators.gold import customer_totals, spend_metrics, with_recency_and_band
-from ordermill.operators.joins import lookup_join, part_of
+from ordermill.operators.joins import lookup_join, narrowed, part_of
 from ordermill.operators.ordering import with_running_total
 from ordermill.sources.schemas import CUSTOMER_KEY, ORDERS, PURCHASE_KEY
 from ordermill.sources.scratch import Sized
-from ordermill.sources.tables import Version
+from ordermill.sources.tables import Table, Version
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import run_on_sized_batches
-from ordermill.streaming.state import follow_totals, new_purchases, update_keys
+from ordermill.streaming.state import new_purchases, update_keys
 
 SCORES = "customer_scores"
 CROSSINGS = "band_crossings"
@@ -26,30 +26,6 @@ CROSSINGS = "band_crossings"
 _PURCHASE = (*PURCHASE_KEY, "city", "row_id")
 
 
-class _Accounts:
-    """A job's own record of purchases, which starts from bronze, and of the customers' totals."""
-
-    def __init__(self, warehouse: Warehouse, job: str):
-        self.purchases = warehouse.table(f"{job}_purchases")
-        self._totals = warehouse.table(f"{job}_totals")
-        if self.purchases.latest() is None:
-            silver = to_silver(warehouse.bronze.read_or_empty(ORDERS.toDDL()))
-            opening = silver.withColumn("row_id", F.lit(None).cast("bigint"))
-            self.purchases.append(opening.select(*_PURCHASE), "opening")
-
-    def add(self, batch: Sized, commit_id: str) -> tuple[Version, Sized]:
-        """Record the batch's new purchases, and return them with the version that holds them."""
-        version = self.purchases.append(new_purchases(batch, self.purchases), commit_id)
-        added = self.purchases.read_written(version)
-        return version, Sized(added, version.counts["written_rows"], batch.size)
-
-    def totals(self, version: Version, buyers: Sized) -> DataFrame:
-        """The totals, at a version of the purchases, of the customers that occur in `buyers`."""
-        totals = self._totals.read(follow_totals(self._totals, self.purchases, version))
-        keys = part_of(buyers, buyers.frame.select(*CUSTOMER_KEY).distinct())
-        return lookup_join(totals, keys, CUSTOMER_KEY, "left_semi", null_safe=True)
-
-
 def stream_scores(
     incoming: DataFrame,
     warehouse: Warehouse,
@@ -59,15 +35,15 @@ def stream_scores(
 ) -> DataFrame:
     """Keep the features and cluster of every customer to whom the stream brings a new purchase."""
     scores = warehouse.table(SCORES)
-    accounts = _Accounts(warehouse, SCORES)
+    purchases = _open_purchases(warehouse, SCORES)
 
     def score(totals: DataFrame) -> DataFrame:
         rows = feature_rows(with_recency_and_band(spend_metrics(totals), as_of))
         return model.score(rows).select(*CUSTOMER_KEY, *FEATURES, "cluster_no")
 
     def apply(batch: Sized, commit_id: str) -> None:
-        version, added = accounts.add(batch, commit_id)
-        rescored = score(accounts.totals(version, added))
+        version, added = _add_purchases(purchases, batch, commit_id)
+        rescored = score(_totals_of(added, purchases.read(version)))
         update_keys(scores, added, CUSTOMER_KEY, commit_id, lambda _: rescored)
 
     run_on_sized_batches(incoming.select(*_PURCHASE), warehouse, SCORES, apply, every)
@@ -79,11 +55,11 @@ def stream_crossings(
 ) -> DataFrame:
     """Append an event for each new purchase or refund that moves a customer to another band."""
     events = warehouse.table(CROSSINGS)
-    accounts = _Accounts(warehouse, CROSSINGS)
+    purchases = _open_purchases(warehouse, CROSSINGS)
 
     def apply(batch: Sized, commit_id: str) -> None:
-        version, added = accounts.add(batch, commit_id)
-        before = accounts.totals(accounts.purchases.version(version.number - 1), added)
+        version, added = _add_purchases(purchases, batch, commit_id)
+        before = _totals_of(added, purchases.read_paths(version.carried, version))
         events.append(band_crossings(added, before), commit_id)
 
     orders = incoming.withColumn("amount", money.finite("amount")).select(*_PURCHASE).dropna()
@@ -111,3 +87,27 @@ def band_crossings(purchases: Sized, buyers_before: DataFrame) -> DataFrame:
         (after / 100).alias("total_spent"),
     )
     return moves.where("old_segment <> new_segment")
+
+
+def _open_purchases(warehouse: Warehouse, job: str) -> Table:
+    """A job's own record of the purchases that it has counted, which starts from bronze."""
+    purchases = warehouse.table(f"{job}_purchases")
+    if purchases.latest() is None:
+        silver = to_silver(warehouse.bronze.read_or_empty(ORDERS.toDDL()))
+        opening = silver.withColumn("row_id", F.lit(None).cast("bigint"))
+        purchases.append(opening.select(*_PURCHASE), "opening")
+    return purchases
+
+
+def _add_purchases(purchases: Table, batch: Sized, commit_id: str) -> tuple[Version, Sized]:
+    """Record the batch's new purchases, and return them with the version that holds them."""
+    version = purchases.append(new_purchases(batch, purchases), commit_id)
+    added = purchases.read_written(version)
+    return version, Sized(added, version.counts["written_rows"], batch.size)
+
+
+def _totals_of(buyers: Sized, purchases: DataFrame) -> DataFrame:
+    """The totals of the purchases for the customers that occur in `buyers`, and for no others."""
+    totals = customer_totals(narrowed(purchases, CUSTOMER_KEY, buyers.frame, buyers.rows))
+    keys = part_of(buyers, buyers.frame.select(*CUSTOMER_KEY).distinct())
+    return lookup_join(totals, keys, CUSTOMER_KEY, "left_semi", null_safe=True)

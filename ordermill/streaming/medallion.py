@@ -1,10 +1,8 @@
 """Bronze, silver and gold, kept up to date from a stream of deliveries."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import lowest_id_first, with_calendar
 from ordermill.operators.gold import rank_customers, spend_metrics
@@ -48,13 +46,7 @@ def _extend_silver(warehouse: Warehouse, merges: list[Version]) -> None:
     commit_id = f"bronze-{warehouse.bronze.latest().number}"
     if warehouse.silver.find(commit_id):
         return
-    changes = (
-        changed_orders(warehouse.bronze, merge).select(
-            *ORDER_COLUMNS, F.lit(merge.number).alias("merge_no")
-        )
-        for merge in merges
-    )
-    changed = measure(reduce(DataFrame.unionByName, changes))
+    changed = measure(changed_orders(warehouse.bronze, *merges).select(*ORDER_COLUMNS, "merge_no"))
     added = new_purchases(changed, warehouse.silver, ["merge_no", *lowest_id_first()])
     warehouse.silver.append(with_calendar(added), commit_id)
 

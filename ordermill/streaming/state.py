@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from ordermill.operators.dedup import first_per_purchase
+from ordermill.operators.dedup import first_per_new_purchase, first_per_purchase
 from ordermill.operators.gold import combine_totals, customer_totals
-from ordermill.operators.joins import lookup_join, part_of, unseen_rows
+from ordermill.operators.joins import lookup_join, narrowed, part_of
 from ordermill.sources.schemas import CUSTOMER_KEY, PURCHASE_KEY
 from ordermill.sources.scratch import Sized, stage, stage_sized
 from ordermill.sources.tables import FILE_TAG, Table, Version
@@ -21,8 +21,10 @@ def new_purchases(
     batch: Sized, known: Table, order: Sequence[Column | str] = ("row_id",)
 ) -> DataFrame:
     """The first row of each purchase in a batch that a table lacks; null matches null."""
-    first = first_per_purchase(batch.frame, order)
-    return unseen_rows(first, known.read(), PURCHASE_KEY, batch) if known.latest() else first
+    if known.latest() is None:
+        return first_per_purchase(batch.frame, order)
+    stored = narrowed(known.read(), PURCHASE_KEY, batch.frame, batch.rows)
+    return first_per_new_purchase(batch.frame, stored, order)
 
 
 def update_keys(

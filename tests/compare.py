@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_rows(
     actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
 ) -> None:

@@ -5,10 +5,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordermill.operators import joins
+from ordermill.session import SETTINGS
 from ordermill.sources.tables import Table
 from ordermill.sources.warehouse import Warehouse
 from tests import samples
 
+# No test runs long enough for the JVM's optimising compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -18,8 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config(map=SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -62,6 +66,14 @@ def without_broadcasts(spark, monkeypatch) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def fixed_partitions(spark) -> Iterator[None]:
+    """Keep Spark from merging small shuffle partitions, so that their balance can be seen."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.fixture
 def fail_commits(monkeypatch):
     """`fail_commits(table, ...)` lets commits die with their data written but not yet published."""

@@ -43,6 +43,22 @@ SHOP_CSV = f"""{HEADER}
 20,108,Bangalore,2026-03-12,650
 """
 
+# Its gold as of TODAY, with the cluster of each customer.
+HIGH, MEDIUM, LOW = "High Value", "Medium Value", "Low Value"
+SHOP_SEGMENTS = [
+    (105, "Delhi", 2, 2400.0, 1200.0, date(2026, 3, 25), 7, HIGH, 1, 1, HIGH),
+    (103, "Delhi", 2, 1900.0, 950.0, date(2026, 3, 20), 12, HIGH, 2, 2, HIGH),
+    (101, "Bangalore", 3, 1600.0, 1600 / 3, date(2026, 3, 18), 14, HIGH, 1, 3, MEDIUM),
+    (108, "Bangalore", 2, 1550.0, 775.0, date(2026, 3, 12), 20, HIGH, 2, 4, HIGH),
+    (102, "Mumbai", 3, 1200.0, 400.0, date(2026, 3, 15), 17, MEDIUM, 1, 5, MEDIUM),
+    (106, "Mumbai", 2, 1100.0, 550.0, date(2026, 2, 18), 42, MEDIUM, 2, 6, LOW),
+    (109, "Mumbai", 1, 1000.0, 1000.0, date(2026, 2, 22), 38, MEDIUM, 3, 7, LOW),
+    (107, "Delhi", 2, 650.0, 325.0, date(2026, 3, 5), 27, MEDIUM, 3, 8, MEDIUM),
+    (110, "Delhi", 1, 600.0, 600.0, date(2026, 3, 10), 22, LOW, 4, 9, LOW),
+    (104, "Bangalore", 2, 500.0, 250.0, date(2026, 3, 25), 7, LOW, 3, 10, MEDIUM),
+]
+SHOP_GOLD = [row[:-1] for row in SHOP_SEGMENTS]
+
 SCHEMAS = {
     "bronze_orders": schemas.ORDERS,
     "incoming_orders": schemas.INCOMING_ORDERS,
@@ -153,7 +169,7 @@ def _awkward_lines(pick: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _awkward_requests(pick: random.Random) -> list[tuple]:
-    endpoints = ["top-customers", "top-customers", "customer-segments", "customer", "revenue-by-city"]
+    endpoints = [*["top-customers"] * 2, "customer-segments", "customer", "revenue-by-city"]
     return [
         (
             no,
