@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from ordermill.ml.registry import current_model
-from ordermill.plans import bronze, declarative, orders_job, publish
+from ordermill.plans import bronze, declarative, deliveries, orders_job, publish
 from ordermill.plans.ingest import ingest
 from ordermill.plans.refresh import refresh_gold
 from ordermill.plans.segment import publish_segments, segment
@@ -192,8 +192,8 @@ def _audit_merge(warehouse: Warehouse, args: Namespace) -> None:
 @_command("merge-deliveries", "--incoming")
 def _merge_deliveries(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the waiting deliveries into bronze, one table version each."""
-    bronze.merge_deliveries(warehouse.bronze, _read_incoming(warehouse, args))
-    _print(bronze.delivery_log(warehouse.bronze))
+    deliveries.merge_deliveries(warehouse.bronze, _read_incoming(warehouse, args))
+    _print(deliveries.delivery_log(warehouse.bronze))
 
 
 @_command("refresh", "--incoming", "--as-of", "--run-id")

@@ -97,14 +97,34 @@ def _spread_centres(cells: Groups, k: int, random: np.random.Generator) -> np.nd
 
 
 def _settle(cells: Groups, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to a local optimum of the summary."""
+    """Move the centres to a local optimum of the summary that no single cell can improve on."""
     points = np.ascontiguousarray(cells.means.T)
+    own = kernels.nearest_centre(points, centres)
     for _ in range(MAX_ITERATIONS):
-        membership = kernels.nearest_centre(points, centres) == np.arange(len(centres))[:, None]
-        weights = membership * cells.counts
+        weights = (own == np.arange(len(centres))[:, None]) * cells.counts
         sizes = weights.sum(axis=1, keepdims=True)
-        moved = np.divide(weights @ cells.means, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
+        centres = np.divide(weights @ cells.means, sizes, out=centres.copy(), where=sizes > 0)
+        before, own = own, kernels.nearest_centre(points, centres)
+        if np.array_equal(own, before):
+            savings = _transfer_savings(cells, centres, sizes.ravel(), own)
+            if savings.max() <= 0:
+                break
+            cell, cluster = np.unravel_index(savings.argmax(), savings.shape)
+            own[cell] = cluster
     return centres
+
+
+def _transfer_savings(
+    cells: Groups, centres: np.ndarray, sizes: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """The inertia saved by moving each cell to each cluster (Hartigan and Wong, 1979).
+
+    Both centres shift with the cell, so a move can pay even though its own centre is the nearest.
+    That gets a start out of the local optima in which Lloyd's algorithm stops on few customers.
+    """
+    each, weights = np.arange(len(own)), cells.counts
+    costs = weights[:, None] * np.square(cells.means[:, None] - centres).sum(axis=2) * sizes
+    leaving = costs[each, own] / np.where(sizes[own] > weights, sizes[own] - weights, np.inf)
+    savings = leaving[:, None] - costs / (sizes + weights[:, None])
+    savings[each, own] = 0
+    return savings

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_per_key
-from ordermill.operators.joins import lookup_join, part_of
+from ordermill.operators.joins import lookup_join, narrowed, part_of
 from ordermill.operators.merge import (
     ACTION,
     INSERTED,
@@ -36,13 +36,15 @@ def order_lives(stored: DataFrame, sources: Sized) -> DataFrame:
     """
     identified = sources.frame.where("id IS NOT NULL")
     newest = first_per_key(identified, ["id", SINCE], [F.desc("row_id")])
-    offers = newest.groupBy("id").agg(F.expr(f"sort_array(collect_list({_STATE})) AS offers"))
+    in_order = F.expr(f"sort_array(collect_list({_STATE})) AS offers")
+    offers = part_of(sources, newest.groupBy("id").agg(in_order))
 
-    candidates = stored.withColumn(SINCE, F.lit(0)).unionByName(
+    resent = narrowed(stored, ["id"], identified, sources.rows)
+    candidates = resent.withColumn(SINCE, F.lit(0)).unionByName(
         sources.frame.drop("row_id"), allowMissingColumns=True
     )
     first_brought = f"id IS NULL OR {SINCE} = offers[0].{SINCE}"
-    offered = lookup_join(candidates, part_of(sources, offers), ["id"]).where(
+    offered = lookup_join(candidates, offers, ["id"]).where(
         f"if({SINCE} = 0, offers IS NOT NULL, {first_brought})"
     )
     accepted = f"offer.{SINCE} > {SINCE} AND {corrects('offer', 'element_at(life, -1)')}"

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators import catch_up
-from ordermill.operators.catch_up import SINCE, UNTIL
-from ordermill.operators.joins import lookup_join, part_of
+from ordermill.operators.joins import part_of
 from ordermill.operators.merge import (
     ACTION,
     INSERTED,
@@ -21,22 +19,22 @@ from ordermill.operators.merge import (
     pair_orders,
     update_orders,
 )
-from ordermill.sources.frames import small_frame
 from ordermill.sources.schemas import ORDER_COLUMNS
-from ordermill.sources.scratch import Sized, measure_by, scratch_scope, stage
-from ordermill.sources.tables import FILE_TAG, Draft, Table, Version
+from ordermill.sources.scratch import Sized, scratch_scope, stage
+from ordermill.sources.tables import FILE_TAG, Table, Version
 
-# The most deliveries that are worked out in one pass. Their states fill about n²/2 folders.
-CATCH_UP_DELIVERIES = 12
 
-_DELIVERY = "delivery-"
-
-
-def merge_orders(bronze: Table, source: Sized, arrival: Sequence[str], commit_id: str) -> Version:
+def merge_orders(
+    bronze: Table,
+    source: Sized,
+    arrival: Sequence[str],
+    commit_id: str,
+    notes: Mapping[str, int] | None = None,
+) -> Version:
     """Upsert a source into bronze as one commit, creating the table if it is missing.
 
-    A first pass over three columns finds the stored ids and the files that hold a corrected
-    order. Only those files are written again.
+    Only the files that hold a corrected order are written again. The version's counts are those
+    of `merge_counts`, and any `notes`.
     """
     if done := bronze.find(commit_id):
         return done
@@ -45,49 +43,32 @@ def merge_orders(bronze: Table, source: Sized, arrival: Sequence[str], commit_id
         if base is None:
             merged, untouched = new_orders(source), []
         else:
-            stored = bronze.read_tagged(base).select("id", "amount", "order_date", FILE_TAG)
-            paired = pair_orders(stored, newest_per_id(source, arrival))
-            correction = "if(corrected, incoming, NULL) AS incoming"
-            matched = stage(paired.selectExpr("id", FILE_TAG, "corrected", correction))
-            corrected = matched.where("corrected")
-            _, touched, untouched = bronze.split_files(base, corrected)
-            corrections = part_of(source, corrected.select("id", "incoming").distinct())
-            merged = update_orders(touched, corrections).unionByName(new_orders(source, matched))
-        draft = bronze.write(merged, {"effect": _effect(f"{ACTION} <> '{KEPT}'")})
-    return _publish(bronze, draft, draft.counts["effect"], source, commit_id, base, untouched)
-
-
-def merge_deliveries(bronze: Table, incoming: DataFrame) -> list[Version]:
-    """Merge stored deliveries in ascending order, and return the table version of each.
-
-    Deliveries that are committed already are passed over, so after a stop the same call goes on
-    with the first one that is not.
-    """
-    deliveries = measure_by(incoming, "delivery_no")
-    while waiting := _uncommitted(bronze, deliveries)[:CATCH_UP_DELIVERIES]:
-        if len(waiting) > 1 and bronze.latest():
-            with scratch_scope(bronze.spark):
-                _catch_up(bronze, incoming, {no: deliveries[no] for no in waiting})
-        else:
-            merge_orders(bronze, deliveries[waiting[0]], ["row_id"], f"{_DELIVERY}{waiting[0]}")
-    return [bronze.find(f"{_DELIVERY}{no}") for no in deliveries]
+            merged, untouched = _merge_into(bronze, base, source, arrival)
+        draft = bronze.write(merged, {"effect": merge_effect(f"{ACTION} <> '{KEPT}'")})
+    counts = {**merge_counts(bronze, base, source, draft.counts["effect"]), **(notes or {})}
+    return bronze.publish(draft._replace(counts=counts), commit_id, base, untouched)
 
 
-def changed_orders(bronze: Table, *merges: Version) -> DataFrame:
-    """The orders that some merges inserted or updated, with `merge_no` and what they replaced."""
-    changes = (
-        bronze.read_written(merge)
-        .where(F.col(ACTION) != KEPT)
-        .select(*ORDER_COLUMNS, REPLACED, F.lit(merge.number).alias("merge_no"))
-        for merge in merges
+def merge_effect(changed: str) -> Column:
+    """Aggregate: what the rows that one merge changed, given as a condition, do to the table."""
+    gained = money.cents_gained("amount", f"{REPLACED}.amount")
+    return F.struct(
+        F.expr(f"count_if({changed} AND {ACTION} = '{INSERTED}') AS inserted_rows"),
+        F.expr(f"count_if({changed} AND {ACTION} = '{UPDATED}') AS updated_rows"),
+        F.sum(F.when(F.expr(changed), gained)).alias("gained_cents"),
     )
-    return reduce(DataFrame.unionByName, changes)
 
 
-def changed_count(version: Version) -> int | None:
-    """How many orders a merge inserted or updated; None for a version that no merge made."""
-    counts = version.counts
-    return counts["inserted_rows"] + counts["updated_rows"] if "inserted_rows" in counts else None
+def merge_counts(bronze: Table, base: Version | None, source: Sized, effect: Row) -> dict[str, int]:
+    """What a merge records with its version: its effect, and the table's totals after it."""
+    rows, cents = table_totals(bronze, base)
+    return {
+        "source_rows": source.rows,
+        "inserted_rows": effect.inserted_rows,
+        "updated_rows": effect.updated_rows,
+        "table_rows": rows + effect.inserted_rows,
+        "table_cents": cents + (effect.gained_cents or 0),
+    }
 
 
 def table_totals(bronze: Table, version: Version | None) -> tuple[int, int]:
@@ -100,103 +81,37 @@ def table_totals(bronze: Table, version: Version | None) -> tuple[int, int]:
     return rows, cents or 0
 
 
-def delivery_log(bronze: Table) -> DataFrame:
-    """What each merged delivery did, as recorded with its version."""
-    counted = ("source_rows", "inserted_rows", "updated_rows", "table_rows")
-    log = [
-        (
-            int(version.commit_id.removeprefix(_DELIVERY)),
-            *(version.counts[name] for name in counted),
-            version.counts["table_cents"] / 100,
-        )
-        for version in bronze.history()
-        if version.commit_id.startswith(_DELIVERY)
-    ]
-    counts = ", ".join(f"{name} bigint" for name in counted)
-    return small_frame(bronze.spark, log, f"delivery_no int, {counts}, table_amount double")
-
-
-def _uncommitted(bronze: Table, deliveries: Mapping[int, Sized]) -> list[int]:
-    """The deliveries still to be merged. One that comes again must be the same, not its rest."""
-    waiting = []
-    for no, source in deliveries.items():
-        version = bronze.find(f"{_DELIVERY}{no}")
-        if version is None:
-            waiting.append(no)
-        elif version.counts["source_rows"] != source.rows:
-            raise ValueError(
-                f"Delivery {no} was merged with {version.counts['source_rows']} rows and has come"
-                f" again with {source.rows}; deliveries must arrive whole"
-            )
-    return waiting
-
-
-def _catch_up(bronze: Table, incoming: DataFrame, waiting: Mapping[int, Sized]) -> None:
-    """Commit the versions that one merge per delivery would, for the price of about one merge.
-
-    Every state of an order is written once, to a folder for its span of deliveries. A version
-    consists of the folders whose span includes it.
-    """
-    steps = dict(enumerate(waiting, start=1))
-    step_of_row = F.array_position(F.lit(list(waiting)), F.col("delivery_no")).cast("int")
-    numbered = incoming.select(*ORDER_COLUMNS, "row_id", step_of_row.alias(SINCE))
-    _, rows, sizes = zip(*waiting.values(), strict=True)
-    sources = Sized(numbered.where(f"{SINCE} > 0"), sum(rows), sum(sizes))
-
-    version = bronze.latest()
-    lives, unaffected = _affected_orders(bronze, version, sources)
-    states = catch_up.states_of(lives, len(steps)).where(f"{UNTIL} > 1")
-    draft = bronze.write(
-        states.hint("rebalance", SINCE, UNTIL),
-        {f"effect_{step}": _effect(f"{SINCE} = {step}") for step in steps},
-        split_by=F.concat_ws("_", SINCE, UNTIL),
+def changed_orders(bronze: Table, *merges: Version) -> DataFrame:
+    """The orders that some merges inserted or updated, with `merge_no` and what they replaced."""
+    changes = (
+        bronze.read_written(merge)
+        .where(F.col(ACTION) != KEPT)
+        .select(*ORDER_COLUMNS, REPLACED, F.lit(merge.number).alias("merge_no"))
+        for merge in merges
     )
-    spans = {path: range(*map(int, part.split("_"))) for part, path in draft.parts().items()}
-    for step, no in steps.items():
-        own = draft._replace(paths=[path for path, span in spans.items() if span.start == step])
-        carried = unaffected + [path for path, span in spans.items() if step in span[1:]]
-        effect = draft.counts[f"effect_{step}"]
-        version = _publish(bronze, own, effect, waiting[no], f"{_DELIVERY}{no}", version, carried)
-
-
-def _affected_orders(bronze: Table, base: Version, sources: Sized) -> tuple[DataFrame, list[str]]:
-    """The lives of the orders that have to be written anew, and the paths of all other orders."""
-    lives = stage(catch_up.order_lives(bronze.read_tagged(base), sources))
-    matched = lives.where(f"{SINCE} = 0")
-    files = bronze.split_files(base, matched.where("size(states) > 1"))
-    known = part_of(sources, matched.select("id").distinct())
-    bystanders = bronze.write(lookup_join(files.touched, known, ["id"], "left_anti"))
+    return reduce(DataFrame.unionByName, changes)
 
-    inserted = lookup_join(lives.where(f"{SINCE} > 0"), known, ["id"], "left_anti")
-    rewritten = matched.where(F.col(FILE_TAG).isin(files.tags))
-    return rewritten.unionByName(inserted), files.untouched + bystanders.paths
 
+def changed_count(version: Version) -> int | None:
+    """How many orders a merge inserted or updated; None for a version that no merge made."""
+    counts = version.counts
+    return counts["inserted_rows"] + counts["updated_rows"] if "inserted_rows" in counts else None
 
-def _effect(changed: str) -> Column:
-    """Aggregate: what the rows that one merge changed do to the table."""
-    gained = money.cents_gained("amount", f"{REPLACED}.amount")
-    return F.struct(
-        F.expr(f"count_if({changed} AND {ACTION} = '{INSERTED}') AS inserted_rows"),
-        F.expr(f"count_if({changed} AND {ACTION} = '{UPDATED}') AS updated_rows"),
-        F.sum(F.when(F.expr(changed), gained)).alias("gained_cents"),
-    )
 
+def _merge_into(
+    bronze: Table, base: Version, source: Sized, arrival: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows that a merge has to write, and the paths of all other rows.
 
-def _publish(
-    bronze: Table,
-    draft: Draft,
-    effect: Row,
-    source: Sized,
-    commit_id: str,
-    base: Version | None,
-    carried: Sequence[str],
-) -> Version:
-    rows, cents = table_totals(bronze, base)
-    counts = {
-        "source_rows": source.rows,
-        "inserted_rows": effect.inserted_rows,
-        "updated_rows": effect.updated_rows,
-        "table_rows": rows + effect.inserted_rows,
-        "table_cents": cents + (effect.gained_cents or 0),
-    }
-    return bronze.publish(draft._replace(counts=counts), commit_id, base, carried)
+    A first pass over three columns finds the stored ids and the files with a corrected order.
+    """
+    stored = bronze.read_tagged(base).select("id", "amount", "order_date", FILE_TAG)
+    paired = pair_orders(stored, newest_per_id(source, arrival))
+    correction = "if(corrected, incoming, NULL) AS incoming"
+    matched = stage(paired.selectExpr("id", FILE_TAG, "corrected", correction))
+
+    corrected = matched.where("corrected")
+    files = bronze.split_files(base, corrected)
+    corrections = part_of(source, corrected.select("id", "incoming").distinct())
+    merged = update_orders(files.touched, corrections).unionByName(new_orders(source, matched))
+    return merged, files.untouched

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans.bronze import delivery_log, merge_deliveries, merge_orders
+from ordermill.plans.bronze import merge_orders
+from ordermill.plans.deliveries import delivery_log, merge_deliveries
 from ordermill.plans.versions import read_with_actions, version_diff
 from ordermill.queries.inputs import FIRST_RUN, Inputs
 from ordermill.reports.merge_audits import ignored_changes, merge_conflicts

@@ -27,7 +27,7 @@ def leaderboards(gold: DataFrame, places: int = 10) -> DataFrame:
         .select("city", "total_spent", (ahead + 1).alias("city_rank"))
         .where(F.col("city_rank") <= places)
     )
-    return lookup_join(gold, top_totals, ["city", "total_spent"], "inner").select(
+    return lookup_join(gold.drop("city_rank"), top_totals, ["city", "total_spent"], "inner").select(
         "city", "customer_id", F.col("city_rank").cast("int"), "total_spent", "customer_segment"
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from typing import Any, NamedTuple
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,25 +76,17 @@ def stage(frame: DataFrame) -> DataFrame:
 def stage_sized(frame: DataFrame) -> Sized:
     """Like `stage`, measuring the rows while they are written."""
     observation = Observation()
-    staged = stage(frame.observe(observation, *_size_measures(frame.schema)))
+    staged = stage(frame.observe(observation, *size_measures(frame.schema)))
     return Sized(staged, **observation.get)
 
 
 def measure(stored: DataFrame) -> Sized:
     """Measure rows that are stored already, without copying them."""
-    return Sized(stored, **stored.agg(*_size_measures(stored.schema)).first().asDict())
+    return Sized(stored, **stored.agg(*size_measures(stored.schema)).first().asDict())
 
 
-def measure_by(stored: DataFrame, key: str) -> dict[Any, Sized]:
-    """Split stored rows by a column with few values, in ascending order, and measure each part."""
-    figures = stored.groupBy(key).agg(*_size_measures(stored.schema)).collect()
-    return {
-        value: Sized(stored.where(F.col(key) == value), rows, size)
-        for value, rows, size in sorted(figures)
-    }
-
-
-def _size_measures(schema: StructType) -> list[Column]:
+def size_measures(schema: StructType) -> list[Column]:
+    """Aggregates for the `rows` and the `size` of a `Sized`."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in schema)
     return [F.expr("count(*) AS `rows`"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from ordermill.operators.dedup import lowest_id_first, with_calendar
 from ordermill.operators.gold import rank_customers, spend_metrics
-from ordermill.plans.bronze import changed_orders, merge_deliveries, table_totals
+from ordermill.plans.bronze import changed_orders, table_totals
+from ordermill.plans.deliveries import merge_deliveries
 from ordermill.plans.transform import store_customers, update_silver
 from ordermill.sources.schemas import ORDER_COLUMNS
 from ordermill.sources.scratch import measure, scratch_scope

@@ -50,6 +50,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Requests and models, but not a single order or line."""
+    folder = tmp_path_factory.mktemp("empty")
+    tables = samples.awkward_tables(seed=1)
+    samples.write_tables(folder, {name: tables[name] for name in tables if "order" not in name})
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

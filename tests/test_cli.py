@@ -104,7 +104,7 @@ def test_a_missing_table_is_reported_without_a_traceback(warehouse):
 
 
 def test_deliveries_into_an_adopted_table_and_what_they_changed(warehouse, tmp_path):
-    stored, incoming = tmp_path / "stored.parquet", tmp_path / "incoming.parquet"
+    stored, incoming = tmp_path / "stored 100% ü.parquet", tmp_path / "incoming.parquet"
     write_parquet(stored, [(1, 10, JAN, 5.0, "Ash")], ORDERS)
     write_parquet(incoming, arrivals((1, 10, FEB, 5.0, "Ash")), INCOMING_ORDERS)
     call(warehouse, "adopt", "bronze_orders", stored)

@@ -34,11 +34,11 @@ def test_a_failed_gate_blocks_the_model_and_the_segments(warehouse, tmp_path):
     damage = "21,111,Delhi,2026-03-01,-50\n22,guest,Delhi,2026-03-01,10\n"
     landing = land(tmp_path / "landing", shop=SHOP_CSV + damage)
     assert not run_orders_job(warehouse, landing, TODAY, "run")
-    reasons = "total_spent must be > 0 — 1 violations; avg_order_value must be > 0 — 1 violations"
+    why = "total_spent must be > 0 — 1 violations; avg_order_value must be > 0 — 1 violations"
     assert rows_of(run_summary(warehouse, "run")) == [
         (1, "ingest", "success", 21, 12450.0, None),
         (2, "transform", "success", 11, 12450.0, None),
-        (3, "validate", "failed", 11, 12450.0, reasons),
+        (3, "validate", "failed", 11, 12450.0, why),
         (4, "ml_segmentation", "skipped", None, None, None),
     ]
     assert warehouse.models.latest() is None and warehouse.segments.latest() is None

@@ -8,7 +8,8 @@ import pytest
 from ordermill.operators import corrections
 from ordermill.operators.dedup import to_silver
 from ordermill.operators.gold import to_gold
-from ordermill.plans.bronze import merge_deliveries, merge_orders
+from ordermill.plans.bronze import merge_orders
+from ordermill.plans.deliveries import merge_deliveries
 from ordermill.plans.refresh import refresh_gold
 from ordermill.plans.transform import backfill_gold, transform, update_silver
 from ordermill.plans.versions import read_with_actions
@@ -94,6 +95,13 @@ def test_catching_up_goes_on_with_the_first_uncommitted_delivery(spark, warehous
         merge_deliveries(bronze, frame(spark, rows[:1], INCOMING_ORDERS))
 
 
+def test_the_second_half_of_a_delivery_is_not_taken_for_a_replay(spark, warehouse):
+    first, second = arrivals((1, 10, JAN, 5.0, "Ash"), (2, 20, JAN, 5.0, "Ash"))
+    merge_deliveries(warehouse.bronze, frame(spark, [first], INCOMING_ORDERS))
+    with pytest.raises(ValueError, match="must arrive whole"):
+        merge_deliveries(warehouse.bronze, frame(spark, [second], INCOMING_ORDERS))
+
+
 @pytest.mark.parametrize(("null_safe", "undated_copies"), [(False, 2), (True, 1)])
 def test_silver_gains_what_bronze_holds_after_several_merges(warehouse, null_safe, undated_copies):
     original, undated = (5, 10, JAN, 5.0, "Ash"), (6, 10, None, 5.0, "Ash")

@@ -104,6 +104,29 @@ JOINING = (
     streams.stream_band_crossings,
 )
 
+# Between them, these reach every step that takes a figure from the data before it goes on.
+MEASURING = (
+    jobs.orders_job_run,
+    bronze.bronze_replay_deliveries,
+    bronze.bronze_version_diff,
+    silver.silver_merge_insert_only,
+    gold.gold_incremental_refresh,
+    gold.gold_month_end_backfill,
+    quality.quality_report,
+    declarative.declarative_customer_metrics,
+    declarative.expect_warn_metrics,
+    serving.serve_top_customers,
+    serving.dashboard_top_customers,
+    serving.dashboard_recency_distribution,
+    ml.ml_standardize,
+    ml.ml_silhouette_squared,
+    ml.ml_feature_drift,
+    streams.stream_medallion,
+    streams.stream_csv_ingest,
+    streams.stream_expectation_monitor,
+    streams.stream_segment_scoring,
+)
+
 
 def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
@@ -122,3 +145,8 @@ def test_on_awkward_tables(spark, awkward_dir, query):
 @each(JOINING)
 def test_when_nothing_can_be_broadcast(spark, awkward_dir, without_broadcasts, query):
     assert_matches_sql(query(spark, awkward_dir), EXPECTED[query], awkward_dir)
+
+
+@each(MEASURING)
+def test_without_any_orders(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), EXPECTED[query], empty_dir)

@@ -12,7 +12,7 @@ from tests.compare import assert_rows, connect, rows_of
 from tests.samples import TODAY
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
