@@ -19,12 +19,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def first_per_purchase(orders: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each purchase, however many of them one customer has made.
+def purchase_digest() -> Column:
+    """A number to put in front of the purchase key: Spark sorts fastest by a varied first key."""
+    return F.xxhash64(*PURCHASE_KEY)
 
-    Spark sorts fastest when the first key tells rows apart, so a digest is put in front.
-    """
-    keyed = orders.withColumn("_digest", F.xxhash64(*PURCHASE_KEY))
+
+def first_per_purchase(orders: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each purchase, however many of them one customer has made."""
+    keyed = orders.withColumn("_digest", purchase_digest())
     return first_per_key(keyed, ["_digest", *PURCHASE_KEY], order).drop("_digest")
 
 

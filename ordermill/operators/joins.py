@@ -105,10 +105,12 @@ def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     The result has the keys and one struct per side, which is null where that side lacks the key.
     """
     left, right = (
-        side.select(F.struct(*keys).alias("_key"), F.struct(*side.drop(*keys).columns).alias(name))
-        for name, side in sides.items()
+        side.select(F.struct(*keys).alias(key), F.struct(*side.drop(*keys).columns).alias(name))
+        for key, (name, side) in zip(("_left", "_right"), sides.items(), strict=True)
     )
-    return left.join(right, "_key", "full").select("_key.*", *sides)
+    same = F.expr(" AND ".join(f"_left.{key} <=> _right.{key}" for key in keys))
+    matched = left.join(right, same, "full").withColumn("_key", F.coalesce("_left", "_right"))
+    return matched.select("_key.*", *sides)
 
 
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

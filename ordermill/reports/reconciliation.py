@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.dedup import null_in_purchase_key, to_silver
+from ordermill.operators.dedup import null_in_purchase_key, purchase_digest, to_silver
 from ordermill.operators.gold import customer_totals, is_served, spend_metrics
 from ordermill.operators.joins import lookup_join, side_by_side
 from ordermill.operators.quality import complete_orders
@@ -36,9 +36,10 @@ def stale_purchases(silver: DataFrame, bronze: DataFrame) -> DataFrame:
     A row is superseded if bronze no longer has its purchase. It is doubled if its key contains a
     null, because the insert-only merge then adds it again.
     """
-    purchase = F.struct(*PURCHASE_KEY).alias("purchase")
-    current = bronze.select(purchase).distinct().withColumn("current", F.lit(True))
-    matched = silver.select("*", purchase).join(current, "purchase", "left")
+    # As a struct, the key matches null to null, and the join can reuse the shuffle of `distinct`.
+    key = {"digest": purchase_digest(), "purchase": F.struct(*PURCHASE_KEY)}
+    current = bronze.withColumns(key).select(*key).distinct().withColumn("current", F.lit(True))
+    matched = silver.withColumns(key).join(current, list(key), "left")
     reason = F.when(F.isnull("current"), "superseded").when(null_in_purchase_key(), "doubled")
     return matched.select(*ORDER_COLUMNS, reason.alias("reason")).where("reason IS NOT NULL")
 
