@@ -24,6 +24,7 @@ from ordermill.session import get_session
 from ordermill.sources import schemas
 from ordermill.sources.frames import small_frame
 from ordermill.sources.scratch import measure
+from ordermill.sources.tables import NotStoredError
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import csv_files, customers, figures, medallion, orders
 from ordermill.streaming.runner import watch_orders
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"ordermill {args.command}")
     try:
         args.run(Warehouse(spark, args.warehouse), args)
-    except (CommandFailed, FileNotFoundError, QualityGateError) as failure:
+    except (CommandFailed, NotStoredError, QualityGateError) as failure:
         print(f"ordermill {args.command}: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -9,7 +9,7 @@ from ordermill.ml.features import Scaling
 from ordermill.ml.model import OUTPUT_SCHEMA, SegmentModel
 from ordermill.sources.frames import small_frame
 from ordermill.sources.schemas import SEGMENT_MODELS
-from ordermill.sources.tables import Table
+from ordermill.sources.tables import NotStoredError, Table
 
 MODEL_NAME = "customer_segmentation"
 
@@ -45,7 +45,7 @@ def current_model(models: DataFrame) -> SegmentModel:
     """The model with the highest version."""
     row = models.orderBy(F.desc("model_version")).first()
     if row is None:
-        raise LookupError("No segmentation model is registered")
+        raise NotStoredError("No segmentation model is registered")
     return _from_row(row)
 
 

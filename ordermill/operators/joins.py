@@ -15,7 +15,9 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 50
 HOT_KEY_COUNT = 2000
 
-_DIGEST_BYTES = 8
+# The in-memory row of one digest.
+DIGEST_BYTES = 16
+
 _LANE = "_lane"
 
 
@@ -60,7 +62,7 @@ def narrowed(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, at_most: i
     wanted key is broadcast; if even those are too many, all rows are returned. Either way, rows
     with equal keys stay or go together.
     """
-    if at_most * _DIGEST_BYTES > BROADCAST_BYTES:
+    if at_most * DIGEST_BYTES > BROADCAST_BYTES:
         return rows
     _require_equal_types(rows, wanted, keys)
     digest = F.xxhash64(*keys)

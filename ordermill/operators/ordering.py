@@ -18,19 +18,22 @@ from ordermill.sources.scratch import Sized, stage_sized
 
 SLICE = "_slice"
 
-# A slice holds about this many rows at most. Smaller tables are still spread over the session's
-# shuffle partitions, as long as that leaves each slice the minimum.
-MAX_SLICE_ROWS = 2_000_000
+# A slice holds about this many rows. Smaller tables are still spread over the session's shuffle
+# partitions, as long as that leaves each slice the minimum.
+SLICE_ROWS = 2_000_000
 MIN_SLICE_ROWS = 10_000
 
+# This bounds the sample and the cuts, which are gathered in one place. Beyond it, slices grow.
+MAX_SLICES = 20_000
+
 _SAMPLES_PER_SLICE = 100
 _TASK = "_task"
 
 
-def slice_count(rows: Sized, max_rows: int = MAX_SLICE_ROWS) -> int:
+def slice_count(rows: Sized, slice_rows: int = SLICE_ROWS) -> int:
     """The number of slices that suits these rows."""
     spread = min(shuffle_partitions(rows.frame.sparkSession), rows.rows // MIN_SLICE_ROWS)
-    return max(2, spread, rows.rows // max_rows + 1)
+    return min(max(2, spread, rows.rows // slice_rows + 1), MAX_SLICES)
 
 
 def with_slices(rows: Sized, order: Sequence[str], slices: int) -> DataFrame:

@@ -9,6 +9,7 @@ from ordermill.serving.dashboard import report_tiles
 from ordermill.serving.ranking import spend_ranking
 from ordermill.serving.requests import refused_requests
 from ordermill.sources.scratch import scratch_scope
+from ordermill.sources.tables import NotStoredError
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ def publish_report(warehouse: Warehouse, run_id: str) -> DataFrame:
     """
     segments = warehouse.segments.find(run_id)
     if segments is None:
-        raise LookupError(f"Run {run_id} has not published customer_segments")
+        raise NotStoredError(f"Run {run_id} has not published customer_segments")
     gold = warehouse.gold.version(warehouse.metrics.values(run_id, segment.TASK)["gold_version"])
     report = warehouse.table(f"reports/run-{quote(run_id, safe='')}")
     with scratch_scope(warehouse.spark):

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans.ingest import ingest
+from ordermill.plans import ingest, transform
 from ordermill.plans.orders_job import run_orders_job, run_summary
-from ordermill.plans.transform import transform, update_silver
 from ordermill.queries.inputs import AS_OF, FIRST_RUN, Inputs
 from ordermill.sources.warehouse import Warehouse
 
@@ -13,7 +12,7 @@ def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the ingest task has upserted the landed CSV files into it."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with_bronze()
-    return warehouse.bronze.read(ingest(warehouse, inputs.landing(), FIRST_RUN))
+    return warehouse.bronze.read(ingest.ingest(warehouse, inputs.landing(), FIRST_RUN))
 
 
 def orders_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,23 +28,29 @@ def orders_job_clean_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.empty_warehouse()
     if not run_orders_job(warehouse, inputs.landing(), AS_OF, FIRST_RUN, strict=True, sweep=()):
-        failed = run_summary(warehouse, FIRST_RUN).where("status = 'failed'").first()
-        raise RuntimeError(f"Task {failed.task} failed: {failed.fail_reason}")
+        raise _failure(warehouse)
     return warehouse.segments.read()
 
 
 def orders_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a run that stopped between silver and gold, and was started again from the top.
 
-    The second start knows only the locations and the run id. It finds bronze and silver committed
-    under that id and goes on with gold.
+    The second start finds the ingest task recorded as done and silver committed under the run's
+    id, and goes on with gold.
     """
     inputs = Inputs(spark, data_dir)
     landing = inputs.landing()
     stopped = inputs.warehouse_with_bronze()
-    ingest(stopped, landing, FIRST_RUN)
-    update_silver(stopped, FIRST_RUN)
+    if not run_orders_job(stopped, landing, AS_OF, FIRST_RUN, last_task=ingest.TASK):
+        raise _failure(stopped)
+    transform.update_silver(stopped, FIRST_RUN)
 
     restarted = Warehouse(spark, stopped.location)
-    ingest(restarted, landing, FIRST_RUN)
-    return restarted.gold.read(transform(restarted, AS_OF, FIRST_RUN))
+    if not run_orders_job(restarted, landing, AS_OF, FIRST_RUN, last_task=transform.TASK):
+        raise _failure(restarted)
+    return restarted.gold.read()
+
+
+def _failure(warehouse: Warehouse) -> RuntimeError:
+    failed = run_summary(warehouse, FIRST_RUN).where("status = 'failed'").first()
+    return RuntimeError(f"Task {failed.task} failed: {failed.fail_reason}")

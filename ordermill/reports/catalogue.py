@@ -12,6 +12,9 @@ from ordermill.ml.registry import all_models, current_model
 from ordermill.reports import cities, customers, reconciliation, sketches
 from ordermill.sources.warehouse import Warehouse
 
+# Every run registers a model, so versions are compared over about a day of hourly runs.
+RECENT_MODELS = 24
+
 
 def _features(warehouse: Warehouse) -> DataFrame:
     return feature_rows(warehouse.gold.read())
@@ -22,7 +25,7 @@ def _model(warehouse: Warehouse) -> SegmentModel:
 
 
 def _models(warehouse: Warehouse) -> list[SegmentModel]:
-    return all_models(warehouse.models.read())
+    return all_models(warehouse.models.read())[-RECENT_MODELS:]
 
 
 # Each is called with the warehouse and the day that counts as today.

@@ -1,5 +1,7 @@
 """The Spark session of the command line, with settings that save time and change no result."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -13,4 +15,7 @@ SETTINGS = {
 def get_session(app_name: str) -> SparkSession:
     """The running session, or else a new one on whatever cluster the job was submitted to."""
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Not started by spark-submit: a command in a terminal has no use for a web page.
+        builder = builder.config("spark.ui.enabled", "false")
     return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -87,7 +87,7 @@ def measure(stored: DataFrame) -> Sized:
 
 def size_measures(schema: StructType) -> list[Column]:
     """Aggregates for the `rows` and the `size` of a `Sized`."""
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in schema)
+    row_bytes = " + ".join(["8L", *(_bytes(f"`{f.name}`", f.dataType) for f in schema)])
     return [F.expr("count(*) AS `rows`"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
 
 

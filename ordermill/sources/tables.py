@@ -31,6 +31,10 @@ _DIGITS = 10
 Measures = Mapping[str, Column]
 
 
+class NotStoredError(LookupError):
+    """A table, a version or a model that is asked for has not been committed."""
+
+
 class Draft(NamedTuple):
     """Rows that are written but not yet part of any version."""
 
@@ -89,13 +93,13 @@ class Table:
         """The current version of a table that must exist."""
         if version := self.latest():
             return version
-        raise FileNotFoundError(f"No table has been committed at {self.location}")
+        raise NotStoredError(f"No table has been committed at {self.location}")
 
     def version(self, number: int) -> Version:
         """A version by its number, counted from 1."""
         if names := self._versions.names(f"{number:0{_DIGITS}d}-*"):
             return self._load(names[0])
-        raise LookupError(f"{self.location} has no version {number}")
+        raise NotStoredError(f"{self.location} has no version {number}")
 
     def find(self, commit_id: str) -> Version | None:
         """The version that was committed under this id, if any."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.gold import combine_totals, customer_totals, spend_metrics
+from ordermill.operators.gold import customer_totals, spend_metrics
 from ordermill.operators.quality import complete_orders, expectation_counts
 from ordermill.sources.schemas import CUSTOMER_KEY, ORDER_COLUMNS, PURCHASE_KEY
 from ordermill.sources.scratch import Sized, stage_sized
@@ -20,7 +20,6 @@ DAILY_REVENUE = "city_daily_revenue"
 LATE_AFTER_DAYS = 3
 
 _DAY = ("order_date", "city")
-_DAY_FIGURES = ("total_orders", "revenue_cents", "late_orders", "late_cents")
 
 
 def stream_customer_metrics(
@@ -33,13 +32,14 @@ def stream_customer_metrics(
     table = warehouse.table(METRICS)
     orders = complete_orders(incoming.select(*ORDER_COLUMNS))
 
-    def apply(batch: Sized, commit_id: str) -> None:
-        counts = (count.alias(name) for name, count in expectation_counts().items())
-        warehouse.metrics.record(commit_id, METRICS, **batch.frame.agg(*counts).first().asDict())
-        accumulate(table, customer_totals(batch.frame), CUSTOMER_KEY, commit_id, combine_totals)
+    def apply(batch: DataFrame, commit_id: str) -> None:
+        counts = batch.agg(*(c.alias(name) for name, c in expectation_counts().items())).first()
+        if any(counts):
+            warehouse.metrics.record(commit_id, METRICS, **counts.asDict())
+            accumulate(table, _customers(batch), CUSTOMER_KEY, commit_id, _add_up_customers)
 
-    run_on_sized_batches(orders, warehouse, METRICS, apply, every)
-    return spend_metrics(table.read_or_empty(customer_totals(orders).schema.toDDL()))
+    run_stream(orders, warehouse, METRICS, apply, every)
+    return table.read_or_empty(_customers(orders).schema.toDDL())
 
 
 def hourly_quality(incoming: DataFrame) -> DataFrame:
@@ -98,25 +98,38 @@ def stream_daily_revenue(
         accumulate(table, _days(counted.read_written(added)), _DAY, commit_id, _add_up_days)
 
     run_on_sized_batches(orders, warehouse, DAILY_REVENUE, apply, every)
-    return table.read_or_empty(_days(orders).schema.toDDL()).select(
-        *_DAY,
-        "total_orders",
-        money.from_cents("revenue_cents").alias("revenue"),
-        "late_orders",
-        money.from_cents("late_cents").alias("late_revenue"),
+    return table.read_or_empty(_days(orders).schema.toDDL())
+
+
+def _customers(orders: DataFrame) -> DataFrame:
+    return spend_metrics(customer_totals(orders))
+
+
+def _add_up_customers(figures: DataFrame) -> DataFrame:
+    orders, spent = F.sum("total_orders"), money.total("total_spent")
+    return figures.groupBy(*CUSTOMER_KEY).agg(
+        orders.alias("total_orders"),
+        spent.alias("total_spent"),
+        (spent / orders).alias("avg_order_value"),
+        F.max("last_order_date").alias("last_order_date"),
     )
 
 
 def _days(purchases: DataFrame) -> DataFrame:
-    figures = purchases.withColumn("revenue_cents", money.cents("amount")).selectExpr(
+    figures = purchases.selectExpr(
         *_DAY,
         "1 AS total_orders",
-        "revenue_cents",
+        "amount AS revenue",
         "if(late, 1, 0) AS late_orders",
-        "if(late, revenue_cents, 0) AS late_cents",
+        "if(late, amount, 0) AS late_revenue",
     )
     return _add_up_days(figures)
 
 
 def _add_up_days(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _DAY_FIGURES))
+    return figures.groupBy(*_DAY).agg(
+        F.sum("total_orders").alias("total_orders"),
+        money.total("revenue").alias("revenue"),
+        F.sum("late_orders").alias("late_orders"),
+        money.total("late_revenue").alias("late_revenue"),
+    )

@@ -114,3 +114,31 @@ def test_deliveries_into_an_adopted_table_and_what_they_changed(warehouse, tmp_p
     call(warehouse, "diff", "bronze_orders", "--since", 1, "--into", "changes")
     changes = warehouse.table("changes").read().select("order_date", "copies_after")
     assert_rows(changes, [(JAN, 0), (FEB, 1)])
+
+
+def test_tasks_one_by_one_and_a_correction_afterwards(warehouse, tmp_path):
+    landing, incoming = land(tmp_path / "landing", shop=SHOP_CSV), tmp_path / "incoming.parquet"
+    write_parquet(incoming, arrivals(*[(13, 110, JAN, 650.0, "Delhi")] * 2), INCOMING_ORDERS)
+
+    def written(*arguments):
+        return [line["written_rows"] for line in call(warehouse, *arguments)]
+
+    assert call(warehouse, "ingest", "--landing", landing)[0]["table_rows"] == 20
+    assert written("transform") == [10]
+    assert all(check["passed"] for check in call(warehouse, "quality"))
+    assert call(warehouse, "score", status=1) == []
+    assert written("backfill", "--as-of", "2026-02-01", "--months", 2) == [6]
+    assert written("audit-merge", "--incoming", incoming) == [1, 0]
+    changes = call(warehouse, "refresh", "--incoming", incoming)
+    assert changes == [{"change_kind": "update", "count": 1}]
+
+
+def test_jobs_that_keep_tables_of_their_own(shop, tmp_path):
+    landing, incoming = land(tmp_path / "landing", shop=SHOP_CSV), tmp_path / "incoming.parquet"
+    write_parquet(incoming, arrivals((21, 110, JAN, 0.01, "Delhi")), INCOMING_ORDERS)
+    call(shop, "declarative", "--landing", landing)
+    call(shop, "stream-files", "--landing", landing)
+    call(shop, "stream", "band-crossings", "--incoming", incoming)
+    call(shop, "export-ranking")
+    tables = ("declarative_metrics", "landed_orders", "band_crossings", "ranking_export")
+    assert [shop.table(name).read().count() for name in tables] == [10, 20, 1, 10]

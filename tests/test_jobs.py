@@ -1,7 +1,9 @@
 """The scheduled and the declarative job when things go wrong or are run again."""
 
+from datetime import timedelta
+
 from ordermill.plans import declarative
-from ordermill.plans.orders_job import run_orders_job, run_summary
+from ordermill.plans.orders_job import JOB, run_orders_job, run_summary
 from tests.compare import assert_rows, rows_of
 from tests.samples import SHOP_CSV, SHOP_GOLD, SHOP_SEGMENTS, TODAY, land
 
@@ -22,7 +24,7 @@ def test_a_failed_run_resumes_without_repeating_a_commit(warehouse, tmp_path, fa
 
     fail_commits("customer_segments")
     for _ in range(2):
-        assert run_orders_job(warehouse, landing, TODAY, "run", sweep=())
+        assert run_orders_job(warehouse, landing, TODAY + timedelta(days=1), "run", sweep=())
         assert [len(table.history()) for table in (*tables, warehouse.segments)] == [1] * 5
     assert warehouse.metrics.values("run", "ml_segmentation")["attempts"] == 2
     assert warehouse.bronze.read().count() == 20
@@ -41,6 +43,7 @@ def test_a_failed_gate_blocks_the_model_and_the_segments(warehouse, tmp_path):
         (3, "validate", "failed", 11, 12450.0, why),
         (4, "ml_segmentation", "skipped", None, None, None),
     ]
+    assert warehouse.metrics.values("run", JOB)["status"] == "failed"
     assert warehouse.models.latest() is None and warehouse.segments.latest() is None
     quarantined = warehouse.quarantine.read().drop("line_text")
     assert_rows(quarantined, [("shop.csv", 23, "customer_id", "unreadable")])

@@ -50,7 +50,7 @@ def test_a_large_lookup_is_not_broadcast(spark, without_broadcasts):
 
 
 def test_between_the_two_only_digests_are_broadcast(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 8 * len(LOOKUP))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", joins.DIGEST_BYTES * len(LOOKUP))
     joined = join(spark, "inner", null_safe=True)
     plan = plan_of(joined)
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" in plan

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.versions import version_diff
 from ordermill.sources.scratch import scratch_scope, stage, stage_sized
-from ordermill.sources.tables import Table
+from ordermill.sources.tables import NotStoredError, Table
 from tests.compare import assert_rows
 from tests.samples import frame
 
@@ -46,7 +46,7 @@ def test_a_commit_on_an_outdated_version_is_refused(spark, warehouse):
 
 
 def test_a_missing_table_is_an_error_unless_columns_are_given(warehouse):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(NotStoredError):
         warehouse.gold.read()
     assert warehouse.gold.read_or_empty("id bigint").isEmpty()
 
