@@ -89,8 +89,9 @@ RESCORED_CUSTOMERS = f"""
 
 BAND_CROSSINGS = f"""
     WITH counted AS (
-        FROM {_FIRST_ARRIVALS} ANTI JOIN bronze_orders USING ({PURCHASE})
-        WHERE {_IS_PURCHASE} AND city IS NOT NULL),
+        FROM incoming_orders ANTI JOIN bronze_orders USING ({PURCHASE})
+        WHERE {_IS_PURCHASE} AND city IS NOT NULL
+        QUALIFY row_id = min(row_id) OVER (PARTITION BY {PURCHASE})),
     running AS (
         SELECT row_id, customer_id, city, {cents("amount")} AS step,
                coalesce({cents("total_spent")}, 0)

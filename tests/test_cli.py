@@ -52,7 +52,7 @@ def shop(spark, tmp_path_factory):
     return warehouse
 
 
-def test_a_run_publishes_the_segments_worked_out_by_hand(shop):
+def test_a_run_publishes_gold_with_the_best_clustering(shop):
     assert_rows(shop.segments.read(), SHOP_SEGMENTS)
 
 

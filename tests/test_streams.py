@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.ml.registry import current_model
-from ordermill.queries import streams_sql
+from ordermill.queries import streams, streams_sql
 from ordermill.queries.inputs import Inputs
 from ordermill.sources.schemas import INCOMING_ORDERS
 from ordermill.streaming import csv_files, customers, figures, medallion, orders
 from ordermill.streaming.runner import watch_orders
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import HEADER, JAN, TODAY, arrivals, land, write_parquet
+from tests.samples import HEADER, JAN, TODAY, arrivals, land, write_parquet, write_tables
 
 
 def layers(incoming, warehouse):
@@ -76,6 +76,14 @@ def test_a_replayed_or_empty_delivery_changes_no_table(spark, warehouse, tmp_pat
     assert_rows(gold.select("total_orders", "total_spent"), [(1, 5.0)])
 
 
+def test_a_skipped_row_does_not_hide_a_later_copy_of_its_purchase(spark, tmp_path):
+    without_city, complete = (1, 10, JAN, 700.0, None), (2, 10, JAN, 700.0, "Ash")
+    write_tables(tmp_path, {"incoming_orders": arrivals(without_city, complete, complete)})
+    crossings = streams.stream_band_crossings(spark, str(tmp_path))
+    assert_rows(crossings, [(1001, 10, "Ash", "Low Value", "Medium Value", 700.0)])
+    assert_matches_sql(crossings, streams_sql.BAND_CROSSINGS, str(tmp_path))
+
+
 def test_each_landed_file_is_taken_once(warehouse, tmp_path, fail_commits):
     # The line with a guest in it is made up to be unreadable.
     landing = land(tmp_path / "landing", b=f"{HEADER}\n1,2,Ash,2026-01-15,5\n2,guest\n")
