@@ -5,10 +5,11 @@ executors, lets each reader prune columns, and tells how large the result really
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -30,13 +31,13 @@ class Sized(NamedTuple):
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """Only a session that runs in a single process may do without the setting."""
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
@@ -66,20 +67,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.path, True)
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to scratch and read them back."""
-    path = scratch_path(frame.sparkSession, "stage")
+    path = path or scratch_path(frame.sparkSession, "stage")
     parquet_writer(frame).save(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def stage_sized(frame: DataFrame) -> Sized:
+def stage_sized(frame: DataFrame, path: str | None = None) -> Sized:
     """Like `stage`, measuring the rows while they are written."""
     observation = Observation()
-    staged = stage(frame.observe(observation, *size_measures(frame.schema)))
+    staged = stage(frame.observe(observation, *size_measures(frame.schema)), path)
     return Sized(staged, **observation.get)
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Sized:
+    """Stage the result of a computation, and remove all that it staged on the way there."""
+    path = scratch_path(spark, "stage")
+    with scratch_scope(spark):
+        return stage_sized(compute(), path)
+
+
 def measure(stored: DataFrame) -> Sized:
     """Measure rows that are stored already, without copying them."""
     return Sized(stored, **stored.agg(*size_measures(stored.schema)).first().asDict())
