@@ -1,5 +1,6 @@
 """Joins that broadcast only what is known to be small, and spread hot keys otherwise."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,6 @@ BROADCAST_BYTES = 32 << 20
 # Hot keys are looked for in a sample. What is found changes the balance of tasks, never a result.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 50
-HOT_KEY_COUNT = 2000
 
 # The in-memory row of one digest.
 DIGEST_BYTES = 16
@@ -27,13 +27,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def key_lanes(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of tasks that the rows of each key need, null being a key too.
+
+    A key needs several once it has half the rows of an average task. That is true of at most twice
+    as many keys as there are tasks, whatever the size of the table.
+    """
+    digest, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+    sample = rows.select(digest.alias("digest")).sample(HOT_KEY_SAMPLE, seed=0)
+    frequent = sample.rollup("digest").count().where(F.col("count") >= HOT_KEY_MIN_HITS)
+    hits = dict(frequent.orderBy(F.desc("count")).limit(2 * tasks + 1).collect())
+    total = hits.pop(None, 0)
+
+    by_lanes = defaultdict(list)
+    for hot, count in hits.items():
+        if halves := 2 * tasks * count // total:
+            by_lanes[1 << halves.bit_length()].append(hot)
+    cases = (F.when(digest.isin(hot), lanes) for lanes, hot in by_lanes.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the most frequent keys of the rows, null being a key too."""
-    digest = F.xxhash64(*keys)
-    hits = rows.select(digest.alias("digest")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("digest")
-    frequent = hits.count().where(F.col("count") >= HOT_KEY_MIN_HITS)
-    hottest = frequent.orderBy(F.desc("count")).limit(HOT_KEY_COUNT).collect()
-    return digest.isin([row.digest for row in hottest]) if hottest else F.lit(False)
+    """A condition that holds for the keys with too many rows for one task."""
+    return key_lanes(rows, keys) > 1
 
 
 def join_on(
@@ -81,7 +97,7 @@ def lookup_join(
 
     A lookup of unknown size is staged and measured first. A small one is broadcast, and the rows
     stay where they are. Otherwise the rows that may be needed are shuffled, with those of each
-    hot key dealt out over many lanes.
+    hot key dealt out over as many lanes as they need.
     """
     if not isinstance(lookup, Sized):
         lookup = stage_sized(lookup)
@@ -89,13 +105,12 @@ def lookup_join(
         return join_on(rows, F.broadcast(lookup.frame), keys, how, null_safe)
 
     _require_equal_types(rows, lookup.frame, keys)
-    hot = hot_keys(rows, keys)
+    lanes = key_lanes(rows, keys)
     if how in ("inner", "left_semi"):
         rows = narrowed(rows, keys, lookup.frame, lookup.rows)
-    lanes = shuffle_partitions(rows.sparkSession)
     # The input partition separates even exact copies, and is the same when a task runs again.
-    own_lane = F.when(hot, F.spark_partition_id() % lanes).otherwise(0)
-    all_lanes = F.explode(F.sequence(F.lit(0), F.when(hot, lanes - 1).otherwise(0)))
+    own_lane = F.spark_partition_id() % lanes
+    all_lanes = F.explode(F.sequence(F.lit(0), lanes - 1))
     copies = lookup.frame.withColumn(_LANE, all_lanes).hint("merge")
     joined = join_on(rows.withColumn(_LANE, own_lane), copies, [*keys, _LANE], how, null_safe)
     return joined.drop(_LANE)
