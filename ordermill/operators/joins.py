@@ -15,8 +15,8 @@ BROADCAST_BYTES = 32 << 20
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_HITS = 50
 
-# The in-memory row of one digest.
-DIGEST_BYTES = 16
+# The in-memory row of one word of a bitmap of keys.
+WORD_BYTES = 16
 
 _LANE = "_lane"
 
@@ -63,27 +63,27 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def is_small(rows: Sized) -> bool:
+    """Whether the rows may be broadcast."""
+    return rows.size <= BROADCAST_BYTES
+
+
 def part_of(whole: Sized, part: DataFrame) -> Sized:
     """Size a DataFrame that cannot be larger than a measured one, such as its distinct keys.
 
     If the whole may be broadcast, its figures serve as bounds. Otherwise the part is measured.
     """
-    return whole._replace(frame=part) if whole.size <= BROADCAST_BYTES else stage_sized(part)
+    return whole._replace(frame=part) if is_small(whole) else stage_sized(part)
 
 
 def narrowed(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, at_most: int) -> DataFrame:
     """The rows whose key occurs among `at_most` wanted rows, null being a key, and maybe others.
 
-    This spares a large table the shuffle of the exact step that must follow. Only a digest of each
-    wanted key is broadcast; if even those are too many, all rows are returned. Either way, rows
-    with equal keys stay or go together.
+    This spares a large table the shuffle of the exact step that must follow. What is broadcast is
+    a bitmap of bounded size with one bit set per wanted key, so more keys let gradually more other
+    rows through: one in twenty at seven million keys. Rows with equal keys stay or go together.
     """
-    if at_most * DIGEST_BYTES > BROADCAST_BYTES:
-        return rows
-    _require_equal_types(rows, wanted, keys)
-    digest = F.xxhash64(*keys)
-    digests = F.broadcast(wanted.select(digest.alias("_wanted")))
-    return rows.join(digests, digest == F.col("_wanted"), "left_semi")
+    return _sieve(rows, keys, wanted, "left_semi") if _can_sieve(at_most) else rows
 
 
 def lookup_join(
@@ -92,28 +92,52 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    rare: bool = False,
 ) -> DataFrame:
-    """Join rows, of which any share may have the same key, to a lookup with one row per key.
+    """Join rows, of which any share may have the same key, to a lookup with few rows per key.
 
     A lookup of unknown size is staged and measured first. A small one is broadcast, and the rows
-    stay where they are. Otherwise the rows that may be needed are shuffled, with those of each
-    hot key dealt out over as many lanes as they need.
+    stay where they are. A large one gets a `shuffle_join`.
     """
     if not isinstance(lookup, Sized):
         lookup = stage_sized(lookup)
-    if lookup.size <= BROADCAST_BYTES:
+    if is_small(lookup):
         return join_on(rows, F.broadcast(lookup.frame), keys, how, null_safe)
+    return shuffle_join(rows, lookup, keys, how, null_safe, rare)
 
-    _require_equal_types(rows, lookup.frame, keys)
-    lanes = key_lanes(rows, keys)
+
+def shuffle_join(
+    rows: DataFrame,
+    lookup: Sized,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    rare: bool = False,
+) -> DataFrame:
+    """Join in lanes only those rows that may have a match.
+
+    A left or anti join must read the rows twice for that, so it does so only if matches are `rare`.
+    """
     if how in ("inner", "left_semi"):
-        rows = narrowed(rows, keys, lookup.frame, lookup.rows)
+        needed = narrowed(rows, keys, lookup.frame, lookup.rows)
+        return join_in_lanes(needed, lookup.frame, keys, how, null_safe)
+    if not (rare and _can_sieve(lookup.rows)):
+        return join_in_lanes(rows, lookup.frame, keys, how, null_safe)
+    likely, others = (_sieve(rows, keys, lookup.frame, side) for side in ("left_semi", "left_anti"))
+    joined = join_in_lanes(likely, lookup.frame, keys, how, null_safe)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+) -> DataFrame:
+    """Shuffle both sides, with the rows of each hot key dealt out over several tasks."""
+    _require_equal_types(rows, lookup, keys)
+    lanes = key_lanes(rows, keys)
     # The input partition separates even exact copies, and is the same when a task runs again.
-    own_lane = F.spark_partition_id() % lanes
-    all_lanes = F.explode(F.sequence(F.lit(0), lanes - 1))
-    copies = lookup.frame.withColumn(_LANE, all_lanes).hint("merge")
-    joined = join_on(rows.withColumn(_LANE, own_lane), copies, [*keys, _LANE], how, null_safe)
-    return joined.drop(_LANE)
+    dealt = rows.withColumn(_LANE, F.spark_partition_id() % lanes)
+    copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1))).hint("merge")
+    return join_on(dealt, copies, [*keys, _LANE], how, null_safe).drop(_LANE)
 
 
 def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
@@ -130,6 +154,21 @@ def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     return matched.select("_key.*", *sides)
 
 
+def _can_sieve(wanted_rows: int) -> bool:
+    """With more keys than bits, most rows would pass anyway."""
+    return wanted_rows < 64 * (BROADCAST_BYTES // WORD_BYTES)
+
+
+def _sieve(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str) -> DataFrame:
+    _require_equal_types(rows, wanted, keys)
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(BROADCAST_BYTES // WORD_BYTES))
+    bit = F.call_function("shiftleft", F.expr("1L"), F.shiftrightunsigned(digest, 58).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values have equal digests only if their types are equal too."""
     if unequal := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:

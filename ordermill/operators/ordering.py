@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.sorting import constant_array, sort_key, with_count_below
-from ordermill.operators.joins import lookup_join, part_of, shuffle_partitions
+from ordermill.operators.joins import is_small, join_on, lookup_join, part_of, shuffle_partitions
 from ordermill.sources.scratch import Sized, stage_sized
 
 SLICE = "_slice"
@@ -27,7 +27,7 @@ MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 20_000
 
 _SAMPLES_PER_SLICE = 100
-_TASK = "_task"
+_TASK, _HEADS = "_task", "_heads"
 
 
 def slice_count(rows: Sized, slice_rows: int = SLICE_ROWS) -> int:
@@ -70,25 +70,39 @@ def with_ranks(
     staged = stage_sized(rows)
     slices = slice_count(staged)
     sliced = with_slices(staged, order, slices)
-    ranked = sliced
-    for name, group in ranks.items():
-        if group:
-            starts = part_of(staged, _earlier_subtotals(sliced, group, F.count("*"), name))
-            ranked = lookup_join(ranked, starts, [*group, SLICE], null_safe=True)
-        else:
-            ranked = ranked.withColumn(name, _rows_in_earlier_slices(sliced))
-
     # All rows of an odd slice tie, so they need not meet and are dealt out over all tasks.
     any_task = f"pmod(hash({', '.join(rows.columns)}), {slices})"
     task = F.expr(f"if({SLICE} % 2 = 1, {any_task}, int({SLICE} DIV 2))")
-    ranked = ranked.withColumn(_TASK, task).repartitionById(slices, _TASK)
+    sliced = sliced.withColumn(_TASK, task)
 
-    def rank(name: str) -> str:
-        within = ", ".join([*ranks[name], SLICE, _TASK])
-        in_slice = f"rank() OVER (PARTITION BY {within} ORDER BY {', '.join(order)})"
-        return f"CAST({name} + {in_slice} AS {rank_type}) AS {name}"
+    ranked, headers = sliced, {}
+    for name, group in ranks.items():
+        if not group:
+            ranked = ranked.withColumn(name, _rows_in_earlier_slices(sliced))
+            continue
+        starts = part_of(staged, _earlier_subtotals(sliced, group, F.count("*"), name))
+        if is_small(starts):
+            ranked = lookup_join(ranked, starts, [*group, SLICE], null_safe=True)
+        else:
+            places = sliced.select(*group, SLICE, _TASK).distinct()
+            headers[name] = join_on(places, starts.frame, [*group, SLICE], "inner", null_safe=True)
+    # Subtotals that are too many to broadcast travel in the same shuffle, ahead of their rows.
+    for name, header in headers.items():
+        marked = header.withColumn(_HEADS, F.lit(name))
+        ranked = ranked.unionByName(marked, allowMissingColumns=True)
 
-    return ranked.selectExpr(*rows.columns, *map(rank, ranks))
+    def rank(name: str) -> str:
+        within, by = [*ranks[name], SLICE, _TASK], order
+        if headers:
+            within, by = [*within, f"({_HEADS} <> '{name}') IS TRUE"], [f"{_HEADS} IS NULL", *order]
+        over = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(by)})"
+        start = f"first({name}) {over} - 1" if name in headers else name
+        return f"CAST({start} + rank() {over} AS {rank_type}) AS {name}"
+
+    is_row = f"{_HEADS} IS NULL" if headers else "true"
+    ranked = ranked.repartitionById(slices, _TASK)
+    ranked = ranked.selectExpr(*rows.columns, *map(rank, ranks), f"{is_row} AS _is_row")
+    return ranked.where("_is_row").drop("_is_row")
 
 
 def with_running_total(

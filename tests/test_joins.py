@@ -23,10 +23,10 @@ def joined_by_hand(how, null_safe):
     return [row for row in named if how == "left" or found(row[0])]
 
 
-def join(spark, how, null_safe=False):
+def join(spark, how, null_safe=False, rare=False):
     rows = frame(spark, ROWS, "key bigint, no int")
     lookup = frame(spark, LOOKUP.items(), "key bigint, name string")
-    return lookup_join(rows, lookup, ["key"], how, null_safe)
+    return lookup_join(rows, lookup, ["key"], how, null_safe, rare)
 
 
 def largest_share(rows):
@@ -49,12 +49,25 @@ def test_a_large_lookup_is_not_broadcast(spark, without_broadcasts):
     assert "Broadcast" not in plan_of(join(spark, "inner"))
 
 
-def test_between_the_two_only_digests_are_broadcast(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", joins.DIGEST_BYTES * len(LOOKUP))
-    joined = join(spark, "inner", null_safe=True)
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_between_the_two_only_a_bitmap_is_broadcast(spark, without_broadcasts, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", joins.WORD_BYTES)
+    joined = join(spark, how, null_safe=True, rare=True)
     plan = plan_of(joined)
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" in plan
-    assert_rows(joined, joined_by_hand("inner", null_safe=True))
+    assert_rows(joined, joined_by_hand(how, null_safe=True))
+
+
+def test_narrowing_still_pays_when_the_keys_outnumber_the_words(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100 * joins.WORD_BYTES)
+    passed = narrowed(spark.range(20_000), ["id"], spark.range(500), 500)
+    assert passed.where("id < 500").count() == 500 and passed.count() < 2500
+
+
+def test_a_key_is_hot_by_its_share_and_not_by_its_rows(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
+    lanes = rows.select("key", joins.key_lanes(rows, ["key"]).alias("lanes"))
+    assert_rows(lanes.where("lanes > 1").distinct(), [(-1, 8)])
 
 
 def test_narrowing_treats_nan_zero_and_null_as_grouping_does(spark):
