@@ -18,10 +18,8 @@ MAX_ITERATIONS = 300
 # Lloyd's algorithm stops once the squared moves of the centres add up to no more than this.
 TOLERANCE = 1e-4
 
-# The starts settle on a summary of about this many cells, and are compared after this many
-# further iterations over all points.
+# The starts are chosen on a summary of about this many cells.
 SEEDING_CELLS = 2048
-TRIAL_ITERATIONS = 2
 
 
 class Fit(NamedTuple):
@@ -59,8 +57,9 @@ def lloyd(
 def best_fits(points: Points, ks: Sequence[int], seed: int = SEED) -> dict[int, Fit]:
     """For each k, the fit of all points with the least inertia out of `STARTS` starts.
 
-    As in k-means||, the starts are chosen on a weighted summary of bounded size. A k that exceeds
-    the number of distinct points has no fit.
+    As in k-means||, the starts are chosen on a weighted summary of bounded size. Every one of
+    them is then run to its end on all points. A k that exceeds the number of distinct points has
+    no fit.
     """
     cells = points.cells([np.zeros((1, points.dimensions))], SEEDING_CELLS)[0][0]
     if 0 < len(cells.counts) < max(ks):
@@ -74,10 +73,14 @@ def best_fits(points: Points, ks: Sequence[int], seed: int = SEED) -> dict[int,
             start = np.array(sorted(_settle(cells, _spread_centres(cells, k, random)).tolist()))
             starts[start.tobytes()] = start
 
-    trials = lloyd(points, list(starts.values()), TRIAL_ITERATIONS)
-    trials.sort(key=lambda fit: (not fit.clusters.counts.all(), fit.inertia))
-    winners = [next(fit.centres for fit in trials if len(fit.centres) == k) for k in ks]
-    return dict(zip(ks, lloyd(points, winners), strict=True))
+    return best_of(points, list(starts.values()))
+
+
+def best_of(points: Points, starts: Sequence[np.ndarray]) -> dict[int, Fit]:
+    """Let all starts converge, and keep the best for each k. Fits with an empty cluster lose."""
+    fits = sorted(lloyd(points, starts), key=lambda f: (not f.clusters.counts.all(), f.inertia))
+    ks = sorted({len(start) for start in starts})
+    return {k: next(fit for fit in fits if len(fit.centres) == k) for k in ks}
 
 
 def _spread_centres(cells: Groups, k: int, random: np.random.Generator) -> np.ndarray:

@@ -17,12 +17,13 @@ OUTPUT_SCHEMA = "cluster_no int, distance double, customer_cluster string"
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """Centres in scaled features. `labels` and `input_schema` are absent from older versions."""
+    """Centres in scaled features. Older versions have no labels, input schema or example."""
 
     scaling: Scaling
     centres: tuple[tuple[float, ...], ...]
     labels: tuple[str, ...] | None = None
     input_schema: str | None = None
+    input_example: tuple[tuple[float, ...], ...] | None = None
     version: int | None = None
 
     def squared_distance(self, point: Sequence[float]) -> Column:

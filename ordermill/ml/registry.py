@@ -13,7 +13,8 @@ from ordermill.sources.tables import NotStoredError, Table
 
 MODEL_NAME = "customer_segmentation"
 
-_DESCRIPTION = "model_name string, labels array<string>, input_schema string, output_schema string"
+_DESCRIPTION = """model_name string, labels array<string>, input_schema string,
+    input_example array<array<double>>, output_schema string"""
 
 
 def register_model(registry: Table, model: SegmentModel, commit_id: str) -> SegmentModel:
@@ -28,6 +29,7 @@ def register_model(registry: Table, model: SegmentModel, commit_id: str) -> Segm
         MODEL_NAME,
         model.labels,
         model.input_schema,
+        model.input_example,
         OUTPUT_SCHEMA,
     )
     schema = f"{SEGMENT_MODELS.toDDL()}, {_DESCRIPTION}"
@@ -61,5 +63,6 @@ def _from_row(row: Row) -> SegmentModel:
         centres=tuple(map(tuple, row.centres)),
         labels=tuple(stored["labels"]) if stored.get("labels") else None,
         input_schema=stored.get("input_schema"),
+        input_example=tuple(map(tuple, stored.get("input_example") or ())) or None,
         version=row.model_version,
     )

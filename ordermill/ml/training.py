@@ -19,6 +19,9 @@ SEGMENTS = len(VALUE_LABELS)
 # The numbers of clusters that are tried to judge whether three segments suit the data.
 SWEEP = (2, 3, 4, 5, 6)
 
+# A model keeps this many of its feature rows, to show what it takes.
+EXAMPLE_ROWS = 5
+
 
 class Training(NamedTuple):
     """The best fit for each k on standardised rows, and its silhouette if that was asked for."""
@@ -31,8 +34,11 @@ class Training(NamedTuple):
     def model(self) -> SegmentModel:
         """The three-cluster fit as a model, its clusters named by their mean spend."""
         centres = tuple(map(tuple, self.fits[SEGMENTS].centres.tolist()))
-        inputs = ", ".join(f"{name} {kind}" for name, kind in self.rows.select(*FEATURES).dtypes)
-        return SegmentModel(self.scaling, centres, input_schema=inputs).labelled_by(self.rows)
+        features = self.rows.select(*FEATURES)
+        inputs = ", ".join(f"{name} {kind}" for name, kind in features.dtypes)
+        example = tuple(tuple(map(float, row)) for row in features.take(EXAMPLE_ROWS))
+        model = SegmentModel(self.scaling, centres, input_schema=inputs, input_example=example)
+        return model.labelled_by(self.rows)
 
     def sweep_metrics(self) -> dict[str, float | None]:
         """The silhouettes under the names that they have in the run metrics."""
