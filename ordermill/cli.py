@@ -8,14 +8,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from ordermill.ml.registry import current_model
+from ordermill.functions.bands import DEFAULT_BANDS, Bands
 from ordermill.plans import bronze, declarative, deliveries, orders_job, publish
 from ordermill.plans.ingest import ingest
 from ordermill.plans.refresh import refresh_gold
 from ordermill.plans.segment import publish_segments, segment
 from ordermill.plans.transform import backfill_gold, month_ends_before, transform
 from ordermill.plans.validate import QualityGateError, report_quality, store_violations, validate
-from ordermill.plans.versions import version_diff
+from ordermill.plans.versions import SupersededError, version_diff
 from ordermill.reports.catalogue import ANALYSES
 from ordermill.reports.merge_audits import ignored_changes, merge_conflicts
 from ordermill.serving import lookups
@@ -23,10 +23,10 @@ from ordermill.serving.questions import answer_questions
 from ordermill.session import get_session
 from ordermill.sources import schemas
 from ordermill.sources.frames import small_frame
-from ordermill.sources.scratch import measure
+from ordermill.sources.scratch import measure, stage_sized
 from ordermill.sources.tables import NotStoredError
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming import csv_files, customers, figures, medallion, orders
+from ordermill.streaming import csv_files, customers, figures, medallion, orders, recency
 from ordermill.streaming.runner import watch_orders
 
 Command = Callable[[Warehouse, Namespace], None]
@@ -37,7 +37,7 @@ _ORDER_STREAMS = {
     "customer-metrics": figures.stream_customer_metrics,
     "hourly-quality": figures.stream_hourly_quality,
     "daily-revenue": figures.stream_daily_revenue,
-    "band-crossings": customers.stream_crossings,
+    "recency-changes": recency.stream_recency_changes,
 }
 
 _OPTIONS = {
@@ -47,6 +47,14 @@ _OPTIONS = {
     "--run-id": {"help": "names the run; give an earlier one to resume it (default: the time)"},
     "--strict": {"action": "store_true", "help": "also quarantine orders that would fail the gate"},
     "--null-safe": {"action": "store_true", "help": "let null match null in the merge keys"},
+    "--bands": {
+        "type": lambda text: Bands(*map(float, text.split(","))),
+        "default": DEFAULT_BANDS,
+        "help": "the spend above which a customer is of high and of medium value, as in 1200,600",
+    },
+    "--max-null-rate": {"type": float, "default": 0.0, "help": "the share of nulls that may pass"},
+    "--hold-last": {"action": "store_true", "help": "merge a delivery only once the next begins"},
+    "--max-rows": {"type": int, "default": 10_000, "help": "the most rows to print"},
     "--every": {"help": "keep running and look for input this often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files in one micro-batch"},
     "--months": {"type": int, "default": 12, "help": "how many month ends to go back"},
@@ -60,12 +68,15 @@ _OPTIONS = {
     "analysis": {"choices": list(ANALYSES)},
     "statement": {"help": "a query over the tables by their names"},
     "customer_id": {"type": int},
-    "job": {"choices": ["layers", "scores", *_ORDER_STREAMS]},
+    "job": {"choices": ["layers", "scores", "band-crossings", *_ORDER_STREAMS]},
     "question": {"nargs": "+"},
     "table": {"help": "the name of a table, such as bronze_orders"},
     "path": {"help": "an unpartitioned Parquet file or folder"},
 }
 
+_JOB_OPTIONS = ("--strict", "--null-safe", "--bands", "--max-null-rate")
+_STREAM_OPTIONS = ("--every", "--files-per-batch")
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -78,8 +89,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = get_session(f"ordermill {args.command}")
     try:
-        args.run(Warehouse(spark, args.warehouse), args)
-    except (CommandFailed, NotStoredError, QualityGateError) as failure:
+        if args.schema:
+            args.run(Warehouse.in_catalog(spark, args.catalog, args.schema, args.warehouse), args)
+        else:
+            args.run(Warehouse(spark, args.warehouse), args)
+    except (CommandFailed, NotStoredError, QualityGateError, SupersededError) as failure:
         print(f"ordermill {args.command}: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -92,9 +106,13 @@ def _parser() -> ArgumentParser:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--warehouse", required=True, help="the location of the tables")
+        command.add_argument("--schema", help="keep the tables in this schema, readable by name")
+        command.add_argument("--catalog", default="spark_catalog", help="the schema's catalog")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(run=run, as_of=now.date(), run_id=f"{now:%Y%m%dT%H%M%S.%f}")
+        # A stream may run for days, so it looks at the calendar itself.
+        as_of = None if name == "stream" else now.date()
+        command.set_defaults(run=run, as_of=as_of, run_id=f"{now:%Y%m%dT%H%M%S.%f}")
     return parser
 
 
@@ -115,25 +133,33 @@ def _print(rows: DataFrame) -> None:
 def _deliver(rows: DataFrame, warehouse: Warehouse, args: Namespace) -> None:
     if args.into:
         print(json.dumps(warehouse.table(args.into).overwrite(rows, args.run_id).counts))
-    else:
-        _print(rows)
+        return
+    shown = stage_sized(rows.limit(args.max_rows + 1))
+    if shown.rows > args.max_rows:
+        raise CommandFailed(f"the result has more than {args.max_rows} rows; store it with --into")
+    _print(shown.frame)
 
 
-@_command("run", "--landing", "--as-of", "--run-id", "--strict", "--null-safe")
+@_command("run", "--landing", "--as-of", "--run-id", *_JOB_OPTIONS)
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Run the scheduled job: ingest, transform, validate, segment, and then its report."""
     succeeded = orders_job.run_orders_job(
-        warehouse,
-        args.landing,
-        args.as_of,
-        args.run_id,
-        strict=args.strict,
-        null_safe=args.null_safe,
+        warehouse, args.landing, args.as_of, args.run_id, **_job_settings(args)
     )
     _print(orders_job.run_summary(warehouse, args.run_id))
     if not succeeded:
         raise CommandFailed(f"run {args.run_id} failed")
-    publish.publish_report(warehouse, args.run_id)
+
+
+@_command("run-deliveries", "--incoming", *_JOB_OPTIONS)
+def _run_deliveries(warehouse: Warehouse, args: Namespace) -> None:
+    """Run the scheduled job once for each delivery of typed orders, as of its own day."""
+    incoming = _read_incoming(warehouse, args)
+    runs = orders_job.run_per_delivery(warehouse, incoming, **_job_settings(args))
+    for run in runs:
+        print(json.dumps(run._asdict(), default=str))
+    if not all(run.succeeded for run in runs):
+        raise CommandFailed("some runs failed")
 
 
 @_command("ingest", "--landing", "--run-id", "--strict")
@@ -142,16 +168,17 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     print(json.dumps(ingest(warehouse, args.landing, args.run_id, args.strict).counts))
 
 
-@_command("transform", "--as-of", "--run-id", "--null-safe")
+@_command("transform", "--as-of", "--run-id", "--null-safe", "--bands")
 def _transform(warehouse: Warehouse, args: Namespace) -> None:
     """Bring silver and gold up to date with bronze."""
-    print(json.dumps(transform(warehouse, args.as_of, args.run_id, args.null_safe).counts))
+    gold = transform(warehouse, args.as_of, args.run_id, args.null_safe, args.bands)
+    print(json.dumps(gold.counts))
 
 
-@_command("validate", "--run-id")
+@_command("validate", "--run-id", "--max-null-rate")
 def _validate(warehouse: Warehouse, args: Namespace) -> None:
     """Pass gold through the quality gate; the exit status is 1 if it fails."""
-    _print(validate(warehouse, args.run_id).stages(warehouse.spark))
+    _print(validate(warehouse, args.run_id, args.max_null_rate).stages(warehouse.spark))
 
 
 @_command("quality", "--run-id")
@@ -197,12 +224,13 @@ def _merge_deliveries(warehouse: Warehouse, args: Namespace) -> None:
     _print(deliveries.delivery_log(warehouse.bronze))
 
 
-@_command("refresh", "--incoming", "--as-of", "--run-id")
+@_command("refresh", "--incoming", "--as-of", "--run-id", "--bands")
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Merge incoming orders into bronze and recompute gold for the customers they affect."""
     source = measure(_read_incoming(warehouse, args))
     merge = bronze.merge_orders(warehouse.bronze, source, ["row_id"], args.run_id)
-    _print(refresh_gold(warehouse, merge, args.as_of, args.run_id).groupBy("change_kind").count())
+    changes = refresh_gold(warehouse, merge, args.as_of, args.run_id, args.bands)
+    _print(changes.groupBy("change_kind").count())
 
 
 @_command("backfill", "--as-of", "--months", "--run-id")
@@ -219,20 +247,23 @@ def _export_ranking(warehouse: Warehouse, args: Namespace) -> None:
     publish.export_ranking(warehouse, warehouse.segments.read(), args.run_id)
 
 
-@_command("stream", "job", "--incoming", "--as-of", "--every", "--files-per-batch")
+@_command("stream", "job", "--incoming", "--as-of", "--bands", "--hold-last", *_STREAM_OPTIONS)
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job over incoming orders, from where it last stopped."""
     incoming = watch_orders(warehouse.spark, args.incoming, args.files_per_batch)
     if args.job == "layers":
-        medallion.stream_layers(incoming, warehouse, args.as_of, args.every)
+        medallion.stream_layers(
+            incoming, warehouse, args.as_of, args.every, args.hold_last, args.bands
+        )
     elif args.job == "scores":
-        model = current_model(warehouse.models.read())
-        customers.stream_scores(incoming, warehouse, model, args.as_of, args.every)
+        customers.stream_scores(incoming, warehouse, as_of=args.as_of, every=args.every)
+    elif args.job == "band-crossings":
+        customers.stream_crossings(incoming, warehouse, args.every, args.bands)
     else:
         _ORDER_STREAMS[args.job](incoming, warehouse, args.every)
 
 
-@_command("stream-files", "--landing", "--every", "--files-per-batch")
+@_command("stream-files", "--landing", *_STREAM_OPTIONS)
 def _stream_files(warehouse: Warehouse, args: Namespace) -> None:
     """Append the orders of CSV files that have not been taken yet."""
     csv_files.stream_files(warehouse, args.landing, args.every, args.files_per_batch)
@@ -284,20 +315,20 @@ def _ask(warehouse: Warehouse, args: Namespace) -> None:
     _print(answers.orderBy("question_id").select("question", "answer"))
 
 
-@_command("analyse", "analysis", "--as-of", "--into", "--run-id")
+@_command("analyse", "analysis", "--as-of", "--into", "--max-rows", "--run-id")
 def _analyse(warehouse: Warehouse, args: Namespace) -> None:
     """Run one of the reports on cities, customers, layers or models over the stored tables."""
     _deliver(ANALYSES[args.analysis](warehouse, args.as_of), warehouse, args)
 
 
-@_command("sql", "statement", "--into", "--run-id")
+@_command("sql", "statement", "--into", "--max-rows", "--run-id")
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a Spark SQL query over the current version of the tables."""
     warehouse.create_views()
     _deliver(warehouse.spark.sql(args.statement), warehouse, args)
 
 
-@_command("diff", "table", "--since", "--into", "--run-id")
+@_command("diff", "table", "--since", "--into", "--max-rows", "--run-id")
 def _diff(warehouse: Warehouse, args: Namespace) -> None:
     """List the rows of a table that have come or gone since an earlier version."""
     table = warehouse.table(args.table)
@@ -310,6 +341,12 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.table(args.table).adopt(args.path, warehouse.spark.read.parquet(args.path).schema)
 
 
+@_command("compact", "table", "--run-id")
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Store a table's rows in as few folders as possible, with all corrections applied."""
+    print(json.dumps({"folders": len(warehouse.table(args.table).compact(args.run_id).paths)}))
+
+
 @_command("history", "table")
 def _history(warehouse: Warehouse, args: Namespace) -> None:
     """Print the versions of a table."""

@@ -1,24 +1,32 @@
 """The business rules that sort customers into value bands and recency classes."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Band names from the best customers down, and the spend that the first two must exceed.
+# Band names from the best customers down.
 VALUE_LABELS = ("High Value", "Medium Value", "Low Value")
-HIGH_VALUE_ABOVE = 1200
-MEDIUM_VALUE_ABOVE = 600
 
 # The last day since an order on which a customer is still active, and still warm.
 ACTIVE_DAYS = 90
 WARM_DAYS = 365
 
 
-def value_band(
-    spend: Column, high: float = HIGH_VALUE_ABOVE, medium: float = MEDIUM_VALUE_ABOVE
-) -> Column:
+class Bands(NamedTuple):
+    """The spend that a customer must exceed to be of high value, and of medium value."""
+
+    high: float = 1200
+    medium: float = 600
+
+
+DEFAULT_BANDS = Bands()
+
+
+def value_band(spend: Column, bands: Bands = DEFAULT_BANDS) -> Column:
     """The band of a total spend. The bounds are strict, and an unknown spend is low."""
     best, middle, rest = VALUE_LABELS
-    return F.when(spend > high, best).when(spend > medium, middle).otherwise(rest)
+    return F.when(spend > bands.high, best).when(spend > bands.medium, middle).otherwise(rest)
 
 
 def label_column(label: str) -> str:

@@ -5,6 +5,7 @@ of its terms, so ties, ranks and band edges would otherwise change with the part
 
 Cents are 64-bit integers, which Spark adds up several times faster than wide decimals. They reach
 to about 9e16 in money; beyond that, Spark's ANSI mode fails the job rather than wrap around.
+Figures that must never fail a job use `any_total` instead.
 """
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 # Below this, every amount with two decimals has a double of its own.
 _PLAIN_BELOW = 1e13
 
+# The cents of any number of amounts below this fit into 38 digits.
+_WIDE_BELOW = 1e22
+
 
 def finite(amount: str) -> Column:
     """The amount, or null if it is NaN or infinite."""
@@ -31,7 +35,24 @@ def from_cents(whole_cents: str) -> Column:
 
 def total(amount: str) -> Column:
     """Aggregate: the exact sum of the finite amounts; null if there are none."""
-    return from_cents(f"sum({_cents(amount)})")
+    return F.expr(total_sql(amount))
+
+
+def total_sql(amount: str) -> str:
+    return f"(sum({_cents(amount)}) / 100)"
+
+
+def any_total(amount: str, among: str = "true") -> Column:
+    """Aggregate: the finite amounts as exact `cents`, plus the vast ones as a double, `excess`."""
+    wide = f"""CASE
+        WHEN abs({amount}) < {_PLAIN_BELOW}D THEN CAST({_cents(amount)} AS decimal(28))
+        WHEN abs({amount}) < {_WIDE_BELOW}D
+            THEN CAST(CAST({amount} AS decimal(25, 2)) * 100 AS decimal(28)) END"""
+    vast = f"abs({amount}) >= {_WIDE_BELOW}D AND {_is_finite(amount)}"
+    return F.expr(
+        f"""struct(coalesce(sum(if({among}, {wide}, NULL)), 0) AS cents,
+                   coalesce(sum(if({among} AND {vast}, {amount}, NULL)), 0) AS excess)"""
+    )
 
 
 def total_or_zero(amount: str) -> Column:

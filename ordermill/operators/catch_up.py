@@ -1,9 +1,7 @@
 """Several successive order merges, worked out in one pass over the stored orders.
 
 A merge judges each stored row alone, and brings at most one row that can replace it. The life of
-a row through a few merges therefore follows from that row and from one short list per id. Each
-state of a row is returned with the merges for which it holds: from `SINCE` up to but excluding
-`UNTIL`, where merges are numbered from 1 and stored rows hold since 0.
+a row through a few merges therefore follows from that row and from one short list per id.
 """
 
 from pyspark.sql import DataFrame
@@ -11,59 +9,56 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.joins import lookup_join, narrowed, part_of
-from ordermill.operators.merge import (
-    ACTION,
-    INSERTED,
-    KEPT,
-    ORDER_VALUES,
-    REPLACED,
-    UPDATED,
-    corrects,
-)
-from ordermill.sources.scratch import Sized
+from ordermill.operators.merge import ACTION, INSERTED, ORDER_VALUES, REPLACED, UPDATED, corrects
+from ordermill.sources.scratch import Sized, stage
 
-SINCE, UNTIL = "_since", "_until"
+# The number of a merge, from 1. Stored rows date from step 0.
+STEP = "_step"
 
-_STATE = f"struct({SINCE}, {', '.join(ORDER_VALUES)})"
+_STATE = f"struct({STEP}, {', '.join(ORDER_VALUES)})"
 
 
-def order_lives(stored: DataFrame, sources: Sized) -> DataFrame:
+def changes_in_steps(stored: DataFrame, sources: Sized) -> DataFrame:
+    """The rows that each merge inserts or updates. Sources and changes carry their `STEP`."""
+    lives = stage(_lives(stored, sources))
+    matched = lives.where(f"{STEP} = 0")
+    known = part_of(sources, matched.select("id").distinct())
+    inserted = lookup_join(lives.where(f"{STEP} > 0"), known, ["id"], "left_anti")
+
+    earlier = ", ".join(f"states[place - 1].{name} AS {name}" for name in ORDER_VALUES)
+    return (
+        matched.unionByName(inserted)
+        .selectExpr("id", "states", "posexplode(states) AS (place, state)")
+        .where(f"state.{STEP} > 0")
+        .selectExpr(
+            "id",
+            *(f"state.{name}" for name in ORDER_VALUES),
+            f"if(place > 0, '{UPDATED}', '{INSERTED}') AS {ACTION}",
+            f"if(place > 0, struct({earlier}), NULL) AS {REPLACED}",
+            f"state.{STEP}",
+        )
+    )
+
+
+def _lives(stored: DataFrame, sources: Sized) -> DataFrame:
     """The rows that the merges may affect, their values replaced by the list of their `states`.
 
-    Sources carry the number of their merge as `SINCE`. The first merge to bring an id inserts all
-    its rows unless the id is stored, so those rows get a life as well; the caller drops the ones
-    whose id turns out to be stored.
+    The first merge to bring an id inserts all its rows unless the id is stored, so those rows get
+    a life as well, to be dropped if their id turns out to be stored.
     """
     identified = sources.frame.where("id IS NOT NULL")
-    newest = first_per_key(identified, ["id", SINCE], [F.desc("row_id")])
+    newest = first_per_key(identified, ["id", STEP], [F.desc("row_id")])
     in_order = F.expr(f"sort_array(collect_list({_STATE})) AS offers")
     offers = part_of(sources, newest.groupBy("id").agg(in_order))
 
     resent = narrowed(stored, ["id"], identified, sources.rows)
-    candidates = resent.withColumn(SINCE, F.lit(0)).unionByName(
-        sources.frame.drop("row_id"), allowMissingColumns=True
-    )
-    first_brought = f"id IS NULL OR {SINCE} = offers[0].{SINCE}"
+    candidates = resent.withColumn(STEP, F.lit(0)).unionByName(sources.frame.drop("row_id"))
+    first_brought = f"id IS NULL OR {STEP} = offers[0].{STEP}"
     offered = lookup_join(candidates, offers, ["id"]).where(
-        f"if({SINCE} = 0, offers IS NOT NULL, {first_brought})"
+        f"if({STEP} = 0, offers IS NOT NULL, {first_brought})"
     )
-    accepted = f"offer.{SINCE} > {SINCE} AND {corrects('offer', 'element_at(life, -1)')}"
+    accepted = f"offer.{STEP} > {STEP} AND {corrects('offer', 'element_at(life, -1)')}"
     states = f"""aggregate(
         coalesce(offers, array()), array({_STATE}),
         (life, offer) -> if({accepted}, life || array(offer), life))"""
     return offered.withColumn("states", F.expr(states)).drop("offers", *ORDER_VALUES)
-
-
-def states_of(lives: DataFrame, merges: int) -> DataFrame:
-    """One order row per state, with its span of merges and the notes that a single merge makes."""
-    return lives.selectExpr("id", "states", "posexplode(states) AS (place, state)").selectExpr(
-        "id",
-        *(f"state.{name}" for name in ORDER_VALUES),
-        f"""CASE WHEN place > 0 THEN '{UPDATED}' WHEN state.{SINCE} > 0 THEN '{INSERTED}'
-                 ELSE '{KEPT}' END AS {ACTION}""",
-        f"""if(place > 0,
-               struct(states[place - 1].customer_id AS customer_id,
-                      states[place - 1].amount AS amount), NULL) AS {REPLACED}""",
-        f"state.{SINCE}",
-        f"coalesce(get(states, place + 1).{SINCE}, {merges + 1}) AS {UNTIL}",
-    )

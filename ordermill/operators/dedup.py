@@ -52,6 +52,16 @@ def lowest_id_first() -> list[Column]:
     return [F.asc_nulls_last("id"), F.asc_nulls_last("city")]
 
 
+def order_month() -> Column:
+    """The month of the order date as text, such as 2026-03-01, or 'none'."""
+    return F.expr("coalesce(string(trunc(order_date, 'month')), 'none')")
+
+
+def months_of(orders: DataFrame) -> list[str]:
+    """The values of `order_month` that occur. The date is part of the purchase key."""
+    return [month for (month,) in orders.select(order_month()).distinct().collect()]
+
+
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Orders in silver's columns: the five order fields, the month and the year."""
     return orders.select(

@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.functions.bands import value_band
+from ordermill.functions.bands import DEFAULT_BANDS, Bands, value_band
 from ordermill.functions.sorting import constant_array, greatest_first, with_count_below
 from ordermill.operators.ordering import with_ranks
 from ordermill.sources.schemas import CUSTOMER_KEY, GOLD
 
 # How the totals of two sets of orders combine into the totals of both.
-_COMBINERS = {
-    "total_orders": F.sum,
-    "priced_orders": F.sum,
-    "spent_cents": F.sum,
-    "last_order_date": F.max,
+COMBINERS = {
+    "total_orders": "sum",
+    "priced_orders": "sum",
+    "spent_cents": "sum",
+    "last_order_date": "max",
 }
 
 
@@ -31,12 +31,6 @@ def customer_totals(orders: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def combine_totals(totals: DataFrame) -> DataFrame:
-    """Add up rows of `customer_totals` that belong to the same customer and city."""
-    combined = (combine(name).alias(name) for name, combine in _COMBINERS.items())
-    return totals.groupBy(*CUSTOMER_KEY).agg(*combined)
-
-
 def spend_metrics(totals: DataFrame, *extra_keys: str) -> DataFrame:
     """The published form of totals. The average is over the orders that have an amount."""
     spent = money.from_cents("spent_cents")
@@ -50,12 +44,14 @@ def spend_metrics(totals: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def with_recency_and_band(metrics: DataFrame, as_of: date | Column) -> DataFrame:
+def with_recency_and_band(
+    metrics: DataFrame, as_of: date | Column, bands: Bands = DEFAULT_BANDS
+) -> DataFrame:
     """Add the days from the last order to `as_of`, and the value band."""
     return metrics.withColumns(
         {
             "days_since_last_order": F.datediff(F.lit(as_of), "last_order_date"),
-            "customer_segment": value_band(F.col("total_spent")),
+            "customer_segment": value_band(F.col("total_spent"), bands),
         }
     )
 
@@ -65,7 +61,9 @@ def customer_metrics(silver: DataFrame, as_of: date) -> DataFrame:
     return with_recency_and_band(spend_metrics(customer_totals(silver)), as_of)
 
 
-def rank_customers(metrics: DataFrame, as_of: date | Column, *within: str) -> DataFrame:
+def rank_customers(
+    metrics: DataFrame, as_of: date | Column, *within: str, bands: Bands = DEFAULT_BANDS
+) -> DataFrame:
     """Gold from `spend_metrics`. Ties share a rank, and an unknown spend comes last.
 
     Recency and band are added afterwards, which keeps them out of the shuffle.
@@ -73,12 +71,12 @@ def rank_customers(metrics: DataFrame, as_of: date | Column, *within: str) -> Da
     ranks = {"city_rank": [*within, "city"], "overall_rank": within}
     rank_type = GOLD["overall_rank"].dataType.simpleString()
     ranked = with_ranks(metrics, greatest_first("total_spent"), ranks, rank_type)
-    return with_recency_and_band(ranked, as_of).select(*within, *GOLD.names)
+    return with_recency_and_band(ranked, as_of, bands).select(*within, *GOLD.names)
 
 
-def to_gold(silver: DataFrame, as_of: date) -> DataFrame:
+def to_gold(silver: DataFrame, as_of: date, bands: Bands = DEFAULT_BANDS) -> DataFrame:
     """The gold table of the given purchases."""
-    return rank_customers(spend_metrics(customer_totals(silver)), as_of)
+    return rank_customers(spend_metrics(customer_totals(silver)), as_of, bands=bands)
 
 
 def gold_history(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -100,7 +98,7 @@ def gold_history(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
         *CUSTOMER_KEY,
         "period",
         (F.lead("period", default=len(dates)).over(in_order) - F.col("period")).alias("lasts"),
-        *(combine(name).over(so_far).alias(name) for name, combine in _COMBINERS.items()),
+        *(F.expr(f"{how}({name})").over(so_far).alias(name) for name, how in COMBINERS.items()),
     )
     dated = states.withColumn("as_of", F.explode(F.slice(calendar, F.col("period") + 1, "lasts")))
     return rank_customers(spend_metrics(dated, "as_of"), F.col("as_of"), "as_of")

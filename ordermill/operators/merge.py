@@ -16,7 +16,7 @@ from ordermill.sources.scratch import Sized
 ACTION = "_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# On an updated order: the customer and the amount that it had before.
+# On an updated order: the values that it had before.
 REPLACED = "_replaced"
 
 ORDER_VALUES = tuple(name for name in ORDER_COLUMNS if name != "id")
@@ -40,7 +40,8 @@ def upsert_orders(stored: DataFrame, source: Sized, arrival: Sequence[str]) -> D
     newest = newest_per_id(source, arrival)
     sent = part_of(newest, newest.frame.select("id"))
     matched = lookup_join(stored.select("id"), sent, ["id"], "left_semi")
-    return update_orders(stored, newest).unionByName(new_orders(source, matched))
+    updated = apply_corrections(pair_orders(stored, newest, "left"))
+    return updated.unionByName(new_orders(source, matched))
 
 
 def newest_per_id(source: Sized, arrival: Sequence[str]) -> Sized:
@@ -57,13 +58,13 @@ def pair_orders(stored: DataFrame, newest: Sized, how: str = "inner") -> DataFra
     return lookup_join(stored, newest, ["id"], how).withColumn("corrected", F.expr(corrected))
 
 
-def update_orders(stored: DataFrame, newest: Sized) -> DataFrame:
-    """The stored rows, each replaced by the incoming row of its id if that corrects it."""
-    return pair_orders(stored, newest, "left").selectExpr(
+def apply_corrections(paired: DataFrame) -> DataFrame:
+    """The stored rows of `pair_orders`, each replaced by its incoming row if that corrects it."""
+    return paired.selectExpr(
         "id",
         *(f"if(corrected, incoming.{name}, {name}) AS {name}" for name in ORDER_VALUES),
         f"if(corrected, '{UPDATED}', '{KEPT}') AS {ACTION}",
-        f"if(corrected, struct(customer_id, amount), NULL) AS {REPLACED}",
+        f"if(corrected, struct({', '.join(ORDER_VALUES)}), NULL) AS {REPLACED}",
     )
 
 
@@ -73,7 +74,7 @@ def new_orders(source: Sized, matched: DataFrame | None = None) -> DataFrame:
     if matched is not None:
         known = part_of(source, matched.select("id").distinct())
         orders = lookup_join(orders, known, ["id"], "left_anti")
-    nothing = "CAST(NULL AS struct<customer_id: bigint, amount: double>)"
+    nothing = f"if(false, struct({', '.join(ORDER_VALUES)}), NULL)"
     return orders.selectExpr("*", f"'{INSERTED}' AS {ACTION}", f"{nothing} AS {REPLACED}")
 
 

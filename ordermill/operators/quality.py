@@ -129,6 +129,13 @@ def complete_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("amount", money.finite("amount")).dropna(subset=ORDER_COLUMNS)
 
 
+def gate_fault() -> Column:
+    """Why an order could make gold fail the gate: it is incomplete, or has no positive amount."""
+    fields = (money.finite(name) if name == "amount" else F.col(name) for name in ORDER_COLUMNS)
+    incomplete = F.greatest(*map(F.isnull, fields))
+    return F.when(incomplete, "incomplete").when(F.col("amount") <= 0, "non_positive_amount")
+
+
 def expectation_counts(scope: str = "true") -> dict[str, Column]:
     """Aggregates that count the rows in scope that pass and that fail each expectation."""
     counts = {}

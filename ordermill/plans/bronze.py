@@ -1,31 +1,38 @@
-"""Merging orders into the stored bronze table, and looking back on what the merges did."""
+"""Merging orders into the stored bronze table."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.joins import part_of
 from ordermill.operators.merge import (
     ACTION,
     INSERTED,
-    KEPT,
     REPLACED,
     UPDATED,
+    apply_corrections,
     new_orders,
     newest_per_id,
     pair_orders,
-    update_orders,
 )
-from ordermill.sources.schemas import ORDER_COLUMNS
+from ordermill.sources.order_table import (
+    MERGE_NO,
+    OrderTable,
+    has_unnumbered_rows_after_corrections,
+)
 from ordermill.sources.scratch import Sized, scratch_scope, stage
-from ordermill.sources.tables import FILE_TAG, Table, Version
+from ordermill.sources.tables import MERGE, Version, part_name
+
+# Bronze is compacted before a merge once it has this many folders. A merge adds two.
+MAX_FOLDERS = 200
+
+_TOTALS = ("table_rows", "table_cents", "table_excess", "pending_corrections", "last_delivery")
 
 
 def merge_orders(
-    bronze: Table,
+    bronze: OrderTable,
     source: Sized,
     arrival: Sequence[str],
     commit_id: str,
@@ -33,85 +40,86 @@ def merge_orders(
 ) -> Version:
     """Upsert a source into bronze as one commit, creating the table if it is missing.
 
-    Only the files that hold a corrected order are written again. The version's counts are those
-    of `merge_counts`, and any `notes`.
+    Only inserted and corrected rows are written. The version counts them, and has the table's
+    totals and any `notes`.
     """
     if done := bronze.find(commit_id):
         return done
-    base = bronze.latest()
+    base = merge_base(bronze, commit_id)
     with scratch_scope(bronze.spark):
-        if base is None:
-            merged, untouched = new_orders(source), []
-        else:
-            merged, untouched = _merge_into(bronze, base, source, arrival)
-        draft = bronze.write(merged, {"effect": merge_effect(f"{ACTION} <> '{KEPT}'")})
-    counts = {**merge_counts(bronze, base, source, draft.counts["effect"]), **(notes or {})}
-    return bronze.publish(draft._replace(counts=counts), commit_id, base, untouched)
-
-
-def merge_effect(changed: str) -> Column:
-    """Aggregate: what the rows that one merge changed, given as a condition, do to the table."""
-    gained = money.cents_gained("amount", f"{REPLACED}.amount")
-    return F.struct(
-        F.expr(f"count_if({changed} AND {ACTION} = '{INSERTED}') AS inserted_rows"),
-        F.expr(f"count_if({changed} AND {ACTION} = '{UPDATED}') AS updated_rows"),
-        F.sum(F.when(F.expr(changed), gained)).alias("gained_cents"),
-    )
+        changes = _changes(bronze.read(base), source, arrival) if base else new_orders(source)
+        noted = {commit_id: {"source_rows": source.rows, **(notes or {})}}
+        return commit_merges(bronze, base, changes.withColumn(MERGE_NO, F.lit(1)), noted)
 
 
-def merge_counts(bronze: Table, base: Version | None, source: Sized, effect: Row) -> dict[str, int]:
-    """What a merge records with its version: its effect, and the table's totals after it."""
-    rows, cents = table_totals(bronze, base)
-    return {
-        "source_rows": source.rows,
-        "inserted_rows": effect.inserted_rows,
-        "updated_rows": effect.updated_rows,
-        "table_rows": rows + effect.inserted_rows,
-        "table_cents": cents + (effect.gained_cents or 0),
-    }
+def merge_base(bronze: OrderTable, commit_id: str) -> Version | None:
+    """The version to merge into, compacted first if that is due."""
+    if (base := bronze.latest()) is None:
+        return None
+    allowed = 1 if has_unnumbered_rows_after_corrections(base) else MAX_FOLDERS
+    return bronze.compact(f"{commit_id}-compaction", allowed)
 
 
-def table_totals(bronze: Table, version: Version | None) -> tuple[int, int]:
-    """A version's rows and cents. Merges keep both up to date, so they are scanned for once."""
-    if version is None:
-        return 0, 0
-    if "table_rows" in version.counts:
-        return version.counts["table_rows"], version.counts["table_cents"]
-    rows, cents = bronze.read(version).agg(F.count("*"), F.sum(money.cents("amount"))).first()
-    return rows, cents or 0
-
-
-def changed_orders(bronze: Table, *merges: Version) -> DataFrame:
-    """The orders that some merges inserted or updated, with `merge_no` and what they replaced."""
-    changes = (
-        bronze.read_written(merge)
-        .where(F.col(ACTION) != KEPT)
-        .select(*ORDER_COLUMNS, REPLACED, F.lit(merge.number).alias("merge_no"))
-        for merge in merges
+def commit_merges(
+    bronze: OrderTable, base: Version | None, changes: DataFrame, notes: Mapping[str, Mapping]
+) -> Version:
+    """Write the changes of successive merges at once, and publish a version for each.
+
+    `notes` has an entry per commit id, and the changes number their merges from 1 in `MERGE_NO`.
+    """
+    before = base.number if base else 0
+    numbers = range(before + 1, before + 1 + len(notes))
+    draft = bronze.write(
+        changes.withColumn(MERGE_NO, F.col(MERGE_NO) + before),
+        {f"effect_{number}": _effect(f"{MERGE_NO} = {number}") for number in numbers},
+        split_by=F.concat_ws("_", MERGE_NO, ACTION),
     )
-    return reduce(DataFrame.unionByName, changes)
+    for number, commit_id in zip(numbers, notes, strict=True):
+        counts = _counts_after(table_totals(bronze, base), draft.counts[f"effect_{number}"])
+        paths = [path for path in draft.paths if part_name(path).startswith(f"{number}_")]
+        own = draft._replace(paths=paths, counts=counts | notes[commit_id], kind=MERGE)
+        base = bronze.publish(own, commit_id, base, base.paths if base else [])
+    return base
+
+
+def table_totals(bronze: OrderTable, version: Version | None) -> dict[str, Any]:
+    """A version's rows and money. Merges keep them up to date, so they are scanned for once."""
+    if version and "table_rows" in version.counts:
+        return {name: version.counts.get(name) for name in _TOTALS}
+    if version is None:
+        return dict(zip(_TOTALS, (0, 0, 0.0, 0, None), strict=True))
+    scanned = bronze.read(version).agg(F.count("*"), money.any_total("amount"))
+    rows, (cents, excess) = scanned.first()
+    return dict(zip(_TOTALS, (rows, int(cents), excess, 0, None), strict=True))
 
 
-def changed_count(version: Version) -> int | None:
-    """How many orders a merge inserted or updated; None for a version that no merge made."""
-    counts = version.counts
-    return counts["inserted_rows"] + counts["updated_rows"] if "inserted_rows" in counts else None
+def table_amount(version: Version) -> float:
+    """The sum of all finite amounts after a merge."""
+    return version.counts["table_cents"] / 100 + version.counts["table_excess"]
 
 
-def _merge_into(
-    bronze: Table, base: Version, source: Sized, arrival: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """The rows that a merge has to write, and the paths of all other rows.
+def _changes(stored: DataFrame, source: Sized, arrival: Sequence[str]) -> DataFrame:
+    matched = stage(apply_corrections(pair_orders(stored, newest_per_id(source, arrival))))
+    return matched.where(F.col(ACTION) == UPDATED).unionByName(new_orders(source, matched))
 
-    A first pass over three columns finds the stored ids and the files with a corrected order.
-    """
-    stored = bronze.read_tagged(base).select("id", "amount", "order_date", FILE_TAG)
-    paired = pair_orders(stored, newest_per_id(source, arrival))
-    correction = "if(corrected, incoming, NULL) AS incoming"
-    matched = stage(paired.selectExpr("id", FILE_TAG, "corrected", correction))
-
-    corrected = matched.where("corrected")
-    files = bronze.split_files(base, corrected)
-    corrections = part_of(source, corrected.select("id", "incoming").distinct())
-    merged = update_orders(files.touched, corrections).unionByName(new_orders(source, matched))
-    return merged, files.untouched
+
+def _effect(in_merge: str) -> Column:
+    """Aggregate: what the changes of one merge, given as a condition, do to the table."""
+    return F.struct(
+        F.expr(f"count_if({in_merge} AND {ACTION} = '{INSERTED}') AS inserted_rows"),
+        F.expr(f"count_if({in_merge} AND {ACTION} = '{UPDATED}') AS updated_rows"),
+        money.any_total("amount", in_merge).alias("gained"),
+        money.any_total(f"{REPLACED}.amount", in_merge).alias("lost"),
+    )
+
+
+def _counts_after(totals: Mapping[str, Any], effect: Row) -> dict[str, Any]:
+    return {
+        "inserted_rows": effect.inserted_rows,
+        "updated_rows": effect.updated_rows,
+        "table_rows": totals["table_rows"] + effect.inserted_rows,
+        "table_cents": totals["table_cents"] + int(effect.gained.cents) - int(effect.lost.cents),
+        "table_excess": totals["table_excess"] + effect.gained.excess - effect.lost.excess,
+        "pending_corrections": totals["pending_corrections"] + effect.updated_rows,
+        "last_delivery": totals["last_delivery"],
+    }

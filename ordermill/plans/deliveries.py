@@ -6,43 +6,41 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.catch_up import SINCE, UNTIL, order_lives, states_of
-from ordermill.operators.joins import lookup_join, part_of
-from ordermill.plans.bronze import merge_counts, merge_effect, merge_orders
+from ordermill.operators.catch_up import STEP, changes_in_steps
+from ordermill.plans.bronze import commit_merges, merge_base, merge_orders, table_amount
 from ordermill.sources.frames import small_frame
+from ordermill.sources.order_table import MERGE_NO, OrderTable
 from ordermill.sources.schemas import ORDER_COLUMNS
-from ordermill.sources.scratch import Sized, scratch_scope, size_measures, stage
-from ordermill.sources.tables import FILE_TAG, Table, Version
+from ordermill.sources.scratch import Sized, scratch_scope, size_measures
+from ordermill.sources.tables import MERGE, Version
 
-# The most deliveries that are worked out in one pass. Their states fill about n²/2 folders.
+# The most deliveries that are worked out in one pass over bronze.
 CATCH_UP_DELIVERIES = 12
 
-_COMMIT_PREFIX = "delivery-"
-
 
 class _Delivery(NamedTuple):
     """The orders of one delivery, with a digest that tells a replay from other orders."""
 
     number: int
+    commit_id: str
     source: Sized
     digest: int
 
-    @property
-    def commit_id(self) -> str:
-        return f"{_COMMIT_PREFIX}{self.number}"
-
     @property
     def identity(self) -> dict[str, int]:
-        return {"source_rows": self.source.rows, "source_digest": self.digest}
+        rows = self.source.rows
+        return {"last_delivery": self.number, "source_rows": rows, "source_digest": self.digest}
 
 
-def merge_deliveries(bronze: Table, incoming: DataFrame) -> list[Version]:
-    """Merge stored deliveries in ascending order, and return the table version of each.
+def merge_deliveries(
+    bronze: OrderTable, incoming: DataFrame, commit_prefix: str = "delivery"
+) -> list[Version]:
+    """Merge stored, whole deliveries in ascending order, and return the table version of each.
 
     Deliveries that are committed already are passed over, so after a stop the same call goes on
-    with the first one that is not.
+    with the first one that is not. A delivery that should have come earlier is refused.
     """
-    deliveries = _split(incoming)
+    deliveries = _split(incoming, commit_prefix)
     waiting = [delivery for delivery in deliveries if not _is_merged(bronze, delivery)]
     while waiting:
         together = waiting[: CATCH_UP_DELIVERIES if bronze.latest() else 1]
@@ -56,84 +54,54 @@ def merge_deliveries(bronze: Table, incoming: DataFrame) -> list[Version]:
     return [bronze.find(delivery.commit_id) for delivery in deliveries]
 
 
-def delivery_log(bronze: Table) -> DataFrame:
+def delivery_log(bronze: OrderTable) -> DataFrame:
     """What each merged delivery did, as recorded with its version."""
     counted = ("source_rows", "inserted_rows", "updated_rows", "table_rows")
     log = [
-        (
-            int(version.commit_id.removeprefix(_COMMIT_PREFIX)),
-            *(version.counts[name] for name in counted),
-            version.counts["table_cents"] / 100,
-        )
+        (*(version.counts[name] for name in ("last_delivery", *counted)), table_amount(version))
         for version in bronze.history()
-        if version.commit_id.startswith(_COMMIT_PREFIX)
+        if version.kind == MERGE and "source_digest" in version.counts
     ]
     counts = ", ".join(f"{name} bigint" for name in counted)
     return small_frame(bronze.spark, log, f"delivery_no int, {counts}, table_amount double")
 
 
-def _split(incoming: DataFrame) -> list[_Delivery]:
+def _split(incoming: DataFrame, commit_prefix: str) -> list[_Delivery]:
     figures = incoming.groupBy("delivery_no").agg(
         *size_measures(incoming.schema), F.bit_xor(F.xxhash64(*ORDER_COLUMNS))
     )
-    return [
-        _Delivery(no, Sized(incoming.where(F.col("delivery_no") == no), rows, size), digest)
-        for no, rows, size, digest in sorted(figures.collect())
-    ]
+    deliveries = []
+    for number, rows, size, digest in sorted(figures.collect()):
+        source = Sized(incoming.where(F.col("delivery_no") == number), rows, size)
+        deliveries.append(_Delivery(number, f"{commit_prefix}-{number}", source, digest))
+    return deliveries
 
 
-def _is_merged(bronze: Table, delivery: _Delivery) -> bool:
+def _is_merged(bronze: OrderTable, delivery: _Delivery) -> bool:
     """A delivery that comes again must be the same one. Passing over its rest would lose orders."""
-    version = bronze.find(delivery.commit_id)
-    if version and not delivery.identity.items() <= version.counts.items():
+    if version := bronze.find(delivery.commit_id):
+        if delivery.identity.items() <= version.counts.items():
+            return True
         raise ValueError(
             f"Delivery {delivery.number} is merged already and has come again with other orders;"
             " deliveries must arrive whole"
         )
-    return version is not None
-
+    latest = bronze.latest()
+    last = latest.counts.get("last_delivery") if latest else None
+    if last is not None and delivery.number <= last:
+        raise ValueError(f"Delivery {delivery.number} comes too late: {last} is merged already")
+    return False
 
-def _catch_up(bronze: Table, incoming: DataFrame, deliveries: Sequence[_Delivery]) -> None:
-    """Commit the versions that one merge per delivery would, for the price of about one merge.
 
-    Every state of an order is written once, to a folder for its span of deliveries. A version
-    consists of the folders whose span includes it.
-    """
-    steps = dict(enumerate(deliveries, start=1))
+def _catch_up(bronze: OrderTable, incoming: DataFrame, deliveries: Sequence[_Delivery]) -> None:
+    """Commit the versions that one merge per delivery would, for the price of about one merge."""
     numbers = F.lit([delivery.number for delivery in deliveries])
-    step_of_row = F.array_position(numbers, F.col("delivery_no")).cast("int").alias(SINCE)
+    step = F.array_position(numbers, F.col("delivery_no")).cast("int").alias(STEP)
     sources = Sized(
-        incoming.select(*ORDER_COLUMNS, "row_id", step_of_row).where(f"{SINCE} > 0"),
+        incoming.select(*ORDER_COLUMNS, "row_id", step).where(f"{STEP} > 0"),
         sum(delivery.source.rows for delivery in deliveries),
         sum(delivery.source.size for delivery in deliveries),
     )
-
-    version = bronze.current()
-    lives, unaffected = _affected_orders(bronze, version, sources)
-    draft = bronze.write(
-        states_of(lives, len(steps)).where(f"{UNTIL} > 1").hint("rebalance", SINCE, UNTIL),
-        {f"effect_{step}": merge_effect(f"{SINCE} = {step}") for step in steps},
-        split_by=F.concat_ws("_", SINCE, UNTIL),
-    )
-    spans = {path: range(*map(int, part.split("_"))) for part, path in draft.parts().items()}
-    for step, delivery in steps.items():
-        counts = merge_counts(bronze, version, delivery.source, draft.counts[f"effect_{step}"])
-        own = draft._replace(
-            paths=[path for path, span in spans.items() if span.start == step],
-            counts=counts | delivery.identity,
-        )
-        carried = unaffected + [path for path, span in spans.items() if step in span[1:]]
-        version = bronze.publish(own, delivery.commit_id, version, carried)
-
-
-def _affected_orders(bronze: Table, base: Version, sources: Sized) -> tuple[DataFrame, list[str]]:
-    """The lives of the orders that have to be written anew, and the paths of all other orders."""
-    lives = stage(order_lives(bronze.read_tagged(base), sources))
-    matched = lives.where(f"{SINCE} = 0")
-    files = bronze.split_files(base, matched.where("size(states) > 1"))
-    known = part_of(sources, matched.select("id").distinct())
-    bystanders = bronze.write(lookup_join(files.touched, known, ["id"], "left_anti"))
-
-    inserted = lookup_join(lives.where(f"{SINCE} > 0"), known, ["id"], "left_anti")
-    rewritten = matched.where(F.col(FILE_TAG).isin(files.tags))
-    return rewritten.unionByName(inserted), files.untouched + bystanders.paths
+    base = merge_base(bronze, deliveries[0].commit_id)
+    changes = changes_in_steps(bronze.read(base), sources).withColumnRenamed(STEP, MERGE_NO)
+    commit_merges(bronze, base, changes, {one.commit_id: one.identity for one in deliveries})

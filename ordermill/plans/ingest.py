@@ -1,4 +1,7 @@
-"""The ingest task: landed CSV files into bronze."""
+"""The ingest task: landed CSV files, or typed orders, into bronze."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.operators.csv_orders import (
     PLACE,
@@ -7,9 +10,11 @@ from ordermill.operators.csv_orders import (
     screen_lines,
     type_lines,
 )
-from ordermill.plans.bronze import merge_orders
+from ordermill.operators.quality import gate_fault
+from ordermill.plans.bronze import merge_orders, table_amount
 from ordermill.sources.landing import read_lines
-from ordermill.sources.scratch import Sized, scratch_scope, stage_sized
+from ordermill.sources.schemas import ORDER_COLUMNS
+from ordermill.sources.scratch import Sized, measure, scratch_scope, stage_sized
 from ordermill.sources.tables import Version
 from ordermill.sources.warehouse import Warehouse
 
@@ -23,14 +28,34 @@ def ingest(warehouse: Warehouse, landing: str, run_id: str, strict: bool = False
     to the quarantine table; if `strict`, so do orders that would later fail the quality gate.
     """
     version = warehouse.bronze.find(run_id) or _load(warehouse, landing, run_id, strict)
+    refused = warehouse.quarantine.find(run_id).counts["written_rows"]
+    return _record(warehouse, run_id, version, quarantined_lines=refused)
+
+
+def ingest_typed(
+    warehouse: Warehouse, orders: DataFrame, run_id: str, strict: bool = False
+) -> Version:
+    """Upsert stored, typed orders into bronze. Of those for one id, the highest row_id counts.
+
+    If `strict`, orders that would later fail the quality gate go to quarantined_orders instead.
+    """
+    screened = orders.withColumn("reason", gate_fault() if strict else F.expr("string(NULL)"))
+    faulty = screened.where("reason IS NOT NULL").select(*ORDER_COLUMNS, "row_id", "reason")
+    refused = warehouse.refused_orders.append(faulty, run_id).counts["written_rows"]
+    admitted = measure(screened.where("reason IS NULL").select(*ORDER_COLUMNS, "row_id"))
+    version = merge_orders(warehouse.bronze, admitted, ["row_id"], run_id)
+    return _record(warehouse, run_id, version, quarantined_orders=refused)
+
+
+def _record(warehouse: Warehouse, run_id: str, version: Version, **refused: int) -> Version:
     warehouse.metrics.record(
         run_id,
         TASK,
         bronze_row_count=version.counts["table_rows"],
-        total_amount=version.counts["table_cents"] / 100,
+        total_amount=table_amount(version),
         inserted_rows=version.counts["inserted_rows"],
         updated_rows=version.counts["updated_rows"],
-        quarantined_lines=warehouse.quarantine.find(run_id).counts["written_rows"],
+        **refused,
     )
     return version
 

@@ -4,7 +4,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from ordermill.plans import segment
 from ordermill.serving.dashboard import report_tiles
 from ordermill.serving.ranking import spend_ranking
 from ordermill.serving.requests import refused_requests
@@ -22,8 +21,10 @@ def publish_report(warehouse: Warehouse, run_id: str) -> DataFrame:
     segments = warehouse.segments.find(run_id)
     if segments is None:
         raise NotStoredError(f"Run {run_id} has not published customer_segments")
-    gold = warehouse.gold.version(warehouse.metrics.values(run_id, segment.TASK)["gold_version"])
+    gold = warehouse.gold.version(segments.counts["gold_version"])
     report = warehouse.table(f"reports/run-{quote(run_id, safe='')}")
+    if done := report.find(run_id):
+        return report.read(done)
     with scratch_scope(warehouse.spark):
         tiles = report_tiles(warehouse.gold.read(gold), warehouse.segments.read(segments))
         return report.read(report.overwrite(tiles, run_id))

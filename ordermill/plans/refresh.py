@@ -1,4 +1,4 @@
-"""Bringing gold up to date after one bronze merge, with corrections replacing old values.
+"""Bringing gold up to date with bronze, with corrections replacing old values.
 
 The transform task only ever adds to silver, so a corrected order counts twice there. This job
 gives the gold that a rebuild from bronze would, but recomputes the affected customers only.
@@ -9,28 +9,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.bands import DEFAULT_BANDS, Bands
 from ordermill.operators.dedup import to_silver
 from ordermill.operators.gold import customer_totals, rank_customers, spend_metrics
 from ordermill.operators.joins import lookup_join, side_by_side
 from ordermill.operators.merge import REPLACED
-from ordermill.plans.bronze import changed_orders
-from ordermill.plans.transform import store_customers
+from ordermill.plans.transform import EQUALS_REBUILD_OF, store_customers
+from ordermill.plans.versions import require_not_superseded
 from ordermill.sources.schemas import CUSTOMER_KEY
 from ordermill.sources.scratch import scratch_scope, stage, stage_sized
 from ordermill.sources.tables import Version
 from ordermill.sources.warehouse import Warehouse
 
 
-def refresh_gold(warehouse: Warehouse, merge: Version, as_of: date, run_id: str) -> DataFrame:
-    """Update gold, which must match bronze as it was before `merge`, and return the changes.
+def refresh_gold(
+    warehouse: Warehouse, source: Version, as_of: date, run_id: str, bands: Bands = DEFAULT_BANDS
+) -> DataFrame:
+    """Make stored gold what a rebuild from a version of bronze would be, and return the changes.
 
     The changes are also appended to the table gold_changes.
     """
     gold, log = warehouse.gold, warehouse.table("gold_changes")
     new = gold.find(run_id)
     if new is None:
+        require_not_superseded(gold, EQUALS_REBUILD_OF, source)
         with scratch_scope(warehouse.spark):
-            new = store_customers(gold, _refreshed(warehouse, merge, as_of), run_id)
+            rows = rank_customers(_refreshed(warehouse, source), as_of, bands=bands)
+            new = store_customers(gold, rows, run_id, **{EQUALS_REBUILD_OF: source.number})
     changes = gold_changes(gold.read(gold.version(new.number - 1)), gold.read(new))
     return log.read_written(log.append(changes, run_id))
 
@@ -54,17 +59,26 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _refreshed(warehouse: Warehouse, merge: Version, as_of: date) -> DataFrame:
-    """Copies of a purchase share their customer, so each customer can be recomputed alone."""
+def _refreshed(warehouse: Warehouse, source: Version) -> DataFrame:
+    """Copies of a purchase share their customer, so each customer can be recomputed alone.
+
+    That is done for the customers of all merges since gold last equalled a rebuild. If it never
+    did, or bronze has changed in other ways, it is done for everyone.
+    """
+    bronze, since = warehouse.bronze, warehouse.gold.current().counts.get(EQUALS_REBUILD_OF)
+    merges = None if since is None else bronze.merges_between(since, source)
+    if merges is None:
+        return spend_metrics(customer_totals(to_silver(bronze.read(source))))
+
     buyer = F.col("customer_id")
     former_buyer = F.when(F.isnull(REPLACED), buyer).otherwise(F.col(f"{REPLACED}.customer_id"))
     buyers = F.explode(F.array(buyer, former_buyer)).alias("customer_id")
-    affected = stage_sized(changed_orders(warehouse.bronze, merge).select(buyers).distinct())
+    affected = stage_sized(bronze.changes(merges).select(buyers).distinct())
 
     def select(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, affected, ["customer_id"], how, null_safe=True)
 
-    orders = stage(select(warehouse.bronze.read(merge), "left_semi"))
+    orders = stage(select(bronze.read(source), "left_semi"))
     recomputed = spend_metrics(customer_totals(to_silver(orders)))
     others = select(warehouse.gold.read().select(*recomputed.columns), "left_anti")
-    return rank_customers(recomputed.unionByName(others), as_of)
+    return recomputed.unionByName(others)

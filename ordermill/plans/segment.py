@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from ordermill.ml.features import FEATURES, feature_rows
 from ordermill.ml.model import SegmentModel
 from ordermill.ml.points import SEED
 from ordermill.ml.registry import current_model, register_model, registered_by
-from ordermill.ml.training import SEGMENTS, SWEEP, train
+from ordermill.ml.silhouette import squared_silhouettes
+from ordermill.ml.training import SEGMENTS, SWEEP, sweep_cluster_counts, train
 from ordermill.plans.transform import store_customers
+from ordermill.plans.validate import passed_gold
+from ordermill.plans.versions import require_not_superseded, version_for
 from ordermill.sources.tables import Version
 from ordermill.sources.warehouse import Warehouse
 
@@ -17,16 +23,18 @@ TASK = "ml_segmentation"
 def segment(
     warehouse: Warehouse, run_id: str, sweep: Sequence[int] = SWEEP, seed: int = SEED
 ) -> Version:
-    """Train on stored gold, register the model, and overwrite customer_segments.
+    """Train on the run's gold, register the model, and overwrite customer_segments.
 
     For each k in `sweep`, the silhouette that k clusters would have is recorded as well.
     """
     model = registered_by(warehouse.models, run_id)
     if model is None:
-        training = train(feature_rows(warehouse.gold.read()), sweep, seed)
+        source = _gold_to_segment(warehouse, run_id)
+        training = train(feature_rows(warehouse.gold.read(source)), sweep, seed)
         warehouse.metrics.record(
             run_id,
             TASK,
+            gold_version=source.number,
             k=SEGMENTS,
             features=FEATURES,
             seed=seed,
@@ -46,18 +54,52 @@ def publish_segments(
 
     Each gold row is labelled where it stands, so a customer's rows in several cities never
     multiply. Rows without a customer or a feature are left out, and counted in the run metrics.
+    The commit itself names the versions of gold and of the model that it was made from.
     """
-    model = model or current_model(warehouse.models.read())
-    source = warehouse.gold.current()
-    gold = warehouse.gold.read(source)
-    version = store_customers(warehouse.segments, model.label(feature_rows(gold)), run_id)
+    version = warehouse.segments.find(run_id)
+    if version is None:
+        model = model or current_model(warehouse.models.read())
+        source = _gold_to_segment(warehouse, run_id)
+        labelled = model.label(feature_rows(warehouse.gold.read(source)))
+        made_from = {"gold_version": source.number, "model_version": model.version}
+        version = store_customers(warehouse.segments, labelled, run_id, **made_from)
+    counts = version.counts
+    gold_rows = warehouse.gold.count(warehouse.gold.version(counts["gold_version"]))
     warehouse.metrics.record(
         run_id,
         TASK,
-        model_version=model.version,
-        gold_version=source.number,
-        segment_row_count=version.counts["written_rows"],
-        unsegmented_rows=warehouse.gold.count(source) - version.counts["written_rows"],
-        total_amount=version.counts["total_amount"],
+        model_version=counts["model_version"],
+        gold_version=counts["gold_version"],
+        segment_row_count=counts["written_rows"],
+        unsegmented_rows=gold_rows - counts["written_rows"],
+        total_amount=counts["total_amount"],
     )
     return version
+
+
+def store_silhouettes(
+    warehouse: Warehouse, features: DataFrame, model: SegmentModel, run_id: str
+) -> DataFrame:
+    """Replace customer_silhouettes by each row's squared silhouette, and record their mean."""
+    table, scores = warehouse.table("customer_silhouettes"), squared_silhouettes(features, model)
+    mean = table.overwrite(scores, run_id, {"mean": F.avg("silhouette")}).counts["mean"]
+    warehouse.metrics.record(run_id, TASK, model_version=model.version, silhouette_squared=mean)
+    return table.read()
+
+
+def compare_cluster_counts(warehouse: Warehouse, features: DataFrame, run_id: str) -> DataFrame:
+    """The best fit for each k of the sweep. Their silhouettes are recorded with the run."""
+    sweep = sweep_cluster_counts(features)
+    warehouse.metrics.record(run_id, TASK, **sweep.sweep_metrics())
+    return sweep.report()
+
+
+def _gold_to_segment(warehouse: Warehouse, run_id: str) -> Version:
+    """The gold that passed the run's gate, or else the one that the run has trained on or made."""
+    source = passed_gold(warehouse, run_id)
+    trained_on = warehouse.metrics.values(run_id, TASK).get("gold_version")
+    if source is None and trained_on:
+        source = warehouse.gold.version(trained_on)
+    source = source or version_for(warehouse.gold, run_id)
+    require_not_superseded(warehouse.segments, "gold_version", source)
+    return source

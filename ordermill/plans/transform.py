@@ -11,48 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
+from ordermill.functions.bands import DEFAULT_BANDS, Bands
 from ordermill.operators import dedup
 from ordermill.operators.gold import gold_history, to_gold
 from ordermill.operators.joins import narrowed
 from ordermill.operators.merge import upsert
-from ordermill.plans.bronze import changed_count, changed_orders
-from ordermill.sources.schemas import CUSTOMER_KEY, PURCHASE_KEY
+from ordermill.plans.versions import require_not_superseded, version_for
+from ordermill.sources.schemas import CUSTOMER_KEY, ORDER_COLUMNS, PURCHASE_KEY
 from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.tables import Table, Version
 from ordermill.sources.warehouse import Warehouse
 
 TASK = "transform"
 
-
-def transform(warehouse: Warehouse, as_of: date, run_id: str, null_safe: bool = False) -> Version:
-    """Bring silver and then gold up to date, and return the version of gold."""
-    update_silver(warehouse, run_id, null_safe)
-    return update_gold(warehouse, as_of, run_id, null_safe)
+# Noted with a version of gold that counts no order twice: the version of bronze that it reflects.
+EQUALS_REBUILD_OF = "bronze_version"
 
 
-def update_silver(warehouse: Warehouse, run_id: str, null_safe: bool = False) -> Version:
-    """Append the purchases of bronze that silver lacks. Stored rows never change."""
-    silver = warehouse.silver
-    if done := silver.find(run_id):
-        return done
-    source = warehouse.bronze.current()
-    if silver.latest():
-        purchases = _missing_purchases(warehouse, source, null_safe)
-    else:
-        purchases = dedup.to_silver(warehouse.bronze.read(source))
-    return silver.append(purchases, run_id, {"bronze_version": F.lit(source.number)})
-
-
-def update_gold(warehouse: Warehouse, as_of: date, run_id: str, null_safe: bool = False) -> Version:
-    """Compute gold from the committed silver table and upsert it into the stored gold table."""
-    gold = warehouse.gold
-    version = gold.find(run_id)
-    if version is None:
-        with scratch_scope(warehouse.spark):
-            rows = to_gold(warehouse.silver.read(), as_of)
-            if gold.latest():
-                rows = upsert(gold.read(), rows, CUSTOMER_KEY, null_safe)
-            version = store_customers(gold, rows, run_id)
+def transform(
+    warehouse: Warehouse,
+    as_of: date,
+    run_id: str,
+    null_safe: bool = False,
+    bands: Bands = DEFAULT_BANDS,
+) -> Version:
+    """Bring silver and then gold up to date with the run's bronze, and return gold's version."""
+    update_silver(warehouse, run_id, null_safe)
+    done = warehouse.gold.find(run_id)
+    version = done or _update_gold(warehouse, as_of, run_id, null_safe, bands)
     warehouse.metrics.record(
         run_id,
         TASK,
@@ -62,9 +48,49 @@ def update_gold(warehouse: Warehouse, as_of: date, run_id: str, null_safe: bool
     return version
 
 
-def store_customers(table: Table, rows: DataFrame, commit_id: str) -> Version:
-    """Overwrite a table of gold rows, noting their total spend with the version."""
-    return table.overwrite(rows, commit_id, {"total_amount": money.total_or_zero("total_spent")})
+def update_silver(warehouse: Warehouse, run_id: str, null_safe: bool = False) -> Version:
+    """Append the purchases of the run's bronze that silver lacks. Stored rows never change."""
+    if done := warehouse.silver.find(run_id):
+        return done
+    source = version_for(warehouse.bronze, run_id)
+    require_not_superseded(warehouse.silver, "bronze_version", source)
+    purchases = missing_purchases(warehouse, source, null_safe)
+    return warehouse.silver.append(purchases, run_id, {"bronze_version": F.lit(source.number)})
+
+
+def missing_purchases(warehouse: Warehouse, source: Version, null_safe: bool) -> DataFrame:
+    """What an insert-only merge of a whole deduplicated version of bronze would add to silver.
+
+    Silver has every purchase of the bronze version that it last took in. So only the rows that
+    merges have written since can be missing, and they are compared only with their own months.
+    """
+    bronze, silver = warehouse.bronze, warehouse.silver.latest()
+    if silver is None:
+        return dedup.to_silver(bronze.read(source))
+    never_matched = F.lit(False) if null_safe else dedup.null_in_purchase_key()
+    stored = warehouse.silver.read(silver).where(~never_matched)
+
+    merges = bronze.merges_between(silver.counts.get("bronze_version", 0), source)
+    if merges is None:
+        orders = bronze.read(source)
+    else:
+        orders = bronze.lasting_changes(merges).select(*ORDER_COLUMNS).where(~never_matched)
+        at_most = sum(m.counts["inserted_rows"] + m.counts["updated_rows"] for m in merges)
+        stored = stored.where(dedup.order_month().isin(dedup.months_of(bronze.changes(merges))))
+        stored = narrowed(stored, PURCHASE_KEY, bronze.changes(merges), at_most)
+        if not null_safe:
+            orders = orders.unionByName(bronze.read(source).where(never_matched))
+    missing = dedup.first_per_new_purchase(orders, stored, dedup.lowest_id_first())
+    return dedup.with_calendar(missing)
+
+
+def store_customers(
+    table: Table, rows: DataFrame, commit_id: str, **made_from: int | None
+) -> Version:
+    """Overwrite a table of gold rows, noting their total spend and the versions they come from."""
+    notes = {name: F.lit(number).cast("bigint") for name, number in made_from.items()}
+    total = {"total_amount": money.total_or_zero("total_spent")}
+    return table.overwrite(rows, commit_id, total | notes)
 
 
 def backfill_gold(history: Table, silver: DataFrame, dates: Sequence[date], run_id: str) -> Version:
@@ -72,7 +98,8 @@ def backfill_gold(history: Table, silver: DataFrame, dates: Sequence[date], run_
     if done := history.find(run_id):
         return done
     with scratch_scope(history.spark):
-        return history.replace_parts(gold_history(silver, dates), "as_of", dates, run_id)
+        snapshots = gold_history(silver, dates)
+        return history.append(snapshots, run_id, split_by=F.col("as_of"), replacing=dates)
 
 
 def month_ends_before(day: date, months: int) -> list[date]:
@@ -84,23 +111,17 @@ def month_ends_before(day: date, months: int) -> list[date]:
     return ends[::-1]
 
 
-def _missing_purchases(warehouse: Warehouse, source: Version, null_safe: bool) -> DataFrame:
-    """What an insert-only merge of all of deduplicated bronze would add to silver.
-
-    Silver has every purchase of the bronze version that it last took in. Only the purchases that
-    merges have touched since can be missing, so the others are scanned but never shuffled.
-    """
-    bronze, silver = warehouse.bronze, warehouse.silver
-    never_matched = F.lit(False) if null_safe else dedup.null_in_purchase_key()
-    orders, stored = bronze.read(source).where(~never_matched), silver.read().where(~never_matched)
-
-    merges = bronze.history(after=silver.current().counts.get("bronze_version", 0))
-    counts = [changed_count(merge) for merge in merges]
-    if None not in counts:
-        changed = changed_orders(bronze, *merges) if merges else orders.limit(0)
-        orders = narrowed(orders, PURCHASE_KEY, changed, sum(counts))
-        stored = narrowed(stored, PURCHASE_KEY, changed, sum(counts))
-
-    orders = orders.unionByName(bronze.read(source).where(never_matched))
-    missing = dedup.first_per_new_purchase(orders, stored, dedup.lowest_id_first())
-    return dedup.with_calendar(missing)
+def _update_gold(
+    warehouse: Warehouse, as_of: date, run_id: str, null_safe: bool, bands: Bands
+) -> Version:
+    """Compute gold from the run's silver and upsert it into the stored gold table."""
+    gold, silver = warehouse.gold, warehouse.silver.find(run_id)
+    require_not_superseded(gold, "silver_version", silver)
+    made_from = {"silver_version": silver.number}
+    with scratch_scope(warehouse.spark):
+        rows = to_gold(warehouse.silver.read(silver), as_of, bands)
+        if gold.latest():
+            rows = upsert(gold.read(), rows, CUSTOMER_KEY, null_safe)
+        elif silver.number == 1:
+            made_from[EQUALS_REBUILD_OF] = silver.counts["bronze_version"]
+        return store_customers(gold, rows, run_id, **made_from)

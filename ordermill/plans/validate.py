@@ -5,7 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ordermill.operators.quality import check_report, schema_faults, violating_rows
+from ordermill.plans.versions import version_for
 from ordermill.sources.frames import small_frame
+from ordermill.sources.tables import Version
 from ordermill.sources.warehouse import Warehouse
 
 TASK = "validate"
@@ -46,8 +48,11 @@ class QualityGateError(ValueError):
         self.verdict = verdict
 
 
-def judge(gold: DataFrame) -> Verdict:
-    """Take all checks in one pass, and report the reasons of the first stage with violations."""
+def judge(gold: DataFrame, max_null_rate: float = 0.0) -> Verdict:
+    """Take all checks in one pass, and report the reasons of the first stage with violations.
+
+    A column may be null in a share of the rows of up to `max_null_rate`.
+    """
     faults = schema_faults(gold.schema)
 
     def reason(check: Row) -> str:
@@ -61,20 +66,25 @@ def judge(gold: DataFrame) -> Verdict:
             case _:
                 return f"{check.subject} — {check.violations} violations"
 
+    def is_tolerated(check: Row) -> bool:
+        return check.check_kind == "nulls" and check.rate <= max_null_rate
+
     checks = check_report(gold).collect()
-    failures = [check for check in checks if check.violations]
+    failures = [check for check in checks if check.violations and not is_tolerated(check)]
     for stage in STAGES:
         if reasons := [reason(check) for check in failures if check.check_kind == stage]:
             return Verdict(checks[0].checked_rows, stage, "; ".join(reasons))
     return Verdict(checks[0].checked_rows)
 
 
-def validate(warehouse: Warehouse, run_id: str) -> Verdict:
-    """Check the stored gold table. A failure is recorded, and then raised as `QualityGateError`."""
-    version = warehouse.gold.current()
+def validate(warehouse: Warehouse, run_id: str, max_null_rate: float = 0.0) -> Verdict:
+    """Check the run's gold. A failure is recorded, and then raised as `QualityGateError`."""
+    version = version_for(warehouse.gold, run_id)
     gold = warehouse.gold.read(version)
-    verdict = judge(gold)
+    verdict = judge(gold, max_null_rate)
     figures = {
+        "gold_version": version.number,
+        "failed_stage": verdict.failed_stage,
         "gold_row_count": verdict.gold_row_count,
         "total_amount": version.counts.get("total_amount"),
         "fail_reason": verdict.fail_reason,
@@ -87,6 +97,14 @@ def validate(warehouse: Warehouse, run_id: str) -> Verdict:
     return verdict
 
 
+def passed_gold(warehouse: Warehouse, run_id: str) -> Version | None:
+    """The version of gold that passed a run's gate, if it had one. A failed gate raises again."""
+    gate = warehouse.metrics.values(run_id, TASK)
+    if gate.get("failed_stage"):
+        raise QualityGateError(Verdict(*map(gate.get, Verdict._fields)))
+    return warehouse.gold.version(gate["gold_version"]) if "gold_version" in gate else None
+
+
 def report_quality(warehouse: Warehouse, run_id: str) -> DataFrame:
     """Take every check on stored gold, without failing, and add the results to the run metrics."""
     report = check_report(warehouse.gold.read()).drop("checked_rows")

@@ -1,4 +1,4 @@
-"""Reading what commits did to a table."""
+"""Reading what commits did to a table, and which version a run's task has to read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,27 @@ from ordermill.operators.merge import ACTION, INSERTED, KEPT
 from ordermill.sources.scratch import stage_sized
 from ordermill.sources.tables import Table, Version
 
-_COPIES = ("copies_before", "copies_after")
+
+class SupersededError(RuntimeError):
+    """A later run has got further, so going on with this one would undo its work."""
+
+
+def version_for(table: Table, run_id: str) -> Version:
+    """What a run has committed to a table or, if it has not written there, the current version."""
+    return table.find(run_id) or table.current()
+
+
+def require_not_superseded(target: Table, made_from: str, source: Version) -> None:
+    """Refuse to write a table whose current rows come from a later source version than this one."""
+    latest = target.latest()
+    if latest and latest.counts.get(made_from, 0) > source.number:
+        name = target.location.rpartition("/")[2]
+        raise SupersededError(f"Run {latest.commit_id} has written {name} from newer data")
 
 
 def read_with_actions(table: Table, version: Version) -> DataFrame:
     """All rows of a version, with the `action` of its commit: inserted, updated or kept."""
-    carried = table.read_paths(version.carried, version).withColumn("action", F.lit(KEPT))
+    carried = table.scan(version.carried, version.columns).withColumn("action", F.lit(KEPT))
     written = table.read_written(version)
     action = F.col(ACTION) if ACTION in written.columns else F.lit(INSERTED)
     return carried.unionByName(written.withColumn("action", action).select(*carried.columns))
@@ -22,22 +37,20 @@ def read_with_actions(table: Table, version: Version) -> DataFrame:
 def version_diff(table: Table, before: Version, after: Version) -> DataFrame:
     """The distinct rows whose number of copies differs between two versions.
 
-    Paths that both versions share would cancel out, so only the others are compared. The shared
-    ones are then searched for further copies of the few rows that differ.
+    Only what the commits in between touched is compared. The later version is then searched for
+    all copies of the few rows that differ.
     """
-    old, new = set(before.paths), set(after.paths)
-
-    def read(paths: set[str], *copies: int) -> DataFrame:
-        weights = dict(zip(_COPIES, map(F.lit, copies), strict=True))
-        return table.read_paths(sorted(paths), after).withColumns(weights)
-
-    compared = _add_up_copies(read(old - new, 1, 0).union(read(new - old, 0, 1)))
-    changed = stage_sized(compared.where("copies_before <> copies_after"))
-    row = compared.drop(*_COPIES).columns
-    further = lookup_join(read(old & new, 1, 1), changed, row, "left_semi", null_safe=True)
-    return _add_up_copies(changed.frame.unionByName(further))
-
-
-def _add_up_copies(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _COPIES)
-    return rows.groupBy(*rows.drop(*_COPIES).columns).agg(*sums)
+    taken, added = table.difference(before, after)
+    row = added.columns
+    moves = taken.withColumn("_gain", F.lit(-1)).union(added.withColumn("_gain", F.lit(1)))
+    net = moves.groupBy(*row).agg(F.sum("_gain").alias("_gain"))
+    changed = stage_sized(net.where("_gain <> 0"))
+    present = lookup_join(table.read(after), changed, row, "left_semi", null_safe=True)
+    return (
+        changed.frame.unionByName(present, allowMissingColumns=True)
+        .groupBy(*row)
+        .agg(
+            F.expr("count_if(_gain IS NULL) - sum(_gain) AS copies_before"),
+            F.expr("count_if(_gain IS NULL) AS copies_after"),
+        )
+    )

@@ -35,9 +35,10 @@ class Folder:
         self.path = self.file_system.makeQualified(path)
         self.location: str = self.path.toString()
 
-    def names(self, pattern: str = _VISIBLE) -> list[str]:
+    def names(self, pattern: str = _VISIBLE, skip: int = 0) -> list[str]:
         """The entries that match a pattern, sorted; none if the folder does not exist."""
-        return [entry.getPath().getName() for entry in self._entries(pattern)]
+        entries = self._entries(pattern)
+        return [entries[no].getPath().getName() for no in range(skip, len(entries))]
 
     def last_name(self) -> str | None:
         """The last of `names`, without fetching the others from the JVM."""

@@ -56,6 +56,8 @@ API_REQUESTS = _schema(
     customer_id=LongType(),
 )
 
+QUESTIONS = _schema(question_id=LongType(), question=StringType())
+
 SEGMENT_MODELS = _schema(
     model_version=LongType(),
     registered_at=TimestampNTZType(),

@@ -1,28 +1,30 @@
 """Parquet tables whose changes appear all at once and whose earlier versions stay readable.
 
-Spark writes every change to a new folder, and a small JSON file then names the folders and files
-that make up the new version. Nothing is changed or deleted in place, so a job that dies halfway
-leaves the table as it was. Each version carries a commit id, by which a restarted job recognises
-the work it has done already. A table has one writer at a time.
+Spark writes every change to a new folder, and a small JSON file then names the folders that make
+up the new version. Nothing is changed or deleted in place, so a job that dies halfway leaves the
+table as it was. Each version carries a commit id, by which a restarted job recognises the work it
+has done already. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.sources import catalog
 from ordermill.sources.files import Folder, literal_path, parquet_writer
 
-# A short number that stands for the file a row was read from; see `Table.split_files`.
-FILE_TAG = "_file_tag"
+# What a commit did. A compaction stores the same rows in fewer folders.
+WRITE, MERGE, COMPACTION, RESTORE = "write", "merge", "compaction", "restore"
+
 _PART = "part"
 
 # A version's file is named <number in this many digits>-<commit id>.json.
@@ -35,29 +37,29 @@ class NotStoredError(LookupError):
     """A table, a version or a model that is asked for has not been committed."""
 
 
+class Fold(NamedTuple):
+    """How the rows that several commits wrote for one key become one: by these SQL aggregates."""
+
+    keys: Sequence[str]
+    aggregates: Sequence[str]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.aggregates))
+
+
 class Draft(NamedTuple):
     """Rows that are written but not yet part of any version."""
 
     paths: list[str]
     schema: StructType
     counts: dict[str, Any]
-
-    def parts(self) -> dict[str, str]:
-        """The folder of each value that a split write came across."""
-        return {_part_of(path): path for path in self.paths}
-
-
-class FileSplit(NamedTuple):
-    """The tags and rows of the files that a merge must rewrite, and the paths of all others."""
-
-    tags: list[int]
-    touched: DataFrame
-    untouched: list[str]
+    kind: str = WRITE
+    fold: Sequence | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state: paths carried over from before, and paths that this commit wrote."""
+    """One committed state: folders carried over from before, and folders of new rows."""
 
     number: int
     commit_id: str
@@ -66,23 +68,41 @@ class Version:
     carried: list[str]
     written: list[str]
     counts: dict[str, Any]
+    kind: str = WRITE
+    fold: Sequence | None = None
 
     @property
     def paths(self) -> list[str]:
         return self.carried + self.written
 
+    @property
+    def noted_columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType([field for field in self.noted_columns if not field.name.startswith("_")])
+
+    @property
+    def needs_folding(self) -> bool:
+        return self.fold is not None and len(self.paths) > 1
+
 
 class Table:
-    """A versioned table. Columns whose names start with "_" are notes on one commit's rows."""
+    """A versioned table. Columns whose names start with "_" are notes that readers don't see.
+
+    With a `sql_name`, every commit also points that name in the catalog to the new version.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, sql_name: str | None = None):
         self.spark = spark
+        self.sql_name = sql_name
         self._versions = Folder(spark, f"{location}/versions")
         self.location = self._versions.location.removesuffix("/versions")
 
     def history(self, after: int = 0) -> list[Version]:
         """All versions, or those after the one with the given number, oldest first."""
-        return [self._load(name) for name in self._versions.names()[after:]]
+        return [self._load(name) for name in self._versions.names(skip=after)]
 
     def latest(self) -> Version | None:
         """The current version; None if the table does not exist yet."""
@@ -106,48 +126,49 @@ class Table:
         names = self._versions.names(f"{'?' * _DIGITS}-{_version_suffix(commit_id)}")
         return self._load(names[0]) if names else None
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
+    def read(
+        self, version: Version | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the current one. `only` picks keys before any fold."""
         version = version or self.current()
-        return self.read_paths(version.paths, version)
-
-    def count(self, version: Version) -> int:
-        """The number of rows of a version, without a scan if its commit wrote them all."""
-        if version.carried or "written_rows" not in version.counts:
-            return self.read(version).count()
-        return version.counts["written_rows"]
+        columns = version.noted_columns if version.needs_folding else version.columns
+        rows = self.scan(version.paths, columns)
+        if only:
+            rows = only(rows)
+        if version.needs_folding:
+            rows = Fold(*version.fold).apply(rows).select(*version.columns.names)
+        return rows
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows or, before the first commit, no rows in the given columns."""
         version = self.latest()
-        return self.read(version) if version else self._scan([], StructType.fromDDL(schema))
+        return self.read(version) if version else self.scan([], StructType.fromDDL(schema))
 
     def read_written(self, version: Version) -> DataFrame:
         """Only the rows that a commit wrote, together with its notes on them."""
-        return self._scan(version.written, StructType.fromJson(version.schema))
+        return self.scan(version.written, version.noted_columns)
 
-    def read_paths(self, paths: Sequence[str], version: Version) -> DataFrame:
-        """The rows of some folders or files, in the columns of a version."""
-        fields = StructType.fromJson(version.schema)
-        return self._scan(paths, StructType([f for f in fields if not f.name.startswith("_")]))
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The folders of some values of a split, and any that were written without a split."""
+        version, wanted = self.current(), {None, *parts}
+        return self.scan([p for p in version.paths if part_name(p) in wanted], version.columns)
 
-    def read_tagged(self, version: Version) -> DataFrame:
-        """The rows of a version, each with the `FILE_TAG` of its file."""
-        return self.read(version).withColumn(FILE_TAG, F.crc32("_metadata.file_name"))
+    def scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some folders, just as they were written."""
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
-    def split_files(self, version: Version, tagged: DataFrame) -> FileSplit:
-        """Separate the files that hold any of the tagged rows from the others.
+    def count(self, version: Version) -> int:
+        """The number of rows of a version, without a scan if its commit wrote them all."""
+        if version.carried or "written_rows" not in version.counts:
+            return self.read(version).count()
+        return version.counts["written_rows"]
 
-        Files that happen to share a tag go together, which costs time but changes no result.
-        """
-        tags = {row[0] for row in tagged.select(FILE_TAG).distinct().collect()}
-        if not tags:
-            return FileSplit([], self.read_paths([], version), version.paths)
-        touched, untouched = [], []
-        for uri in sorted(self.read(version).inputFiles()):
-            tag = crc32(uri.rpartition("/")[2].encode())
-            (touched if tag in tags else untouched).append(unquote(uri))
-        return FileSplit(sorted(tags), self.read_paths(touched, version), untouched)
+    def difference(self, before: Version, after: Version) -> tuple[DataFrame, DataFrame]:
+        """Rows to take from one version, and rows to add to it, that give the other."""
+        if before.fold or after.fold:
+            return self.read(before), self.read(after)
+        old, new = set(before.paths), set(after.paths)
+        return tuple(self.scan(sorted(paths), after.columns) for paths in (old - new, new - old))
 
     def adopt(self, path: str, schema: StructType, commit_id: str = "adopted") -> Version:
         """Start the table from existing unpartitioned Parquet data, which is not copied."""
@@ -161,22 +182,47 @@ class Table:
         base = self.latest()
         return self.find(commit_id) or self.publish(self.write(rows, measures), commit_id, base)
 
-    def append(self, rows: DataFrame, commit_id: str, measures: Measures | None = None) -> Version:
-        """Add rows, unless this commit id has been applied already."""
-        base = self.latest()
-        return self.find(commit_id) or self.publish(
-            self.write(rows, measures), commit_id, base, base.paths if base else []
-        )
+    def append(
+        self,
+        rows: DataFrame,
+        commit_id: str,
+        measures: Measures | None = None,
+        split_by: Column | None = None,
+        replacing: Iterable = (),
+    ) -> Version:
+        """Add rows, unless this commit id has been applied already.
 
-    def replace_parts(self, rows: DataFrame, by: str, parts: Sequence, commit_id: str) -> Version:
-        """Keep one folder per value of a date or number column, and replace the given ones."""
-        base = self.latest()
-        replaced = {str(part) for part in parts}
-        carried = [path for path in base.paths if _part_of(path) not in replaced] if base else []
+        With `split_by`, each value gets a folder, and those of the values in `replacing` go.
+        """
+        base, replaced = self.latest(), set(map(str, replacing))
+        carried = [path for path in base.paths if part_name(path) not in replaced] if base else []
         return self.find(commit_id) or self.publish(
-            self.write(rows, split_by=F.col(by)), commit_id, base, carried
+            self.write(rows, measures, split_by), commit_id, base, carried
         )
 
+    def restore(self, number: int, commit_id: str) -> Version:
+        """Make the rows of an earlier version the current ones again; version 0 has none."""
+        base = self.current()
+        old = self.version(number) if number else Version(0, "", "", base.schema, [], [], {})
+        draft = Draft([], old.noted_columns, old.counts, RESTORE, old.fold)
+        return self.find(commit_id) or self.publish(draft, commit_id, base, old.paths)
+
+    def compact(self, commit_id: str, max_folders: int = 1) -> Version:
+        """Rewrite each value of a split, or the rows without one, that has too many folders."""
+        base = self.current()
+        folders = defaultdict(list)
+        for path in base.paths:
+            folders[part_name(path)].append(path)
+        crowded = [part for part, paths in folders.items() if len(paths) > max_folders]
+        if not crowded:
+            return base
+        for part in crowded:
+            rows = self.scan(folders[part], base.noted_columns)
+            rows = Fold(*base.fold).apply(rows) if base.fold else rows
+            folders[part] = self.write(rows, split_by=F.lit(part) if part else None).paths
+        draft = Draft([], base.noted_columns, base.counts, COMPACTION, base.fold)
+        return self.publish(draft, commit_id, base, [p for own in folders.values() for p in own])
+
     def write(
         self, rows: DataFrame, measures: Measures | None = None, split_by: Column | None = None
     ) -> Draft:
@@ -195,7 +241,7 @@ class Table:
     def publish(
         self, draft: Draft, commit_id: str, base: Version | None, carried: Sequence[str] = ()
     ) -> Version:
-        """Make a draft and the carried paths the version after `base`."""
+        """Make a draft and the carried folders the version after `base`."""
         if self.latest() != base:
             raise RuntimeError(f"Another writer has changed {self.location}")
         version = Version(
@@ -206,21 +252,31 @@ class Table:
             carried=list(carried),
             written=draft.paths,
             counts=draft.counts,
+            kind=draft.kind,
+            fold=draft.fold and list(map(list, draft.fold)),
         )
         name = f"{version.number:0{_DIGITS}d}-{_version_suffix(commit_id)}"
         self._versions.publish_text(name, json.dumps(asdict(version)))
+        self.update_catalog()
         return version
 
+    def update_catalog(self) -> None:
+        """Let the table's name in the catalog, if it has one, show the current version."""
+        if self.sql_name and (version := self.latest()):
+            catalog.point_view(self.spark, self.sql_name, self._as_sql(version))
+
+    def _as_sql(self, version: Version) -> str:
+        return catalog.select_from_folders(version.paths, version.columns)
+
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read_text(name)))
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+def part_name(path: str) -> str | None:
+    """The value for which a split write made this folder."""
+    name = path.rpartition("/")[2]
+    return name.removeprefix(f"{_PART}=") if name.startswith(f"{_PART}=") else None
 
 
 def _version_suffix(commit_id: str) -> str:
     return f"{quote(commit_id, safe='')}.json"
-
-
-def _part_of(path: str) -> str:
-    return path.rpartition(f"/{_PART}=")[2]

@@ -1,23 +1,49 @@
 """The tables of one deployment, under one location."""
 
+from typing import Self
+
 from pyspark.sql import SparkSession
 
+from ordermill.sources.catalog import quoted, schema_location
 from ordermill.sources.files import Folder
 from ordermill.sources.metrics import RunMetrics
+from ordermill.sources.order_table import OrderTable
 from ordermill.sources.tables import Table
 
+# The tables that get a name in the catalog.
+PUBLISHED = ("bronze_orders", "silver_orders", "gold_orders", "customer_segments")
+
 
 class Warehouse:
     """Names the tables that the jobs share. A table comes to exist with its first commit."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, schema_name: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.schema_name = schema_name
         self.metrics = RunMetrics(spark, f"{self.location}/run_metrics")
 
+    @classmethod
+    def in_catalog(
+        cls, spark: SparkSession, catalog: str, schema: str, root: str | None = None
+    ) -> Self:
+        """The warehouse of a schema, whose four main tables anyone can read by name with SQL.
+
+        The tables lie in the schema's own folder. A new schema gets one below `root`, or else
+        where the catalog puts it. Names that a dying job left behind their tables catch up here.
+        """
+        name = quoted(catalog, schema)
+        location = schema_location(spark, name, root and f"{root}/{catalog}/{schema}")
+        warehouse = cls(spark, location, name)
+        for table in PUBLISHED:
+            warehouse.table(table).update_catalog()
+        return warehouse
+
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{name}")
+        kind = OrderTable if name == "bronze_orders" else Table
+        sql_name = f"{self.schema_name}.{name}" if self.schema_name and name in PUBLISHED else None
+        return kind(self.spark, f"{self.location}/{name}", sql_name)
 
     def create_views(self) -> None:
         """Make the current version of every table a temporary view, for queries in plain SQL."""
@@ -27,7 +53,7 @@ class Warehouse:
                 table.read(version).createOrReplaceTempView(f"`{name}`")
 
     @property
-    def bronze(self) -> Table:
+    def bronze(self) -> OrderTable:
         """Orders as they were delivered."""
         return self.table("bronze_orders")
 
@@ -36,6 +62,11 @@ class Warehouse:
         """CSV lines that were kept out of bronze, with the reason."""
         return self.table("quarantined_lines")
 
+    @property
+    def refused_orders(self) -> Table:
+        """Typed orders that were kept out of bronze, with the reason."""
+        return self.table("quarantined_orders")
+
     @property
     def silver(self) -> Table:
         """One row per purchase."""

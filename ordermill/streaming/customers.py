@@ -6,71 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.functions.bands import value_band
+from ordermill.functions.bands import DEFAULT_BANDS, Bands, value_band
 from ordermill.ml.features import FEATURES, feature_rows
 from ordermill.ml.model import SegmentModel
+from ordermill.ml.registry import current_model
 from ordermill.operators.dedup import to_silver
 from ordermill.operators.gold import customer_totals, spend_metrics, with_recency_and_band
-from ordermill.operators.joins import lookup_join, narrowed, part_of
+from ordermill.operators.joins import lookup_join, part_of
 from ordermill.operators.ordering import with_running_total
 from ordermill.sources.schemas import CUSTOMER_KEY, ORDERS, PURCHASE_KEY
 from ordermill.sources.scratch import Sized
-from ordermill.sources.tables import Table, Version
+from ordermill.sources.tables import Table
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import run_on_sized_batches
-from ordermill.streaming.state import new_purchases, update_keys
+from ordermill.streaming import runner, state
+from ordermill.streaming.inbox import Inbox
 
 SCORES = "customer_scores"
 CROSSINGS = "band_crossings"
 
+# The commit that fills a job's table from bronze, before the stream starts.
+OPENING = "opening"
+
 _PURCHASE = (*PURCHASE_KEY, "city", "row_id")
 
 
 def stream_scores(
     incoming: DataFrame,
     warehouse: Warehouse,
-    model: SegmentModel,
-    as_of: date,
+    model: SegmentModel | None = None,
+    as_of: date | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the features and cluster of every customer to whom the stream brings a new purchase."""
-    scores = warehouse.table(SCORES)
-    purchases = _open_purchases(warehouse, SCORES)
+    """Keep the features and cluster of every customer to whom the stream brings a new purchase.
+
+    Unless they are given, each batch takes the registry's current model and the day's date.
+    """
+    scores, orders = warehouse.table(SCORES), incoming.select(*_PURCHASE)
+    ledger = _Ledger(warehouse, SCORES, orders)
 
     def score(totals: DataFrame) -> DataFrame:
-        rows = feature_rows(with_recency_and_band(spend_metrics(totals), as_of))
-        return model.score(rows).select(*CUSTOMER_KEY, *FEATURES, "cluster_no")
+        rows = feature_rows(with_recency_and_band(spend_metrics(totals), as_of or runner.today()))
+        scored = (model or current_model(warehouse.models.read())).score(rows)
+        return scored.select(*CUSTOMER_KEY, *FEATURES, "cluster_no")
 
     def apply(batch: Sized, commit_id: str) -> None:
-        version, added = _add_purchases(purchases, batch, commit_id)
-        rescored = score(_totals_of(added, purchases.read(version)))
-        update_keys(scores, added, CUSTOMER_KEY, commit_id, lambda _: rescored)
+        _, _, totals = ledger.add(batch, commit_id)
+        state.replace_keys(scores, score(totals), CUSTOMER_KEY, commit_id)
 
-    run_on_sized_batches(incoming.select(*_PURCHASE), warehouse, SCORES, apply, every)
+    Inbox(warehouse, SCORES, [SCORES, *ledger.names]).run(orders, apply, every)
     return scores.read_or_empty(score(customer_totals(incoming)).schema.toDDL())
 
 
 def stream_crossings(
-    incoming: DataFrame, warehouse: Warehouse, every: str | None = None
+    incoming: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    bands: Bands = DEFAULT_BANDS,
 ) -> DataFrame:
     """Append an event for each new purchase or refund that moves a customer to another band."""
     events = warehouse.table(CROSSINGS)
-    purchases = _open_purchases(warehouse, CROSSINGS)
+    orders = incoming.withColumn("amount", money.finite("amount")).select(*_PURCHASE).dropna()
+    ledger = _Ledger(warehouse, CROSSINGS, orders)
 
     def apply(batch: Sized, commit_id: str) -> None:
-        version, added = _add_purchases(purchases, batch, commit_id)
-        before = _totals_of(added, purchases.read_paths(version.carried, version))
-        events.append(band_crossings(added, before), commit_id)
+        added, totals_before, _ = ledger.add(batch, commit_id)
+        events.append(band_crossings(added, totals_before, bands), commit_id)
 
-    orders = incoming.withColumn("amount", money.finite("amount")).select(*_PURCHASE).dropna()
-    run_on_sized_batches(orders, warehouse, CROSSINGS, apply, every)
+    Inbox(warehouse, CROSSINGS, [CROSSINGS, *ledger.names]).run(orders, apply, every)
     return events.read_or_empty(
         "row_id bigint, customer_id bigint, city string,"
         " old_segment string, new_segment string, total_spent double"
     )
 
 
-def band_crossings(purchases: Sized, buyers_before: DataFrame) -> DataFrame:
+def band_crossings(purchases: Sized, buyers_before: DataFrame, bands: Bands) -> DataFrame:
     """The purchases, taken in order of row_id, that change their customer's value band.
 
     `buyers_before` has the earlier totals of the customers who made them, and of no others.
@@ -82,32 +91,38 @@ def band_crossings(purchases: Sized, buyers_before: DataFrame) -> DataFrame:
     moves = lookup_join(running, opening, CUSTOMER_KEY).select(
         "row_id",
         *CUSTOMER_KEY,
-        value_band((after - step) / 100).alias("old_segment"),
-        value_band(after / 100).alias("new_segment"),
+        value_band((after - step) / 100, bands).alias("old_segment"),
+        value_band(after / 100, bands).alias("new_segment"),
         (after / 100).alias("total_spent"),
     )
     return moves.where("old_segment <> new_segment")
 
 
-def _open_purchases(warehouse: Warehouse, job: str) -> Table:
-    """A job's own record of the purchases that it has counted, which starts from bronze."""
-    purchases = warehouse.table(f"{job}_purchases")
+def open_purchases(warehouse: Warehouse, name: str, stream: DataFrame) -> Table:
+    """A job's own table of counted purchases, in its stream's columns. It starts from bronze."""
+    purchases = warehouse.table(name)
     if purchases.latest() is None:
         silver = to_silver(warehouse.bronze.read_or_empty(ORDERS.toDDL()))
-        opening = silver.withColumn("row_id", F.lit(None).cast("bigint"))
-        purchases.append(opening.select(*_PURCHASE), "opening")
+        state.append_purchases(purchases, silver.to(stream.schema), OPENING)
     return purchases
 
 
-def _add_purchases(purchases: Table, batch: Sized, commit_id: str) -> tuple[Version, Sized]:
-    """Record the batch's new purchases, and return them with the version that holds them."""
-    version = purchases.append(new_purchases(batch, purchases), commit_id)
-    added = purchases.read_written(version)
-    return version, Sized(added, version.counts["written_rows"], batch.size)
+class _Ledger:
+    """The purchases that a job has counted, and their totals per customer and city."""
+
+    def __init__(self, warehouse: Warehouse, job: str, stream: DataFrame):
+        self.names = f"{job}_purchases", f"{job}_totals"
+        self._purchases = open_purchases(warehouse, self.names[0], stream)
+        self._totals = warehouse.table(self.names[1])
+        self._count(self._purchases.read(), OPENING)
 
+    def add(self, batch: Sized, commit_id: str) -> tuple[Sized, DataFrame, DataFrame]:
+        """The batch's new purchases, and the totals of their customers before and after them."""
+        added = state.add_purchases(self._purchases, batch, commit_id)
+        number = self._count(added.frame, commit_id)
+        versions = map(self._totals.version, (number - 1, number))
+        return added, *(state.stored_for(self._totals, v, added, CUSTOMER_KEY) for v in versions)
 
-def _totals_of(buyers: Sized, purchases: DataFrame) -> DataFrame:
-    """The totals of the purchases for the customers that occur in `buyers`, and for no others."""
-    totals = customer_totals(narrowed(purchases, CUSTOMER_KEY, buyers.frame, buyers.rows))
-    keys = part_of(buyers, buyers.frame.select(*CUSTOMER_KEY).distinct())
-    return lookup_join(totals, keys, CUSTOMER_KEY, "left_semi", null_safe=True)
+    def _count(self, purchases: DataFrame, commit_id: str) -> int:
+        gains = customer_totals(purchases)
+        return state.accumulate(self._totals, gains, state.CUSTOMER_TOTALS, commit_id).number

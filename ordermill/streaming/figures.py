@@ -8,9 +8,11 @@ from ordermill.operators.gold import customer_totals, spend_metrics
 from ordermill.operators.quality import complete_orders, expectation_counts
 from ordermill.sources.schemas import CUSTOMER_KEY, ORDER_COLUMNS, PURCHASE_KEY
 from ordermill.sources.scratch import Sized, stage_sized
+from ordermill.sources.tables import Fold
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import run_on_sized_batches, run_stream
-from ordermill.streaming.state import accumulate, new_purchases, update_keys
+from ordermill.streaming.inbox import Inbox
+from ordermill.streaming.runner import run_stream
+from ordermill.streaming.state import accumulate, add_purchases, replace_keys
 
 METRICS = "streamed_customer_metrics"
 HOURLY_QUALITY = "hourly_quality"
@@ -19,7 +21,24 @@ DAILY_REVENUE = "city_daily_revenue"
 # A purchase is late if it arrives more than this many days after its order date.
 LATE_AFTER_DAYS = 3
 
-_DAY = ("order_date", "city")
+_CUSTOMERS = Fold(
+    CUSTOMER_KEY,
+    [
+        "sum(total_orders) AS total_orders",
+        f"{money.total_sql('total_spent')} AS total_spent",
+        f"{money.total_sql('total_spent')} / sum(total_orders) AS avg_order_value",
+        "max(last_order_date) AS last_order_date",
+    ],
+)
+_DAYS = Fold(
+    ["order_date", "city"],
+    [
+        "sum(total_orders) AS total_orders",
+        f"{money.total_sql('revenue')} AS revenue",
+        "sum(late_orders) AS late_orders",
+        f"{money.total_sql('late_revenue')} AS late_revenue",
+    ],
+)
 
 
 def stream_customer_metrics(
@@ -36,7 +55,7 @@ def stream_customer_metrics(
         counts = batch.agg(*(c.alias(name) for name, c in expectation_counts().items())).first()
         if any(counts):
             warehouse.metrics.record(commit_id, METRICS, **counts.asDict())
-            accumulate(table, _customers(batch), CUSTOMER_KEY, commit_id, _add_up_customers)
+            accumulate(table, _customers(batch), _CUSTOMERS, commit_id)
 
     run_stream(orders, warehouse, METRICS, apply, every)
     return table.read_or_empty(_customers(orders).schema.toDDL())
@@ -71,7 +90,7 @@ def stream_hourly_quality(
     def apply(revised: DataFrame, commit_id: str) -> None:
         hours = stage_sized(revised)
         if hours.rows:
-            update_keys(table, hours, ["hour_start"], commit_id, lambda _: hours.frame)
+            replace_keys(table, hours.frame, ["hour_start"], commit_id)
 
     run_stream(figures, warehouse, HOURLY_QUALITY, apply, every, output_mode="update")
     return table.read_or_empty(figures.schema.toDDL())
@@ -85,7 +104,7 @@ def stream_daily_revenue(
     Late purchases revise the day that they belong to, and are also shown on their own.
     """
     table = warehouse.table(DAILY_REVENUE)
-    counted = warehouse.table(f"{DAILY_REVENUE}_purchases")
+    counted = f"{DAILY_REVENUE}_purchases"
     late = F.datediff(F.col("arrived_at").cast("date"), "order_date") > LATE_AFTER_DAYS
     orders = (
         incoming.withColumn("amount", money.finite("amount"))
@@ -94,10 +113,10 @@ def stream_daily_revenue(
     )
 
     def apply(batch: Sized, commit_id: str) -> None:
-        added = counted.append(new_purchases(batch, counted), commit_id)
-        accumulate(table, _days(counted.read_written(added)), _DAY, commit_id, _add_up_days)
+        added = add_purchases(warehouse.table(counted), batch, commit_id)
+        accumulate(table, _days(added.frame), _DAYS, commit_id)
 
-    run_on_sized_batches(orders, warehouse, DAILY_REVENUE, apply, every)
+    Inbox(warehouse, DAILY_REVENUE, [DAILY_REVENUE, counted]).run(orders, apply, every)
     return table.read_or_empty(_days(orders).schema.toDDL())
 
 
@@ -105,31 +124,12 @@ def _customers(orders: DataFrame) -> DataFrame:
     return spend_metrics(customer_totals(orders))
 
 
-def _add_up_customers(figures: DataFrame) -> DataFrame:
-    orders, spent = F.sum("total_orders"), money.total("total_spent")
-    return figures.groupBy(*CUSTOMER_KEY).agg(
-        orders.alias("total_orders"),
-        spent.alias("total_spent"),
-        (spent / orders).alias("avg_order_value"),
-        F.max("last_order_date").alias("last_order_date"),
-    )
-
-
 def _days(purchases: DataFrame) -> DataFrame:
     figures = purchases.selectExpr(
-        *_DAY,
+        *_DAYS.keys,
         "1 AS total_orders",
         "amount AS revenue",
         "if(late, 1, 0) AS late_orders",
         "if(late, amount, 0) AS late_revenue",
     )
-    return _add_up_days(figures)
-
-
-def _add_up_days(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*_DAY).agg(
-        F.sum("total_orders").alias("total_orders"),
-        money.total("revenue").alias("revenue"),
-        F.sum("late_orders").alias("late_orders"),
-        money.total("late_revenue").alias("late_revenue"),
-    )
+    return _DAYS.apply(figures)

@@ -1,67 +1,97 @@
 """Bronze, silver and gold, kept up to date from a stream of deliveries."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ordermill.functions.bands import DEFAULT_BANDS, Bands
 from ordermill.operators.dedup import lowest_id_first, with_calendar
-from ordermill.operators.gold import rank_customers, spend_metrics
-from ordermill.plans.bronze import changed_orders, table_totals
+from ordermill.operators.gold import customer_totals, rank_customers, spend_metrics
+from ordermill.plans.bronze import table_totals
 from ordermill.plans.deliveries import merge_deliveries
-from ordermill.plans.transform import store_customers, update_silver
+from ordermill.plans.transform import missing_purchases, store_customers
+from ordermill.sources.order_table import MERGE_NO
 from ordermill.sources.schemas import ORDER_COLUMNS
-from ordermill.sources.scratch import measure, scratch_scope
-from ordermill.sources.tables import Version
+from ordermill.sources.scratch import Sized, measure, scratch_scope
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import run_stream
-from ordermill.streaming.state import follow_totals, new_purchases
+from ordermill.streaming import runner
+from ordermill.streaming.inbox import Inbox, cycles
+from ordermill.streaming.state import CUSTOMER_TOTALS, accumulate, append_purchases, new_purchases
 
 JOB = "medallion"
+TOTALS = "customer_totals"
 
 
 def stream_layers(
-    incoming: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+    incoming: DataFrame,
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    every: str | None = None,
+    hold_last: bool = False,
+    bands: Bands = DEFAULT_BANDS,
 ) -> None:
     """Merge each delivery into bronze, add its new purchases to silver, and refresh gold.
 
     Each delivery gets its own version of bronze. Silver and the customer totals take only what
-    those merges changed; ranks are redone once per micro-batch. A delivery that comes again
-    changes nothing.
+    those merges changed, and gold is ranked once per catch-up. Without `as_of`, it also follows
+    the calendar when nothing arrives. A delivery that comes again changes nothing.
+
+    With `hold_last`, the newest delivery waits for the next one to begin, so that no reader sees
+    it while its files are still landing. Otherwise it is merged, and merged anew if more comes.
     """
-    if warehouse.bronze.latest() and not warehouse.silver.latest():
-        update_silver(warehouse, f"{JOB}-start")
+    tables = ["bronze_orders", "silver_orders", TOTALS]
+    inbox = Inbox(warehouse, JOB, tables, key="delivery_no")
+    for _ in cycles(warehouse.spark, every):
+        with scratch_scope(warehouse.spark):
+            _take_over(warehouse)
+            inbox.catch_up(incoming, partial(_apply, warehouse), hold_last)
+            _refresh_gold(warehouse, as_of or runner.today(), bands)
 
-    def apply(batch: DataFrame, _: str) -> None:
-        if merges := merge_deliveries(warehouse.bronze, batch):
-            _extend_silver(warehouse, merges)
-            _refresh_gold(warehouse, as_of)
 
-    run_stream(incoming, warehouse, JOB, apply, every)
-    if warehouse.silver.latest() and not warehouse.gold.latest():
-        with scratch_scope(warehouse.spark):
-            _refresh_gold(warehouse, as_of)
+def _take_over(warehouse: Warehouse) -> None:
+    """Bring silver and the totals in line with a version of bronze that this job did not make."""
+    bronze, totals = warehouse.bronze.latest(), warehouse.table(TOTALS)
+    if bronze is None or bronze.commit_id.startswith(JOB):
+        return
+    commit_id = f"{JOB}-from-{bronze.number}"
+    if not totals.find(commit_id):
+        missing = missing_purchases(warehouse, bronze, null_safe=True)
+        made_from = {"bronze_version": F.lit(bronze.number)}
+        silver = append_purchases(warehouse.silver, missing, commit_id, made_from)
+        counted = {"settled_rows": F.count("*"), "pending_rows": F.lit(0)}
+        totals.overwrite(customer_totals(warehouse.silver.read(silver)), commit_id, counted)
 
 
-def _extend_silver(warehouse: Warehouse, merges: list[Version]) -> None:
+def _apply(warehouse: Warehouse, deliveries: Sized, commit_id: str) -> None:
     """Silver has every earlier purchase, so new ones can only be among the changed orders."""
-    commit_id = f"bronze-{warehouse.bronze.latest().number}"
-    if warehouse.silver.find(commit_id):
+    bronze, silver = warehouse.bronze, warehouse.silver
+    merges = merge_deliveries(bronze, deliveries.frame, commit_id)
+    if not merges:
         return
-    changed = measure(changed_orders(warehouse.bronze, *merges).select(*ORDER_COLUMNS, "merge_no"))
-    added = new_purchases(changed, warehouse.silver, ["merge_no", *lowest_id_first()])
-    warehouse.silver.append(with_calendar(added), commit_id)
+    version = silver.find(commit_id)
+    if version is None:
+        changed = measure(bronze.changes(merges).select(*ORDER_COLUMNS, MERGE_NO))
+        added = with_calendar(new_purchases(changed, silver, [MERGE_NO, *lowest_id_first()]))
+        made_from = {"bronze_version": F.lit(merges[-1].number)}
+        version = append_purchases(silver, added, commit_id, made_from)
+    gains = customer_totals(silver.read_written(version))
+    accumulate(warehouse.table(TOTALS), gains, CUSTOMER_TOTALS, commit_id)
 
 
-def _refresh_gold(warehouse: Warehouse, as_of: date) -> None:
-    silver = warehouse.silver.latest()
-    commit_id = f"{JOB}-silver-{silver.number}"
+def _refresh_gold(warehouse: Warehouse, as_of: date, bands: Bands) -> None:
+    totals = warehouse.table(TOTALS)
+    if (version := totals.latest()) is None:
+        return
+    commit_id = f"{JOB}-{version.number}-{as_of}"
+    if warehouse.metrics.values(commit_id, JOB):
+        return
     gold = warehouse.gold.find(commit_id)
     if gold is None:
-        table = warehouse.table("customer_totals")
-        totals = table.read(follow_totals(table, warehouse.silver, silver))
-        ranked = rank_customers(spend_metrics(totals), as_of)
+        ranked = rank_customers(spend_metrics(totals.read(version)), as_of, bands=bands)
         gold = store_customers(warehouse.gold, ranked, commit_id)
-    bronze_rows, _ = table_totals(warehouse.bronze, warehouse.bronze.latest())
+    bronze_rows = table_totals(warehouse.bronze, warehouse.bronze.latest())["table_rows"]
     warehouse.metrics.record(
         commit_id, JOB, bronze_row_count=bronze_rows, gold_row_count=gold.counts["written_rows"]
     )

@@ -7,8 +7,8 @@ from ordermill.operators.dedup import with_calendar
 from ordermill.sources.schemas import ORDERS
 from ordermill.sources.scratch import Sized
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.runner import run_on_sized_batches
-from ordermill.streaming.state import new_purchases, update_keys
+from ordermill.streaming.inbox import Inbox
+from ordermill.streaming.state import append_purchases, new_purchases, replace_keys, stored_for
 
 CURRENT_ORDERS = "current_orders"
 ORDERS_WITHOUT_ID = "orders_without_id"
@@ -26,9 +26,11 @@ def stream_current_orders(
 
     def apply(batch: Sized, commit_id: str) -> None:
         warehouse.table(ORDERS_WITHOUT_ID).append(batch.frame.where("id IS NULL"), commit_id)
-        update_keys(current, batch, ["id"], commit_id, lambda old: replay_corrections(batch, old))
+        stored = (base := current.latest()) and stored_for(current, base, batch, ["id"])
+        replace_keys(current, replay_corrections(batch, stored), ["id"], commit_id)
 
-    run_on_sized_batches(incoming, warehouse, CURRENT_ORDERS, apply, every)
+    inbox = Inbox(warehouse, CURRENT_ORDERS, [CURRENT_ORDERS, ORDERS_WITHOUT_ID])
+    inbox.run(incoming, apply, every)
     return current.read_or_empty(f"{ORDERS.toDDL()}, row_id bigint, updates bigint")
 
 
@@ -39,7 +41,7 @@ def stream_purchases(
     silver = warehouse.table(PURCHASES)
 
     def apply(batch: Sized, commit_id: str) -> None:
-        silver.append(with_calendar(new_purchases(batch, silver)), commit_id)
+        append_purchases(silver, with_calendar(new_purchases(batch, silver)), commit_id)
 
-    run_on_sized_batches(incoming, warehouse, PURCHASES, apply, every)
+    Inbox(warehouse, PURCHASES, [PURCHASES]).run(incoming, apply, every)
     return silver.read_or_empty(with_calendar(incoming).schema.toDDL())

@@ -6,19 +6,24 @@ later tables from what earlier ones committed, so a batch that is run again only
 """
 
 from collections.abc import Callable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.files import literal_path
 from ordermill.sources.schemas import INCOMING_ORDERS
-from ordermill.sources.scratch import Sized, measure, scratch_scope
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.warehouse import Warehouse
 
 
+def today() -> date:
+    """The day by which a stream reckons recency, unless it is given one."""
+    return datetime.now(UTC).date()
+
+
 def watch_orders(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the incoming orders in a Parquet file, or in a folder that gains files.
 
-    Files are expected in order of arrival, that is of row_id, and a delivery's files all at once.
     Unless `files_per_batch` is given, a micro-batch takes everything that is waiting.
     """
     reader = spark.readStream.schema(INCOMING_ORDERS).option("maxFileAge", "36500d")
@@ -59,23 +64,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def run_on_sized_batches(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[Sized, str], None],
-    every: str | None = None,
-) -> None:
-    """Like `run_stream`, for jobs that plan their joins by a batch's size. Empty ones are left out.
-
-    The stream must hold no state, so that a batch can be read from its source several times.
-    """
-
-    def apply_sized(batch: DataFrame, commit_id: str) -> None:
-        sized = measure(batch)
-        if sized.rows:
-            apply(sized, commit_id)
-
-    run_stream(stream, warehouse, name, apply_sized, every)

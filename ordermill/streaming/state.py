@@ -1,20 +1,34 @@
-"""Stream state that lives in warehouse tables.
+"""Stream state that lives in warehouse tables, at a cost that follows the batch.
 
 No order is ever too late, so state can't be aged out by a watermark and grows with the history.
 As tables it can be seeded by batch jobs and read by anyone, and a batch is aggregated before it
 meets the state, so a hot key costs no more than any other.
+
+Purchases are stored by order month, and a batch reads only its own months. Figures per key are
+appended as they come. Readers fold them, and now and then the stored rows are folded for good.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.operators.dedup import first_per_new_purchase, first_per_purchase
-from ordermill.operators.gold import combine_totals, customer_totals
+from ordermill.operators import dedup
+from ordermill.operators.gold import COMBINERS
 from ordermill.operators.joins import lookup_join, narrowed, part_of
 from ordermill.sources.schemas import CUSTOMER_KEY, PURCHASE_KEY
-from ordermill.sources.scratch import Sized, stage, stage_sized
-from ordermill.sources.tables import FILE_TAG, Table, Version
+from ordermill.sources.scratch import Sized
+from ordermill.sources.tables import Fold, Measures, Table, Version
+
+# A table, or a month of purchases, is tidied up when it has more folders than this.
+MAX_FOLDERS = 16
+
+# How rows of `customer_totals` add up.
+CUSTOMER_TOTALS = Fold(
+    CUSTOMER_KEY, [f"{how}({name}) AS {name}" for name, how in COMBINERS.items()]
+)
+
+_COMMIT_NO = "_commit_no"
 
 
 def new_purchases(
@@ -22,61 +36,64 @@ def new_purchases(
 ) -> DataFrame:
     """The first row of each purchase in a batch that a table lacks; null matches null."""
     if known.latest() is None:
-        return first_per_purchase(batch.frame, order)
-    stored = narrowed(known.read(), PURCHASE_KEY, batch.frame, batch.rows)
-    return first_per_new_purchase(batch.frame, stored, order)
+        return dedup.first_per_purchase(batch.frame, order)
+    stored = known.read_parts(dedup.months_of(batch.frame))
+    stored = narrowed(stored, PURCHASE_KEY, batch.frame, batch.rows)
+    return dedup.first_per_new_purchase(batch.frame, stored, order)
 
 
-def update_keys(
-    table: Table,
-    changes: Sized,
-    keys: Sequence[str],
-    commit_id: str,
-    new_rows: Callable[[DataFrame | None], DataFrame],
+def append_purchases(
+    table: Table, purchases: DataFrame, commit_id: str, measures: Measures | None = None
 ) -> Version:
-    """Replace a table's rows for the keys in `changes` by `new_rows(their stored rows)`.
+    """Add purchases to a table, in a folder per order month."""
+    if table.latest() and not table.find(commit_id):
+        table.compact(f"{commit_id}-compaction", MAX_FOLDERS)
+    by_month = purchases.withColumn("_month", dedup.order_month()).hint("rebalance", "_month")
+    return table.append(by_month.drop("_month"), commit_id, measures, dedup.order_month())
+
+
+def add_purchases(table: Table, batch: Sized, commit_id: str) -> Sized:
+    """Record the purchases of a batch that a table lacks, and return them."""
+    done = table.find(commit_id)
+    version = done or append_purchases(table, new_purchases(batch, table), commit_id)
+    return Sized(table.read_written(version), version.counts["written_rows"], batch.size)
+
+
+def accumulate(table: Table, rows: DataFrame, fold: Fold, commit_id: str) -> Version:
+    """Add a batch's rows, one per key, to a table in which the rows of a key fold into one.
 
-    The table has one row per key. Only the files that hold one of the keys are written again.
+    The first folder is rewritten only when the later ones have come to hold more rows than it.
     """
     if done := table.find(commit_id):
         return done
     base = table.latest()
-    if base is None:
-        return table.append(new_rows(None), commit_id)
-    wanted = part_of(changes, changes.frame.select(*keys).distinct())
-    stored = table.read_tagged(base)
-    affected = stage(lookup_join(stored, wanted, keys, "left_semi", null_safe=True))
-    _, touched, untouched = table.split_files(base, affected)
-    bystanders = lookup_join(touched, wanted, keys, "left_anti", null_safe=True)
-    rows = bystanders.unionByName(new_rows(affected.drop(FILE_TAG)))
-    return table.publish(table.write(rows), commit_id, base, untouched)
-
-
-def accumulate(
-    table: Table,
-    subtotals: DataFrame,
-    keys: Sequence[str],
-    commit_id: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> Version:
-    """Add a batch's subtotals to a table. `combine` reduces several rows of a key to one."""
-    if done := table.find(commit_id):
-        return done
-    if table.latest() is None:
-        return table.append(subtotals, commit_id)
-    gains = stage_sized(subtotals)
-    return update_keys(
-        table, gains, keys, commit_id, lambda stored: combine(stored.unionByName(gains.frame))
-    )
+    paths = kept = base.paths if base else []
+    settled = base.counts.get("settled_rows", 0) if paths else 0
+    pending = base.counts.get("pending_rows", 1) if paths else 0
+    if pending > settled:
+        kept = []
+    elif len(paths) > MAX_FOLDERS:
+        kept, pending = paths[:1], 0
+    if folded := paths[len(kept) :]:
+        rows = fold.apply(rows.unionByName(table.scan(folded, base.noted_columns)))
 
+    draft = table.write(rows)
+    written = draft.counts["written_rows"]
+    settled, pending = (settled, pending + written) if kept else (written, 0)
+    counts = draft.counts | {"settled_rows": settled, "pending_rows": pending}
+    return table.publish(draft._replace(counts=counts, fold=fold), commit_id, base, kept)
 
-def follow_totals(totals: Table, purchases: Table, appended: Version) -> Version:
-    """Bring customer totals up to a version of an append-only table of purchases.
 
-    Totals that stand at the version before only have the new rows added; any others are rebuilt.
-    """
-    commit_id = f"purchases-{appended.number}"
-    if totals.find(f"purchases-{appended.number - 1}"):
-        gains = customer_totals(purchases.read_written(appended))
-        return accumulate(totals, gains, CUSTOMER_KEY, commit_id, combine_totals)
-    return totals.overwrite(customer_totals(purchases.read(appended)), commit_id)
+def replace_keys(table: Table, rows: DataFrame, keys: Sequence[str], commit_id: str) -> Version:
+    """Let rows, one per key, take the place of what a table has for their keys."""
+    latest = [f"max_by({name}, {_COMMIT_NO}) AS {name}" for name in rows.drop(*keys).columns]
+    fold = Fold(keys, [*latest, f"max({_COMMIT_NO}) AS {_COMMIT_NO}"])
+    base = table.latest()
+    numbered = rows.withColumn(_COMMIT_NO, F.lit(base.number + 1 if base else 1))
+    return accumulate(table, numbered, fold, commit_id)
+
+
+def stored_for(table: Table, version: Version, batch: Sized, keys: Sequence[str]) -> DataFrame:
+    """A version's rows for the keys that occur in a batch. No others are shuffled or folded."""
+    wanted = part_of(batch, batch.frame.select(*keys).distinct())
+    return table.read(version, lambda rows: lookup_join(rows, wanted, keys, "left_semi", True))
