@@ -1,255 +1,189 @@
 """Answering stakeholders' plain-English questions from gold and customer_segments.
 
-A question is matched by its words to a figure, a group of customers and a place, and then joined
-to figures that are computed once for all questions. There is no language model behind this. A
-question with a word that isn't known is declined, since answering the rest of it ("revenue last
-week" as "revenue") would give a wrong number with a straight face.
+Equal questions are read once. The figures and rankings that any of them need are then computed
+together, and joined to the questions.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.functions.bands import recency_class
-from ordermill.operators.dedup import first_per_key
 from ordermill.operators.joins import lookup_join, part_of
+from ordermill.serving.lookups import MAX_LIMIT
+from ordermill.serving.phrasing import name_words, read_questions
 from ordermill.sources.scratch import Sized, stage, stage_sized
 
-# The words that are understood, under the idea that they express.
-VOCABULARY = {
-    "revenue": "revenue sales turnover income money spend spends spent spending earn earns earned",
-    "orders": "order orders purchase purchases basket transactions",
-    "customers": "customer customers buyer buyers client clients shopper shoppers people spender",
-    "average": "average avg mean typical",
-    "city": "city cities town place where",
-    "who": "who spender",
-    "most": "highest most top best biggest largest greatest leading leads",
-    "least": "lowest least fewest smallest worst weakest",
-    "high": "high",
-    "medium": "medium mid",
-    "low": "low",
-    "cluster": "cluster model",
-    "active": "active",
-    "warm": "warm",
-    "inactive": "inactive dormant lapsed",
-    "nothing": (
-        "a about all altogether an and are at be been bring brings brought by can count did do does"
-        " for from generate generated generates get give has have how i in is it know made make"
-        " makes many me much number of on our overall per placed please profile s segment show size"
-        " tell the there to total us value was we were what which with you"
-    ),
+# What selects the customers that a question is about. Null selects them all.
+_GROUP = ("band", "recency", "cluster", "asked_id")
+_SCOPE = (*_GROUP, "name_words", "city")
+_REQUEST = ("intent", "measure", *_SCOPE)
+
+_SUMS = ("cents", "orders", "priced_orders", "customers")
+_FORMULAS = {
+    "revenue": "cents / 100",
+    "orders": "orders",
+    "average_order_value": "try_divide(cents / 100, priced_orders)",
+    "customers": "customers",
+    "spend_per_customer": "cents / 100 / customers",
+    "orders_per_customer": "orders / customers",
 }
-
-_KNOWN_WORDS = sorted({word for words in VOCABULARY.values() for word in words.split()})
-_MEASURES = ("revenue", "orders", "customers", "average_order_value", "average_spend")
-_EVERYONE = "all customers"
+_COUNTED = ("orders", "customers")
 
 
 def answer_questions(questions: DataFrame, gold: DataFrame, segments: DataFrame) -> DataFrame:
-    """One answer for each stored (question_id, question), as a sentence and as its parts.
+    """The answer to each stored (question_id, question), as a sentence and as its parts.
 
-    Understood are: revenue, orders, customers and averages, overall or in a city, for all
-    customers or for a value band, cluster or recency class; the city that is highest or lowest in
-    any of those; the top customer; and a customer by number. As everywhere, a customer counts
-    once per city.
+    Understood are revenue, orders, customers, and averages per order and per customer; for a city,
+    a customer, a value band, a recency class and a cluster, alone or together; and the top or
+    bottom cities or customers, with one row per `position`. Other questions get no intent.
+
+    As in the reports, a customer counts once per city, and a city that is spelt as in gold means
+    that spelling alone. One that differs in case, punctuation or Unicode form means all of them.
     """
-    figures = stage_sized(_group_figures(gold, segments))
-    asked = stage(_understand(_link_cities(questions, figures.frame)))
-
-    found = lookup_join(asked, figures, ["customer_group", "overall", "city"], null_safe=True)
-    found = lookup_join(found, _extreme_cities(figures), ["customer_group", "measure"])
-    found = lookup_join(found, _profiles(asked, gold), ["asked_id"])
-
-    figure = " ".join(f"WHEN '{name}' THEN {name}" for name in _MEASURES)
-    results = found.selectExpr(
-        "*",
-        f"""CASE intent
-            WHEN 'figure' THEN (city, bigint(NULL),
-                coalesce(CASE measure {figure} END, if(measure LIKE 'average%', NULL, 0)))
-            WHEN 'highest_city' THEN (highest.city, bigint(NULL), -highest.key)
-            WHEN 'lowest_city' THEN (lowest.city, bigint(NULL), +lowest.key)
-            WHEN 'top_customer' THEN (city, +top.customer_id, -top.key)
-            WHEN 'customer' THEN (profile.city, +asked_id, +profile.spent)
-        END::struct<city: string, customer_id: bigint, value: double> AS result""",
+    spellings = gold.where("city IS NOT NULL").select("city").distinct()
+    cities = stage_sized(spellings.withColumn("name_words", name_words(F.col("city"))))
+    asked = stage_sized(read_questions(questions.select("question").distinct(), cities))
+
+    rows = stage(_customer_rows(gold, segments, asked.frame))
+    figures = stage(_figures(rows, cities))
+    found = (
+        _single_figures(figures)
+        .unionByName(_city_rankings(figures))
+        .unionByName(_customer_rankings(rows, cities, asked))
     )
-    return results.selectExpr(
-        "question_id",
-        "question",
-        "intent",
-        "measure",
-        "customer_group",
-        "result.*",
-        f"{_sentence()} AS answer",
+    requests = part_of(asked, asked.frame.select(*_REQUEST).distinct())
+    wanted = lookup_join(found, requests, _REQUEST, "left_semi", null_safe=True)
+    answers = lookup_join(asked.frame, wanted, _REQUEST, null_safe=True)
+
+    is_sum = f"intent = 'figure' AND asked_id IS NULL AND measure IN {('revenue', *_COUNTED)}"
+    worded = (
+        answers.where("position IS NULL OR position <= places")
+        .withColumn("value", F.expr(f"coalesce(value, if({is_sum}, 0, NULL))"))
+        .selectExpr(
+            "question",
+            "intent",
+            "measure",
+            "coalesce(position, 1) AS position",
+            "if(intent = 'figure', city, found_city) AS city",
+            "if(intent = 'figure', asked_id, customer_id) AS customer_id",
+            "value",
+            f"{_sentence()} AS answer",
+        )
     )
+    numbered = questions.select("question_id", "question")
+    return lookup_join(numbered, worded, ["question"], null_safe=True)
 
 
-def _words(text: str) -> str:
-    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
-
-
-def _says(idea: str) -> str:
-    return f"arrays_overlap(words, split('{VOCABULARY[idea]}', ' '))"
+def _customer_rows(gold: DataFrame, segments: DataFrame, asked: DataFrame) -> DataFrame:
+    """Gold's rows with what adds up; again with their cluster; and again if they are asked about.
 
-
-def _group_figures(gold: DataFrame, segments: DataFrame) -> DataFrame:
-    """Every measure and the top customer, for each group of customers, overall and per city.
-
-    A customer belongs to several groups, so rows are first reduced to the cells that groups share.
+    Gold's average is over the orders that have an amount, which tells how many those are.
     """
-    recency = recency_class(F.col("days_since_last_order")).alias("recency")
-    of_gold = f"array('{_EVERYONE}', customer_segment || ' customers', recency || ' customers')"
-    cells = _cells(gold, "customer_segment", recency).withColumn("groups", F.expr(of_gold))
-    clusters = _cells(segments, "customer_cluster").withColumn(
-        "groups", F.expr("array('the ' || customer_cluster || ' cluster')")
-    )
-    sets = [["customer_group"], ["customer_group", "city"]]
-    return (
-        cells.unionByName(clusters, allowMissingColumns=True)
-        .withColumn("customer_group", F.explode("groups"))
-        .groupingSets(sets, "customer_group", "city")
-        .agg(
-            F.expr("grouping(city) = 1 AS overall"),
-            money.from_cents("coalesce(sum(cents), 0)").alias("revenue"),
-            F.expr("double(sum(orders)) AS orders"),
-            F.expr("double(sum(customers)) AS customers"),
-            F.min("top").alias("top"),
-        )
-        .selectExpr(
-            "*", "revenue / orders AS average_order_value", "revenue / customers AS average_spend"
-        )
+    rows = gold.unionByName(segments, allowMissingColumns=True).select(
+        "customer_id",
+        "city",
+        F.col("customer_segment").alias("band"),
+        recency_class(F.col("days_since_last_order")).alias("recency"),
+        F.col("customer_cluster").alias("cluster"),
+        money.cents("total_spent").alias("cents"),
+        F.col("total_orders").alias("orders"),
+        F.expr(
+            "if(total_spent = 0, total_orders, bigint(round(total_spent / avg_order_value)))"
+        ).alias("priced_orders"),
+        F.lit(1).alias("customers"),
     )
+    ids = asked.where("asked_id IS NOT NULL").select("asked_id").distinct()
+    own = lookup_join(rows.withColumn("asked_id", F.col("customer_id")), ids, ["asked_id"], "inner")
+    return rows.unionByName(own, allowMissingColumns=True)
 
 
-def _cells(customers: DataFrame, *classes: Column | str) -> DataFrame:
-    return customers.groupBy("city", *classes).agg(
-        F.sum(money.cents("total_spent")).alias("cents"),
-        F.sum("total_orders").alias("orders"),
-        F.count("*").alias("customers"),
-        F.expr(
-            "min(struct(-total_spent AS key, customer_id))"
-            " FILTER (WHERE total_spent IS NOT NULL AND customer_id IS NOT NULL) AS top"
-        ),
+def _in_every_scope(rows: DataFrame, cities: Sized) -> DataFrame:
+    """Each row once for every combination of filters that selects it."""
+    places = """array_distinct(array(
+        struct(name_words, city),
+        struct(name_words, string(NULL) AS city),
+        struct(string(NULL) AS name_words, string(NULL) AS city)))"""
+    return (
+        lookup_join(rows, cities, ["city"])
+        .selectExpr("* EXCEPT (name_words, city)", f"inline({places})")
+        .withColumn("band", F.expr("explode(array(band, NULL))"))
+        .withColumn("recency", F.expr("explode(array(recency, NULL))"))
     )
 
 
-def _link_cities(questions: DataFrame, figures: DataFrame) -> DataFrame:
-    """Each question with the longest city name that it contains, and its remaining words.
+def _figures(rows: DataFrame, cities: Sized) -> DataFrame:
+    """Every measure for every scope. Rows are first reduced to the cells that scopes share."""
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    cells = rows.groupBy(*_GROUP, "city").agg(*sums)
+    totals = _in_every_scope(cells, cities).groupBy(*_SCOPE).agg(*sums)
+    values = ", ".join(f"'{name}', double({formula})" for name, formula in _FORMULAS.items())
+    return totals.selectExpr(*_SCOPE, f"stack({len(_FORMULAS)}, {values}) AS (measure, value)")
 
-    Case and punctuation don't matter. Of a name's spellings, the most used one is meant.
-    """
-    cities = figures.where(f"customer_group = '{_EVERYONE}' AND city IS NOT NULL").selectExpr(
-        "city", "customers", f"{_words('city')} AS name"
-    )
-    usual = first_per_key(cities.where("size(name) > 0"), ["name"], [F.desc("customers"), "city"])
-    names = stage_sized(usual.selectExpr("array_join(name, ' ') AS phrase", "city", "name"))
-    first_words = names.frame.groupBy(F.expr("name[0] AS word")).agg(
-        F.collect_set(F.size("name")).alias("lengths")
-    )
 
-    worded = questions.selectExpr("question_id", "question", f"{_words('question')} AS words")
-    each_word = worded.selectExpr("question_id", "words", "posexplode(words) AS (start, word)")
-    phrases = (
-        lookup_join(each_word, part_of(names, first_words), ["word"], "inner")
-        .withColumn("length", F.explode("lengths"))
-        .where("start + length <= size(words)")
-        .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
-        .select("question_id", "start", "length", "phrase")
-    )
-    mentions = lookup_join(phrases, names, ["phrase"], "inner")
-    longest = first_per_key(mentions, ["question_id"], [F.desc("length"), "start"])
-    return worded.join(longest, "question_id", "left").selectExpr(
-        "question_id",
-        "question",
-        "city",
-        "filter(words, (word, no) -> (no - start BETWEEN 0 AND length - 1) IS NOT TRUE) AS words",
+def _single_figures(figures: DataFrame) -> DataFrame:
+    return figures.selectExpr(
+        "*", "'figure' intent", "1 position", "city found_city", "bigint(NULL) customer_id"
     )
 
 
-def _understand(linked: DataFrame) -> DataFrame:
-    """Add what each question asks for. Its intent is 'unknown' unless every word is used."""
-    kinds = {idea: idea.title() for idea in ("active", "warm", "inactive")}
-    kinds |= {idea: f"{idea.title()} Value" for idea in ("high", "medium", "low")}
-    named = ", ".join(f"if({_says(idea)}, '{name}', NULL)" for idea, name in kinds.items())
-    clues = linked.selectExpr(
-        "*",
-        f"array_except(words, split('{' '.join(_KNOWN_WORDS)}', ' ')) AS strange",
-        f"array_compact(array({named})) AS kinds",
-        *(f"{_says(idea)} AS says_{idea}" for idea in VOCABULARY),
-    )
-    return clues.selectExpr(
-        "question_id",
-        "question",
-        "city",
-        "city IS NULL AS overall",
-        "strange",
-        "if(says_customers AND size(strange) = 1, try_cast(strange[0] AS bigint), NULL) asked_id",
-        """CASE WHEN says_average THEN if(says_orders, 'average_order_value', 'average_spend')
-                WHEN says_revenue THEN 'revenue' WHEN says_orders THEN 'orders'
-                WHEN says_customers THEN 'customers' END AS named_measure""",
-        """CASE WHEN asked_id IS NOT NULL AND city IS NULL THEN 'customer'
-                WHEN size(strange) > 0 OR size(kinds) > 1 OR says_most AND says_least THEN 'unknown'
-                WHEN says_cluster AND NOT exists(kinds, kind -> kind LIKE '% Value') THEN 'unknown'
-                WHEN says_city AND city IS NULL THEN
-                    CASE WHEN says_most THEN 'highest_city' WHEN says_least THEN 'lowest_city'
-                         ELSE 'unknown' END
-                WHEN says_most AND (says_who OR says_customers)
-                     AND NOT (says_orders OR says_average) THEN 'top_customer'
-                WHEN named_measure IS NOT NULL
-                     AND NOT (says_most OR says_least OR says_who) THEN 'figure'
-                ELSE 'unknown' END AS intent""",
-        """CASE WHEN intent LIKE '%customer' THEN 'revenue'
-                WHEN intent <> 'unknown' THEN coalesce(named_measure, 'revenue') END AS measure""",
-        f"""CASE WHEN intent IN ('unknown', 'customer') THEN NULL
-                 WHEN size(kinds) = 0 THEN '{_EVERYONE}'
-                 WHEN says_cluster THEN 'the ' || kinds[0] || ' cluster'
-                 ELSE kinds[0] || ' customers' END AS customer_group""",
+def _city_rankings(figures: DataFrame) -> DataFrame:
+    entries = figures.where("city IS NOT NULL").selectExpr(
+        "explode(array('top_cities', 'bottom_cities')) AS intent",
+        "* EXCEPT (name_words, city)",
+        "string(NULL) AS name_words",
+        "string(NULL) AS city",
+        "city AS found_city",
+        "bigint(NULL) AS customer_id",
     )
+    return _leading(entries, _REQUEST)
 
 
-def _extreme_cities(figures: Sized) -> DataFrame:
-    """The highest and the lowest named city, for each group of customers and measure."""
-    cities = figures.frame.where("city IS NOT NULL")
-    values = cities.unpivot(["customer_group", "city"], list(_MEASURES), "measure", "value")
-    return values.groupBy("customer_group", "measure").agg(
-        F.expr("min(struct(-value AS key, city)) AS highest"),
-        F.expr("min(struct(value AS key, city)) AS lowest"),
+def _customer_rankings(rows: DataFrame, cities: Sized, asked: Sized) -> DataFrame:
+    """The leaders of a scope are among those of its cells. Only asked-for orders are sorted by."""
+    orders = asked.frame.where("intent LIKE '%customers'").select("intent", "measure").distinct()
+    kinds = orders.collect() or [("top_customers", "revenue")]
+    values = ", ".join(f"'{intent}', '{by}', double({_FORMULAS[by]})" for intent, by in kinds)
+    entries = rows.where("customer_id IS NOT NULL AND asked_id IS NULL").selectExpr(
+        *_GROUP,
+        "city",
+        "city AS found_city",
+        "customer_id",
+        f"stack({len(kinds)}, {values}) AS (intent, measure, value)",
     )
+    of_cells = _leading(entries, ("intent", "measure", *_GROUP, "city"))
+    return _leading(_in_every_scope(of_cells, cities), _REQUEST)
 
 
-def _profiles(asked: DataFrame, gold: DataFrame) -> DataFrame:
-    """The totals across cities of the customers that are asked about."""
-    customers = gold.withColumnRenamed("customer_id", "asked_id")
-    wanted = lookup_join(customers, asked.select("asked_id").distinct(), ["asked_id"], "left_semi")
-    profile = F.struct(
-        F.expr("min(struct(total_spent IS NULL, -total_spent, city IS NULL, city)).city AS city"),
-        money.total_or_zero("total_spent").alias("spent"),
-        F.sum("total_orders").alias("orders"),
-    )
-    return wanted.groupBy("asked_id").agg(profile.alias("profile"))
+def _leading(entries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The first entries of each list. Spark drops the others before it shuffles."""
+    order = [F.expr("if(intent LIKE 'top%', -value, value)"), "customer_id", "found_city"]
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    placed = entries.where("value IS NOT NULL").withColumn("position", position)
+    return placed.where(F.col("position") <= MAX_LIMIT)
 
 
 def _sentence() -> str:
-    number = "format_number(result.value, if(measure IN ('orders', 'customers'), 0, 2))"
-    subject = f"""CASE measure
-        WHEN 'customers' THEN 'number of ' || regexp_replace(customer_group, '^all ', '')
-        ELSE if(measure = 'orders', 'number of ', '') || replace(measure, '_', ' ')
-             || if(customer_group = '{_EVERYONE}', '', ' of ' || customer_group) END"""
-    subject = f"replace({subject}, 'number of the ', 'number of customers in the ')"
-    place = "coalesce(' in ' || result.city, '')"
+    number = f"format_number(value, if(measure IN {_COUNTED}, 0, 2))"
+    measure = f"if(measure IN {_COUNTED}, 'number of ', '') || replace(measure, '_', ' ')"
+    people = """concat_ws(' ', lower(recency), band, coalesce('customer ' || asked_id, 'customers'),
+        'in the ' || cluster || ' cluster')"""
+    anyone = "coalesce(band, recency, cluster) IS NULL AND asked_id IS NULL"
+    subject = f"""if(measure = 'customers', 'number of ' || {people},
+        {measure} || if({anyone}, '', ' of ' || {people}))"""
+    place = """coalesce(' in "' || city || '"',
+        ' in all spellings of "' || name_words || '"', '')"""
+    rank = """'the ' || if(position = 1, '', 'no. ' || position || ' ')
+        || if(intent LIKE 'top%', 'highest ', 'lowest ')"""
     return f"""CASE
-        WHEN intent = 'unknown' AND size(strange) > 0
-            THEN 'I cannot answer that, as I do not know: ' || array_join(strange, ', ') || '.'
-        WHEN intent = 'unknown'
-            THEN 'Please ask for one figure, the highest or lowest city, or a customer.'
-        WHEN result.value IS NULL THEN 'There are no figures for that.'
+        WHEN intent IS NULL THEN 'I cannot answer that from the customer figures.'
+        WHEN value IS NULL THEN 'There are no figures for that.'
         WHEN intent = 'figure' THEN 'The ' || {subject} || {place} || ' is ' || {number} || '.'
-        WHEN intent = 'top_customer'
-            THEN 'Among ' || customer_group || {place} || ', customer ' || result.customer_id
-                 || ' has spent the most: ' || {number} || '.'
-        WHEN intent = 'customer'
-            THEN 'Customer ' || result.customer_id || ' has spent ' || {number} || ' on '
-                 || profile.orders || if(profile.orders = 1, ' order', ' orders')
-                 || coalesce(', mainly in ' || result.city, '') || '.'
-        ELSE result.city || ' has the ' || split_part(intent, '_', 1) || ' ' || {subject} || ': '
-             || {number} || '.'
+        WHEN intent LIKE '%cities'
+            THEN '"' || found_city || '" has ' || {rank} || {subject} || ': ' || {number} || '.'
+        ELSE 'Among ' || {people} || {place} || ', customer ' || customer_id
+            || if(city IS NULL, coalesce(' in "' || found_city || '"', ''), '')
+            || ' has ' || {rank} || {measure} || ': ' || {number} || '.'
     END"""
