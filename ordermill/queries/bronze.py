@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans.bronze import merge_orders
 from ordermill.plans.deliveries import delivery_log, merge_deliveries
-from ordermill.plans.versions import read_with_actions, version_diff
+from ordermill.plans.versions import version_diff
 from ordermill.queries.inputs import FIRST_RUN, Inputs
 from ordermill.reports.merge_audits import ignored_changes, merge_conflicts
 
@@ -14,7 +14,7 @@ def bronze_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     bronze = inputs.warehouse_with_bronze().bronze
     version = merge_orders(bronze, inputs.merge_source(), ["row_id"], FIRST_RUN)
-    return read_with_actions(bronze, version)
+    return bronze.read_with_actions(version)
 
 
 def bronze_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

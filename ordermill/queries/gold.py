@@ -17,11 +17,12 @@ def gold_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a second run that follows the incoming orders, with what happened to each row."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_bronze()
-    transform(warehouse, AS_OF, FIRST_RUN)
-    merge_orders(warehouse.bronze, inputs.merge_source(), ["row_id"], NEXT_RUN)
-    return read_with_actions(warehouse.gold, transform(warehouse, AS_OF, NEXT_RUN))
+    return _gold_of_second_run(Inputs(spark, data_dir), null_safe=False)
+
+
+def transform_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same second run with null matching null, so that no row with a null key is doubled."""
+    return _gold_of_second_run(Inputs(spark, data_dir), null_safe=True)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,10 @@ def gold_month_end_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     history = inputs.empty_warehouse().gold_history
     backfill_gold(history, inputs.silver(), month_ends_before(AS_OF, 12), FIRST_RUN)
     return history.read()
+
+
+def _gold_of_second_run(inputs: Inputs, null_safe: bool) -> DataFrame:
+    warehouse = inputs.warehouse_with_bronze()
+    transform(warehouse, AS_OF, FIRST_RUN, null_safe)
+    merge_orders(warehouse.bronze, inputs.merge_source(), ["row_id"], NEXT_RUN)
+    return read_with_actions(warehouse.gold, transform(warehouse, AS_OF, NEXT_RUN, null_safe))

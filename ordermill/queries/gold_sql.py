@@ -1,6 +1,14 @@
 """Expected results of the gold queries, in DuckDB's SQL."""
 
-from ordermill.queries.inputs_sql import GOLD, LATER_GOLD, SILVER, TODAY, gold, same
+from ordermill.queries.inputs_sql import (
+    GOLD,
+    LATER_GOLD,
+    NULL_SAFE_SILVER,
+    SILVER,
+    TODAY,
+    gold,
+    same,
+)
 from ordermill.queries.silver_sql import PURCHASES_AFTER_NEXT_RUN
 
 CUSTOMER_METRICS = f"SELECT * FROM {GOLD}"
@@ -11,6 +19,10 @@ METRICS_AFTER_NEXT_RUN = f"""
     UNION ALL SELECT *, 'inserted' FROM fresh ANTI JOIN earlier USING (customer_id, city)
     UNION ALL SELECT *, 'kept' FROM earlier ANTI JOIN fresh USING (customer_id, city)"""
 
+METRICS_AFTER_NULL_SAFE_RUN = f"""
+    SELECT n.*, if(o.total_orders IS NULL, 'inserted', 'updated') AS action
+    FROM {gold(NULL_SAFE_SILVER)} n LEFT JOIN {GOLD} o ON {same("o", "n", "customer_id, city")}"""
+
 CHANGED_CUSTOMERS = f"""
     SELECT coalesce(n.customer_id, o.customer_id) AS customer_id, coalesce(n.city, o.city) AS city,
            CASE WHEN o.total_orders IS NULL THEN 'insert'

@@ -47,6 +47,9 @@ class Inputs:
     def requests(self) -> DataFrame:
         return self._read("api_requests", schemas.API_REQUESTS)
 
+    def questions(self) -> DataFrame:
+        return self._read("stakeholder_questions", schemas.QUESTIONS)
+
     def models(self) -> DataFrame:
         return self._read("segment_models", schemas.SEGMENT_MODELS)
 
@@ -87,14 +90,16 @@ class Inputs:
         return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
 
     def warehouse_with_bronze(self) -> Warehouse:
-        warehouse = self.empty_warehouse()
+        return self.with_bronze(self.empty_warehouse())
+
+    def with_bronze(self, warehouse: Warehouse) -> Warehouse:
         warehouse.bronze.adopt(self._path("bronze_orders"), schemas.ORDERS)
         return warehouse
 
     def warehouse_with_gold(self) -> Warehouse:
         """Bronze, and the gold that a first run makes of it."""
         warehouse = self.warehouse_with_bronze()
-        store_customers(warehouse.gold, to_gold(self.silver(), AS_OF), FIRST_RUN)
+        store_customers(warehouse.gold, to_gold(self.silver(), AS_OF), FIRST_RUN, bronze_version=1)
         return warehouse
 
     def with_models(self, warehouse: Warehouse) -> Warehouse:

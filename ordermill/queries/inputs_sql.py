@@ -70,6 +70,9 @@ SILVER = silver("bronze_orders")
 GOLD = gold(SILVER)
 MERGED_BRONZE = merged("bronze_orders", "incoming_orders")
 LATER_GOLD = gold(silver(MERGED_BRONZE))
+NULL_SAFE_SILVER = f"""(
+    FROM {SILVER}
+    UNION ALL FROM {silver(MERGED_BRONZE)} n ANTI JOIN {SILVER} o ON {same("n", "o", PURCHASE)})"""
 
 # Bronze after each delivery, as bronze_1 to bronze_6.
 DELIVERIES = range(1, 7)

@@ -1,11 +1,21 @@
-"""The scheduled job from end to end, and its ingest task."""
+"""The scheduled job from end to end, its ingest task, and its tables in the catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from uuid import uuid4
 
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from ordermill.functions import money
 from ordermill.plans import ingest, transform
-from ordermill.plans.orders_job import run_orders_job, run_summary
-from ordermill.queries.inputs import AS_OF, FIRST_RUN, Inputs
-from ordermill.sources.warehouse import Warehouse
+from ordermill.plans.bronze import merge_orders
+from ordermill.plans.orders_job import Run, run_orders_job, run_per_delivery, run_summary
+from ordermill.plans.segment import publish_segments
+from ordermill.queries.inputs import AS_OF, FIRST_RUN, NEXT_RUN, Inputs
+from ordermill.sources.frames import small_frame
+from ordermill.sources.schemas import GOLD
+from ordermill.sources.scratch import scratch_path
+from ordermill.sources.warehouse import PUBLISHED, Warehouse
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +37,7 @@ def orders_job_clean_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_segments after a first load that quarantines whatever would fail the gate."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.empty_warehouse()
-    if not run_orders_job(warehouse, inputs.landing(), AS_OF, FIRST_RUN, strict=True, sweep=()):
+    if not run_orders_job(warehouse, inputs.landing(), AS_OF, FIRST_RUN, strict=True):
         raise _failure(warehouse)
     return warehouse.segments.read()
 
@@ -51,6 +61,50 @@ def orders_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.gold.read()
 
 
+def orders_job_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer_segments of every run that passes the gate, when each delivery gets a run.
+
+    Orders that would fail the gate are quarantined, from the opening stock of bronze on.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.empty_warehouse()
+    opening = inputs.bronze().withColumn("row_id", F.expr("bigint(NULL)"))
+    ingest.ingest_typed(warehouse, opening, FIRST_RUN, strict=True)
+    runs = run_per_delivery(warehouse, inputs.incoming(), strict=True, null_safe=True)
+
+    def published(run: Run) -> DataFrame:
+        version = warehouse.segments.find(run.run_id)
+        labels = map(F.lit, (run.delivery_no, run.as_of, version.counts["model_version"]))
+        return warehouse.segments.read(version).select(*labels, *GOLD.names, "customer_cluster")
+
+    columns = f"delivery_no int, as_of date, model_version bigint, {GOLD.toDDL()}"
+    nothing = small_frame(spark, [], f"{columns}, customer_cluster string")
+    return reduce(DataFrame.union, (published(run) for run in runs if run.succeeded), nothing)
+
+
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader who knows only their names sees of the four tables, after each of two runs."""
+    inputs, root = Inputs(spark, data_dir), scratch_path(spark, "catalog")
+    warehouse = Warehouse.in_catalog(spark, "spark_catalog", f"shop_{uuid4().hex}", root)
+    inputs.with_models(inputs.with_bronze(warehouse))
+    seen = []
+    for run_no, run_id in enumerate((FIRST_RUN, NEXT_RUN), start=1):
+        if run_id == NEXT_RUN:
+            merge_orders(warehouse.bronze, inputs.merge_source(), ["row_id"], run_id)
+        transform.transform(warehouse, AS_OF, run_id, null_safe=True)
+        publish_segments(warehouse, run_id)
+        for name in PUBLISHED:
+            seen.append((run_no, name, *_describe(spark.table(f"{warehouse.schema_name}.{name}"))))
+    figures = "column_names string, row_count bigint, customer_count bigint, total_amount double"
+    return small_frame(spark, seen, f"run_no int, table_name string, {figures}")
+
+
+def _describe(table: DataFrame) -> Row:
+    names = F.lit(",".join(sorted(table.columns)))
+    amount = money.total_or_zero("amount" if "amount" in table.columns else "total_spent")
+    return table.agg(names, F.count("*"), F.count_distinct("customer_id"), amount).first()
+
+
 def _failure(warehouse: Warehouse) -> RuntimeError:
     failed = run_summary(warehouse, FIRST_RUN).where("status = 'failed'").first()
     return RuntimeError(f"Task {failed.task} failed: {failed.fail_reason}")

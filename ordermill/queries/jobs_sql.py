@@ -1,7 +1,18 @@
 """Expected results of the scheduled job, in DuckDB's SQL."""
 
 from ordermill.queries.csv_files_sql import READABLE_ORDERS
-from ordermill.queries.inputs_sql import ORDER, gold, merged, silver, total
+from ordermill.queries.inputs_sql import (
+    GOLD,
+    MERGED_BRONZE,
+    NULL_SAFE_SILVER,
+    ORDER,
+    SERVED,
+    SILVER,
+    gold,
+    merged,
+    silver,
+    total,
+)
 from ordermill.queries.quality_sql import GATE
 
 _TABLES = f"""
@@ -30,3 +41,29 @@ TASK_STATUSES = f"""
     UNION ALL SELECT 4, 'ml_segmentation', if(reason IS NULL, 'success', 'skipped'),
                      if(reason IS NULL, dated_count, NULL),
                      if(reason IS NULL, dated_amount, NULL), NULL FROM outcome"""
+
+
+def _described(run_no: int, orders: str, purchases: str, customers: str) -> str:
+    tables = {
+        "bronze_orders": (f"SELECT {ORDER} FROM {orders}", "amount"),
+        "silver_orders": (f"FROM {purchases}", "amount"),
+        "gold_orders": (f"FROM {customers}", "total_spent"),
+        "customer_segments": (
+            f"SELECT *, '' AS customer_cluster FROM {customers} WHERE {SERVED}",
+            "total_spent",
+        ),
+    }
+    return " UNION ALL ".join(
+        f"""SELECT {run_no} AS run_no, '{name}' AS table_name,
+                   (SELECT string_agg(column_name, ',' ORDER BY column_name)
+                    FROM (DESCRIBE {rows})) AS column_names,
+                   count(*) AS row_count, count(DISTINCT customer_id) AS customer_count,
+                   coalesce({total(amount)}, 0) AS total_amount
+            FROM ({rows})"""
+        for name, (rows, amount) in tables.items()
+    )
+
+
+PUBLISHED_TABLES = f"""
+    {_described(1, "bronze_orders", SILVER, GOLD)}
+    UNION ALL {_described(2, MERGED_BRONZE, NULL_SAFE_SILVER, gold(NULL_SAFE_SILVER))}"""

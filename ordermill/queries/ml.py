@@ -1,14 +1,18 @@
 """Training, scoring and judging the customer segmentation."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.ml import diagnostics
 from ordermill.ml.features import feature_rows, standard_scores
 from ordermill.ml.registry import all_models, register_model
-from ordermill.ml.silhouette import silhouette_report, squared_silhouettes
-from ordermill.ml.training import refit, sweep_cluster_counts, train
-from ordermill.plans.segment import TASK, publish_segments, segment
+from ordermill.ml.silhouette import silhouette_report
+from ordermill.ml.training import refit, train
+from ordermill.plans.segment import (
+    compare_cluster_counts,
+    publish_segments,
+    segment,
+    store_silhouettes,
+)
 from ordermill.queries.inputs import FIRST_RUN, Inputs
 from ordermill.sources.schemas import CUSTOMER_KEY
 
@@ -53,20 +57,13 @@ def ml_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's exact silhouette under squared distance; low scores lie between segments."""
     inputs = Inputs(spark, data_dir)
-    warehouse, model = inputs.empty_warehouse(), inputs.model()
-    table = warehouse.table("customer_silhouettes")
-    scores = squared_silhouettes(inputs.features(), model)
-    mean = table.overwrite(scores, FIRST_RUN, {"mean": F.avg("silhouette")}).counts["mean"]
-    warehouse.metrics.record(FIRST_RUN, TASK, model_version=model.version, silhouette_squared=mean)
-    return table.read()
+    return store_silhouettes(inputs.empty_warehouse(), inputs.features(), inputs.model(), FIRST_RUN)
 
 
 def ml_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, inertia and silhouette of the best fit for each k from 2 to 6."""
     inputs = Inputs(spark, data_dir)
-    sweep = sweep_cluster_counts(inputs.features())
-    inputs.empty_warehouse().metrics.record(FIRST_RUN, TASK, **sweep.sweep_metrics())
-    return sweep.report()
+    return compare_cluster_counts(inputs.empty_warehouse(), inputs.features(), FIRST_RUN)
 
 
 def ml_kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,12 @@ def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.scorecard(Inputs(spark, data_dir).customers())
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of one city, with the customers and the revenue that they split."""
+    gold = Inputs(spark, data_dir).customers()
+    return cities.spelling_variants(stage(gold.select(*CUSTOMER_KEY, "total_spent")))
+
+
 def monthly_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue per month and city, with the city's rank in the month."""
     return cities.monthly_revenue(Inputs(spark, data_dir).silver())
@@ -29,6 +35,11 @@ def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rollup(Inputs(spark, data_dir).customers())
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers buy again in each month after their first order, and what they spend."""
+    return customers.cohort_retention(Inputs(spark, data_dir).silver(), AS_OF)
+
+
 def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between value bands once the incoming orders are merged."""
     inputs = Inputs(spark, data_dir)

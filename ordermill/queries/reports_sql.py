@@ -1,6 +1,16 @@
 """Expected results of the exact reports, in DuckDB's SQL."""
 
-from ordermill.queries.inputs_sql import GOLD, LATER_GOLD, SERVED, SILVER, band, cents, same, total
+from ordermill.queries.inputs_sql import (
+    GOLD,
+    LATER_GOLD,
+    SERVED,
+    SILVER,
+    TODAY,
+    band,
+    cents,
+    same,
+    total,
+)
 
 CITY_LEADERS = f"""
     SELECT city, customer_id, city_rank, total_spent, customer_segment
@@ -55,3 +65,36 @@ LAYERS_BY_CITY = f"""
         UNION ALL SELECT city, 'gold', 0, 0 FROM {GOLD}
         UNION ALL SELECT city, 'served', total_spent, total_orders FROM {GOLD} WHERE {SERVED})
     GROUP BY city"""
+
+SPELLING_VARIANTS = f"""
+    WITH keyed AS (
+        SELECT *, nfc_normalize(lower(trim(city, ' '))) AS city_key,
+               count(customer_id) OVER (PARTITION BY city_key, customer_id) > 1 AS split
+        FROM {GOLD} WHERE city IS NOT NULL),
+    spellings AS (
+        SELECT city_key, city, count(customer_id) AS customer_count,
+               count(*) FILTER (split) AS split_customers,
+               coalesce({total("total_spent")}, 0) AS revenue
+        FROM keyed GROUP BY city_key, city),
+    keys AS (
+        SELECT city_key, count(DISTINCT customer_id) AS key_customers,
+               coalesce({total("total_spent")}, 0) AS key_revenue
+        FROM keyed GROUP BY city_key HAVING count(DISTINCT city) > 1)
+    SELECT city_key, city,
+           first(city) OVER (PARTITION BY city_key ORDER BY customer_count DESC, city) AS main_city,
+           customer_count, split_customers, revenue, key_customers, key_revenue
+    FROM spellings JOIN keys USING (city_key)"""
+
+COHORT_RETENTION = f"""
+    WITH orders AS (
+        SELECT *, date_trunc('month', order_date)::DATE AS month,
+               min(month) OVER (PARTITION BY customer_id) AS cohort_month
+        FROM {SILVER} WHERE customer_id IS NOT NULL AND order_date <= {TODAY}),
+    sizes AS (
+        SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY 1)
+    SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size,
+           count(DISTINCT customer_id) AS active_customers,
+           active_customers / cohort_size AS retention, coalesce({total("amount")}, 0) AS revenue,
+           sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month) / cohort_size
+               AS spend_per_customer
+    FROM orders JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""

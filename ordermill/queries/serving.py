@@ -6,7 +6,8 @@ from ordermill.ml.features import feature_rows
 from ordermill.plans.publish import export_ranking, publish_report, report_refusals
 from ordermill.plans.segment import publish_segments
 from ordermill.queries.inputs import FIRST_RUN, Inputs
-from ordermill.serving import dashboard, lookups, requests
+from ordermill.serving import dashboard, lookups, questions, requests
+from ordermill.sources.scratch import stage
 
 
 def serve_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,11 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.with_models(inputs.warehouse_with_gold())
     publish_segments(warehouse, FIRST_RUN)
     return publish_report(warehouse, FIRST_RUN)
+
+
+def answer_free_text_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers, from gold and the segments, to the questions that stakeholders have typed."""
+    inputs = Inputs(spark, data_dir)
+    gold = stage(inputs.customers())
+    segments = inputs.model().label(feature_rows(gold))
+    return questions.answer_questions(inputs.questions(), gold, segments)

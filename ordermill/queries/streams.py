@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.queries.inputs import AS_OF, Inputs
-from ordermill.streaming import csv_files, customers, figures, medallion, orders
+from ordermill.streaming import csv_files, customers, figures, medallion, orders, recency
 
 
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,9 @@ def stream_band_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed purchases and refunds that moved a customer into another value band."""
     inputs = Inputs(spark, data_dir)
     return customers.stream_crossings(inputs.incoming_stream(), inputs.warehouse_with_bronze())
+
+
+def stream_recency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a streamed purchase, or the passing of time, changed a recency class."""
+    inputs = Inputs(spark, data_dir)
+    return recency.stream_recency_changes(inputs.incoming_stream(), inputs.warehouse_with_bronze())

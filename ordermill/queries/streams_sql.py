@@ -100,3 +100,23 @@ BAND_CROSSINGS = f"""
     SELECT row_id, customer_id, city, {band("spent - step")} AS old_segment,
            {band("spent")} AS new_segment, spent::DOUBLE AS total_spent
     FROM running WHERE old_segment <> new_segment"""
+
+RECENCY_CHANGES = f"""
+    WITH purchases AS (
+        SELECT customer_id, city, order_date, DATE '-infinity' AS known_since FROM {SILVER}
+        UNION ALL
+        SELECT customer_id, city, order_date, arrived_at::DATE FROM {_FIRST_ARRIVALS} n
+        ANTI JOIN bronze_orders b ON {same("n", "b", PURCHASE)}),
+    days AS (
+        SELECT unnest(generate_series(
+            min(arrived_at)::DATE - 1, max(arrived_at)::DATE, INTERVAL 1 DAY))::DATE AS as_of
+        FROM incoming_orders),
+    daily AS (
+        SELECT as_of, customer_id, city, max(order_date) FILTER (known_since <= as_of) AS latest,
+               CASE WHEN latest IS NULL THEN 'Absent' WHEN as_of - latest <= 90 THEN 'Active'
+                    WHEN as_of - latest <= 365 THEN 'Warm' ELSE 'Inactive' END AS class
+        FROM purchases, days WHERE customer_id IS NOT NULL GROUP BY as_of, customer_id, city)
+    SELECT as_of, customer_id, city,
+           lag(class) OVER (PARTITION BY customer_id, city ORDER BY as_of) AS old_class,
+           class AS new_class, latest AS last_order_date
+    FROM daily QUALIFY old_class <> new_class"""

@@ -32,6 +32,8 @@ def _models(warehouse: Warehouse) -> list[SegmentModel]:
 ANALYSES: dict[str, Callable[[Warehouse, date], DataFrame]] = {
     "city-leaderboards": lambda w, _: cities.leaderboards(w.gold.read()),
     "city-scorecard": lambda w, _: cities.scorecard(w.gold.read()),
+    "city-spellings": lambda w, _: cities.spelling_variants(w.gold.read()),
+    "cohorts": lambda w, today: customers.cohort_retention(w.silver.read(), today),
     "monthly-revenue": lambda w, _: cities.monthly_revenue(w.silver.read()),
     "customer-rollup": lambda w, _: customers.rollup(w.gold.read()),
     "duplicates": lambda w, _: reconciliation.duplicate_purchases(w.bronze.read()),

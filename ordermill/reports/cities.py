@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from ordermill.functions import money
 from ordermill.functions.bands import VALUE_LABELS, label_column
 from ordermill.functions.sorting import greatest_first
+from ordermill.functions.spelling import folded
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.ordering import with_ranks
+from ordermill.sources.scratch import stage_sized
 
 
 def leaderboards(gold: DataFrame, places: int = 10) -> DataFrame:
@@ -56,3 +58,51 @@ def monthly_revenue(silver: DataFrame) -> DataFrame:
         )
     )
     return with_ranks(months, greatest_first("revenue"), {"revenue_rank": month})
+
+
+def spelling_variants(gold: DataFrame) -> DataFrame:
+    """The spellings of a city that differ only in case, outer spaces or Unicode form.
+
+    Each has its own customers and revenue, and those of all spellings of its key. `main_city` is
+    the one with the most customers, and `split_customers` also buy under another.
+    """
+    of_key = Window.partitionBy("city_key")
+    by_customers = F.struct(-F.col("customer_count"), "city")
+    spellings = stage_sized(
+        gold.where("city IS NOT NULL")
+        .groupBy("city")
+        .agg(
+            F.count("customer_id").alias("customer_count"),
+            money.total_or_zero("total_spent").alias("revenue"),
+        )
+        .withColumn("city_key", folded(F.trim("city")))
+        .select(
+            "*",
+            F.count("*").over(of_key).alias("spellings"),
+            F.min(by_customers).over(of_key)["city"].alias("main_city"),
+            (F.sum(money.cents("revenue")).over(of_key) / 100).alias("key_revenue"),
+        )
+        .where("spellings > 1")
+    )
+    buyers = gold.where("customer_id IS NOT NULL").select("customer_id", "city")
+    of_buyer = Window.partitionBy("city_key", "customer_id")
+    shared = (
+        lookup_join(buyers, spellings, ["city"], "inner")
+        .select(
+            "city",
+            (F.count("*").over(of_buyer) > 1).alias("split"),
+            (F.min("city").over(of_buyer) == F.col("city")).alias("first"),
+        )
+        .groupBy("city")
+        .agg(F.count_if("split").alias("split"), F.count_if("first").alias("first"))
+    )
+    return spellings.frame.join(shared, "city", "left").select(
+        "city_key",
+        "city",
+        "main_city",
+        "customer_count",
+        F.expr("coalesce(split, 0) AS split_customers"),
+        "revenue",
+        F.coalesce(F.sum("first").over(of_key), F.lit(0)).alias("key_customers"),
+        "key_revenue",
+    )

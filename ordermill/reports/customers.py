@@ -1,6 +1,8 @@
 """Views of the customer base that cut across gold's rows."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
@@ -38,3 +40,32 @@ def band_moves(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
         F.coalesce("old.customer_segment", F.lit("Absent")).alias("old_segment"),
         F.coalesce("new.customer_segment", F.lit("Absent")).alias("new_segment"),
     ).agg(F.count("*").alias("customer_count"), change.alias("spend_change"))
+
+
+def cohort_retention(silver: DataFrame, as_of: date) -> DataFrame:
+    """By the month of their first order: how many customers buy in each month, and their spend.
+
+    Orders are reduced to a row per customer and month first, so no window holds more rows than
+    there are months.
+    """
+    monthly = (
+        silver.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= as_of))
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum(money.cents("amount")).alias("cents"))
+    )
+    cohorts = (
+        monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("active_customers"), F.expr("coalesce(sum(cents), 0) AS cents"))
+    )
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    size = F.first("active_customers").over(so_far)
+    return cohorts.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        size.alias("cohort_size"),
+        "active_customers",
+        (F.col("active_customers") / size).alias("retention"),
+        money.from_cents("cents").alias("revenue"),
+        (F.sum("cents").over(so_far) / 100 / size).alias("spend_per_customer"),
+    )
