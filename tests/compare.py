@@ -34,6 +34,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a query, and add up the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_rows(
     actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
 ) -> None:

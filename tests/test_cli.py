@@ -4,31 +4,35 @@ import json
 from contextlib import redirect_stdout
 from io import StringIO
 
+import numpy as np
 import pytest
 
 from ordermill.cli import main
 from ordermill.reports.catalogue import ANALYSES
 from ordermill.sources.schemas import INCOMING_ORDERS, ORDERS
 from ordermill.sources.warehouse import Warehouse
+from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import FEB, HIGH, JAN, SHOP_CSV, SHOP_SEGMENTS, arrivals, land, write_parquet
 
 # The rows that each report has for the shop.
 REPORT_ROWS = {
-    "city-leaderboards": 10,
+    "city-leaderboards": 9,
     "city-scorecard": 3,
-    "monthly-revenue": 9,
-    "customer-rollup": 10,
+    "city-spellings": 0,
+    "cohorts": 13,
+    "monthly-revenue": 12,
+    "customer-rollup": 9,
     "duplicates": 0,
     "stale-orders": 0,
     "layers": 3,
     "spend-quantiles": 20,
-    "approximate-ranks": 10,
+    "approximate-ranks": 9,
     "active-customers": 12,
     "clusters": 3,
     "bands-and-clusters": 9,
     "silhouette": 4,
-    "border-customers": 10,
+    "border-customers": 9,
     "cluster-counts": 5,
     "refitted-centres": 3,
     "model-comparison": 1,
@@ -58,29 +62,33 @@ def test_a_run_publishes_gold_with_the_best_clustering(shop):
 
 def test_a_run_records_counts_parameters_and_scores(shop):
     recorded = {entry["key"]: entry["value"] for entry in call(shop, "metrics")}
-    assert (recorded["bronze_row_count"], recorded["gold_row_count"]) == ("20", "10")
-    assert json.loads(recorded["band_distribution"])[HIGH] == 4
+    assert (recorded["bronze_row_count"], recorded["gold_row_count"]) == ("18", "9")
+    assert json.loads(recorded["band_distribution"])[HIGH] == 3
     assert (recorded["k"], recorded["seed"], recorded["model_version"]) == ("3", "42", "1")
-    assert float(recorded["inertia"]) == pytest.approx(14.798362)
-    assert float(recorded["silhouette"]) == pytest.approx(0.291801, abs=1e-3)
+    points = brute_force.standardised(np.array([(*row[2:5], row[6]) for row in SHOP_SEGMENTS]))
+    own = np.array([row[-1] for row in SHOP_SEGMENTS])
+    centres = np.array([points[own == label].mean(axis=0) for label in set(own)])
+    silhouette = brute_force.silhouettes(points, own).mean()
+    assert float(recorded["inertia"]) == pytest.approx(brute_force.inertia(points, centres))
+    assert float(recorded["silhouette"]) == pytest.approx(silhouette, abs=1e-3)
     assert {f"silhouette_k{k}" for k in range(2, 7)} <= set(recorded)
 
 
 def test_top_customers(shop):
     page = call(shop, "top-customers", "--offset", 2, "--limit", 3)
-    assert [row["customer_id"] for row in page] == [101, 108, 102]
+    assert [row["customer_id"] for row in page] == [23, 58, 36]
     assert call(shop, "top-customers", "--limit", 101, status=1) == []
 
 
 def test_segment_sizes_and_revenue(shop):
     sizes = call(shop, "customer-segments", "--cluster", HIGH)
-    assert sizes == [{"customer_cluster": HIGH, "customer_count": 3}]
+    assert sizes == [{"customer_cluster": HIGH, "customer_count": 2}]
     revenue = {row["city"]: row["revenue"] for row in call(shop, "revenue-by-city")}
-    assert revenue == {"Delhi": 5550, "Bangalore": 3650, "Mumbai": 3300}
+    assert revenue == {"Corwen": 4122, "Ashby": 4085.4, "Dunmere": 1935.4}
 
 
 def test_a_customer_is_found_or_not(shop):
-    assert [row["overall_rank"] for row in call(shop, "customer", 105)] == [1]
+    assert [row["overall_rank"] for row in call(shop, "customer", 41)] == [1]
     assert call(shop, "customer", 999, status=1) == []
 
 
@@ -91,7 +99,8 @@ def test_the_report_has_all_tiles(shop):
 
 def test_sql_sees_the_tables_by_name(shop):
     statement = "SELECT count(*) AS n FROM silver_orders JOIN gold_orders USING (customer_id)"
-    assert call(shop, "sql", statement) == [{"n": 20}]
+    assert call(shop, "sql", statement) == [{"n": 18}]
+    assert call(shop, "sql", "SELECT * FROM silver_orders", "--max-rows", 17, status=1) == []
 
 
 @pytest.mark.parametrize("analysis", ANALYSES)
@@ -118,27 +127,28 @@ def test_deliveries_into_an_adopted_table_and_what_they_changed(warehouse, tmp_p
 
 def test_tasks_one_by_one_and_a_correction_afterwards(warehouse, tmp_path):
     landing, incoming = land(tmp_path / "landing", shop=SHOP_CSV), tmp_path / "incoming.parquet"
-    write_parquet(incoming, arrivals(*[(13, 110, JAN, 650.0, "Delhi")] * 2), INCOMING_ORDERS)
+    write_parquet(incoming, arrivals(*[(511, 72, JAN, 650.0, "Dunmere")] * 2), INCOMING_ORDERS)
 
     def written(*arguments):
         return [line["written_rows"] for line in call(warehouse, *arguments)]
 
-    assert call(warehouse, "ingest", "--landing", landing)[0]["table_rows"] == 20
-    assert written("transform") == [10]
+    assert call(warehouse, "ingest", "--landing", landing)[0]["table_rows"] == 18
+    assert written("transform") == [9]
     assert all(check["passed"] for check in call(warehouse, "quality"))
     assert call(warehouse, "score", status=1) == []
-    assert written("backfill", "--as-of", "2026-02-01", "--months", 2) == [6]
+    assert written("backfill", "--as-of", "2026-02-01", "--months", 2) == [13]
     assert written("audit-merge", "--incoming", incoming) == [1, 0]
     changes = call(warehouse, "refresh", "--incoming", incoming)
     assert changes == [{"change_kind": "update", "count": 1}]
+    assert call(warehouse, "compact", "bronze_orders") == [{"folders": 1}]
 
 
 def test_jobs_that_keep_tables_of_their_own(shop, tmp_path):
     landing, incoming = land(tmp_path / "landing", shop=SHOP_CSV), tmp_path / "incoming.parquet"
-    write_parquet(incoming, arrivals((21, 110, JAN, 0.01, "Delhi")), INCOMING_ORDERS)
+    write_parquet(incoming, arrivals((519, 72, JAN, 0.01, "Dunmere")), INCOMING_ORDERS)
     call(shop, "declarative", "--landing", landing)
     call(shop, "stream-files", "--landing", landing)
     call(shop, "stream", "band-crossings", "--incoming", incoming)
     call(shop, "export-ranking")
     tables = ("declarative_metrics", "landed_orders", "band_crossings", "ranking_export")
-    assert [shop.table(name).read().count() for name in tables] == [10, 20, 1, 10]
+    assert [shop.table(name).read().count() for name in tables] == [9, 18, 1, 9]

@@ -1,11 +1,34 @@
 """The scheduled and the declarative job when things go wrong or are run again."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
+import pytest
+
+from ordermill.functions.bands import Bands
 from ordermill.plans import declarative
+from ordermill.plans.ingest import ingest
 from ordermill.plans.orders_job import JOB, run_orders_job, run_summary
+from ordermill.plans.segment import segment
+from ordermill.plans.validate import QualityGateError
+from ordermill.queries.jobs import orders_job_schedule
 from tests.compare import assert_rows, rows_of
-from tests.samples import SHOP_CSV, SHOP_GOLD, SHOP_SEGMENTS, TODAY, land
+from tests.samples import (
+    HEADER,
+    HIGH,
+    JAN,
+    LOW,
+    MEDIUM,
+    SHOP_CSV,
+    SHOP_GOLD,
+    SHOP_SEGMENTS,
+    TODAY,
+    land,
+    shop_orders,
+    write_tables,
+)
+
+# A refund without a purchase, which makes gold fail the gate.
+REFUND = "519,11,Ashby,2026-03-01,-50\n"
 
 
 def statuses(warehouse, run_id):
@@ -14,7 +37,7 @@ def statuses(warehouse, run_id):
 
 def test_a_failed_run_resumes_without_repeating_a_commit(warehouse, tmp_path, fail_commits):
     # An order without an id would be inserted again by any repeated merge.
-    landing = land(tmp_path / "landing", shop=SHOP_CSV.replace("\n20,", "\n,"))
+    landing = land(tmp_path / "landing", shop=SHOP_CSV.replace("\n518,", "\n,"))
     tables = [warehouse.bronze, warehouse.silver, warehouse.gold, warehouse.models]
 
     fail_commits("gold_orders", times=2)
@@ -27,39 +50,104 @@ def test_a_failed_run_resumes_without_repeating_a_commit(warehouse, tmp_path, fa
         assert run_orders_job(warehouse, landing, TODAY + timedelta(days=1), "run", sweep=())
         assert [len(table.history()) for table in (*tables, warehouse.segments)] == [1] * 5
     assert warehouse.metrics.values("run", "ml_segmentation")["attempts"] == 2
-    assert warehouse.bronze.read().count() == 20
+    assert warehouse.bronze.read().count() == 18
     assert_rows(warehouse.segments.read(), SHOP_SEGMENTS)
 
 
 def test_a_failed_gate_blocks_the_model_and_the_segments(warehouse, tmp_path):
-    # A refund without a purchase and an unreadable line, both made up for this test.
-    damage = "21,111,Delhi,2026-03-01,-50\n22,guest,Delhi,2026-03-01,10\n"
+    # The line with a guest in it is made up to be unreadable.
+    damage = f"{REFUND}520,guest,Ashby,2026-03-01,10\n"
     landing = land(tmp_path / "landing", shop=SHOP_CSV + damage)
     assert not run_orders_job(warehouse, landing, TODAY, "run")
     why = "total_spent must be > 0 — 1 violations; avg_order_value must be > 0 — 1 violations"
     assert rows_of(run_summary(warehouse, "run")) == [
-        (1, "ingest", "success", 21, 12450.0, None),
-        (2, "transform", "success", 11, 12450.0, None),
-        (3, "validate", "failed", 11, 12450.0, why),
+        (1, "ingest", "success", 19, 10092.8, None),
+        (2, "transform", "success", 10, 10092.8, None),
+        (3, "validate", "failed", 10, 10092.8, why),
         (4, "ml_segmentation", "skipped", None, None, None),
     ]
     assert warehouse.metrics.values("run", JOB)["status"] == "failed"
     assert warehouse.models.latest() is None and warehouse.segments.latest() is None
     quarantined = warehouse.quarantine.read().drop("line_text")
-    assert_rows(quarantined, [("shop.csv", 23, "customer_id", "unreadable")])
+    assert_rows(quarantined, [("shop.csv", 21, "customer_id", "unreadable")])
 
 
 def test_a_second_refresh_replaces_the_declarative_datasets(warehouse, tmp_path):
-    incomplete_and_free = "21,101,,2026-03-01,50\n22,111,Delhi,2026-03-15,0\n"
+    incomplete_and_free = "519,41,,2026-03-01,50\n520,11,Ashby,2026-03-15,0\n"
     landing = land(tmp_path / "landing", shop=SHOP_CSV + incomplete_and_free)
     declarative.refresh_datasets(warehouse, landing, "first")
     assert warehouse.metrics.values("first", declarative.VALIDATED) == {
-        "written_rows": 21,
-        "valid_amount_passed": 20,
+        "written_rows": 19,
+        "valid_amount_passed": 18,
         "valid_amount_failed": 1,
-        "valid_customer_passed": 21,
+        "valid_customer_passed": 19,
         "valid_customer_failed": 0,
     }
     land(tmp_path / "landing", shop=SHOP_CSV)
     metrics = declarative.refresh_datasets(warehouse, landing, "second")
     assert_rows(metrics, [row[:6] for row in SHOP_GOLD])
+
+
+def test_a_resumed_run_publishes_the_gold_that_passed_its_gate(warehouse, tmp_path, fail_commits):
+    clean, faulty = land(tmp_path / "a", x=SHOP_CSV), land(tmp_path / "b", x=f"{HEADER}\n{REFUND}")
+    fail_commits("segment_models", times=2)
+    assert not run_orders_job(warehouse, clean, TODAY, "a", sweep=())
+    assert not run_orders_job(warehouse, faulty, TODAY, "b")
+    with pytest.raises(QualityGateError):
+        segment(warehouse, "b")
+
+    assert run_orders_job(warehouse, clean, TODAY, "a", sweep=())
+    assert_rows(warehouse.segments.read(), SHOP_SEGMENTS)
+
+
+@pytest.mark.parametrize(
+    ("stop", "table"), [("ingest", "silver_orders"), ("validate", "customer_segments")]
+)
+def test_a_stopped_run_never_writes_over_a_later_one(warehouse, tmp_path, stop, table):
+    landing = land(tmp_path / "landing", shop=SHOP_CSV)
+    assert run_orders_job(warehouse, landing, TODAY, "early", last_task=stop)
+    assert warehouse.metrics.values("early", JOB)["status"] == "stopped"
+    assert run_orders_job(warehouse, landing, TODAY, "late", sweep=())
+    assert warehouse.metrics.values("late", JOB)["status"] == "success"
+    assert warehouse.table("reports/run-late").latest()
+
+    assert not run_orders_job(warehouse, landing, TODAY, "early", sweep=())
+    (failed,) = run_summary(warehouse, "early").where("status = 'failed'").collect()
+    assert failed.fail_reason.startswith(f"Run late has written {table}")
+    assert {warehouse.gold.latest().commit_id, warehouse.segments.latest().commit_id} == {"late"}
+
+
+def test_a_run_takes_its_own_thresholds(warehouse, tmp_path):
+    landing = land(tmp_path / "landing", shop=SHOP_CSV.replace("89,Corwen", "89,"))
+    limits = {"bands": Bands(3000, 50), "max_null_rate": 0.2}
+    assert run_orders_job(warehouse, landing, TODAY, "run", last_task="validate", **limits)
+    bands = warehouse.metrics.values("run", "validate")["band_distribution"]
+    assert bands == {HIGH: 1, MEDIUM: 7, LOW: 1}
+
+
+def test_no_amount_is_too_large_to_be_loaded(warehouse, tmp_path):
+    for run_id, amounts, total in [("a", [1e17, 1e300], 1e300), ("b", [1e17, 16.0], 1e17 + 16)]:
+        text = "\n".join(["id,amount", *(f"{no},{amount}" for no, amount in enumerate(amounts))])
+        ingest(warehouse, land(tmp_path / run_id, orders=text), run_id)
+        assert_rows(warehouse.bronze.read().select("id", "amount"), enumerate(amounts))
+        assert warehouse.metrics.values(run_id, "ingest")["total_amount"] == total
+
+
+def test_each_delivery_gets_a_run_with_its_own_day_and_model(spark, tmp_path):
+    deliveries = {
+        date(2026, 3, 1): [(1, 11, JAN, -50.0, "Ashby")],
+        TODAY: shop_orders(),
+        TODAY + timedelta(10): [(2, 11, JAN, 50.0, None)],
+    }
+    incoming = [
+        (*order, 100 * number + no, number, datetime(day.year, day.month, day.day, 23))
+        for number, (day, orders) in enumerate(deliveries.items(), start=1)
+        for no, order in enumerate(orders)
+    ]
+    write_tables(tmp_path, {"incoming_orders": incoming})
+    later = [(*row[:6], row[6] + 10, *row[7:]) for row in SHOP_SEGMENTS]
+    assert_rows(
+        orders_job_schedule(spark, str(tmp_path)),
+        [(2, TODAY, 1, *row) for row in SHOP_SEGMENTS]
+        + [(3, TODAY + timedelta(10), 2, *row) for row in later],
+    )

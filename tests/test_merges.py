@@ -11,11 +11,10 @@ from ordermill.operators.gold import to_gold
 from ordermill.plans.bronze import merge_orders
 from ordermill.plans.deliveries import merge_deliveries
 from ordermill.plans.refresh import refresh_gold
-from ordermill.plans.transform import backfill_gold, transform, update_silver
-from ordermill.plans.versions import read_with_actions
+from ordermill.plans.transform import backfill_gold, missing_purchases, transform, update_silver
 from ordermill.sources.schemas import INCOMING_ORDERS, ORDER_COLUMNS
 from ordermill.sources.scratch import measure
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of, shuffled_rows
 from tests.samples import FEB, JAN, MAR, TODAY, arrivals, awkward_order, frame, orders
 
 
@@ -47,7 +46,7 @@ def test_only_another_amount_or_date_replaces_an_order(warehouse):
         *[(6, 60, MAR, 1.0, "Oak")] * 2,
     )
     assert_rows(
-        read_with_actions(warehouse.bronze, version),
+        warehouse.bronze.read_with_actions(version),
         [
             (1, 12, JAN, 6.0, "Elm", "updated"),
             (1, 10, JAN, 6.0, "Ash", "kept"),
@@ -62,14 +61,35 @@ def test_only_another_amount_or_date_replaces_an_order(warehouse):
     assert (version.counts["table_rows"], version.counts["table_cents"]) == (9, 2900)
 
 
-def test_files_without_a_corrected_order_are_not_written_again(spark, warehouse):
-    bronze = warehouse.bronze
-    bronze.append(orders(spark, (1, 10, JAN, 5.0, "Ash")), "january")
-    january = set(bronze.read().inputFiles())
-    bronze.append(orders(spark, (2, 10, FEB, 5.0, "Ash")), "february")
-    version = merge(warehouse, "fix", (1, 10, JAN, 5.0, "Ash"), (2, 10, FEB, 6.0, "Ash"))
-    assert january < set(bronze.read().inputFiles())
-    assert_rows(bronze.read_written(version).select("id", "amount"), [(2, 6.0)])
+def test_scattered_corrections_write_only_themselves(warehouse):
+    bronze, stored = warehouse.bronze, [(no, no, JAN, 5.0, "Ash") for no in range(1000)]
+    first = merge(warehouse, "load", *stored)
+    second = merge(warehouse, "fix", *((no, no, JAN, 6.0, "Ash") for no in range(0, 1000, 100)))
+    assert second.carried == first.paths and bronze.read_written(second).count() == 10
+    assert_rows(bronze.read(first), stored)
+    assert_rows(bronze.read().groupBy("amount").count(), [(5.0, 990), (6.0, 10)])
+
+
+def test_corrections_there_and_back_survive_compaction(spark, warehouse, without_broadcasts):
+    bronze, five, six = warehouse.bronze, (1, 10, None, 5.0, "Ash"), (1, 10, None, 6.0, "Ash")
+    versions = [merge(warehouse, str(no), row, row) for no, row in enumerate([five, six] * 2)]
+    bronze.append(orders(spark, five), "repair")
+    assert_rows(bronze.read(), [six, six, five])
+    merge(warehouse, "last", (1, 10, None, 5.0, "Elm"))
+    assert_rows(bronze.read(), [five, *[(1, 10, None, 5.0, "Elm")] * 2])
+    assert bronze.latest().counts["table_cents"] == 1500 and len(bronze.latest().paths) == 2
+    assert [rows_of(bronze.read(version)) for version in versions[1:3]] == [[six] * 2, [five] * 2]
+
+
+def test_silver_shuffles_only_changed_orders_and_their_months(warehouse, without_broadcasts):
+    stored = [(no, no, FEB if no < 10 else JAN, 5.0, "Ash") for no in range(1000)]
+    merge(warehouse, "load", *stored, (1000, None, JAN, 5.0, "Ash"))
+    update_silver(warehouse, "load")
+    source = merge(warehouse, "fix", (1, 1, FEB, 6.0, "Ash"), (2000, 2, FEB, 5.0, "Ash"))
+    missing = missing_purchases(warehouse, source, null_safe=False)
+    assert_rows(missing.select("id"), [(1,), (1000,)])
+    # February's ten purchases, the order without a customer, and the two changes a few times.
+    assert shuffled_rows(missing) <= 10 + 1 + 2 * 4
 
 
 def test_catching_up_goes_on_with_the_first_uncommitted_delivery(spark, warehouse, fail_commits):
@@ -93,6 +113,9 @@ def test_catching_up_goes_on_with_the_first_uncommitted_delivery(spark, warehous
     assert_rows(bronze.read(), [rows[no][:5] for no in (1, 3, 4)])
     with pytest.raises(ValueError, match="must arrive whole"):
         merge_deliveries(bronze, frame(spark, rows[:1], INCOMING_ORDERS))
+    overtaken = frame(spark, arrivals(rows[0][:5], delivery_no=5), INCOMING_ORDERS)
+    with pytest.raises(ValueError, match="too late"):
+        merge_deliveries(bronze, overtaken)
 
 
 def test_the_second_half_of_a_delivery_is_not_taken_for_a_replay(spark, warehouse):
@@ -142,6 +165,21 @@ def test_a_refresh_leaves_the_gold_of_a_full_rebuild(spark, warehouse):
     assert_rows(warehouse.gold.read(), to_gold(to_silver(warehouse.bronze.read()), TODAY))
 
 
+@pytest.mark.parametrize("meanwhile", ["merge", "append", "transform"])
+def test_a_refresh_misses_nothing_that_happened_since_gold(spark, warehouse, meanwhile):
+    merge(warehouse, "first", (1, 1, JAN, 5.0, "Ash"))
+    transform(warehouse, TODAY, "first")
+    if meanwhile == "append":
+        warehouse.bronze.append(orders(spark, (2, 2, JAN, 5.0, "Ash")), "between")
+    else:
+        merge(warehouse, "between", (2, 2, JAN, 5.0, "Ash"), (1, 1, JAN, 7.0, "Ash"))
+    if meanwhile == "transform":
+        transform(warehouse, TODAY, "between")
+    refresh_gold(warehouse, merge(warehouse, "last", (3, 3, JAN, 5.0, "Ash")), TODAY, "last")
+    counted = warehouse.gold.read().select("customer_id", "total_orders")
+    assert_rows(counted, [(1, 1), (2, 1), (3, 1)])
+
+
 def test_a_backfill_replaces_only_the_snapshots_of_its_dates(spark, warehouse):
     history = warehouse.gold_history
     backfill_gold(history, orders(spark, (1, 10, JAN, 5.0, "Ash")), [JAN, FEB, MAR], "first")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans.validate import Verdict, judge
+from ordermill.plans.validate import Verdict, judge, report_quality
 from ordermill.sources.schemas import GOLD
 from tests.compare import rows_of
 from tests.samples import SHOP_GOLD, frame
@@ -20,7 +20,7 @@ def spoil(gold, **expressions):
 
 def test_extra_columns_and_nulls_in_optional_ones_pass(gold):
     nulls = {"city_rank": "int(NULL)", "customer_segment": "string(NULL)"}
-    assert judge(spoil(gold, note="'extra'", **nulls)) == Verdict(10)
+    assert judge(spoil(gold, note="'extra'", **nulls)) == Verdict(9)
 
 
 def test_empty_gold_fails_before_its_schema_is_judged(gold):
@@ -29,12 +29,12 @@ def test_empty_gold_fails_before_its_schema_is_judged(gold):
 
 def test_every_missing_or_mistyped_column_is_named(gold):
     verdict = judge(spoil(gold.drop("city"), total_spent="'a lot'"))
-    assert verdict == Verdict(10, "schema", "city is missing; total_spent is string, not double")
+    assert verdict == Verdict(9, "schema", "city is missing; total_spent is string, not double")
 
 
 def test_nulls_fail_before_ranges_are_judged(spark, gold):
-    verdict = judge(spoil(gold, city="nullif(city, 'Mumbai')", city_rank="0"))
-    assert verdict == Verdict(10, "nulls", "city has 3 nulls (30.00%)")
+    verdict = judge(spoil(gold, city="nullif(city, 'Ashby')", city_rank="0"))
+    assert verdict == Verdict(9, "nulls", "city has 3 nulls (33.33%)")
     statuses = [row[2] for row in rows_of(verdict.stages(spark))]
     assert statuses == ["passed", "passed", "failed", "skipped"]
 
@@ -44,10 +44,24 @@ def test_each_broken_rule_gives_a_reason(gold):
         gold,
         total_spent="total_spent - 600",
         overall_rank="overall_rank - 1",
-        customer_segment="if(city = 'Delhi', 'VIP', customer_segment)",
+        customer_segment="if(city = 'Corwen', 'VIP', customer_segment)",
     )
     assert judge(broken).fail_reason.split("; ") == [
-        "total_spent must be > 0 — 2 violations",
+        "total_spent must be > 0 — 4 violations",
         "overall_rank must be >= 1 — 1 violations",
-        "customer_segment must be valid — 4 violations",
+        "customer_segment must be valid — 3 violations",
     ]
+
+
+def test_nulls_pass_up_to_the_allowed_rate(gold):
+    a_third_null = spoil(gold, city="nullif(city, 'Ashby')")
+    assert judge(a_third_null, max_null_rate=1 / 3) == Verdict(9)
+    assert judge(a_third_null, max_null_rate=0.33).failed_stage == "nulls"
+
+
+def test_the_report_is_kept_with_the_run(warehouse, gold):
+    warehouse.gold.overwrite(spoil(gold, city="nullif(city, 'Ashby')"), "run")
+    report_quality(warehouse, "run")
+    recorded = warehouse.metrics.values("run", "quality_report")
+    assert len(recorded) == 20
+    assert {check: count for check, count in recorded.items() if count} == {"nulls: city": 3}

@@ -32,6 +32,7 @@ EXPECTED = {
     jobs.orders_job_run: jobs_sql.TASK_STATUSES,
     jobs.orders_job_resume: jobs_sql.METRICS_AFTER_INGEST,
     jobs.ingest_orders: jobs_sql.INGESTED_ORDERS,
+    jobs.catalog_publish: jobs_sql.PUBLISHED_TABLES,
     csv_files.bronze_cast: csv_files_sql.READABLE_ORDERS,
     csv_files.csv_rejected_lines: csv_files_sql.UNREADABLE_LINES,
     csv_files.csv_schema_inference: csv_files_sql.INFERRED_COLUMN_TYPES,
@@ -46,6 +47,7 @@ EXPECTED = {
     silver.silver_stale_orders: silver_sql.STALE_PURCHASES,
     gold.gold_customer_metrics: gold_sql.CUSTOMER_METRICS,
     gold.gold_merge_upsert: gold_sql.METRICS_AFTER_NEXT_RUN,
+    gold.transform_null_safe: gold_sql.METRICS_AFTER_NULL_SAFE_RUN,
     gold.gold_incremental_refresh: gold_sql.CHANGED_CUSTOMERS,
     gold.gold_month_end_backfill: gold_sql.MONTH_END_METRICS,
     quality.validate_gold: quality_sql.GATE_STAGES,
@@ -67,6 +69,8 @@ EXPECTED = {
     serving.dashboard_report: serving_sql.REPORT_TILES,
     reports.city_leaderboards: reports_sql.CITY_LEADERS,
     reports.city_scorecard: reports_sql.CITY_SCORECARD,
+    reports.city_spelling_variants: reports_sql.SPELLING_VARIANTS,
+    reports.customer_cohort_retention: reports_sql.COHORT_RETENTION,
     reports.monthly_city_revenue: reports_sql.MONTHLY_CITY_REVENUE,
     reports.customer_rollup: reports_sql.CUSTOMERS_ACROSS_CITIES,
     reports.band_migration: reports_sql.BAND_MOVES,
@@ -88,6 +92,7 @@ EXPECTED = {
     streams.stream_city_daily_revenue: streams_sql.CITY_DAILY_REVENUE,
     streams.stream_segment_scoring: streams_sql.RESCORED_CUSTOMERS,
     streams.stream_band_crossings: streams_sql.BAND_CROSSINGS,
+    streams.stream_recency_changes: streams_sql.RECENCY_CHANGES,
 }
 
 # Between them, these reach every join that is planned differently for large data.

@@ -10,6 +10,7 @@ from ordermill.ml.model import SegmentModel
 from ordermill.ml.registry import all_models, register_model
 from ordermill.ml.silhouette import silhouette_report, squared_silhouettes
 from ordermill.ml.training import sweep_cluster_counts, train
+from ordermill.plans.segment import TASK, compare_cluster_counts, store_silhouettes
 from ordermill.queries import jobs, ml
 from ordermill.queries.csv_files_sql import READABLE_ORDERS
 from ordermill.queries.inputs import Inputs
@@ -170,9 +171,36 @@ def test_one_occupied_cluster_has_no_silhouette_and_no_names(spark):
 
 def test_the_registry_keeps_versions_and_a_model_checks_its_input(spark, warehouse):
     centres = ((0.1,) * 4, (1 / 3,) * 4, (-2e-9,) * 4)
-    model = SegmentModel(UNSCALED, centres, tuple(LABELS), "total_spent double")
+    model = SegmentModel(UNSCALED, centres, tuple(LABELS), "total_spent double", ((1.0,) * 4,))
     first, second, again = (register_model(warehouse.models, model, run) for run in "aba")
     assert (first.version, second.version, first.centres) == (1, 2, centres)
     assert all_models(warehouse.models.read()) == [again, second]
+    assert second.input_example == model.input_example
     with pytest.raises(TypeError, match="total_spent"):
         second.label(customers(spark, []).withColumn("total_spent", F.lit("a lot")))
+
+
+def test_a_start_that_trails_at_first_can_still_win(spark):
+    spends = [*np.linspace(0, 100, 101), *[150.0] * 8]
+    rows = customers(spark, [(0, float(spend), 0.0, 0) for spend in spends])
+    slow, stuck = (np.outer(at, [0, 1, 0, 0]) for at in ([0.0, 1.0], [50.0, 151.0]))
+    with points.Points(rows, UNSCALED) as scaled:
+        early = kmeans.lloyd(scaled, [slow, stuck], max_iterations=2)
+        (best,) = kmeans.best_of(scaled, [slow, stuck]).values()
+    assert best.inertia < early[1].inertia < early[0].inertia
+
+
+def test_scores_are_recorded_and_a_model_keeps_an_example(spark, warehouse):
+    features = [(1, spend, 1.0, 1) for spend in (0.0, 2.0, 10.0, 12.0, 50.0, 52.0, 54.0)]
+    rows = customers(spark, features)
+    sweep = compare_cluster_counts(warehouse, rows, "sweep").collect()
+    recorded = warehouse.metrics.values("sweep", TASK)
+    assert recorded == {f"silhouette_k{fit.k}": fit.silhouette for fit in sweep}
+
+    pairs = SegmentModel(UNSCALED, ((1.0, 1.0, 1.0, 1.0), (1.0, 11.0, 1.0, 1.0)))
+    store_silhouettes(warehouse, rows.where("total_spent < 20"), pairs, "border")
+    mean = warehouse.metrics.values("border", TASK)["silhouette_squared"]
+    assert mean == pytest.approx(1 - (4 / 122 + 4 / 82) / 2)
+
+    example = train(rows, evaluate=False).model().input_example
+    assert len(example) == 5 and set(example) < set(features)

@@ -2,13 +2,15 @@
 
 import pytest
 
+from ordermill.ml.features import Scaling
+from ordermill.ml.model import SegmentModel
 from ordermill.plans.publish import publish_report
-from ordermill.plans.segment import TASK
+from ordermill.plans.segment import publish_segments
 from ordermill.serving import lookups
 from ordermill.sources.schemas import GOLD
 from ordermill.sources.scratch import stage
 from tests.compare import assert_rows, plan_of, rows_of
-from tests.samples import JAN, SHOP_GOLD, SHOP_SEGMENTS, frame
+from tests.samples import JAN, SHOP_GOLD, frame
 
 RANKING = [(9, "Elm", 80.0), (1, "", 50.0), (1, "Ash", 50.0), (1, None, 50.0), (2, "Ash", 50.0)]
 
@@ -49,18 +51,19 @@ def test_a_profile_is_that_of_the_lowest_city(customers):
 
 
 def test_a_report_shows_its_own_run_even_after_later_ones(spark, warehouse):
-    gold = warehouse.gold.overwrite(frame(spark, SHOP_GOLD, GOLD), "first")
-    segments = frame(spark, SHOP_SEGMENTS, f"{GOLD.toDDL()}, customer_cluster string")
-    warehouse.segments.overwrite(segments, "first")
-    warehouse.metrics.record("first", TASK, gold_version=gold.number)
-    warehouse.gold.overwrite(frame(spark, [], GOLD), "second")
+    by_spend = tuple((0.0, spend, 0.0, 0.0) for spend in (3000.0, 1000.0, 0.0))
+    model = SegmentModel(Scaling((0.0,) * 4, (1.0,) * 4), by_spend)
+    warehouse.gold.overwrite(frame(spark, SHOP_GOLD, GOLD), "earlier")
+    publish_segments(warehouse, "first", model)
+    warehouse.gold.overwrite(frame(spark, SHOP_GOLD[1:], GOLD), "second")
+    publish_segments(warehouse, "first", model)
 
     assert_rows(
         publish_report(warehouse, "first").where("position = 1").drop("position"),
         [
-            ("top_customers", "Delhi", 105, 2400.0),
-            ("revenue_by_city", "Delhi", None, 5550.0),
-            ("recency", "Active", None, 10.0),
+            ("top_customers", "Corwen", 41, 3100.0),
+            ("revenue_by_city", "Corwen", None, 4122.0),
+            ("recency", "Active", None, 6.0),
             ("segments", "Medium Value", None, 4.0),
         ],
     )

@@ -1,19 +1,48 @@
 """However a stream is cut, killed and restarted, its table ends as one batch query says."""
 
+import os
+import random
 import shutil
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ordermill.ml.registry import current_model
+from ordermill.ml.features import Scaling
+from ordermill.ml.model import SegmentModel
+from ordermill.ml.registry import register_model
 from ordermill.queries import streams, streams_sql
 from ordermill.queries.inputs import Inputs
 from ordermill.sources.schemas import INCOMING_ORDERS
-from ordermill.streaming import csv_files, customers, figures, medallion, orders
+from ordermill.sources.scratch import measure
+from ordermill.sources.tables import Fold
+from ordermill.streaming import (
+    csv_files,
+    customers,
+    figures,
+    inbox,
+    medallion,
+    orders,
+    recency,
+    runner,
+    state,
+)
 from ordermill.streaming.runner import watch_orders
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import HEADER, JAN, TODAY, arrivals, land, write_parquet, write_tables
+from tests.samples import (
+    FEB,
+    HEADER,
+    JAN,
+    MAR,
+    TODAY,
+    arrivals,
+    frame,
+    land,
+    write_parquet,
+    write_tables,
+)
 
 
 def layers(incoming, warehouse):
@@ -22,8 +51,7 @@ def layers(incoming, warehouse):
 
 
 def scores(incoming, warehouse):
-    model = current_model(warehouse.models.read())
-    return customers.stream_scores(incoming, warehouse, model, TODAY)
+    return customers.stream_scores(incoming, warehouse, as_of=TODAY)
 
 
 # Each job with the table that it commits last, and with what it must return in the end.
@@ -36,6 +64,7 @@ JOBS = {
     figures.stream_customer_metrics: (figures.METRICS, streams_sql.COMPLETE_ORDER_METRICS),
     figures.stream_hourly_quality: (figures.HOURLY_QUALITY, streams_sql.HOURLY_QUALITY),
     figures.stream_daily_revenue: (figures.DAILY_REVENUE, streams_sql.CITY_DAILY_REVENUE),
+    recency.stream_recency_changes: (recency.CHANGES, streams_sql.RECENCY_CHANGES),
 }
 
 
@@ -57,12 +86,158 @@ def test_a_stream_survives_dying_inside_a_batch(spark, awkward_dir, tmp_path, fa
     run()
     deliver(2, 3, 4)
     fail_commits(last_table)
-    with pytest.raises(StreamingQueryException, match="storage went away"):
+    with pytest.raises((StreamingQueryException, ConnectionError), match="storage went away"):
         run()
     deliver(5, 6)
     assert_matches_sql(run(), expected, awkward_dir)
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_files_may_come_singly_shuffled_and_late(spark, awkward_dir, tmp_path, job):
+    inputs = Inputs(spark, awkward_dir)
+    warehouse = inputs.with_models(inputs.warehouse_with_bronze())
+    rows, pick = rows_of(inputs.incoming()), random.Random(2)
+
+    # A delivery has sixty rows, so the files cut deliveries in two, and so does each stop.
+    for landed in ([(0, 30), (30, 90)], [(150, 200), (270, 360)], [(90, 150), (200, 270)]):
+        for start, stop in landed:
+            write_parquet(tmp_path / f"{start}.parquet", rows[start:stop], INCOMING_ORDERS)
+            os.utime(tmp_path / f"{start}.parquet", (0, 10**9 - start - pick.randrange(20)))
+        result = job(watch_orders(spark, str(tmp_path), files_per_batch=1), warehouse)
+    assert_matches_sql(result, JOBS[job][1], awkward_dir)
+
+
+def test_a_held_delivery_is_merged_once_and_whole(spark, warehouse, tmp_path):
+    halves = arrivals((1, 10, JAN, 5.0, "Ash"), (1, 10, JAN, 6.0, "Ash"))
+    merged = []
+    for no, row in enumerate([*halves, *arrivals((2, 20, JAN, 7.0, "Elm"), delivery_no=2)]):
+        write_parquet(tmp_path / "feed" / f"{no}.parquet", [row], INCOMING_ORDERS)
+        incoming = watch_orders(spark, str(tmp_path / "feed"))
+        medallion.stream_layers(incoming, warehouse, TODAY, hold_last=True)
+        merged.append(len(warehouse.bronze.history()))
+    assert merged == [0, 0, 1]
+    assert_rows(warehouse.bronze.read(), [row[:5] for row in halves])
+    recorded = warehouse.metrics.values(warehouse.gold.latest().commit_id, medallion.JOB)
+    assert recorded == {"bronze_row_count": 2, "gold_row_count": 1}
+
+
+def test_late_rows_never_undo_what_another_job_wrote(spark, warehouse, tmp_path):
+    early, late = arrivals((1, 10, JAN, 5.0, "Ash"), (None, 10, JAN, 6.0, "Ash"))
+    write_parquet(tmp_path / "feed" / "a.parquet", [late], INCOMING_ORDERS)
+    orders.stream_current_orders(watch_orders(spark, str(tmp_path / "feed")), warehouse)
+    set_aside = warehouse.table(orders.ORDERS_WITHOUT_ID)
+    assert_rows(set_aside.read(), [late])
+
+    set_aside.append(set_aside.read(), "by hand")
+    write_parquet(tmp_path / "feed" / "b.parquet", [early], INCOMING_ORDERS)
+    with pytest.raises(RuntimeError, match="another job"):
+        orders.stream_current_orders(watch_orders(spark, str(tmp_path / "feed")), warehouse)
+
+
+def test_a_running_stream_follows_the_calendar(spark, warehouse, tmp_path, monkeypatch):
+    days = [TODAY, TODAY + timedelta(1)]
+
+    def next_day(seconds):
+        assert seconds == 60
+        del days[0]
+        if not days:
+            raise InterruptedError
+
+    monkeypatch.setattr(runner, "today", lambda: days[0])
+    monkeypatch.setattr(inbox, "sleep", next_day)
+    write_parquet(tmp_path / "a.parquet", arrivals((1, 10, MAR, 5.0, "Ash")), INCOMING_ORDERS)
+    with pytest.raises(InterruptedError):
+        incoming = watch_orders(spark, str(tmp_path / "a.parquet"))
+        medallion.stream_layers(incoming, warehouse, every="1 minute")
+    gold = warehouse.gold
+    assert [gold.read(v).first().days_since_last_order for v in gold.history()] == [17, 18]
+
+
+def test_a_running_stream_scores_with_the_newest_model(spark, warehouse, tmp_path, monkeypatch):
+    near, far = (0.0,) * 4, (1e6,) * 4
+    waiting = [(1, (near, far)), (2, (far, near))]
+
+    def register_and_deliver(_=None):
+        if not waiting:
+            raise InterruptedError
+        no, centres = waiting.pop(0)
+        register_model(warehouse.models, SegmentModel(Scaling(near, (1.0,) * 4), centres), str(no))
+        delivery = arrivals((no, no, MAR, 5.0, "Ash"), delivery_no=no)
+        write_parquet(tmp_path / "feed" / f"{no}.parquet", delivery, INCOMING_ORDERS)
+
+    monkeypatch.setattr(inbox, "sleep", register_and_deliver)
+    register_and_deliver()
+    with pytest.raises(InterruptedError):
+        incoming = watch_orders(spark, str(tmp_path / "feed"))
+        customers.stream_scores(incoming, warehouse, every="1 second")
+    scored = warehouse.table(customers.SCORES).read()
+    assert_rows(scored.select("customer_id", "cluster_no"), [(1, 0), (2, 1)])
+
+
+def test_each_batch_records_its_expectations(spark, warehouse, tmp_path):
+    rows = arrivals((1, 10, JAN, 5.0, "Ash"), (2, 10, JAN, 0.0, "Ash"), (3, None, JAN, 5.0, "Ash"))
+    write_parquet(tmp_path / "a.parquet", rows, INCOMING_ORDERS)
+    figures.stream_customer_metrics(watch_orders(spark, str(tmp_path / "a.parquet")), warehouse)
+    assert warehouse.metrics.values(f"{figures.METRICS}-0", figures.METRICS) == {
+        "valid_amount_passed": 1,
+        "valid_amount_failed": 1,
+        "valid_customer_passed": 2,
+        "valid_customer_failed": 0,
+    }
+
+
+def test_a_batch_of_one_month_reads_one_month_of_purchases(spark, warehouse, monkeypatch):
+    def batch(*days):
+        rows = arrivals(*((1, 10, day, 5.0, "Ash") for day in days))
+        return measure(frame(spark, rows, INCOMING_ORDERS))
+
+    monkeypatch.setattr(state, "MAX_FOLDERS", 1)
+    known = warehouse.table("purchases")
+    for no, days in enumerate([(JAN, FEB, None), (FEB + timedelta(1),), (MAR,)]):
+        state.add_purchases(known, batch(*days), str(no))
+    assert len(known.latest().paths) == 4 and known.read().count() == 5
+
+    unknown = state.new_purchases(batch(FEB, FEB + timedelta(2)), known)
+    assert {Path(file).parent.name for file in unknown.inputFiles()} == {"part=2026-02-01"}
+    assert_rows(unknown.select("order_date"), [(FEB + timedelta(2),)])
+
+
+def test_small_batches_leave_large_state_unwritten(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(state, "MAX_FOLDERS", 2)
+    table, fold = warehouse.table("sums"), Fold(["id"], ["sum(n) AS n"])
+    written = [
+        state.accumulate(table, spark.range(keys).withColumn("n", F.expr("1L")), fold, str(no))
+        for no, keys in enumerate([10, 1, 2, 1, 20, 1])
+    ]
+    assert [version.counts["written_rows"] for version in written] == [10, 1, 2, 2, 20, 20]
+    assert [len(version.paths) for version in written] == [1, 2, 3, 2, 3, 1]
+    assert [table.read(version).where("id = 0").first().n for version in written] == [*range(1, 7)]
+
+
+def test_recency_changes_by_waiting_and_by_buying(spark, tmp_path):
+    def day(no):
+        return date(2026, 3, 1) + timedelta(no)
+
+    stored = [(1, 1, day(-91), 5.0, "Ash"), (2, 2, day(-364), 5.0, None), (3, 3, day(-90), 5.0, "")]
+    bought = [(4, 4, day(-89), 0), (5, 3, day(1), 1), (6, 2, day(3), 4), (7, 1, day(-91), 4)]
+    incoming = [
+        (no, customer, ordered, 5.0, {2: None, 3: ""}.get(customer, "Elm"), no, 1, arrived)
+        for no, customer, ordered, waited in bought
+        for arrived in [datetime(2026, 3, 1 + waited, 12)]
+    ]
+    write_tables(tmp_path, {"bronze_orders": stored, "incoming_orders": incoming})
+    assert_rows(
+        streams.stream_recency_changes(spark, str(tmp_path)),
+        [
+            (day(0), 1, "Ash", "Active", "Warm", day(-91)),
+            (day(0), 4, "Elm", "Absent", "Active", day(-89)),
+            (day(2), 4, "Elm", "Active", "Warm", day(-89)),
+            (day(2), 2, None, "Warm", "Inactive", day(-364)),
+            (day(4), 2, None, "Inactive", "Active", day(3)),
+        ],
+    )
+
+
 def test_a_replayed_or_empty_delivery_changes_no_table(spark, warehouse, tmp_path):
     feed = tmp_path / "feed"
     write_parquet(feed / "first.parquet", arrivals((None, None, JAN, 5.0, None)), INCOMING_ORDERS)
