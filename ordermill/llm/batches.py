@@ -34,6 +34,8 @@ def bounded(
         cuts = np.flatnonzero(run_starts(before // limit))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Arrow would keep what it has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(

@@ -7,28 +7,26 @@ one after the other. Whether a tokenizer is of that kind is tried out, not assum
 import os
 import string
 from collections.abc import Callable, Sequence
-from itertools import product
+from itertools import batched, compress, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ordermill.llm.ragged import Ragged
-from ordermill.llm.words import is_among, utf8_bytes
+from ordermill.llm.words import hash_strings, is_among, utf8_bytes
 
 # A task forgets the chunks that it has seen once they and their ids take this much memory.
-MEMO_BYTES = 64 << 20
-
-# Larger than usual, since every batch is looked up among all remembered chunks.
-BATCH_BYTES = 4 << 20
+MEMO_BYTES = 80 << 20
 
 # Bytes that end no white-space character, of which U+3000 is the last.
 _SPACE_ENDS = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
 _SOLID = bytes(set(range(256)) - _SPACE_ENDS)
 
 # Characters of every kind that tokenizers tell apart.
-_PROBES = ("a", "S", "Σ", "1", ".", "-", "'s", "́", " ", "\n", " ")
+_PROBES = ("a", "S", "Σ", "1", ".", "-", "'s", "\u0301", " ", "\n", "\u00a0")
 
 
 class Cut(NamedTuple):
@@ -38,7 +36,11 @@ class Cut(NamedTuple):
     before: bytes
 
 
-_CUTS = (Cut(_SOLID, b" "), Cut(_SOLID, b"\n"), Cut(string.ascii_letters.encode(), b".,!?;:"))
+_BEFORE_WORDS = (Cut(_SOLID, b" "), Cut(_SOLID, b"\n"))
+_CUTS = (*_BEFORE_WORDS, Cut(string.ascii_letters.encode(), b'.,!?;:"#$%&()*+-/='))
+
+# The chunks that go to the tokenizers library in one call.
+_GROUP = 128
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -53,8 +55,7 @@ def library_ids(tokenizer: Tokenizer, texts: Sequence[str]) -> Ragged:
     """The ids that the tokenizers library gives each text, without special tokens added."""
     # Spark gives each task one core; the library would start a thread for every core there is.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode, step = tokenizer.encode_batch_fast, 256
-    groups = (texts[start : start + step] for start in range(0, len(texts), step))
+    encode, groups = tokenizer.encode_batch_fast, batched(texts, _GROUP)
     encodings = (one for group in groups for one in encode(group, add_special_tokens=False))
     return Ragged.from_lists([encoding.ids for encoding in encodings])
 
@@ -73,6 +74,37 @@ def safe_cuts(tokenizer: Tokenizer) -> list[Cut]:
     return list(filter(is_safe, _CUTS))
 
 
+class LibraryEncoder:
+    """Encodes chunks with the tokenizers library, which takes twice as long for them one by one.
+
+    If the vocabulary marks the ends of words, plain words are therefore joined into a text, whose
+    ids are divided again at these marks.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, cuts: Sequence[Cut]):
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if suffix and set(_BEFORE_WORDS) <= set(cuts):
+            marked = [no for token, no in vocabulary.items() if token.endswith(suffix)]
+            self._ends_word[marked] = True
+
+    def __call__(self, chunks: Sequence[str]) -> Ragged:
+        plain = np.array([chunk[0] in " \n" and chunk[1:].isalpha() for chunk in chunks], bool)
+        plain &= self._ends_word.any()
+        others = library_ids(self._tokenizer, list(compress(chunks, ~plain)))
+        words = map(self._encode_words, batched(compress(chunks, plain), _GROUP))
+        return Ragged.concat([others, *words]).take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _encode_words(self, words: Sequence[str]) -> Ragged:
+        ids = library_ids(self._tokenizer, ["".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return library_ids(self._tokenizer, words)
+        return Ragged(ids, np.append(0, ends))
+
+
 class ChunkEncoder:
     """Encodes batches of texts, and hands only chunks that it has not yet seen to `encode`."""
 
@@ -82,19 +114,35 @@ class ChunkEncoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        if self._chunks.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > MEMO_BYTES:
+        memo = (self._chunks, self._ids.values, self._ids.offsets, self._hashes, self._numbers)
+        if sum(part.nbytes for part in memo) > MEMO_BYTES:
             self._forget()
         chunks, offsets = self._split(texts)
-        known = len(self._chunks)
-        # Codes are given out in order of appearance, so the known chunks keep theirs.
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        self._ids = Ragged.concat([self._ids, self._encode(self._chunks[known:].to_pylist())])
-        return Ragged(coded.indices.to_numpy()[known:], offsets).expand(self._ids)
+        coded = chunks.dictionary_encode()
+        numbers = self._remember(coded.dictionary)
+        return Ragged(coded.indices.to_numpy(), offsets).expand(self._ids.take(numbers))
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.string())
-        self._ids = Ragged.from_lists([])
+        """Keep only the empty chunk, under a hash at which every search ends."""
+        self._chunks, self._ids = pa.array([""]), Ragged.from_lists([[]])
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
+        """The number of each distinct chunk in the memo, which is searched by sorted hashes."""
+        hashes = hash_strings(chunks)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        numbers = np.empty(len(chunks), np.int32)
+        numbers[order] = self._numbers[places]
+        is_new = pc.not_equal(self._chunks.take(numbers), chunks).to_numpy(zero_copy_only=False)
+        numbers[is_new] = len(self._chunks) + np.arange(is_new.sum())
+
+        new, added = chunks.filter(is_new), is_new[order]
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._ids = Ragged.concat([self._ids, self._encode(new.to_pylist())])
+        self._hashes = np.insert(self._hashes, places[added], hashes[order[added]])
+        self._numbers = np.insert(self._numbers, places[added], numbers[order[added]])
+        return numbers
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All chunks, and where those of each text begin among them."""

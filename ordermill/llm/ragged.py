@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 from typing import Self
 
 import numpy as np
@@ -55,8 +55,10 @@ class Ragged:
 
     @classmethod
     def concat(cls, parts: Sequence[Self]) -> Self:
-        lengths = np.concatenate([part.lengths for part in parts])
-        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+        starts = accumulate(len(part.values) for part in parts[:-1])
+        later = (part.offsets[1:] + start for part, start in zip(parts[1:], starts, strict=True))
+        values = np.concatenate([part.values for part in parts])
+        return cls(values, np.concatenate([parts[0].offsets, *later]))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -69,8 +69,8 @@ def write_token_files(
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     files = math.ceil(size / file_text_bytes)
     tokenizer = chunks.load_tokenizer(tokenizer_file)
-    encode = partial(chunks.library_ids, tokenizer)
-    encoder = chunks.ChunkEncoder(chunks.safe_cuts(tokenizer), encode)
+    cuts = chunks.safe_cuts(tokenizer)
+    encoder = chunks.ChunkEncoder(cuts, chunks.LibraryEncoder(tokenizer, cuts))
     write = partial(_write_file, _uri(target), encoder, end_id, arrow_schema(_SEGMENTS))
     # The start of the text only spreads rows that share an id; whole texts would swell the sample.
     segments = (
@@ -143,7 +143,7 @@ def _write_file(
     name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid4().hex}.s8b"
     entries = []
     with file_system.open_output_stream(f"{path}/{name}") as file:
-        for batch in bounded(batches, limit=chunks.BATCH_BYTES):
+        for batch in bounded(batches):
             ids = encoder(batch["text"])
             ended = np.insert(ids.values, ids.offsets[1:], end_id)
             doc_ids = batch["doc_id"].fill_null(_NO_ID).to_numpy()
