@@ -204,7 +204,10 @@ def drop_low_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> Data
         for batch in bounded(batches):
             yield batch.filter(run_cascade(cascade, Texts(batch["text"])).is_null())
 
-    return docs.mapInArrow(run, docs.schema)
+    # Spark cannot hand a column with a dot in its name to Python.
+    names = (name if name == "text" else f"c{no}" for no, name in enumerate(docs.columns))
+    plain = docs.toDF(*names)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def run_cascade(rules: Mapping[str, Rule], texts: Texts) -> pa.Array:
