@@ -44,7 +44,7 @@ _GROUP = 128
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer file, read on the driver, that neither truncates nor pads."""
+    """A tokenizer that neither truncates nor pads. Executors need not be able to see its file."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()

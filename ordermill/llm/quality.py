@@ -98,6 +98,12 @@ class Texts:
         starts = ranges(codes.offsets[:-1], phrases.lengths)[repeated.to_numpy(False)]
         return codes.count(covered(len(codes.values), starts, starts + PHRASE_WORDS))
 
+    @cached_property
+    def n_echoes(self) -> np.ndarray:
+        """The words that equal the word before them."""
+        codes = self.words.codes
+        return codes.count(~run_starts(codes.values, codes.row_numbers()))
+
     @cached_property
     def top_word_count(self) -> np.ndarray:
         """How often the most frequent word occurs."""
@@ -128,6 +134,7 @@ RULES: Mapping[str, Rule] = {
     "odd_word_length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 15 * t.n_words),
     "mostly_capitals": lambda t: 2 * t.words_that(pc.utf8_is_upper) > t.n_words,
     "few_letters": lambda t: 2 * t.words_that(_has_letter) < t.n_words,
+    "stuttering": lambda t: 5 * t.n_echoes > 2 * t.n_words,
     "one_word_dominates": lambda t: 100 * t.top_word_count > 30 * np.maximum(t.n_words, 30),
 }
 

@@ -88,7 +88,7 @@ def train_toxicity(
 
     Other labels, and null ids, are passed over. An id with both labels is toxic. Copies of a text
     count once per label. Without examples of both classes, every text gets the same score: the
-    smoothed share of toxic examples. `sample_values` bounds what the driver holds for the fit.
+    smoothed share of toxic examples. `sample_values` bounds what is collected for the fit.
     """
     with scratch_scope(docs.sparkSession):
         examples = stage(_examples(docs, labels))

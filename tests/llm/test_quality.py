@@ -21,6 +21,7 @@ JUNK = {
     "odd_word_length": " ".join(word * 5 for word in prose(9, 30)),
     "mostly_capitals": text(10, 40).upper(),
     "few_letters": " ".join(map(str, range(100, 140))),
+    "stuttering": " ".join(f"{word} {word}" for word in prose(12, 20)),
     "one_word_dominates": " cheap ".join(prose(11, 40)),
 }
 
