@@ -16,14 +16,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def with_findings(
     docs: DataFrame, findings: DataFrame | Sized, how: str, **keys: Column
 ) -> DataFrame:
-    """Join findings with one row per key. The document's own columns are kept apart, in `doc`."""
+    """Join findings on some of the documents. Their own columns are kept apart, in `doc`."""
     named = (key.alias(name) for name, key in keys.items())
     packed = docs.select(*named, F.struct("*").alias("doc"))
-    return lookup_join(packed, findings, list(keys), how, null_safe=True)
-
-
-def having_ids(docs: DataFrame, ids: DataFrame | Sized) -> DataFrame:
-    return with_findings(docs, ids, "left_semi", doc_id=F.expr("bigint(doc_id)")).select("doc.*")
+    return lookup_join(packed, findings, list(keys), how, null_safe=True, rare=True)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame | Sized) -> DataFrame:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from ordermill.llm import sketches
 from ordermill.llm.batches import Columns, arrow_schema, map_batches
 from ordermill.llm.components import connected_components
-from ordermill.llm.documents import having_ids, one_per_id, texts_of, without_ids
+from ordermill.llm.documents import one_per_id, texts_of, without_ids
 from ordermill.llm.ragged import Ragged
 from ordermill.llm.sketches import SKETCH_WORDS, Similarity
 from ordermill.llm.words import combine
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import join_in_lanes, lookup_join
 from ordermill.sources.scratch import stage, stage_outcome, stage_sized
 
 DEFAULT_SIMILARITY = Similarity()
@@ -100,45 +100,51 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("centrality"), F.collect_list("band").alias("bands"))
     ).select("doc_id", "centrality", F.explode("bands").alias("band"))
     pivots = shared.groupBy("band").agg(F.expr("min(struct(-centrality, doc_id)).doc_id AS pivot"))
-    return stage(lookup_join(shared, pivots, ["band"]).select("pivot", "doc_id").distinct())
+    return lookup_join(shared, pivots, ["band"]).select("pivot", "doc_id")
 
 
 def _screen(members: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The members whose odd sketch is close to that of their pivot or of another member."""
-    ids = members.select("doc_id").distinct()
-    paired = _beside_pivot(members, having_ids(signatures.select("doc_id", "sketch"), ids))
+    paired = _beside_pivot(_with_pivots(signatures.select("doc_id", "sketch"), members))
     judged = stage(paired.withColumn("settled", _close_to_pivot(similarity)).drop("of_pivot"))
     close = judged.where("settled").select("pivot", F.explode(F.array("doc_id", "pivot")))
     find = partial(_plausible_in_tile, similarity.max_distance)
     others = _over_tiles(judged, F.lit(1 / TILE_SKETCHES), find, "pivot bigint, doc_id bigint")
-    return stage(others.union(close).distinct())
+    return others.union(close)
 
 
 def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough confirmed links to connect all near copies in each neighbourhood."""
     sets = map_batches(
-        having_ids(texts, members.select("doc_id").distinct()),
+        _with_pivots(texts, members),
         partial(_full_sets, similarity),
-        "doc_id bigint, sketch array<bigint>, shingles array<bigint>",
+        "doc_id bigint, pivots array<bigint>, sketch array<bigint>, shingles array<bigint>",
     )
     similar = similarity.reached(
         F.expr("bigint(size(array_intersect(shingles, of_pivot.shingles)))"),
         F.expr("bigint(size(shingles)) + size(of_pivot.shingles)"),
     )
     settled = _close_to_pivot(similarity) & similar
-    judged = stage(_beside_pivot(members, sets).withColumn("settled", settled).drop("of_pivot"))
+    judged = stage(_beside_pivot(sets).withColumn("settled", settled).drop("of_pivot"))
     load = (F.size("shingles") + _SET_OVERHEAD) / TILE_SHINGLES
     others = _over_tiles(judged, load, partial(_links_in_tile, similarity), "a bigint, b bigint")
     return others.union(judged.where("settled").select("doc_id", "pivot"))
 
 
-def _beside_pivot(members: DataFrame, features: DataFrame) -> DataFrame:
-    """All members but the pivot, with their features and, if it has any, those `of_pivot`."""
-    stored = stage_sized(features)
-    of_pivots = stored.frame.selectExpr("doc_id AS pivot", "struct(*) AS of_pivot")
-    of_pivots = lookup_join(of_pivots, members.select("pivot").distinct(), ["pivot"], "left_semi")
-    own = lookup_join(members.where("doc_id <> pivot"), stored, ["doc_id"])
-    return lookup_join(own, of_pivots, ["pivot"])
+def _with_pivots(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of the members, each with its pivots, of which there is at most one per band."""
+    pivots = members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
+    return lookup_join(rows, pivots, ["doc_id"], "inner")
+
+
+def _beside_pivot(features: DataFrame) -> DataFrame:
+    """A row per member and pivot other than itself, with the features `of_pivot` if it has any.
+
+    Features grow with the corpus, so they are never broadcast. They cross the network once.
+    """
+    members = stage(features).selectExpr("* EXCEPT (pivots)", "explode(pivots) AS pivot")
+    pivots = members.where("doc_id = pivot").selectExpr("pivot", "struct(*) AS of_pivot")
+    return join_in_lanes(members.where("doc_id <> pivot"), pivots, ["pivot"], "left")
 
 
 def _close_to_pivot(similarity: Similarity) -> Column:
@@ -193,7 +199,8 @@ def _sign(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
 def _full_sets(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     sets = sketches.shingle_sets(batch["text"], similarity.shingle_words)
     odd = Ragged.from_matrix(sketches.odd_sketches(sketches.min_hashes(sets)))
-    return {"doc_id": batch["doc_id"], "sketch": odd.to_arrow(), "shingles": sets.to_arrow()}
+    kept = {name: batch[name] for name in ("doc_id", "pivots")}
+    return {**kept, "sketch": odd.to_arrow(), "shingles": sets.to_arrow()}
 
 
 def _plausible_in_tile(limit: int, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Columns:
