@@ -23,7 +23,7 @@ from ordermill.serving.questions import answer_questions
 from ordermill.session import get_session
 from ordermill.sources import schemas
 from ordermill.sources.frames import small_frame
-from ordermill.sources.scratch import measure, stage_sized
+from ordermill.sources.scratch import measure
 from ordermill.sources.tables import NotStoredError
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import csv_files, customers, figures, medallion, orders, recency
@@ -124,9 +124,12 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _as_json(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+
+
 def _print(rows: DataFrame) -> None:
-    as_json = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
-    for (line,) in as_json.toLocalIterator():
+    for (line,) in _as_json(rows).toLocalIterator():
         print(line)
 
 
@@ -134,10 +137,11 @@ def _deliver(rows: DataFrame, warehouse: Warehouse, args: Namespace) -> None:
     if args.into:
         print(json.dumps(warehouse.table(args.into).overwrite(rows, args.run_id).counts))
         return
-    shown = stage_sized(rows.limit(args.max_rows + 1))
-    if shown.rows > args.max_rows:
+    lines = _as_json(rows).take(args.max_rows + 1)
+    if len(lines) > args.max_rows:
         raise CommandFailed(f"the result has more than {args.max_rows} rows; store it with --into")
-    _print(shown.frame)
+    for (line,) in lines:
+        print(line)
 
 
 @_command("run", "--landing", "--as-of", "--run-id", *_JOB_OPTIONS)
@@ -363,3 +367,7 @@ def _metrics(warehouse: Warehouse, _: Namespace) -> None:
 
 def _read_incoming(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.read.schema(schemas.INCOMING_ORDERS).parquet(args.incoming)
+
+
+def _job_settings(args: Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in ("strict", "null_safe", "bands", "max_null_rate")}

@@ -181,9 +181,9 @@ def test_the_registry_keeps_versions_and_a_model_checks_its_input(spark, warehou
 
 
 def test_a_start_that_trails_at_first_can_still_win(spark):
-    spends = [*np.linspace(0, 100, 101), *[150.0] * 8]
+    spends = [*np.linspace(0, 100, 101), *[165.0] * 8]
     rows = customers(spark, [(0, float(spend), 0.0, 0) for spend in spends])
-    slow, stuck = (np.outer(at, [0, 1, 0, 0]) for at in ([0.0, 1.0], [50.0, 151.0]))
+    slow, stuck = (np.outer(at, [0, 1, 0, 0]) for at in ([0.0, 1.0], [50.0, 165.0]))
     with points.Points(rows, UNSCALED) as scaled:
         early = kmeans.lloyd(scaled, [slow, stuck], max_iterations=2)
         (best,) = kmeans.best_of(scaled, [slow, stuck]).values()
