@@ -11,7 +11,8 @@ phrases, so equal windows have equal anchors, and a stretch of neighbouring wind
 3. Locate. The anchors of all documents tell which excerpt may hold a passage of which shard. Each
    excerpt streams through that shard's automaton only, which compares the words themselves.
 
-So the work grows with the corpus, not with the corpus times the number of shards.
+So the work grows with the corpus, not with the corpus times the number of shards. What is known
+per document grows with it too and is never broadcast, but only texts with findings are shuffled.
 """
 
 import math
@@ -31,7 +32,7 @@ from ordermill.llm.batches import Columns, arrow_schema, map_batches
 from ordermill.llm.documents import one_per_id, texts_of
 from ordermill.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from ordermill.llm.words import WHITESPACE, combine, count_words, covered, over_windows, split_words
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, shuffle_join
 from ordermill.sources.scratch import stage, stage_outcome, stage_sized
 
 WINDOW_WORDS = 50
@@ -42,6 +43,9 @@ PASSAGE_WINDOWS = 128
 AUTOMATON_WORDS = 20_000
 LANE_WORDS = 1_000_000
 
+# Excerpts overlap, so those of a batch may be many times as long as its texts.
+_CUT_BATCH_BYTES = 1 << 18
+
 _STRETCHES = "stretches array<struct<anchor: bigint, start: int, stop: int>>"
 _OCCURRENCES = "doc_id bigint, start int, stop int, first_doc_id bigint"
 _WORD_AND_SPACE = re.compile(f"[^{WHITESPACE}]+[{WHITESPACE}]*")
@@ -62,8 +66,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         found = _occurrences(texts, window).groupBy("doc_id")
         return found.agg(F.collect_list(F.struct("start", "stop")).alias("found"))
 
+    found = stage_outcome(docs.sparkSession, found_per_document)
     return map_batches(
-        lookup_join(texts, stage_outcome(docs.sparkSession, found_per_document), ["doc_id"]),
+        shuffle_join(texts, found, ["doc_id"], rare=True),
         _remove,
         """doc_id bigint, n_words bigint, n_removed bigint,
         removed array<struct<start: int, stop: int>>, text string""",
@@ -114,7 +119,7 @@ def _recurring_windows(texts: DataFrame, stretches: DataFrame, window: int) -> D
         .agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("stretches"))
     )
     windows = map_batches(
-        lookup_join(texts, suspects, ["doc_id"], "inner"),
+        shuffle_join(texts, stage_sized(suspects), ["doc_id"], "inner"),
         partial(_windows, window),
         "words bigint, next_word bigint, anchor bigint, doc_id bigint, start int",
     )
@@ -180,9 +185,10 @@ def _deal_out(texts: DataFrame, outlines: DataFrame, passages: DataFrame, window
         .agg(F.collect_list("piece").alias("pieces"))
     )
     return map_batches(
-        lookup_join(texts, wanted, ["doc_id"], "inner"),
+        shuffle_join(texts, stage_sized(wanted), ["doc_id"], "inner"),
         partial(_cut, window, shards),
         "shard bigint, is_passage boolean, doc_id bigint, start int, n_words int, text string",
+        limit=_CUT_BATCH_BYTES,
     )
 
 
