@@ -4,6 +4,10 @@
 
 DATA_DIR holds documents.parquet and benchmark.parquet. Every stage takes all that the one before
 it kept, and is written as Parquet before the next one reads it.
+
+All stages work on whole texts of any length, and give no rows for no rows. All but the last pass
+the other columns on as they are, nulls included. Rows without an id are treated like any others,
+except that they are never taken for copies.
 """
 
 import argparse
@@ -32,18 +36,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the benchmark."""
+    """Drop the rows whose own text overlaps an item of the benchmark; an empty one never does."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with identifiers and the terms that disclose them masked."""
+    """Mask identifiers and the terms that disclose them, and recount n_chars. Null stays null."""
     masked = sanitise(docs, spans_column=None)
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with a digest of the text that they decode to."""
+    """Each row's token ids, none for a null text, and a digest of the text that they decode to."""
     encoded = encode_and_decode(docs, tokenizer_file())
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
