@@ -41,7 +41,7 @@ WINDOW_WORDS = 50
 # bytes a word, and one task streams about this many words through it.
 PASSAGE_WINDOWS = 128
 AUTOMATON_WORDS = 20_000
-LANE_WORDS = 1_000_000
+LANE_WORDS = 250_000
 
 # Excerpts overlap, so those of a batch may be many times as long as its texts.
 _CUT_BATCH_BYTES = 1 << 18
@@ -76,7 +76,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def locate_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """What `remove_repeats` removes, as ranges of words with an earlier document that has them."""
+    """What `remove_repeats` removes, as ranges of words that may overlap.
+
+    Each names the first document in which a passage of it was found.
+    """
     texts = one_per_id(texts_of(docs))
     return stage_outcome(docs.sparkSession, partial(_occurrences, texts, window)).frame
 
@@ -282,14 +285,24 @@ def _compile(passages: pa.Table) -> ahocorasick.Automaton:
 
 
 def _matches(automaton: ahocorasick.Automaton, excerpts: pa.Table) -> Iterator[tuple]:
-    """Each occurrence of a passage outside the document that had it first."""
+    """The ranges of each excerpt that passages of earlier documents cover.
+
+    Variants of one text make many passages that lie within each other, so matches are merged as
+    they come, which is in the order of their ends.
+    """
     for excerpt in excerpts.select(["doc_id", "start", "text"]).to_pylist():
-        text, stop, counted = f" {excerpt['text']} ", excerpt["start"], 1
+        doc_id, stop, text = excerpt["doc_id"], excerpt["start"], f" {excerpt['text']} "
+        merged, counted = [], 1
         for end, (first_doc_id, n_words) in automaton.iter(text):
-            if first_doc_id < excerpt["doc_id"]:
-                stop += text.count(" ", counted, end + 1)
-                counted = end + 1
-                yield excerpt["doc_id"], stop - n_words, stop, first_doc_id
+            if first_doc_id >= doc_id:
+                continue
+            stop, counted = stop + text.count(" ", counted, end + 1), end + 1
+            start = stop - n_words
+            while merged and merged[-1][1] >= start:
+                earlier_start, _, earlier_doc_id = merged.pop()
+                start, first_doc_id = min(start, earlier_start), min(first_doc_id, earlier_doc_id)
+            merged.append((start, stop, first_doc_id))
+        yield from ((doc_id, *found) for found in merged)
 
 
 def _remove(batch: pa.RecordBatch) -> Columns:

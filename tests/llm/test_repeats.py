@@ -60,5 +60,13 @@ def test_an_occurrence_names_the_document_that_had_it_first(spark):
     assert_rows(locate_repeats(documents(spark, rows), window=3), [(8, 2, 6, 7)])
 
 
+def test_passages_within_each_other_are_reported_together(spark):
+    words = prose(1, 40)
+    cuttings = [" ".join(words[start:stop]) for start in range(10) for stop in range(30, 40)]
+    docs = documents(spark, [*enumerate(cuttings * 2), (999, " ".join(words))])
+    found = rows_of(locate_repeats(docs, window=20).where("doc_id = 999"))
+    assert len(found) < 5 and min(found)[1:3] == (0, 39)
+
+
 def test_no_documents(spark):
     assert_rows(remove_repeats(documents(spark, [])), [])
