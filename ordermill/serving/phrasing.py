@@ -6,13 +6,13 @@ else is declined, since answering only a part ("revenue last week" as "revenue")
 number with a straight face.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.spelling import folded
 from ordermill.operators.dedup import first_per_key
 from ordermill.operators.joins import lookup_join
-from ordermill.serving.lookups import DEFAULT_LIMIT, MAX_LIMIT
+from ordermill.serving.lookups import DEFAULT_LIMIT
 from ordermill.sources.scratch import Sized
 
 # Phrases that say nothing, and phrases that ask for a count.
@@ -62,6 +62,8 @@ MEASURES = {
     ),
 }
 
+LONGEST_LIST = 1000
+
 # A city is looked for after one of these words, and may have this many words itself.
 _PREPOSITIONS = ("in", "for", "of", "from", "at", "does", "did", "has")
 _CITY_WORDS = 8
@@ -115,8 +117,8 @@ def _without(column: str, phrases: str) -> Column:
 def _link_cities(questions: DataFrame, cities: Sized) -> DataFrame:
     """Each question with the longest city name in it, and the `rest` of its words.
 
-    If the question spells the city exactly as gold does, that spelling is the `city`. Otherwise
-    all spellings with these `name_words` are meant.
+    If the question spells the city exactly as gold does, that spelling is the `city`. Otherwise,
+    and if the whole question is in one case, all spellings with these `name_words` are meant.
     """
     worded = questions.withColumn("words", F.split(name_words(F.col("question")), " "))
     phrases = (
@@ -129,13 +131,18 @@ def _link_cities(questions: DataFrame, cities: Sized) -> DataFrame:
     # Outer spaces belong to a city's name only in a question that is not widely spaced throughout.
     typed = "trim(if(question RLIKE '[^ ] [^ ]', question, regexp_replace(question, ' +', ' ')))"
     runs_on = rf"substring_index({typed}, ' ' || city, -1) RLIKE r'^[\p{{L}}\p{{N}}]'"
-    exact = F.expr(f"contains({typed}, ' ' || city) AND NOT {runs_on}")
-    mentions = lookup_join(phrases, cities, ["name_words"], "inner").withColumn("exact", exact)
+    one_case = "question IN (lower(question), upper(question))"
+    exact = F.expr(f"contains({typed}, ' ' || city) AND NOT ({runs_on} OR {one_case})")
+    spellings = F.count("*").over(Window.partitionBy("name_words"))
+    counted = cities._replace(frame=cities.frame.withColumn("spellings", spellings))
+    mentions = lookup_join(phrases, counted, ["name_words"], "inner")
+    mentions = mentions.withColumn("exact", exact | (F.col("spellings") == 1))
     best = [F.desc("n"), "before", F.desc("exact"), F.length("city").desc(), "city"]
     return worded.join(first_per_key(mentions, ["question"], best), "question", "left").selectExpr(
         "question",
         "name_words",
         "if(exact, city, NULL) AS city",
+        "exact AND spellings > 1 AS spelt_otherwise",
         f"n IS NULL AND try_element_at(words, -1) IN {_PREPOSITIONS[:5]} AS cut_off",
         """if(n IS NULL, array_join(words, ' '), trim(
             regexp_replace(array_join(slice(words, 1, before + 1), ' '), '(the )?city of$', 'in')
@@ -168,7 +175,7 @@ def _interpret(asked: DataFrame) -> DataFrame:
         f"""CASE WHEN cut_off OR measure IS NULL OR {has('top')} AND {has('bottom')} THEN NULL
                  WHEN asked_id IS NOT NULL AND try_cast(asked_id AS bigint) IS NULL THEN NULL
                  WHEN coalesce(ranked, direction, length) IS NULL THEN 'figure'
-                 WHEN asked_id IS NOT NULL OR places NOT BETWEEN 1 AND {MAX_LIMIT} THEN NULL
+                 WHEN asked_id IS NOT NULL OR places NOT BETWEEN 1 AND {LONGEST_LIST} THEN NULL
                  WHEN if(ranked = 'cities', name_words IS NULL AND NOT {has('who')},
                          measure IN ('revenue', 'orders', 'average_order_value'))
                  THEN direction || '_' || ranked END AS intent""",
@@ -182,5 +189,6 @@ def _interpret(asked: DataFrame) -> DataFrame:
         "try_cast(asked_id AS bigint) AS asked_id",
         "name_words",
         "city",
+        "intent IS NOT NULL AND spelt_otherwise AS spelt_otherwise",
         "int(places) AS places",
     )

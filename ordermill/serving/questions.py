@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ordermill.functions import money
 from ordermill.functions.bands import recency_class
 from ordermill.operators.joins import lookup_join, part_of
-from ordermill.serving.lookups import MAX_LIMIT
 from ordermill.serving.phrasing import name_words, read_questions
 from ordermill.sources.scratch import Sized, stage, stage_sized
 
@@ -31,6 +30,7 @@ _FORMULAS = {
     "orders_per_customer": "orders / customers",
 }
 _COUNTED = ("orders", "customers")
+_OTHER_SPELLINGS = " Other spellings of this city are counted apart."
 
 
 def answer_questions(questions: DataFrame, gold: DataFrame, segments: DataFrame) -> DataFrame:
@@ -49,13 +49,15 @@ def answer_questions(questions: DataFrame, gold: DataFrame, segments: DataFrame)
 
     rows = stage(_customer_rows(gold, segments, asked.frame))
     figures = stage(_figures(rows, cities))
-    found = (
+    requests = part_of(asked, asked.frame.select(*_REQUEST).distinct())
+    longest = asked.frame.where("intent IS NOT NULL").agg(F.max("places")).first()[0] or 1
+    entries = (
         _single_figures(figures)
-        .unionByName(_city_rankings(figures))
-        .unionByName(_customer_rankings(rows, cities, asked))
+        .unionByName(_city_entries(figures))
+        .unionByName(_customer_entries(rows, cities, asked, longest))
     )
-    requests = part_of(asked, asked.frame.select(*_REQUEST).distinct())
-    wanted = lookup_join(found, requests, _REQUEST, "left_semi", null_safe=True)
+    needed = lookup_join(entries, requests, _REQUEST, "left_semi", null_safe=True)
+    wanted = _leading(needed, _REQUEST, longest)
     answers = lookup_join(asked.frame, wanted, _REQUEST, null_safe=True)
 
     is_sum = f"intent = 'figure' AND asked_id IS NULL AND measure IN {('revenue', *_COUNTED)}"
@@ -70,7 +72,7 @@ def answer_questions(questions: DataFrame, gold: DataFrame, segments: DataFrame)
             "if(intent = 'figure', city, found_city) AS city",
             "if(intent = 'figure', asked_id, customer_id) AS customer_id",
             "value",
-            f"{_sentence()} AS answer",
+            f"{_sentence()} || if(spelt_otherwise, '{_OTHER_SPELLINGS}', '') AS answer",
         )
     )
     numbered = questions.select("question_id", "question")
@@ -124,13 +126,11 @@ def _figures(rows: DataFrame, cities: Sized) -> DataFrame:
 
 
 def _single_figures(figures: DataFrame) -> DataFrame:
-    return figures.selectExpr(
-        "*", "'figure' intent", "1 position", "city found_city", "bigint(NULL) customer_id"
-    )
+    return figures.selectExpr("*", "'figure' intent", "city found_city", "bigint(NULL) customer_id")
 
 
-def _city_rankings(figures: DataFrame) -> DataFrame:
-    entries = figures.where("city IS NOT NULL").selectExpr(
+def _city_entries(figures: DataFrame) -> DataFrame:
+    return figures.where("city IS NOT NULL").selectExpr(
         "explode(array('top_cities', 'bottom_cities')) AS intent",
         "* EXCEPT (name_words, city)",
         "string(NULL) AS name_words",
@@ -138,10 +138,9 @@ def _city_rankings(figures: DataFrame) -> DataFrame:
         "city AS found_city",
         "bigint(NULL) AS customer_id",
     )
-    return _leading(entries, _REQUEST)
 
 
-def _customer_rankings(rows: DataFrame, cities: Sized, asked: Sized) -> DataFrame:
+def _customer_entries(rows: DataFrame, cities: Sized, asked: Sized, longest: int) -> DataFrame:
     """The leaders of a scope are among those of its cells. Only asked-for orders are sorted by."""
     orders = asked.frame.where("intent LIKE '%customers'").select("intent", "measure").distinct()
     kinds = orders.collect() or [("top_customers", "revenue")]
@@ -153,16 +152,16 @@ def _customer_rankings(rows: DataFrame, cities: Sized, asked: Sized) -> DataFram
         "customer_id",
         f"stack({len(kinds)}, {values}) AS (intent, measure, value)",
     )
-    of_cells = _leading(entries, ("intent", "measure", *_GROUP, "city"))
-    return _leading(_in_every_scope(of_cells, cities), _REQUEST)
+    of_cells = _leading(entries, ("intent", "measure", *_GROUP, "city"), longest)
+    return _in_every_scope(of_cells.drop("position"), cities)
 
 
-def _leading(entries: DataFrame, within: Sequence[str]) -> DataFrame:
+def _leading(entries: DataFrame, within: Sequence[str], length: int) -> DataFrame:
     """The first entries of each list. Spark drops the others before it shuffles."""
     order = [F.expr("if(intent LIKE 'top%', -value, value)"), "customer_id", "found_city"]
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     placed = entries.where("value IS NOT NULL").withColumn("position", position)
-    return placed.where(F.col("position") <= MAX_LIMIT)
+    return placed.where(F.col("position") <= length)
 
 
 def _sentence() -> str:

@@ -28,6 +28,7 @@ ANSWERS = {
     "What do our sales in Ashby add up to? Thanks": [("Ashby", None, 4085.4)],
     "What  do  our  sales  in  Ashby  add  up  to?": [("Ashby", None, 4085.4)],
     "hello! total sales for the city of ashby": [(None, None, 4092.6)],
+    "WHAT IS THE TOTAL REVENUE IN ASHBY?": [(None, None, 4092.6)],
     "What is the revenue per customer?": [(None, None, 850)],
     "How many orders per customer?": [(None, None, 22 / 12)],
     "Average number of orders per customer": [(None, None, 22 / 12)],
@@ -61,7 +62,7 @@ DECLINED = [
     "What is the total revenue in  ?",
     "What is the phone number of customer 41?",
     "How many high-value low-value customers are there?",
-    "Who are the top 500 customers?",
+    "Who are the top 5000 customers?",
     "Revenue by city",
     "How many",
     "",
@@ -107,6 +108,7 @@ def test_a_sentence_says_what_was_counted(answers):
         "The number of warm Low Value customers is 2.",
         '"Ashby" has the no. 2 highest revenue: 4,085.40.',
         'Among customers in "Dunmere", customer 23 has the highest revenue: 1,250.00.',
+        'The revenue in "ASHBY" is 7.00. Other spellings of this city are counted apart.',
         "There are no figures for that.",
     }
 
