@@ -22,7 +22,7 @@ from ordermill.functions.sorting import lowest_first
 from ordermill.llm.batches import arrow_schema, bounded
 from ordermill.operators.joins import lookup_join
 from ordermill.operators.ordering import with_ranks
-from ordermill.sources.scratch import stage_sized
+from ordermill.sources.scratch import stage, stage_sized
 
 ASSISTANT = "assistant"
 
@@ -31,8 +31,8 @@ PART_TURNS = 1000
 PART_CHARS = 1 << 20
 
 _ROWS_PER_BATCH = 32
-_FORMATTED = """conv_id bigint, first_turn bigint, n_turns int, n_escaped int, text string,
-    loss_spans array<struct<start: int, stop: int>>"""
+_FORMATTED = """conv_id bigint, whole boolean, first_turn bigint, n_turns int, n_escaped int,
+    text string, loss_spans array<struct<start: int, stop: int>>"""
 _SUMMARY = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, n_escaped bigint"""
 
@@ -158,17 +158,17 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of (conv_id, turn, role, text), by ascending turn.
 
-    Returns conv_id, first_turn, n_turns, n_escaped, text and loss_spans. A conversation is one row
-    unless it exceeds `part_turns` turns or `PART_CHARS` characters; `first_turn` counts the turns
-    before a part. Null roles and texts are empty. Null turns come last, ties go by role and then
-    text, and repeated rows all stay. Rows without a conv_id are one conversation. Other columns
-    are ignored, and no rows give no rows.
+    Returns conv_id, whole, first_turn, n_turns, n_escaped, text and loss_spans. A conversation is
+    one `whole` row unless it exceeds `part_turns` turns or `PART_CHARS` characters; `first_turn`
+    counts the turns before a part. Null roles and texts are empty. Null turns come last, ties go by
+    role and then text, and repeated rows all stay. Rows without a conv_id are one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def render(rows: Iterator[dict]) -> Iterator[tuple]:
         for (conv_id, _), section in groupby(rows, itemgetter("conv_id", "section")):
-            for first_turn, part in _parts(section, part_turns):
-                yield conv_id, first_turn, len(part), *template.render(part, learn_end)
+            for whole, first_turn, part in _parts(section, part_turns):
+                yield conv_id, whole, first_turn, len(part), *template.render(part, learn_end)
 
     ordered = (
         _with_sections(turns, part_turns)
@@ -193,29 +193,41 @@ def summarise_chats(formatted: DataFrame, template: Template = INSTRUCT) -> Data
     """Per conversation, counts and digests of what its formatted text holds, to audit it.
 
     `turns_sha256` covers role and text of each parsed turn, each with a line feed after it, and
-    `loss_sha256` all text under the mask, unescaped. A digest takes its input in order, so the
-    parts of a conversation stream through one task, one at a time.
+    `loss_sha256` all text under the mask, unescaped. A whole conversation is summarised where it
+    lies. A digest takes its input in order, so the parts of one that was cut are shuffled, and
+    stream through one task, one at a time.
     """
 
-    def summarise(rows: Iterator[dict]) -> Iterator[tuple]:
+    def summarise_whole(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            yield (_summary(template, row["conv_id"], [row]), None) if row["whole"] else (None, row)
+
+    def summarise_cut(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            spoken, learned = sha256(), sha256()
-            n_turns = loss_chars = chars = n_escaped = 0
-            for part in parts:
-                for role, text in template.parse(part["text"]):
-                    spoken.update(f"{role}\n{text}\n".encode())
-                    n_turns += 1
-                for span in part["loss_spans"]:
-                    text = template.unescape(part["text"][span["start"] : span["stop"]])
-                    learned.update(text.encode())
-                    loss_chars += len(text)
-                chars += len(part["text"])
-                n_escaped += part["n_escaped"]
-            digests = spoken.hexdigest(), loss_chars, learned.hexdigest()
-            yield conv_id, n_turns, *digests, chars, n_escaped
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(ordered, summarise, _SUMMARY)
+            yield _summary(template, conv_id, parts)
+
+    either = f"summary struct<{_SUMMARY}>, part struct<{_FORMATTED}>"
+    begun = stage(_map_rows(formatted, summarise_whole, either))
+    cut = begun.where("part IS NOT NULL").select("part.*")
+    ordered = cut.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    finished = begun.where("summary IS NOT NULL").select("summary.*")
+    return finished.union(_map_rows(ordered, summarise_cut, _SUMMARY))
+
+
+def _summary(template: Template, conv_id: int | None, parts: Iterable[dict]) -> tuple:
+    spoken, learned = sha256(), sha256()
+    n_turns = loss_chars = chars = n_escaped = 0
+    for part in parts:
+        for role, text in template.parse(part["text"]):
+            spoken.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            text = template.unescape(part["text"][span["start"] : span["stop"]])
+            learned.update(text.encode())
+            loss_chars += len(text)
+        chars += len(part["text"])
+        n_escaped += part["n_escaped"]
+    return conv_id, n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), chars, n_escaped
 
 
 def _with_sections(turns: DataFrame, part_turns: int) -> DataFrame:
@@ -228,29 +240,29 @@ def _with_sections(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     lengths = rows.groupBy("conv_id").count()
     long_ones = stage_sized(lengths.where(F.col("count") > part_turns).select("conv_id"))
-    placed = rows.withColumn("place", F.lit(1).cast("bigint"))
+    placed = rows.selectExpr("*", "1L AS place", "true AS whole")
     if long_ones.rows:
         long_rows = lookup_join(rows, long_ones, ["conv_id"], "left_semi", null_safe=True)
         order = [*lowest_first("turn"), "role", "left(text, 32)"]
         ranked = with_ranks(long_rows, order, {"place": ["conv_id"]}, "bigint")
         others = lookup_join(placed, long_ones, ["conv_id"], "left_anti", null_safe=True)
-        placed = others.unionByName(ranked)
+        placed = others.unionByName(ranked.withColumn("whole", F.lit(False)))
     section = f"(place - 1) DIV {part_turns} AS section"
-    return placed.selectExpr(*rows.columns, "place - 1 AS before", section)
+    return placed.selectExpr(*rows.columns, "whole", "place - 1 AS before", section)
 
 
-def _parts(section: Iterable[dict], part_turns: int) -> Iterator[tuple[int, list[Turn]]]:
-    """The turns of a section in parts of bounded size, each with the number of turns before it."""
-    before, part, chars = None, [], 0
+def _parts(section: Iterable[dict], part_turns: int) -> Iterator[tuple[bool, int, list[Turn]]]:
+    """A section in bounded parts: whether one is its whole conversation, its start, its turns."""
+    whole, before, part, chars = False, None, [], 0
     for row in section:
         if before is None:
-            before = row["before"]
+            whole, before = row["whole"], row["before"]
         elif len(part) == part_turns or chars + len(row["text"]) > PART_CHARS:
-            yield before, part
-            before, part, chars = before + len(part), [], 0
+            yield False, before, part
+            whole, before, part, chars = False, before + len(part), [], 0
         part.append(Turn(row["role"], row["text"]))
         chars += len(row["text"])
-    yield before, part
+    yield whole, before, part
 
 
 def _map_rows(

@@ -22,7 +22,7 @@ from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.toxicity import score_toxicity, train_toxicity
 from ordermill.llm.words import WHITESPACE
 from ordermill.operators.joins import lookup_join
-from ordermill.sources.scratch import scratch_path, stage
+from ordermill.sources.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -57,8 +57,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_chats(turns: DataFrame) -> DataFrame:
-    """Format conversations, store them, and summarise what is read back."""
-    return summarise_chats(stage(format_chats(turns)))
+    """Format conversations, and summarise what the parser reads back from the formatted texts."""
+    return summarise_chats(format_chats(turns))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Rendering and parsing conversations. All turns here are made up for the test."""
 
 import re
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -85,8 +87,12 @@ def test_long_conversations_are_cut_into_parts_and_lose_nothing(spark):
     parts = [(1, 0, 40), (1, 40, 40), (1, 80, 15), (2, 0, 1), (2, 1, 1), (2, 2, 1), (3, 0, 1)]
     assert_rows(formatted.select("conv_id", "first_turn", "n_turns"), parts)
     assert_rows(parse_chats(formatted), rows)
-    whole = digest("".join(f"{role}\n{text}\n" for _, _, role, text in rows[:95]))
-    assert summarise_chats(formatted).where("conv_id = 1").first().turns_sha256 == whole
+    assert_rows(formatted.where("whole").select("conv_id"), [(3,)])
+    spoken = [
+        (conv_id, digest("".join(f"{role}\n{text}\n" for _, _, role, text in turns)))
+        for conv_id, turns in groupby(rows, itemgetter(0))
+    ]
+    assert_rows(summarise_chats(formatted).select("conv_id", "turns_sha256"), spoken)
 
 
 def test_no_conversations(spark):
