@@ -5,7 +5,8 @@ of its terms, so ties, ranks and band edges would otherwise change with the part
 
 Cents are 64-bit integers, which Spark adds up several times faster than wide decimals. They reach
 to about 9e16 in money; beyond that, Spark's ANSI mode fails the job rather than wrap around.
-Figures that must never fail a job use `any_total` instead.
+So that one mistyped amount cannot stop every later run, totals add up vast amounts apart, as
+doubles. Figures that must never fail a job, whatever the number of rows, use `any_total`.
 """
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # Below this, every amount with two decimals has a double of its own.
 _PLAIN_BELOW = 1e13
 
+# From here on an amount is vast: its double no longer tells one cent from the next.
+_VAST_FROM = 1e14
+
 # The cents of any number of amounts below this fit into 38 digits.
 _WIDE_BELOW = 1e22
 
@@ -33,13 +37,20 @@ def from_cents(whole_cents: str) -> Column:
     return F.expr(f"({whole_cents}) / 100")
 
 
+def total_in_parts(amount: str) -> tuple[Column, Column]:
+    """Aggregates that later ones can be added to: the cents, and the excess of vast amounts."""
+    whole_cents, excess = _parts(amount)
+    return F.expr(whole_cents), F.expr(excess)
+
+
 def total(amount: str) -> Column:
     """Aggregate: the exact sum of the finite amounts; null if there are none."""
     return F.expr(total_sql(amount))
 
 
 def total_sql(amount: str) -> str:
-    return f"(sum({_cents(amount)}) / 100)"
+    whole_cents, excess = _parts(amount)
+    return f"({whole_cents} / 100 + {excess})"
 
 
 def any_total(amount: str, among: str = "true") -> Column:
@@ -57,7 +68,7 @@ def any_total(amount: str, among: str = "true") -> Column:
 
 def total_or_zero(amount: str) -> Column:
     """Aggregate: like `total`, but 0 if there is nothing to add up."""
-    return from_cents(f"coalesce(sum({_cents(amount)}), 0)")
+    return F.coalesce(total(amount), F.lit(0.0))
 
 
 def cents_gained(new: str, old: str) -> Column:
@@ -70,6 +81,11 @@ def _is_finite(amount: str) -> str:
     return f"abs({amount}) < double('Infinity')"
 
 
+def _parts(amount: str) -> tuple[str, str]:
+    vast = f"abs({amount}) >= {_VAST_FROM}D AND {_is_finite(amount)}"
+    return f"sum(if({vast}, 0L, {_cents(amount)}))", f"sum(if({vast}, {amount}, 0D))"
+
+
 def _cents(amount: str) -> str:
     """The cast to decimal goes through text, so it is kept for amounts with further decimals."""
     nearest = f"rint({amount} * 100)"

@@ -17,23 +17,26 @@ COMBINERS = {
     "total_orders": "sum",
     "priced_orders": "sum",
     "spent_cents": "sum",
+    "spent_excess": "sum",
     "last_order_date": "max",
 }
 
 
 def customer_totals(orders: DataFrame, *extra_keys: str) -> DataFrame:
     """Totals per customer and city, in a form that later orders can be added to exactly."""
+    cents, excess = money.total_in_parts("amount")
     return orders.groupBy(*CUSTOMER_KEY, *extra_keys).agg(
         F.count("*").alias("total_orders"),
         F.count(money.finite("amount")).alias("priced_orders"),
-        F.sum(money.cents("amount")).alias("spent_cents"),
+        cents.alias("spent_cents"),
+        excess.alias("spent_excess"),
         F.max("order_date").alias("last_order_date"),
     )
 
 
 def spend_metrics(totals: DataFrame, *extra_keys: str) -> DataFrame:
     """The published form of totals. The average is over the orders that have an amount."""
-    spent = money.from_cents("spent_cents")
+    spent = money.from_cents("spent_cents") + F.col("spent_excess")
     return totals.select(
         *extra_keys,
         *CUSTOMER_KEY,

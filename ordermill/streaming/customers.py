@@ -86,14 +86,15 @@ def band_crossings(purchases: Sized, buyers_before: DataFrame, bands: Bands) ->
     """
     step = money.cents("amount")
     running = with_running_total(purchases, CUSTOMER_KEY, "row_id", step, "gained_cents")
-    opening = part_of(purchases, buyers_before.select(*CUSTOMER_KEY, "spent_cents"))
-    after = F.expr("coalesce(spent_cents, 0) + gained_cents")
+    opening = part_of(purchases, buyers_before.select(*CUSTOMER_KEY, "spent_cents", "spent_excess"))
+    cents = F.expr("coalesce(spent_cents, 0) + gained_cents")
+    before, after = (n / 100 + F.expr("coalesce(spent_excess, 0)") for n in (cents - step, cents))
     moves = lookup_join(running, opening, CUSTOMER_KEY).select(
         "row_id",
         *CUSTOMER_KEY,
-        value_band((after - step) / 100, bands).alias("old_segment"),
-        value_band(after / 100, bands).alias("new_segment"),
-        (after / 100).alias("total_spent"),
+        value_band(before, bands).alias("old_segment"),
+        value_band(after, bands).alias("new_segment"),
+        after.alias("total_spent"),
     )
     return moves.where("old_segment <> new_segment")
 

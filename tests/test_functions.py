@@ -31,6 +31,11 @@ def test_totals_are_exact_and_skip_what_is_not_finite(spark):
     assert rows_of(amounts.agg(money.total("x"))) == [(3.0,)]
 
 
+def test_vast_amounts_neither_fail_a_total_nor_swallow_its_cents(spark):
+    for amounts, total in [([1e17, 16.0], 1e17 + 16), ([1e300, 0.1, -1e300, 0.2], 0.3)]:
+        assert rows_of(column(spark, amounts).agg(money.total("x"))) == [(total,)]
+
+
 def test_a_total_of_nothing_is_null_or_zero(spark):
     totals = column(spark, [nan, None]).agg(money.total("x"), money.total_or_zero("x"))
     assert rows_of(totals) == [(None, 0.0)]

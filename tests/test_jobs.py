@@ -133,6 +133,14 @@ def test_no_amount_is_too_large_to_be_loaded(warehouse, tmp_path):
         assert warehouse.metrics.values(run_id, "ingest")["total_amount"] == total
 
 
+def test_a_vast_amount_stops_no_task(warehouse, tmp_path):
+    # The amount is made up to be a slip of the keyboard.
+    landing = land(tmp_path / "landing", shop=f"{SHOP_CSV}519,11,Farholt,2026-03-01,1e17\n")
+    assert run_orders_job(warehouse, landing, TODAY, "run", sweep=())
+    first = warehouse.segments.read().where("overall_rank = 1")
+    assert_rows(first.select("customer_id", "total_spent", "customer_cluster"), [(11, 1e17, HIGH)])
+
+
 def test_each_delivery_gets_a_run_with_its_own_day_and_model(spark, tmp_path):
     deliveries = {
         date(2026, 3, 1): [(1, 11, JAN, -50.0, "Ashby")],
