@@ -8,7 +8,8 @@ needs four fifths of its tokens, but at least 8, so shorter items match nothing.
 A spaced seed hashes the tokens under the ones of a mask and ignores those under its zeros (Ma,
 Tromp and Li, "PatternHunter", 2002). The seeds of both sides are joined, and each hit is verified
 on the tokens around it. A Bloom filter of bounded size keeps almost all other seeds from leaving
-their task.
+their task. The join itself counts the agreeing tokens, so a stock phrase that many items and many
+documents share yields no rows unless it is long enough to be an overlap.
 """
 
 from collections.abc import Callable
@@ -80,9 +81,15 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows that `flag_contamination` finds clean, with all their columns."""
-    leaked = benchmark_overlaps(docs, benchmark).select("doc_id", "text_hash").distinct()
-    return _by_text(docs, leaked, "left_anti").select("doc.*")
+    """The rows that `flag_contamination` finds clean, with all their columns.
+
+    However many items a document overlaps, its hits become one row before they leave their task.
+    """
+
+    def leaked() -> DataFrame:
+        return _verified_hits(docs, benchmark).select("doc_id", "text_hash").distinct()
+
+    return _by_text(docs, stage_outcome(docs.sparkSession, leaked), "left_anti").select("doc.*")
 
 
 def token_hashes(texts: pa.Array) -> Ragged:
@@ -123,31 +130,52 @@ def _passing(bloom_filter: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    return (
+        _verified_hits(docs, benchmark)
+        .groupBy("doc_id", "text_hash", "item_id", "shift")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .selectExpr("* EXCEPT (shift)", "start - shift AS item_start")
+    )
+
+
+def _verified_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The shortest overlaps around each hit; `shift` is how much later the document has them."""
     items = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
     needed = f"least({MATCHES}, greatest({MIN_MATCHES}, int((4 * n_tokens + 4) DIV 5)))"
+    inside = "transform(context, token -> if(token = 0, NULL, token)) AS item"
     tests = stage_sized(
         _seeds_of(items, lambda seeds: np.arange(len(seeds))).selectExpr(
-            "seed", "id AS item_id", "place AS item_place", "context AS item", f"{needed} AS needed"
+            "seed", "id AS item_id", "place AS item_place", inside, f"{needed} AS needed"
         )
     )
     training = stage(_seeds_of(docs, partial(_passing, _bloom_filter(tests))))
-    hits = lookup_join(training, tests, ["seed"], "inner")
+    # Written out, the count compiles into the join's condition; array functions are interpreted.
+    # Its terms must stay short, since the JVM does not optimise a method of over 8000 bytes.
+    count = " + ".join(f"int({_agrees(place)})" for place in range(len(_CONTEXT)))
+    hits = lookup_join(training, tests, ["seed"], "inner").where(f"{count} >= needed")
 
-    agreeing = "filter(sequence(0, size(item) - 1), i -> item[i] = context[i] AND item[i] <> 0)"
+    agreeing = f"filter(sequence(0, size(item) - 1), i -> {_agrees('i')})"
     spans = "transform(agreeing, (i, n) -> struct(i AS low, get(agreeing, n + needed - 1) AS high))"
     verified = f"filter({spans}, span -> span.high - span.low < needed + {SUBSTITUTIONS})"
     return (
         hits.withColumn("agreeing", F.expr(agreeing))
-        .selectExpr("*", "place - item_place AS shift", f"inline({verified})")
-        .groupBy(F.col("id").alias("doc_id"), "text_hash", "item_id", "shift")
-        .agg(
-            F.expr(f"min(place + low) + {_CONTEXT[0]} AS start"),
-            F.expr(f"max(place + high) + {_CONTEXT[0] + 1} AS stop"),
+        .selectExpr("*", f"inline({verified})")
+        .selectExpr(
+            "id AS doc_id",
+            "text_hash",
+            "item_id",
+            "place - item_place AS shift",
+            f"place + low + {_CONTEXT[0]} AS start",
+            f"place + high + {_CONTEXT[0] + 1} AS stop",
         )
-        .selectExpr("* EXCEPT (shift)", "start - shift AS item_start")
     )
 
 
+def _agrees(place: int | str) -> str:
+    """SQL for whether item and document have the same token at a place of their contexts."""
+    return f"get(item, {place}) <=> get(context, {place})"
+
+
 def _seeds_of(docs: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     texts = texts_of(docs).withColumn("text_hash", F.expr(_TEXT_HASH))
     return map_batches(texts, partial(_seeds, choose), _SEEDS, limit=_BATCH_BYTES)
