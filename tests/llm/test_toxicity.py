@@ -53,6 +53,12 @@ def test_a_small_sample_is_enough_and_leaves_the_ratios_alone(spark, model):
     assert_accurate(sampled)
 
 
+def test_labels_too_many_to_broadcast_give_the_same_ratios(spark, model, without_broadcasts):
+    shuffled = train(spark)
+    assert np.array_equal(shuffled.ratios, model.ratios)
+    assert_accurate(shuffled)
+
+
 def test_unseen_spellings_count_at_the_end_of_a_long_text(model):
     plain = text(1, 3000)
     insulting = f"{plain}{' GRUMPWICKS, snorgleppy!' * 6}"
