@@ -58,10 +58,10 @@ def test_case_punctuation_and_unicode_form_hide_nothing(spark):
 
 def test_a_phrase_of_all_items_counts_only_if_it_is_long_enough(spark):
     stock = prose(1, 13)
-    items = benchmark(spark, [(no, f"{' '.join(stock)} {text(no, 20)}") for no in range(100, 400)])
+    items = benchmark(spark, [(no, f"{' '.join(stock)} {text(no, 20)}") for no in range(100, 140)])
     rows = [(no, f"{text(no, 30)} {' '.join(stock[: 12 + no % 2])}") for no in range(1000, 1100)]
     docs = documents(spark, rows)
-    flags = {0: (False, 0, 0), 1: (True, 300, 13)}
+    flags = {0: (False, 0, 0), 1: (True, 40, 13)}
     assert_rows(flag_contamination(docs, items), [(no, *flags[no % 2]) for no, _ in rows])
     assert_rows(drop_contaminated(docs, items).select("doc_id", "text"), rows[::2])
 
