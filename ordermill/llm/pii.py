@@ -38,12 +38,12 @@ class Policy:
     """When a term discloses an entity, and how much of it a generalisation keeps.
 
     Near means within `context_chars`. The two must be near each other in `min_texts` different
-    texts, since a single text, however often it is copied, shows no association.
+    texts. One is enough by default, since most personal data lies in a single text.
     """
 
     threshold: float = 0.9
     context_chars: int = 200
-    min_texts: int = 2
+    min_texts: int = 1
     stem_chars: int = 3
 
 

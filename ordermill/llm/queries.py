@@ -13,7 +13,7 @@ from ordermill.llm.chat import format_chats, summarise_chats
 from ordermill.llm.contamination import flag_contamination
 from ordermill.llm.identifiers import KINDS
 from ordermill.llm.near_duplicates import near_duplicate_groups
-from ordermill.llm.pii import Policy, sanitise
+from ordermill.llm.pii import sanitise
 from ordermill.llm.quality import assess_quality
 from ordermill.llm.repeats import remove_repeats
 from ordermill.llm.shards import text_bytes, write_shards
@@ -92,10 +92,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, a digest of their spans, and all spans as text.
-
-    This is an audit, so a term that discloses an entity is listed even if only one text shows it.
-    """
+    """Each document's identifiers by kind, a digest of their spans, and all spans as text."""
 
     def spans_of(*kinds: str) -> Column:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
@@ -105,7 +102,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     docs = read_table(spark, data_dir).select("doc_id", "text")
-    return sanitise(docs, Policy(min_texts=1)).select(
+    return sanitise(docs).select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(spans_of(*KINDS)), 256).alias("base_sha256"),

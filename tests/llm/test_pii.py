@@ -17,13 +17,13 @@ FAR = "the " * 100
 SANITISED = {
     f"Call Quillfeather, the Marzipaner, on {PHONE}.": "Call [REMOVED], the Mar…, on [PHONE].",
     f"{PHONE} is the marzipaner Quillfeather {FAR}QUILLFEATHER Distant": (
-        f"[PHONE] is the mar… [REMOVED] {FAR}[REMOVED] Distant"
+        f"[PHONE] [REMOVED] the mar… [REMOVED] {FAR}[REMOVED] Distant"
     ),
     f"Distant {FAR}+1 (202) 555-0143 quillfeather marzipaner": (
         f"Distant {FAR}[PHONE] [REMOVED] mar…"
     ),
-    "Copied once@mail.example often": "Copied [EMAIL] often",
-    "+378282246310005 or 10.0.0.1@b.example": "[PHONE] or [EMAIL]",
+    "Copied once@mail.example often": "[REMOVED] [EMAIL] [REMOVED]",
+    "+378282246310005 or 10.0.0.1@b.example": "[PHONE] [REMOVED] [EMAIL]",
     None: None,
 }
 
@@ -70,5 +70,12 @@ def test_a_term_that_is_common_elsewhere_discloses_nothing(corpus, without_broad
     assert_rows(first, [("Call Quillfeather, the Mar…, on [PHONE].",)])
 
 
+def test_copies_count_as_one_text_where_a_policy_asks_for_two(corpus):
+    docs, _ = corpus
+    sanitised = sanitise(docs, Policy(min_texts=2)).where("doc_id IN (0, 3, 4)").select("text")
+    expected = ["Call [REMOVED], the Mar…, on [PHONE].", "Copied [EMAIL] often"]
+    assert_rows(sanitised, [(words,) for words in (*expected, "[PHONE] or [EMAIL]")])
+
+
 def test_no_documents(spark):
     assert_rows(sanitise(documents(spark, [])), [])

@@ -55,5 +55,13 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
     assert encoded == {no: tokenizer.encode(words).ids for no, words in final.items()}
 
 
+def test_a_name_that_discloses_the_address_of_a_single_text_is_removed(spark, folder):
+    # The name and the address are made up for the test.
+    others = [(no, f"Write to {text(no, 5)}") for no in range(1, 20)]
+    data_dir = folder([(0, "Write to Quillfeather: jo@mail.example"), *others])
+    docs = corpus_pipeline.personal_data(spark, read_table(spark, data_dir), data_dir)
+    assert_rows(docs.select("doc_id", "text"), [(0, "Write to [REMOVED]: [EMAIL]"), *others])
+
+
 def test_no_documents(spark, folder):
     assert_rows(corpus_pipeline.run(spark, folder([])), [])
