@@ -7,9 +7,9 @@ nowhere else. The corpus tells how much a term t discloses about an entity c (S
     disclosure = PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
 It is 1 for a term that determines the entity, and 0 or less for one that says nothing about it.
-Probabilities are shares of all documents, and p(c, t) counts those with t near c. In a document
-that holds c, a term at or above the threshold is generalised to its first letters if these stay
-below it, and is removed otherwise. Documents without personal data are left as they are.
+Probabilities are shares of all documents, and p(c, t) counts those with both, however far apart.
+In a document that holds c, a term at or above the threshold is generalised to its first letters if
+these stay below it, and is removed otherwise. Documents without personal data are left as they are.
 """
 
 from dataclasses import dataclass
@@ -37,12 +37,11 @@ _ELLIPSIS = "…"
 class Policy:
     """When a term discloses an entity, and how much of it a generalisation keeps.
 
-    Near means within `context_chars`. The two must be near each other in `min_texts` different
-    texts. One is enough by default, since most personal data lies in a single text.
+    The two must occur together in `min_texts` different texts. One is enough by default, since
+    most personal data lies in a single text.
     """
 
     threshold: float = 0.9
-    context_chars: int = 200
     min_texts: int = 1
     stem_chars: int = 3
 
@@ -81,9 +80,11 @@ def _edits(texts: DataFrame, policy: Policy) -> DataFrame:
         .withColumn("text_id", _text_id())
     )
     mentions = stage(find_identifiers(holders))
-    risks = _risky_terms(texts, _cooccurrences(holders, mentions, policy), policy)
+    held = stage(_held_entities(holders, mentions, policy))
+    total = F.lit(float(texts.count()))
+    risks = _risky_terms(_cooccurrences(texts, holders, held, total, policy), total, policy)
     masked = mentions.select("text_id", "kind", "start", "stop", _label(F.col("kind")).alias("put"))
-    spans = masked.unionByName(_term_spans(holders, mentions, stage(risks), policy))
+    spans = masked.unionByName(_term_spans(holders, held, stage(risks), policy))
 
     ranked = spans.withColumn("rank", F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind")))
     earlier = Window.partitionBy("text_id").orderBy("start", "rank")
@@ -97,44 +98,59 @@ def _edits(texts: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _cooccurrences(holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Per entity and form, a term or a stem: the documents `with_entity`, and with both near."""
-    evidence = (F.sum("copies").alias("documents"), F.count("*").alias("texts"))
-    enough = F.col("texts") >= policy.min_texts
+def _held_entities(holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """The entities of each text, and the number of documents `with_entity`.
 
-    held = mentions.select("entity", "text_id").distinct().join(holders.drop("text"), "text_id")
-    counted = held.groupBy("entity").agg(*evidence).where(enough)
-    entities = stage_sized(counted.selectExpr("entity", "documents AS with_entity"))
-    per_text = (
-        lookup_join(mentions, entities, ["entity"], "inner")
-        .groupBy("text_id")
-        .agg(F.collect_list(F.struct("entity", "with_entity", "start", "stop")).alias("mentions"))
-    )
-    surroundings = F.transform(
-        "mentions", lambda one: one.withField("around", _around(one, policy.context_chars))
+    Entities that lie in just the same texts are disclosed by the same terms, so one stands for all.
+    That spares a long directory the pairing of every name with every address.
+    """
+    held = mentions.select("entity", "text_id").distinct()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "text_id")) for seed in range(2)))
+    entities = (
+        held.join(holders.drop("text"), "text_id")
+        .groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), digest.alias("set"))
+        .where(F.col("texts") >= policy.min_texts)
+        .groupBy("with_entity", "set")
+        .agg(F.min("entity").alias("entity"))
     )
+    return lookup_join(held, entities.drop("set"), ["entity"], "inner")
+
+
+def _cooccurrences(
+    texts: DataFrame, holders: DataFrame, held: DataFrame, total: Column, policy: Policy
+) -> DataFrame:
+    """Per entity and form, a term or a stem: the documents with the one, the other, and both.
+
+    As p(c, t) <= p(c), no form with p(t) > p(c) ^ threshold can reach the threshold. Only pairs
+    beyond that `limit` are left out; it is rounded up, so that no rounding error loses one.
+    """
+    limit = F.ceil(total * F.pow(F.col("with_entity") / total, policy.threshold))
+    limited, highest = held.withColumn("limit", limit), F.max("limit").alias("limit")
+    within_limit = F.col("with_form") <= F.col("limit")
+    form = F.explode(_forms(F.col("text"), policy)).alias("form")
+
+    per_text = lookup_join(holders, limited.groupBy("text_id").agg(highest), ["text_id"], "inner")
+    forms = stage(per_text.select("text_id", "copies", "limit", form))
+    wanted = stage_sized(forms.groupBy("form").agg(highest))
+    everywhere = narrowed(texts.select(form), ["form"], wanted.frame, wanted.rows)
+    frequencies = everywhere.groupBy("form").agg(F.count("*").alias("with_form"))
+    rare = lookup_join(frequencies, wanted, ["form"], "inner").where(within_limit).drop("limit")
+    candidates = lookup_join(forms, rare, ["form"], "inner").where(within_limit).drop("limit")
     return (
-        holders.join(per_text, "text_id")
-        .select(F.xxhash64("text_id").alias("text_id"), "copies", F.inline(surroundings))
-        .withColumn("form", F.explode(_forms(F.col("around"), policy)))
-        .dropDuplicates(["entity", "with_entity", "form", "text_id", "copies"])
-        .groupBy("entity", "with_entity", "form")
-        .agg(*evidence)
-        .where(enough)
-        .selectExpr("entity", "form", "with_entity", "documents AS with_both")
+        candidates.join(limited, "text_id")
+        .where(within_limit)
+        .groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
     )
 
 
-def _risky_terms(texts: DataFrame, cooccurrences: DataFrame, policy: Policy) -> DataFrame:
+def _risky_terms(cooccurrences: DataFrame, total: Column, policy: Policy) -> DataFrame:
     """(entity, form) for each term that discloses an entity, and whether its stem does so too."""
-    pairs = stage_sized(cooccurrences)
-    forms = texts.select(F.explode(_forms(F.col("text"), policy)).alias("form"))
-    frequencies = narrowed(forms, ["form"], pairs.frame, pairs.rows).groupBy("form").count()
-    total = F.lit(float(texts.count()))
-    mutual = F.log(F.col("with_both") * total / F.col("with_entity") / F.col("count"))
+    mutual = F.log(F.col("with_both") * total / F.col("with_entity") / F.col("with_form"))
     disclosure = F.try_divide(mutual, F.log(total / F.col("with_entity")))
-    weighed = lookup_join(pairs.frame, frequencies, ["form"])
-    risky = stage(weighed.where(disclosure >= policy.threshold).select("entity", "form"))
+    risky = stage(cooccurrences.where(disclosure >= policy.threshold).select("entity", "form"))
 
     is_stem = F.col("form").endswith(_ELLIPSIS)
     stems = risky.where(is_stem).selectExpr("entity", "form AS stem", "true AS stem_discloses")
@@ -142,11 +158,8 @@ def _risky_terms(texts: DataFrame, cooccurrences: DataFrame, policy: Policy) ->
     return lookup_join(terms, stems, ["entity", "stem"]).drop("stem")
 
 
-def _term_spans(
-    holders: DataFrame, mentions: DataFrame, risks: DataFrame, policy: Policy
-) -> DataFrame:
-    """Every place, near or far, where a text has a term that discloses one of its entities."""
-    held = mentions.select("text_id", "entity")
+def _term_spans(holders: DataFrame, held: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
+    """Every place where a text has a term that discloses one of its entities."""
     at_risk = lookup_join(held, risks.select("entity").distinct(), ["entity"], "left_semi")
     terms = find_matches(holders.join(at_risk, "text_id", "left_semi"), {"term": _TERM})
     named = lookup_join(terms.withColumn("form", F.lower("value")), risks, ["form"], "inner")
@@ -161,18 +174,6 @@ def _term_spans(
     )
 
 
-def _around(mention: Column, reach: int) -> Column:
-    """The whole terms within `reach` of a mention. One more character shows where one is cut."""
-    start, stop = mention["start"] - reach, mention["stop"] + reach
-    first = F.greatest(start, F.lit(1))
-    excerpt = F.concat(
-        F.when(start < 1, " ").otherwise(""),
-        F.substring("text", first, stop + 2 - first),
-        F.when(stop >= F.length("text"), " ").otherwise(""),
-    )
-    return F.regexp_replace(excerpt, rf"\A{_TERM}|(?<!{_LETTER}){_TERM}+\z", "")
-
-
 def _forms(text: Column, policy: Policy) -> Column:
     """The distinct terms of a text in lower case, and their stems."""
 

@@ -6,7 +6,8 @@ import unicodedata
 from collections import Counter
 from collections.abc import Mapping
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, product
+from math import log
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -121,3 +122,34 @@ def identifier_spans(text: str | None) -> list[tuple[str, int, int]]:
         if is_valid(kind, match[0])
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def sanitised_spans(texts: list[str], threshold: float) -> list[list[tuple]]:
+    """Each text's identifiers and disclosing terms, with every entity and term weighed."""
+
+    def entity(text: str, kind: str, start: int, stop: int) -> tuple:
+        value = text[start:stop].lower()
+        return kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
+
+    def discloses(form: str, own: set) -> bool:
+        ratios = ((both[c, form] * total / alone[c] / alone[form], total / alone[c]) for c in own)
+        return any(rarity > 1 and log(lift) / log(rarity) >= threshold for lift, rarity in ratios)
+
+    total, alone, both, parsed = len(texts), Counter(), Counter(), []
+    for text in texts:
+        spans, terms = identifier_spans(text), list(re.finditer(r"[^\W_]+", text))
+        own = {entity(text, *span) for span in spans}
+        forms = {form for term in terms for form in (term[0].lower(), f"{term[0].lower()[:3]}…")}
+        alone.update(own | forms)
+        both.update(product(own, forms))
+        parsed.append((spans, terms, own))
+
+    for spans, terms, own in parsed:
+        masked = list(spans)
+        for term in terms:
+            form = term[0].lower()
+            hidden = any(start <= term.start() and term.end() <= stop for _, start, stop in masked)
+            if not hidden and discloses(form, own):
+                remove = len(term[0]) <= 3 or discloses(f"{form[:3]}…", own)
+                spans.append(("removed" if remove else "generalised", *term.span()))
+    return [sorted(spans, key=lambda span: span[1]) for spans, _, _ in parsed]

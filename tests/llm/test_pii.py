@@ -17,10 +17,10 @@ FAR = "the " * 100
 SANITISED = {
     f"Call Quillfeather, the Marzipaner, on {PHONE}.": "Call [REMOVED], the Mar…, on [PHONE].",
     f"{PHONE} is the marzipaner Quillfeather {FAR}QUILLFEATHER Distant": (
-        f"[PHONE] [REMOVED] the mar… [REMOVED] {FAR}[REMOVED] Distant"
+        f"[PHONE] [REMOVED] the mar… [REMOVED] {FAR}[REMOVED] [REMOVED]"
     ),
     f"Distant {FAR}+1 (202) 555-0143 quillfeather marzipaner": (
-        f"Distant {FAR}[PHONE] [REMOVED] mar…"
+        f"[REMOVED] {FAR}[PHONE] [REMOVED] mar…"
     ),
     "Copied once@mail.example often": "[REMOVED] [EMAIL] [REMOVED]",
     "+378282246310005 or 10.0.0.1@b.example": "[PHONE] [REMOVED] [EMAIL]",
@@ -77,5 +77,30 @@ def test_copies_count_as_one_text_where_a_policy_asks_for_two(corpus):
     assert_rows(sanitised, [(words,) for words in (*expected, "[PHONE] or [EMAIL]")])
 
 
+def test_a_name_in_the_heading_discloses_the_phone_in_the_signature(spark):
+    others = [(no, f"the {text(no, 5)}") for no in range(1, 20)]
+    docs = documents(spark, [(0, f"Quillfeather\n{FAR * 50}{PHONE}"), *others])
+    expected = [(0, f"[REMOVED]\n{FAR * 50}[PHONE]"), *others]
+    assert_rows(sanitise(docs).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.9, 0.55])
+def test_terms_are_those_that_weighing_every_pair_gives(spark, threshold):
+    pick = random.Random(1)
+    phones = [f"+1 202 555 01{no:02d}" for no in range(40)]
+    texts = [
+        ", ".join([text(no, 80), *pick.choices(phones[:2] * 15 + phones, k=no % 4)])
+        for no in range(120)
+    ]
+    directory = ", ".join(f"{text(200 + no, 2)} +1 303 555 01{no:02d}" for no in range(50))
+    texts += [*texts[:10], directory, f"Quillfeather {directory[:900]}"]
+
+    found = sanitise(documents(spark, enumerate(texts)), Policy(threshold=threshold))
+    rows = sorted(rows_of(found.select("doc_id", "pii_spans")))
+    expected = brute_force.sanitised_spans(texts, threshold)
+    assert {kind for spans in expected for kind, *_ in spans} >= {"generalised", "removed"}
+    assert [spans_of(spans) for _, spans in rows] == expected
+
+
 def test_no_documents(spark):
     assert_rows(sanitise(documents(spark, [])), [])
