@@ -1,16 +1,19 @@
 """The scheduled and the declarative job when things go wrong or are run again."""
 
 from datetime import date, datetime, timedelta
+from threading import Event
 
 import pytest
 
 from ordermill.functions.bands import Bands
-from ordermill.plans import declarative
+from ordermill.plans import declarative, orders_job
 from ordermill.plans.ingest import ingest
-from ordermill.plans.orders_job import JOB, run_orders_job, run_summary
+from ordermill.plans.orders_job import JOB, run_orders_job, run_per_delivery, run_summary
 from ordermill.plans.segment import segment
-from ordermill.plans.validate import QualityGateError
+from ordermill.plans.validate import QualityGateError, validate
 from ordermill.queries.jobs import orders_job_schedule
+from ordermill.sources.metrics import RunMetrics
+from ordermill.sources.schemas import INCOMING_ORDERS
 from tests.compare import assert_rows, rows_of
 from tests.samples import (
     HEADER,
@@ -22,6 +25,7 @@ from tests.samples import (
     SHOP_GOLD,
     SHOP_SEGMENTS,
     TODAY,
+    frame,
     land,
     shop_orders,
     write_tables,
@@ -159,3 +163,61 @@ def test_each_delivery_gets_a_run_with_its_own_day_and_model(spark, tmp_path):
         [(2, TODAY, 1, *row) for row in SHOP_SEGMENTS]
         + [(3, TODAY + timedelta(10), 2, *row) for row in later],
     )
+
+
+def delivered_today(spark, *deliveries):
+    incoming = [
+        (*order, 100 * number + no, number, datetime(TODAY.year, TODAY.month, TODAY.day, 12))
+        for number, orders in enumerate(deliveries, start=1)
+        for no, order in enumerate(orders)
+    ]
+    return frame(spark, incoming, INCOMING_ORDERS)
+
+
+def test_later_runs_go_on_while_one_trains_but_never_overtake_it(spark, warehouse, monkeypatch):
+    second_at_gate, descriptions = Event(), set()
+
+    def announce_gate(warehouse, run_id, *args):
+        descriptions.add(spark.sparkContext.getLocalProperty("spark.job.description"))
+        if run_id == "run-2":
+            second_at_gate.set()
+        return validate(warehouse, run_id, *args)
+
+    def train_late(*args):
+        assert second_at_gate.wait(120)
+        return segment(*args)
+
+    monkeypatch.setattr(orders_job.validate, "validate", announce_gate)
+    monkeypatch.setattr(orders_job.segment, "segment", train_late)
+    refund, purchase = (1, 11, JAN, -50.0, "Ashby"), (2, 11, JAN, 80.0, "Ashby")
+    incoming = delivered_today(spark, shop_orders(), [refund], [purchase])
+    spark.sparkContext.setJobDescription("catching up")
+    runs = run_per_delivery(warehouse, incoming, sweep=())
+    spark.sparkContext.setJobDescription(None)
+
+    assert [run.succeeded for run in runs] == [True, False, True]
+    assert [gold.commit_id for gold in warehouse.gold.history()] == ["run-1", "run-2", "run-3"]
+    noted = ("gold_version", "model_version", "written_rows")
+    published = [tuple(map(version.counts.get, noted)) for version in warehouse.segments.history()]
+    assert published == [(1, 1, 9), (3, 2, 10)]
+    assert warehouse.metrics.values("run-2", "ml_segmentation") == {"status": "skipped"}
+    assert descriptions == {"catching up"}
+
+
+def test_no_run_writes_past_one_that_has_crashed(spark, warehouse, monkeypatch):
+    record = RunMetrics.record
+
+    def record_or_die(metrics, run_id, task, **values):
+        if (run_id, task) == ("run-1", "ingest"):
+            raise ConnectionError("storage went away")
+        record(metrics, run_id, task, **values)
+
+    incoming = delivered_today(spark, shop_orders()[:9], shop_orders()[9:])
+    with monkeypatch.context() as outage, pytest.raises(ConnectionError):
+        outage.setattr(RunMetrics, "record", record_or_die)
+        run_per_delivery(warehouse, incoming, last_task="transform")
+    assert warehouse.silver.latest() is None
+
+    resumed = run_per_delivery(warehouse, incoming, last_task="transform")
+    assert [run.succeeded for run in resumed] == [True, True]
+    assert_rows(warehouse.gold.read(), SHOP_GOLD)

@@ -5,8 +5,8 @@ from math import nan
 
 import pytest
 
-from ordermill.operators import corrections
-from ordermill.operators.dedup import to_silver
+from ordermill.operators import corrections, joins
+from ordermill.operators.dedup import in_months, months_of, to_silver
 from ordermill.operators.gold import to_gold
 from ordermill.plans.bronze import merge_orders
 from ordermill.plans.deliveries import merge_deliveries
@@ -14,6 +14,7 @@ from ordermill.plans.refresh import refresh_gold
 from ordermill.plans.transform import backfill_gold, missing_purchases, transform, update_silver
 from ordermill.sources.schemas import INCOMING_ORDERS, ORDER_COLUMNS
 from ordermill.sources.scratch import measure
+from ordermill.sources.tables import Table
 from tests.compare import assert_rows, rows_of, shuffled_rows
 from tests.samples import FEB, JAN, MAR, TODAY, arrivals, awkward_order, frame, orders
 
@@ -81,6 +82,43 @@ def test_corrections_there_and_back_survive_compaction(spark, warehouse, without
     assert [rows_of(bronze.read(version)) for version in versions[1:3]] == [[six] * 2, [five] * 2]
 
 
+def test_a_source_too_large_to_broadcast_scans_bronze_once(spark, warehouse, monkeypatch):
+    def priced(amount, ids):
+        return [(no, no, JAN, amount, "Ash") for no in ids]
+
+    scan, scanned = Table.scan, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def counted_scan(table, paths, schema):
+        return scan(table, paths, schema).mapInArrow(count_rows, schema)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1024)
+    merge(warehouse, "load", *priced(5.0, [None, 0, *range(1000)]))
+    merge(warehouse, "there", *priced(6.0, range(100)))
+    merge(warehouse, "back", *priced(5.0, range(50)))
+    with monkeypatch.context() as counting:
+        counting.setattr(Table, "scan", counted_scan)
+        last = merge(warehouse, "again", *priced(6.0, [None, 0, *range(25, 125), 1000]))
+
+    assert (last.counts["updated_rows"], last.counts["inserted_rows"]) == (52, 2)
+    unchanged = priced(5.0, [None, *range(1, 25), *range(125, 1000)])
+    expected = unchanged + priced(6.0, [None, 0, 0, *range(25, 125), 1000])
+    assert_rows(warehouse.bronze.read(), expected)
+    assert scanned.value == 1002 + 101 + 51
+
+
+def test_orders_are_found_by_the_months_of_others(spark):
+    days = [JAN.replace(day=1), JAN.replace(day=31), FEB, None]
+    stored = orders(spark, *((no, 10, day, 5.0, "Ash") for no, day in enumerate(days)))
+    for others, found in [("id = 0", [0, 1]), ("id > 1", [2, 3]), ("id = 3", [3]), ("false", [])]:
+        selected = stored.where(in_months(months_of(stored.where(others))))
+        assert_rows(selected.select("id"), zip(found))
+
+
 def test_silver_shuffles_only_changed_orders_and_their_months(warehouse, without_broadcasts):
     stored = [(no, no, FEB if no < 10 else JAN, 5.0, "Ash") for no in range(1000)]
     merge(warehouse, "load", *stored, (1000, None, JAN, 5.0, "Ash"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.ml import kmeans, points
+from ordermill.ml import kernels, kmeans, points
 from ordermill.ml.features import FEATURES, Scaling, feature_rows
 from ordermill.ml.model import SegmentModel
 from ordermill.ml.registry import all_models, register_model
@@ -190,6 +190,30 @@ def test_a_start_that_trails_at_first_can_still_win(spark):
     assert best.inertia < early[1].inertia < early[0].inertia
 
 
+def moments_centre_by_centre(clusterings, block):
+    own = (kernels.nearest_centre(block[:-1], centres) for centres in clusterings)
+    return np.vstack([kernels.moments(block[:-1], centres, next(own)) for centres in clusterings])
+
+
+def test_a_pass_does_not_go_through_the_points_once_per_centre(monkeypatch):
+    random = np.random.default_rng(1)
+    block = random.normal(size=(5, 10_000))
+    clusterings = [random.normal(size=(k, 4)) for k in (1, 2, 2, 6, 6, 6, 2)]
+    clusterings.append(np.array([[0.0] * 4, [99.0] * 4]))
+    expected = moments_centre_by_centre(clusterings, block)
+    monkeypatch.delattr(kernels, "nearest_centre")
+    assert kernels.cluster_moments(clusterings, block) == pytest.approx(expected, rel=1e-10)
+
+
+@pytest.mark.parametrize("distance", [0.0, 0.1, 1e3, 1e9])
+def test_ties_and_tight_clusters_far_from_the_origin_stay_exact(distance):
+    block = np.tile([0.0, 0.0, 0.0, 1.0, 2.0], (5, 1)) + distance
+    places = ([0, 2], [2, 0], [1, 1], [0, 1, 2])
+    clusterings = [np.outer(at, np.ones(4)) + distance for at in places]
+    expected = moments_centre_by_centre(clusterings, block)
+    assert np.array_equal(kernels.cluster_moments(clusterings, block), expected)
+
+
 def test_scores_are_recorded_and_a_model_keeps_an_example(spark, warehouse):
     features = [(1, spend, 1.0, 1) for spend in (0.0, 2.0, 10.0, 12.0, 50.0, 52.0, 54.0)]
     rows = customers(spark, features)
